@@ -20,6 +20,37 @@ ROUNDING_STEPS = {
     "avg_deviation": 0.0001,
 }
 
+CARD_COLUMNS = """
+    TransactionID bigint, isFraud int, TransactionDT bigint, TransactionAmt double, ProductCD string,
+    card1 bigint, addr1 int, addr2 int
+"""
+CARD_OVERRIDES = {"product_code": "ProductCD"}
+
+# Settings under which nothing is broadcast and every group of more than three rows is split.
+FORCED_SHUFFLES = {"spark.txnsieve.broadcastBytes": -1, "spark.txnsieve.sliceRows": 3}
+
+
+def card_rows(count: int, start: int = 0, first_second: int = 0) -> list[tuple]:
+    """Made-up valid transactions in the card layout, about ten minutes apart."""
+    return [
+        (n, int(n % 17 == 0), first_second + n * 613, 5 + n * 37 % 900 * 1.0, "WHR"[n % 3], 4000 + n % 7, n % 4, n % 3)
+        for n in range(start, start + count)
+    ]
+
+
+def data_files(folder: str | Path) -> set[str]:
+    """The Parquet files under a folder, by relative path."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+
+
+class Stop(Exception):
+    """Stands for the process being stopped."""
+
+
+def stop(*_args, **_kwargs):
+    """Put this in place of a function to stop a job there."""
+    raise Stop
+
 
 def data_folder(name: str) -> str:
     """One of the folders of test tables."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txnsieve.functions.columns import column
 from txnsieve.functions.numeric import stable_mean
 from txnsieve.model.features import feature_columns, feature_matrix
-from txnsieve.model.forest import ForestSettings
+from txnsieve.model.forest import ForestSettings, mean_paths
 from txnsieve.model.scoring import Scoring, TrainingSet, flag_level, measure_scales
 from txnsieve.operators.quantiles import exact_quantiles
 from txnsieve.operators.reports import LABEL
@@ -104,9 +104,8 @@ def forest_convergence(
     """
     training = TrainingSet.prepare(clean)
     forest = training.grow(replace(settings, n_trees=step * max_steps))
-    paths = training.rows.select(*(part.mean_path().alias(f"path_{n}") for n, part in enumerate(forest.split(step))))
-    running = accumulate(map(F.col, paths.columns))
-    scores = paths.select(*(forest.raw_score(total / n).alias(f"score_{n}") for n, total in enumerate(running, 1)))
+    running = enumerate(accumulate(mean_paths(forest.split(step))), 1)
+    scores = training.rows.select(*(forest.raw_score(total / n).alias(f"score_{n}") for n, total in running))
     changes = [stable_mean(F.abs(later - earlier)) for earlier, later in pairwise(map(F.col, scores.columns))]
     records = [
         {"round_no": F.lit(n), "trees": F.lit(n * step), "rows_scored": F.count("*"), "mean_change": change}
@@ -123,13 +122,13 @@ def forest_convergence(
 def seed_stability(clean: DataFrame, runs: int = 5, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Per row, how many forests with consecutive seeds flag it, and the spread of its scores.
 
-    All forests score in the same pass, and their cuts are found in the same passes.
+    The forests share their passes over the table: to draw rows, to score them and to find the cuts.
     """
     training = TrainingSet.prepare(clean)
-    forests = {f"raw_{run}": training.grow(replace(settings, seed=settings.seed + run)) for run in range(runs)}
-    raw_scores = [forest.raw_score(forest.mean_path()).alias(name) for name, forest in forests.items()]
-    scored = materialize(training.rows.select("transaction_id", "amount", *raw_scores), "scores")
-    scales = dict(zip(forests, measure_scales(scored, list(forests), settings)))
+    forests = training.grow_several([replace(settings, seed=settings.seed + run) for run in range(runs)])
+    raw_scores = {f"raw_{run}": forests[run].raw_score(path) for run, path in enumerate(mean_paths(forests))}
+    scored = materialize(training.rows.withColumns(raw_scores).select("transaction_id", "amount", *raw_scores), "seeds")
+    scales = dict(zip(raw_scores, measure_scales(scored, list(raw_scores), settings)))
     scores = [scale.anomaly_score(F.col(name)) for name, scale in scales.items()]
     return scored.select(
         "transaction_id",

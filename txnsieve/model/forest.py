@@ -56,18 +56,25 @@ class ForestSettings:
             raise SettingError("the seed must not be negative")
 
 
-def _lottery_winners(rows: DataFrame, row_count: int, wanted: int, seed: int) -> DataFrame:
-    """The ``wanted`` rows whose ids hash lowest, with their ``place`` from 0.
+def _ticket(seed: int) -> Column:
+    """A random number per id that depends on neither row order nor partitioning."""
+    return F.xxhash64(F.lit(seed), "transaction_id")
 
-    A plain top-k would send ``wanted`` rows from every partition to one task. A filter first lets
-    through that many in all, plus twelve standard deviations, whatever the table's size.
+
+def may_be_drawn(row_count: int, settings: ForestSettings) -> Column:
+    """A filter that passes the rows a forest draws, and a margin of twelve standard deviations more.
+
+    Without it, a top-k of the tickets would send a full set of draws from every partition to one task.
     """
-    ticket = F.xxhash64(F.lit(seed), "transaction_id")
-    share = (wanted + 12 * math.sqrt(wanted) + 150) / max(row_count, 1)
-    if share < 1:
-        rows = rows.where(ticket < int(share * 2**64) - 2**63)
+    draws = settings.n_trees * settings.max_samples
+    share = (draws + 12 * math.sqrt(draws) + 150) / max(row_count, 1)
+    return _ticket(settings.seed) < int(share * 2**64) - 2**63 if share < 1 else F.lit(True)
+
+
+def _lowest_tickets(rows: DataFrame, wanted: int, seed: int) -> DataFrame:
+    """The ``wanted`` rows with the lowest tickets, with their ``place`` from 0."""
     order = ["_ticket", "transaction_id"]
-    winners = rows.withColumn("_ticket", ticket).orderBy(*order).limit(wanted)
+    winners = rows.withColumn("_ticket", _ticket(seed)).orderBy(*order).limit(wanted)
     return winners.withColumn("place", F.row_number().over(Window.orderBy(*order)) - 1).drop("_ticket")
 
 
@@ -80,7 +87,7 @@ def tree_subsamples(rows: DataFrame, row_count: int, settings: ForestSettings =
     per_tree = max(min(settings.max_samples, row_count), 1)
     draws = settings.n_trees * per_tree
     pool = max(min(draws, row_count), 1)
-    dealt = _lottery_winners(rows, row_count, pool, settings.seed).withColumn(
+    dealt = _lowest_tickets(rows.where(may_be_drawn(row_count, settings)), pool, settings.seed).withColumn(
         "draw", F.explode(F.sequence("place", F.lit(draws - 1), F.lit(pool)))
     )
     return dealt.select(
@@ -132,26 +139,37 @@ class Forest:
         starts = range(0, len(self.trees), trees_per_part)
         return [Forest(self.features, self.trees[start : start + trees_per_part]) for start in starts]
 
-    def mean_path(self) -> Column:
-        """The mean over the trees of the path length of the leaf that a row's ``features`` reach."""
-        names, scale = self.features, PATH_UNIT / len(self.trees)
-        blocks = [LeafBoxes(part.trees, names) for part in self.split(max(_BLOCK_DRAWS // self.sample_size, 1))]
-
-        @F.arrow_udf("double")
-        def mean_path(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            finders = [LeafFinder(boxes) for boxes in blocks]
-            for batch in batches:
-                columns = [batch.field(name).to_numpy() for name in names]
-                yield pa.array(sum(finder.total_units(columns) for finder in finders) * scale)
-
-        return mean_path(FEATURES)
+    def leaf_boxes(self) -> list[LeafBoxes]:
+        """The leaves in the form that tasks search, in blocks of trees."""
+        return [LeafBoxes(part.trees, self.features) for part in self.split(max(_BLOCK_DRAWS // self.sample_size, 1))]
 
     def raw_score(self, mean_path: Column) -> Column:
         """The isolation score: near 1 for rows that few splits set apart, 0.5 or less for ordinary ones."""
         return F.pow(F.lit(2.0), -mean_path / (average_path(self.sample_size) or 1.0))
 
 
+def mean_paths(forests: Sequence[Forest]) -> list[Column]:
+    """For each forest, the mean path length of the leaves that a row's ``features`` reach.
+
+    The forests must share their features. One function serves them all, so a row crosses into
+    Python once.
+    """
+    names, fields = forests[0].features, [f"path_{number}" for number in range(len(forests))]
+    searches = [(forest.leaf_boxes(), PATH_UNIT / len(forest.trees)) for forest in forests]
+
+    @F.arrow_udf(", ".join(f"{field} double" for field in fields))
+    def walk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        prepared = [([LeafFinder(boxes) for boxes in blocks], scale) for blocks, scale in searches]
+        for batch in batches:
+            columns = [batch.field(name).to_numpy() for name in names]
+            means = [sum(finder.total_units(columns) for finder in finders) * scale for finders, scale in prepared]
+            yield pa.StructArray.from_arrays(means, fields)
+
+    paths = walk(FEATURES)
+    return [paths[field] for field in fields]
+
+
 def isolation_score(featured: DataFrame, forest: Forest) -> DataFrame:
     """Replace ``features`` by ``mean_path`` and ``raw_score``. No rows are shuffled."""
-    paths = featured.withColumn("mean_path", forest.mean_path()).drop(FEATURES)
+    paths = featured.withColumn("mean_path", mean_paths([forest])[0]).drop(FEATURES)
     return paths.withColumn("raw_score", forest.raw_score(F.col("mean_path")))

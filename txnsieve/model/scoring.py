@@ -1,15 +1,17 @@
 """Clean rows to scored rows: fit a model, and turn raw scores into a 0-100 score and a flag."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnsieve.functions.columns import present
-from txnsieve.model.features import Statistics, feature_matrix, fit_scaler, measure_amounts, standardize
-from txnsieve.model.forest import Forest, ForestSettings, fit_isolation_forest, isolation_score
+from txnsieve.model.features import FEATURES, Statistics, feature_matrix, fit_scaler, measure_amounts, standardize
+from txnsieve.model.forest import Forest, ForestSettings, fit_isolation_forest, isolation_score, may_be_drawn
 from txnsieve.operators.quantiles import exact_quantiles
 from txnsieve.workspace import materialize
 
@@ -65,7 +67,7 @@ def flag_level(contamination: float) -> Fraction:
 
 
 def measure_scales(scored: DataFrame, columns: Sequence[str], settings: ForestSettings) -> list[ScoreScale]:
-    """The scale of each stored column of raw scores. The approximate cut takes one pass instead of three."""
+    """The scale of each stored column of raw scores. The approximate cut saves a pass or two."""
     level = flag_level(settings.contamination)
     if settings.approximate_cut:
         found = scored.agg(
@@ -107,6 +109,12 @@ class TrainingSet:
         """Fit a forest to the rows."""
         return Forest.from_nodes(fit_isolation_forest(self.rows, self.row_count, settings), list(self.scaler))
 
+    def grow_several(self, variants: Sequence[ForestSettings]) -> list[Forest]:
+        """The forests that :meth:`grow` would fit, their rows drawn in one pass."""
+        candidates = self.rows.where(reduce(or_, (may_be_drawn(self.row_count, settings) for settings in variants)))
+        narrowed = replace(self, rows=materialize(candidates.select("transaction_id", FEATURES), "candidates"))
+        return [narrowed.grow(settings) for settings in variants]
+
 
 @dataclass(frozen=True)
 class AnomalyModel:

@@ -19,7 +19,8 @@ EULER_GAMMA = 0.5772156649
 PATH_UNIT = 2.0**-44
 
 _WORD_BITS = 64
-_CHUNK_ROWS = 512
+# Rows searched at a time; their masks then stay in the processor's cache.
+_CHUNK_ROWS = 128
 
 
 def average_path(rows: int) -> float:

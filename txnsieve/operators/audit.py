@@ -63,8 +63,8 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
     judged = contested.unionByName(uncontested)
     placed = place_rows(judged.withColumn("_raw", F.struct(*map(quoted, rows.columns))))
     reason = F.when(F.col("_kept"), _fault(placed)).otherwise("duplicate")
-    rejected = placed.select("_raw.*", reason.alias("_reason")).where(F.col("_reason").isNotNull())
-    return mask_card(rejected).withColumnsRenamed({"reason": "reason_source", "_reason": "reason"})
+    rejected = mask_card(placed.select("_raw.*", reason.alias("_reason")).dropna(subset="_reason"))
+    return rejected.withColumnRenamed("reason", "reason_source").withColumn("reason", F.col("_reason")).drop("_reason")
 
 
 def duplicate_conflicts(rows: DataFrame, label: str = LABEL) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from txnsieve.functions import payments
 from txnsieve.functions.columns import quoted
@@ -24,14 +23,9 @@ WHOLE_TABLE_FEATURES = ("txn_velocity", "merchant_avg_amount", "amount_deviation
 
 @dataclass(frozen=True)
 class CleanSettings:
-    """Choices in cleaning.
-
-    ``time_format`` is a Spark datetime pattern for times typed in a form other than ISO dates with
-    whole seconds; such times are taken to be UTC.
-    """
+    """Choices in cleaning. Without ``year_from_timestamp``, real dates are filed under ``default_year`` too."""
 
     keep_card_number: bool = False
-    time_format: str | None = None
     bucket_edges: tuple[float, float] = payments.BUCKET_EDGES
     default_year: int = payments.DEFAULT_YEAR
     year_from_timestamp: bool = True
@@ -47,18 +41,9 @@ class Cleaned:
     roles: Roles
 
 
-def parse_rows(rows: DataFrame, settings: CleanSettings = CleanSettings()) -> DataFrame:
-    """Parse the amount and time of rows that have their canonical names."""
-    if settings.time_format and ("timestamp", "string") in rows.dtypes:
-        text, pattern = F.trim("timestamp"), F.lit(settings.time_format)
-        readable = F.try_to_timestamp(text, pattern).isNotNull()
-        rows = rows.withColumn("timestamp", F.when(readable, F.to_timestamp_ntz(text, pattern)))
-    return parse_roles(rows)
-
-
-def canonical_rows(raw: DataFrame, roles: Roles, settings: CleanSettings = CleanSettings()) -> DataFrame:
+def canonical_rows(raw: DataFrame, roles: Roles) -> DataFrame:
     """Every raw row under canonical names, with its amount and time parsed."""
-    return parse_rows(normalize_columns(raw, roles.require()), settings)
+    return parse_roles(normalize_columns(raw, roles.require()))
 
 
 def place_rows(rows: DataFrame, settings: CleanSettings = CleanSettings()) -> DataFrame:
@@ -98,7 +83,7 @@ def run_etl(raw: DataFrame, overrides: Overrides = None, settings: CleanSettings
     read and deduplicated once, by whatever action consumes the result.
     """
     roles = infer_roles(raw, overrides)
-    rows = canonical_rows(raw, roles, settings)
+    rows = canonical_rows(raw, roles)
     return finish_rows(dedupe_transactions(rows), roles, settings, narrow=dedupe_for(rows, WHOLE_TABLE_FEATURES))
 
 
@@ -109,7 +94,7 @@ def clean_columns(
 
     The values are those of :func:`run_etl`, but only the raw columns that can affect them are read.
     """
-    kept = dedupe_for(canonical_rows(raw, infer_roles(raw, overrides), settings), wanted)
+    kept = dedupe_for(canonical_rows(raw, infer_roles(raw, overrides)), wanted)
     if set(wanted).isdisjoint(WHOLE_TABLE_FEATURES):
         clean = drop_incomplete(price_rows(kept, settings))
     else:

@@ -1,6 +1,6 @@
 """Column statistics for finding roles in the data. Each probe covers all its columns in one scan.
 
-Per-column aggregates are written as SQL text, because building hundreds of ``Column`` objects
+Per-column expressions are written as SQL text, because building hundreds of ``Column`` objects
 costs more than running the query on a small table.
 """
 
@@ -22,6 +22,8 @@ CATEGORY_PERCENT = 10
 _SKETCH_BITS = 14
 _SHORTLIST_SHARE = 0.8
 
+FieldSql = Callable[[T.StructField], str]
+
 
 def mostly_positive(positive_rows: Column, rows: Column) -> Column:
     """The test for an amount column, in integers so that exactly 90% fails."""
@@ -33,24 +35,34 @@ def few_values(distinct_values: Column, rows: Column) -> Column:
     return (distinct_values < CATEGORY_LIMIT) & (distinct_values * 100 < rows * CATEGORY_PERCENT)
 
 
-def per_column(
-    table: DataFrame, names: Sequence[str], aggregate: Callable[[T.StructField], str], alias: str
-) -> DataFrame:
-    """One aggregate per column, as rows of ``column_name, column_no, row_count, <alias>``."""
-    results = ", ".join(aggregate(table.schema[name]) for name in names)
-    totals = table.selectExpr("count(*) AS row_count", f"CAST(array({results}) AS array<bigint>) AS results")
-    rows = totals.select("row_count", F.posexplode("results").alias("slot", alias))
-    return rows.select(*_column_labels(table, names), "row_count", alias)
+def _array_of(table: DataFrame, names: Sequence[str], element: FieldSql, element_type: str) -> Column:
+    """An array with one expression per probed column; a column's index in it is its ``slot``."""
+    fields = {field.name: field for field in table.schema}
+    return F.expr(f"array({', '.join(element(fields[name]) for name in names)})").cast(f"array<{element_type}>")
 
 
-def _column_labels(table: DataFrame, names: Sequence[str]) -> list[Column]:
-    """The name and place in the table of the probed column in each ``slot``."""
+def _labelled(table: DataFrame, names: Sequence[str], by_slot: DataFrame) -> DataFrame:
+    """Replace ``slot`` by the probed column's name and its place in the table."""
     place = {name: number for number, name in enumerate(table.columns, start=1)}
-    numbers = F.expr(f"CAST(array({', '.join(str(place[name]) for name in names)}) AS array<int>)")
-    return [
+    numbers = _array_of(table, names, lambda field: str(place[field.name]), "int")
+    return by_slot.select(
         F.get(F.lit(list(names)).cast("array<string>"), "slot").alias("column_name"),
         F.get(numbers, "slot").alias("column_no"),
-    ]
+        "*",
+    ).drop("slot")
+
+
+def _totals(table: DataFrame, names: Sequence[str], parts: DataFrame, alias: str) -> DataFrame:
+    """Sum rows of ``slot, rows, hits`` per column. An empty table still gives each column its zeros."""
+    zeros = table.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS slot", "0L AS rows", "0L AS hits")
+    sums = zeros.union(parts).groupBy("slot").agg(F.sum("rows").alias("row_count"), F.sum("hits").alias(alias))
+    return _labelled(table, names, sums)
+
+
+def count_cells(table: DataFrame, names: Sequence[str], condition: FieldSql, alias: str) -> DataFrame:
+    """Per column, the cells that meet a condition, as ``column_name, column_no, row_count, <alias>``."""
+    cells = table.select(F.posexplode(_array_of(table, names, condition, "boolean")).alias("slot", "hit"))
+    return _totals(table, names, cells.groupBy("slot").agg(F.count("*"), F.count_if("hit")), alias)
 
 
 def _identity(field: T.StructField) -> str:
@@ -67,25 +79,20 @@ def _identity(field: T.StructField) -> str:
 
 def approx_column_cardinality(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Estimated distinct values per column, null being one, from sketches of a fixed size."""
+    names = table.columns if names is None else names
 
     def estimate(field: T.StructField) -> str:
         return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({_identity(field)}), {_SKETCH_BITS}))"
 
-    return per_column(table, table.columns if names is None else names, estimate, "approx_distinct")
+    totals = table.agg(F.count("*").alias("row_count"), _array_of(table, names, estimate, "bigint").alias("all"))
+    return _labelled(table, names, totals.select("row_count", F.posexplode("all").alias("slot", "approx_distinct")))
 
 
 def column_cardinality(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Exact distinct values per column, null being one. Equal values merge before the shuffle."""
-    values = ", ".join(f"CAST({_identity(table.schema[name])} AS string)" for name in names)
-    cells = table.selectExpr(f"posexplode(CAST(array({values}) AS array<string>)) AS (slot, value)")
-    copies = cells.groupBy("slot", "value").count().drop("value")
-    every_slot = table.sparkSession.range(0, len(names), 1, 1).selectExpr("CAST(id AS int) AS slot", "0L AS count")
-    counts = (
-        copies.unionByName(every_slot)
-        .groupBy("slot")
-        .agg(F.sum("count").alias("row_count"), F.count_if(F.col("count") > 0).alias("distinct_values"))
-    )
-    return counts.select(*_column_labels(table, names), "row_count", "distinct_values")
+    values = _array_of(table, names, lambda field: f"string({_identity(field)})", "string")
+    copies = table.select(F.posexplode(values).alias("slot", "value")).groupBy("slot", "value").count()
+    return _totals(table, names, copies.select("slot", "count", F.lit(1)), "distinct_values")
 
 
 def probe_unique_key(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -94,15 +101,14 @@ def probe_unique_key(table: DataFrame, names: Sequence[str] | None = None) -> Da
     Sketches rule out the columns that plainly repeat, so only the others are shuffled for an
     exact count.
     """
-    spark = table.sparkSession
     estimates = approx_column_cardinality(table, names).toArrow()
     shortlist = [
-        row["column_name"]
-        for row in estimates.to_pylist()
-        if row["approx_distinct"] >= _SHORTLIST_SHARE * row["row_count"] - 1
+        column["column_name"]
+        for column in estimates.to_pylist()
+        if column["approx_distinct"] >= _SHORTLIST_SHARE * column["row_count"] - 1
     ]
     exact = column_cardinality(table, shortlist).drop("column_name")
-    columns = spark.createDataFrame(estimates.select(["column_name", "column_no"]))
+    columns = table.sparkSession.createDataFrame(estimates.select(["column_name", "column_no"]))
     is_unique = F.coalesce(F.col("distinct_values") == F.col("row_count"), F.lit(False))
     unique_so_far = F.count_if(is_unique).over(Window.orderBy("column_no"))
     return columns.join(exact, "column_no", "left").select(
@@ -112,12 +118,8 @@ def probe_unique_key(table: DataFrame, names: Sequence[str] | None = None) -> Da
 
 def probe_positive_numeric(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """For each integer or floating-point column, whether nearly all rows are above zero."""
-
-    def positives(field: T.StructField) -> str:
-        return f"count_if(nanvl(CAST({quoted(field.name)} AS double), 0D) > 0)"
-
     numeric = _of_type(table, names, (T.IntegralType, *FLOATING))
-    counts = per_column(table, numeric, positives, "positive_rows")
+    counts = count_cells(table, numeric, lambda field: f"nanvl(double({quoted(field.name)}), 0D) > 0", "positive_rows")
     return counts.withColumn("accepted", mostly_positive(F.col("positive_rows"), F.col("row_count")))
 
 

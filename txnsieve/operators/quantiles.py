@@ -1,4 +1,4 @@
-"""Exact quantiles without gathering or sorting the values.
+"""Exact quantiles of scores without gathering or sorting the values.
 
 Spark's exact ``percentile`` holds every distinct value in one task. Here each pass counts the
 values of a range into a fixed number of bins and moves on to the bin that holds the wanted rank.
@@ -6,7 +6,6 @@ A pass returns a few thousand rows whatever the table's size, and two passes usu
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -24,7 +23,7 @@ class _Span:
     column: str
     low: float
     high: float
-    count: int
+    count: int = 0
 
     def value_at(self, rank: int) -> float | None:
         """The value with this rank inside the span, from 0, if the span's ends already tell it."""
@@ -44,7 +43,7 @@ def _split(table: DataFrame, spans: Sequence[_Span], bins: int) -> dict[_Span, l
 
     cells = table.select(F.inline(F.array(*(binned(slot, span) for slot, span in enumerate(spans)))))
     histogram = cells.dropna(subset="slot").groupBy("slot", "bin").agg(F.min("value"), F.max("value"), F.count("*"))
-    parts = defaultdict(list)
+    parts = {span: [] for span in spans}
     for slot, _, low, high, count in histogram.collect():
         parts[spans[slot]].append(_Span(spans[slot].column, low, high, count))
     return parts
@@ -61,15 +60,20 @@ def _descend(parts: Sequence[_Span], rank: int) -> tuple[_Span, int]:
 def exact_quantiles(
     table: DataFrame, columns: Sequence[str], levels: Sequence[Fraction], bins: int = HISTOGRAM_BINS
 ) -> dict[str, list[float]]:
-    """Linearly interpolated quantiles of stored columns of finite doubles, by column.
+    """Linearly interpolated quantiles of stored columns of values from 0 to 1, by column.
 
     Nulls are ignored, and a column without values is left out. Levels are fractions so that the
     position ``level * (n - 1)`` is exact.
     """
-    extremes = table.agg(*(F.struct(F.min(name), F.max(name), F.count(name)) for name in columns)).first()
-    wholes = [span for name, found in zip(columns, extremes) if (span := _Span(name, *found)).count]
+    first_pass = _split(table, [_Span(name, 0.0, 1.0) for name in columns], bins)
+    parts = {
+        _Span(span.column, min(found).low, max(found).high, sum(part.count for part in found)): found
+        for span, found in first_pass.items()
+        if found
+    }
+    wholes = list(parts)
     searches = {
-        (whole.column, rank): (whole, rank)
+        (whole.column, rank): _descend(parts[whole], rank)
         for whole in wholes
         for level in levels
         for rank in (math.floor(level * (whole.count - 1)), math.ceil(level * (whole.count - 1)))

@@ -141,13 +141,13 @@ def infer_roles(table: DataFrame, overrides: Overrides = None) -> Roles:
     return Roles({role: found[role][0] for role in filled}, {role: found[role][1] for role in filled})
 
 
-def normalize_columns(table: DataFrame, roles: Roles) -> DataFrame:
-    """Rename role columns to their roles and keep every other column, in table order.
+def canonical_names(names: Sequence[str], roles: Roles) -> list[str]:
+    """Each column's name in the clean table: its role if it has one, and otherwise its own.
 
     A column that bears a role's name without having that role gains the suffix ``_source``.
     """
     role_of = {source: role for role, source in roles.columns.items()}
-    taken = {name.lower() for name in table.columns}
+    taken = {name.lower() for name in names}
 
     def canonical(name: str) -> str:
         if name in role_of:
@@ -159,4 +159,9 @@ def normalize_columns(table: DataFrame, roles: Roles) -> DataFrame:
                 name += "_source"
         return name
 
-    return table.toDF(*map(canonical, table.columns))
+    return [canonical(name) for name in names]
+
+
+def normalize_columns(table: DataFrame, roles: Roles) -> DataFrame:
+    """Rename role columns to their roles and keep every other column, in table order."""
+    return table.toDF(*canonical_names(table.columns, roles))

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from txnsieve.functions.columns import FLOATING, column, quoted
 from txnsieve.functions.numeric import ratio_to_cents
-from txnsieve.operators.probes import per_column
+from txnsieve.operators.probes import count_cells
 from txnsieve.operators.roles import FEATURE_ROLES, REQUIRED_ROLES, ROLES, Overrides, Roles, infer_roles
 from txnsieve.sources.literals import small_table
 
@@ -18,11 +18,11 @@ OPTIONAL_FEATURES = [name for name, needs in FEATURE_ROLES.items() if not set(ne
 def missing_cells(table: DataFrame) -> DataFrame:
     """The number of null or NaN values in each column."""
 
-    def missing(field: T.StructField) -> str:
+    def is_missing(field: T.StructField) -> str:
         name = quoted(field.name)
-        return f"count(*) - count({f'nanvl({name}, NULL)' if isinstance(field.dataType, FLOATING) else name})"
+        return f"isnull({name}) OR isnan({name})" if isinstance(field.dataType, FLOATING) else f"isnull({name})"
 
-    return per_column(table, table.columns, missing, "missing_cells")
+    return count_cells(table, table.columns, is_missing, "missing_cells")
 
 
 def profile_dataset(table: DataFrame) -> DataFrame:

@@ -38,12 +38,9 @@ class CleaningReport:
     roles: Roles
 
 
-def publish_clean(cleaned: Cleaned, source_name: str, source_format: str, folder: OutputFolder) -> None:
-    """Replace the clean table. The manifest is withdrawn first, so it never describes a half-written one."""
-    spark = cleaned.rows.sparkSession
-    files.withdraw_document(spark, folder.manifest)
-    write_table(cleaned.rows, folder.clean, PARTITION_COLUMNS)
-    manifest = Manifest(
+def build_manifest(cleaned: Cleaned, source_name: str, source_format: str) -> Manifest:
+    """Describe a cleaning run."""
+    return Manifest(
         source_file=source_name,
         source_format=source_format,
         column_roles=dict(cleaned.roles.columns),
@@ -52,7 +49,14 @@ def publish_clean(cleaned: Cleaned, source_name: str, source_format: str, folder
         partition_columns=list(PARTITION_COLUMNS),
         record_count=cleaned.count,
     )
-    write_manifest(spark, folder, manifest)
+
+
+def publish_clean(cleaned: Cleaned, source_name: str, source_format: str, folder: OutputFolder) -> None:
+    """Replace the clean table. The manifest is withdrawn first, so it never describes a half-written one."""
+    spark = cleaned.rows.sparkSession
+    files.withdraw_document(spark, folder.manifest)
+    write_table(cleaned.rows, folder.clean, PARTITION_COLUMNS)
+    write_manifest(spark, folder, build_manifest(cleaned, source_name, source_format))
 
 
 def clean_source(

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnsieve.errors import SettingError
 from txnsieve.operators.audit import changed_rows
-from txnsieve.operators.cleaning import drop_incomplete
-from txnsieve.operators.etl import CleanSettings, finish_rows, parse_rows, price_rows
+from txnsieve.operators.cleaning import drop_incomplete, parse_roles
+from txnsieve.operators.etl import CleanSettings, finish_rows, price_rows
 from txnsieve.operators.reports import LABEL
-from txnsieve.operators.roles import Overrides, infer_roles
+from txnsieve.operators.roles import Overrides, infer_roles, parse_overrides
 from txnsieve.plans.cleaning import publish_clean
 from txnsieve.sources import files
 from txnsieve.sources.landing import Source, as_source
@@ -28,7 +28,7 @@ def rebuild_clean_table(
     Every arrival moves the velocity and product mean of old rows too, so all rows are rewritten.
     They are not deduplicated again.
     """
-    kept = parse_rows(journal.added().drop(DELIVERIES), settings)
+    kept = parse_roles(journal.added().drop(DELIVERIES))
     publish_clean(finish_rows(kept, journal.roles, settings), source_name, source_format, folder)
 
 
@@ -51,11 +51,14 @@ def merge_upload(
         if files.exists(spark, folder.clean):
             raise SettingError(f"the clean table in {output} was not built by merging; merge into a new folder")
         journal = Journal.start(spark, folder.state, source.rows.schema, infer_roles(source.rows, overrides))
-    before = journal.published_batch()
+    fixed = {role: name.lower() for role, name in journal.roles.columns.items()}
+    if any(fixed.get(role) != name.lower() for role, name in parse_overrides(overrides).items()):
+        raise SettingError(f"the table in {output} was started with other roles: {journal.roles.columns}")
+    before = journal.published_batch("clean")
     journal.append(conform_exactly(source.rows, journal.schema))
 
     def clean(kept: DataFrame) -> DataFrame:
-        return drop_incomplete(price_rows(parse_rows(kept, settings), settings))
+        return drop_incomplete(price_rows(parse_roles(kept), settings))
 
     def update(journal: Journal, _: int) -> None:
         old, new = clean(journal.replaced(before)), clean(journal.added(before))
@@ -63,5 +66,5 @@ def merge_upload(
         write_table(changed_rows(old, new, watched), folder.changes)
         rebuild_clean_table(journal, source.name, source.format, folder, settings)
 
-    journal.publish(update)
+    journal.publish("clean", update)
     return read_table(spark, folder.changes)

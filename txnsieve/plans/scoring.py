@@ -6,15 +6,16 @@ from txnsieve.errors import MissingRolesError
 from txnsieve.functions.columns import has
 from txnsieve.model.forest import ForestSettings
 from txnsieve.model.scoring import SCORING_INPUTS, Scoring, run_scoring, scored_projection
-from txnsieve.model.store import SavedModel, save_model
+from txnsieve.model.store import SavedModel, load_model, save_model
 from txnsieve.operators.cleaning import dedupe_for
 from txnsieve.operators.dashboard import top_anomalies
 from txnsieve.operators.etl import CleanSettings, canonical_rows
 from txnsieve.operators.roles import Overrides, infer_roles
 from txnsieve.sources import files, outputs
+from txnsieve.sources.landing import Source, as_source
 from txnsieve.sources.outputs import OutputFolder, RunSummary
 from txnsieve.sources.tables import PARTITION_COLUMNS, read_table, write_table
-from txnsieve.workspace import scratch_scope
+from txnsieve.workspace import materialize, scratch_scope
 
 
 def read_for_scoring(spark: SparkSession, cleaned: str) -> tuple[DataFrame, str]:
@@ -70,5 +71,15 @@ def score_with_saved_model(
     raw: DataFrame, saved: SavedModel, overrides: Overrides = None, settings: CleanSettings = CleanSettings()
 ) -> DataFrame:
     """Clean raw rows and score them by a saved model's trees, baselines, scale and cut."""
-    kept = dedupe_for(canonical_rows(raw, infer_roles(raw, overrides), settings), SCORING_INPUTS)
+    kept = dedupe_for(canonical_rows(raw, infer_roles(raw, overrides)), SCORING_INPUTS)
     return saved.score_kept(kept, settings)
+
+
+def apply_model(
+    spark: SparkSession, source: Source | str, model_folder: str, output: str, overrides: Overrides = None
+) -> RunSummary:
+    """Score a raw source with a saved model instead of fitting one, and publish to ``output``."""
+    source, saved = as_source(spark, source), load_model(spark, model_folder)
+    with scratch_scope(spark):
+        scored = materialize(score_with_saved_model(source.rows, saved, overrides), "scores")
+        return publish_scores(Scoring(scored, saved.model), source.name, output)

@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnsieve.errors import NoDataError
-from txnsieve.operators.roles import PLACEMENT_COLUMNS, Overrides
+from txnsieve.operators.roles import PLACEMENT_COLUMNS, ROLES, Overrides
 from txnsieve.plans.cleaning import CleaningReport, clean_source
 from txnsieve.sources import files
 from txnsieve.sources.landing import Source
 from txnsieve.sources.outputs import OutputFolder
 from txnsieve.sources.tables import PARTITION_COLUMNS, read_schema, read_table, write_schema, write_table
-from txnsieve.uploads.cleaning import TEXT_ROLES, clean_each_upload, upload_manifests
+from txnsieve.uploads.cleaning import clean_each_upload, upload_manifests
 from txnsieve.uploads.discovery import file_format, ready_uploads
 from txnsieve.uploads.records import records_under_schema
 from txnsieve.workspace import materialize, scratch_scope
 
 _MANIFESTS = "manifests"
+_SQL_TYPES = {"bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz", "string": "string"}
 
 
 def clean_uploads_together(
@@ -65,17 +66,15 @@ def read_upload_table(spark: SparkSession, output: str, upload_id: int) -> DataF
     if manifest is None or not manifest.record_count:
         raise NoDataError(f"upload {upload_id} has no clean table")
 
-    def stored_type(inferred: str) -> str:
-        return "timestamp_ntz" if inferred == "timestamp" else inferred
-
-    types = {role: stored_type(kind) for role, kind in manifest.role_types.items()}
+    types = {role: _SQL_TYPES[kind] for role, kind in manifest.role_types.items() if role != "card_number"}
+    types["amount"] = "double"
     if types.get("timestamp") == "string":
         types["timestamp"] = "timestamp_ntz"
-    roles = [F.col(role).cast(types[role]) for role in ("transaction_id", *TEXT_ROLES) if role in types]
+    roles = [F.col(role).cast(types[role]) for role in ROLES if role in types]
     others = [
-        F.get("other_values", index).cast(stored_type(other["type"])).alias(other["name"])
+        F.get("other_values", index).cast(_SQL_TYPES[other["type"]]).alias(other["name"])
         for index, other in enumerate(manifest.other_columns)
         if other["name"].lower() not in manifest.detected_features
     ]
     rows = read_table(spark, OutputFolder(output).clean).where(is_wanted)
-    return rows.select(*roles, "amount", *others, *manifest.detected_features, *PLACEMENT_COLUMNS)
+    return rows.select(*roles, *others, *manifest.detected_features, *PLACEMENT_COLUMNS)

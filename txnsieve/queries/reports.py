@@ -99,7 +99,7 @@ FROM clean WHERE isfraud IN (0, 1) GROUP BY productcd
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated amount percentiles per product, to judge whether the bucket edges suit the data."""
+    """Estimated amount percentiles per product, to see whether the bucket edges suit the data."""
     return reports.approx_amount_quantiles(clean_cards(spark, data_dir, "product_code", "amount"))
 
 

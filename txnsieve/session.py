@@ -1,9 +1,11 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
+from txnsieve.sources import files
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -11,6 +13,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+STORED_BYTES_PER_PARTITION = 256 * 1024 * 1024
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
@@ -18,3 +23,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, inputs: Sequence[str]) -> None:
+    """Start shuffles with enough partitions for these inputs, unless the number was set already.
+
+    Adaptive execution merges partitions that turn out small but never splits those of a window,
+    so Spark's default of 200 would not carry a large source through deduplication.
+    """
+    needed = sum(files.total_size(spark, path) for path in set(inputs)) // STORED_BYTES_PER_PARTITION
+    is_open = spark.conf.get(INITIAL_PARTITIONS_SETTING, None) is None
+    if is_open and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(INITIAL_PARTITIONS_SETTING, needed)

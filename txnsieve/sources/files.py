@@ -68,6 +68,12 @@ def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     return sorted((entry for entry in entries if not entry.name.startswith(("_", "."))), key=lambda e: e.name)
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder; 0 if there is nothing."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     system, location = _locate(spark, path)

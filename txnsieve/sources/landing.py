@@ -3,26 +3,16 @@
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnsieve.errors import NoDataError
-from txnsieve.functions.columns import column, quoted
-from txnsieve.functions.parsing import utc_wall_clock
 from txnsieve.sources import files
-from txnsieve.sources.schemas import common_schema, conform, unite
-
-# The format that each file extension stands for.
-FORMATS = {"csv": "csv", "json": "json", "parquet": "parquet", "pq": "parquet"}
-
-# A quote inside a field is doubled, backslashes are ordinary, and times without a zone are UTC.
-CSV_OPTIONS = {"header": True, "escape": '"', "timeZone": "UTC"}
-JSON_OPTIONS = {"inferTimestamp": True, "timeZone": "UTC"}
-
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+from txnsieve.sources.formats import FORMATS, Scan, csv_scans, format_of, json_scans, parquet_scans
+from txnsieve.sources.schemas import common_schema, conform
 
 
 @dataclass(frozen=True)
@@ -34,33 +24,6 @@ class Source:
     format: str = "parquet"
 
 
-@dataclass(frozen=True)
-class _Layout:
-    """Files that one scan can read together; ``members`` is the order of a JSON file's columns."""
-
-    format: str
-    paths: tuple[str, ...]
-    multiline: bool = False
-    members: tuple[str, ...] = ()
-
-    def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
-        paths = [files.literal(path) for path in self.paths]
-        if self.format == "parquet":
-            return spark.read.option("mergeSchema", len(paths) > 1).parquet(*paths)
-        reader = (spark.read if schema is None else spark.read.schema(schema)).option("multiLine", self.multiline)
-        if self.format == "csv":
-            return reader.options(**CSV_OPTIONS).csv(paths, inferSchema=schema is None)
-        table = reader.options(**JSON_OPTIONS).json(paths, mode="DROPMALFORMED" if schema is None else "PERMISSIVE")
-        place = {name: number for number, name in enumerate(self.members)}
-        return table.select(*map(quoted, sorted(table.columns, key=lambda name: place.get(name, len(place)))))
-
-
-def format_of(name: str) -> str | None:
-    """The format that a file's extension stands for, in any case."""
-    _, dot, extension = name.rpartition(".")
-    return FORMATS.get(extension.lower()) if dot else None
-
-
 def list_data_files(spark: SparkSession, path: str) -> list[files.Entry]:
     """The data files directly in a folder, or the one that ``path`` names."""
     found = [entry for entry in files.list_entries(spark, path) if format_of(entry.name)]
@@ -75,87 +38,20 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256(repr(listing).encode()).hexdigest()
 
 
-def _lines(spark: SparkSession, paths: Sequence[str], whole_files: bool = False) -> DataFrame:
-    """The non-blank lines of text files, with the file and the start of the split that they are in."""
-    text = spark.read.text([files.literal(path) for path in paths], wholetext=whole_files)
-    line = F.ltrim("value", F.lit(BYTE_ORDER_MARK)).alias("line")
-    lines = text.select(line, "_metadata.file_path", "_metadata.file_block_start")
-    return lines.where(F.octet_length(F.trim("line")) > 0)
-
-
-def _describe_files(lines: DataFrame, trait: Column) -> DataFrame:
-    """Per file, its ``first_line`` and the set of ``traits`` that its lines show.
-
-    One task reads a split, in order, so the first line it sees there is the split's first.
-    """
-    splits = lines.groupBy("file_path", "file_block_start").agg(
-        F.first("line").alias("line"), F.collect_set(trait).alias("traits")
-    )
-    return splits.groupBy("file_path").agg(
-        F.min_by("line", "file_block_start").alias("first_line"),
-        F.array_distinct(F.flatten(F.collect_set("traits"))).alias("traits"),
-    )
-
+def _scans(spark: SparkSession, entries: Sequence[files.Entry]) -> list[Scan]:
+    scans = []
+    for file_format, group in {"parquet": parquet_scans, "csv": csv_scans, "json": json_scans}.items():
+        if paths := [entry.path for entry in entries if format_of(entry.name) == file_format]:
+            scans += group(spark, paths)
+    return scans
 
-def _group_files(described: DataFrame, *keys: Column) -> list[tuple]:
-    """``(paths, *key values)`` for each set of files that agree in ``keys``, by first path."""
-    groups = described.groupBy(*keys).agg(F.sort_array(F.collect_list("file_path")))
-    return sorted((tuple(map(unquote, row[-1])), *row[:-1]) for row in groups.collect())
 
-
-def _csv_layouts(spark: SparkSession, paths: Sequence[str]) -> list[_Layout]:
-    """Group CSV files by header, as Spark reads all files of a scan under the first one's.
-
-    Multi-line parsing keeps a file from being split, so it is used only for files in which a
-    quoted field runs past the end of a line.
-    """
-    open_quote = (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2 == 1
-    described = _describe_files(_lines(spark, paths), F.col("line").contains('"') & open_quote)
-    groups = _group_files(described, F.md5("first_line"), F.array_contains("traits", True))
-    return [_Layout("csv", group, multiline) for group, _, multiline in groups]
-
-
-def _member_order(records: DataFrame) -> tuple[str, ...]:
-    """The member names of the record that has most. Spark's inference would sort them by name."""
-    names = records.select(F.json_object_keys("line").alias("names")).distinct()
-    return tuple(names.agg(F.max(F.struct(F.array_size("names"), "names")).names).first()[0] or ())
-
-
-def _json_layouts(spark: SparkSession, paths: Sequence[str]) -> list[_Layout]:
-    """Tell documents from JSON Lines: a document opens an array, or an object that its first line leaves open."""
-    is_document = F.col("first_line").rlike(r"^\s*(\[|\{(?!.*\}\s*$))")
-    layouts = []
-    for group, document in _group_files(_describe_files(_lines(spark, paths), F.lit(True)), is_document):
-        records = _lines(spark, group, whole_files=document)
-        if document:
-            elements = F.coalesce(F.from_json("line", "array<string>"), F.array("line"))
-            records = records.select(F.explode(elements).alias("line"))
-        layouts.append(_Layout("json" if document else "jsonl", group, document, _member_order(records)))
-    return layouts
-
-
-def _layouts(spark: SparkSession, entries: Sequence[files.Entry]) -> list[_Layout]:
-    def paths_of(wanted: str) -> tuple[str, ...]:
-        return tuple(entry.path for entry in entries if format_of(entry.name) == wanted)
-
-    layouts = [_Layout("parquet", paths_of("parquet"))] if paths_of("parquet") else []
-    layouts += _csv_layouts(spark, paths_of("csv")) if paths_of("csv") else []
-    layouts += _json_layouts(spark, paths_of("json")) if paths_of("json") else []
-    return layouts
-
-
-def _read_as(spark: SparkSession, layout: _Layout, inferred: DataFrame, target: T.StructType) -> DataFrame:
-    """A layout under the target schema. What ends up as text is read as text, keeping its spelling."""
-    if layout.format == "parquet":
-        return conform(inferred, target)
+def _read_as(spark: SparkSession, scan: Scan, inferred: DataFrame, target: T.StructType) -> DataFrame:
+    """A scan under the target schema. What ends up as text is read as text, which keeps its spelling."""
     text = {field.name.lower() for field in target if isinstance(field.dataType, T.StringType)}
     own = [T.StructField(f.name, T.StringType() if f.name.lower() in text else f.dataType) for f in inferred.schema]
-    return conform(layout.read(spark, T.StructType(own)), target)
-
-
-def _in_utc(table: DataFrame) -> DataFrame:
-    zoned = [name for name, dtype in table.dtypes if dtype == "timestamp"]
-    return table.withColumns({name: utc_wall_clock(column(name)) for name in zoned})
+    reread = scan.format != "parquet" and own != inferred.schema.fields
+    return conform(scan.read(spark, T.StructType(own)) if reread else inferred, target)
 
 
 def read_source(
@@ -163,24 +59,23 @@ def read_source(
 ) -> Source:
     """Read a data file, or all data files directly in a folder, into one table.
 
-    Formats go by extension, files are united by column name, and columns keep the files' order,
-    on which role inference depends. Types are inferred unless ``schema`` declares them, and times
-    show UTC. A JSON line that cannot be parsed becomes a row of nulls, which cleaning rejects.
-    ``format_column`` names a column to add with each row's format.
+    Formats go by extension, and files are united by column name. Columns keep the order of the
+    widest file, since role inference depends on it. Types are inferred unless ``schema`` declares
+    them. ``format_column`` names a column to add with each row's format.
     """
     entries = list_data_files(spark, path)
-    inferred = {layout: layout.read(spark) for layout in _layouts(spark, entries)}
-    inferred = {layout: table for layout, table in inferred.items() if table.columns}
+    inferred = {scan: table for scan in _scans(spark, entries) if (table := scan.read(spark)).columns}
     if not inferred:
         raise NoDataError(f"the data files at {path} are empty or unreadable")
-    widest_first = sorted((table.schema for table in inferred.values()), key=len, reverse=True)
-    target = schema or common_schema(widest_first)
-    tables = {layout: _read_as(spark, layout, table, target) for layout, table in inferred.items()}
-    if format_column:
-        tables = {layout: table.withColumn(format_column, F.lit(layout.format)) for layout, table in tables.items()}
-    name = entries[0].name if len(entries) == 1 and not format_of(files.last_segment(path)) else files.last_segment(path)
-    formats = ",".join(sorted({format_of(entry.name) for entry in entries}))
-    return Source(_in_utc(unite(list(tables.values()))), name, formats)
+    target = schema or common_schema(sorted((table.schema for table in inferred.values()), key=len, reverse=True))
+    tables = [
+        _read_as(spark, scan, table, target).withColumns({format_column: F.lit(scan.format)} if format_column else {})
+        for scan, table in inferred.items()
+    ]
+    name = files.last_segment(path)
+    if len(entries) == 1 and not format_of(name):
+        name = entries[0].name
+    return Source(reduce(DataFrame.union, tables), name, ",".join(sorted({format_of(e.name) for e in entries})))
 
 
 def as_source(spark: SparkSession, source: Source | str) -> Source:

@@ -40,7 +40,8 @@ class OutputFolder:
     changes = _place("changes")
     current = _place("current")
     alerts = _place("alerts")
-    report = _place("report")
+    daily_volume = _place("daily_volume")
+    fraud_merchants = _place("fraud_merchants")
     staging = _place("staging")
     dead_letters = _place("dead_letters")
     state = _place("state")

@@ -1,7 +1,6 @@
 """Bring tables whose types were inferred separately under one schema."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,9 +85,3 @@ def conform_exactly(table: DataFrame, schema: T.StructType) -> DataFrame:
     if misfits := [field.name for field, verdict in zip(retyped, verdicts) if verdict]:
         raise SchemaMismatchError(f"values of {', '.join(misfits)} do not fit the stored table's types")
     return conform(table, schema)
-
-
-def unite(tables: Sequence[DataFrame]) -> DataFrame:
-    """All rows of the tables under their common schema."""
-    schema = common_schema([table.schema for table in tables])
-    return reduce(DataFrame.union, (conform(table, schema) for table in tables))

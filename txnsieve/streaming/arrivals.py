@@ -4,7 +4,7 @@ Every job here uses the available-now trigger: a call processes what has arrived
 run it from an upload notification or a timer. Calling it again after any stop resumes the work.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from txnsieve.errors import SettingError
 from txnsieve.operators.roles import Overrides, infer_roles
 from txnsieve.sources import files
-from txnsieve.sources.landing import CSV_OPTIONS, FORMATS, JSON_OPTIONS
+from txnsieve.sources.formats import CSV_OPTIONS, FORMATS, JSON_OPTIONS
 from txnsieve.sources.outputs import OutputFolder
 from txnsieve.streaming.journal import Journal
 
@@ -43,14 +43,8 @@ def drain(stream: DataFrame, table_folder: str, checkpoint: str, partition_by: S
     return stream.sparkSession.read.schema(stream.schema).parquet(table_folder)
 
 
-def refresh(
-    stream: DataFrame,
-    output: str,
-    update: Callable[[Journal, int], None],
-    overrides: Overrides = None,
-    needs: Sequence[str] = (),
-) -> None:
-    """Stage what has arrived, merge it into the journal, and let ``update`` bring the outputs up to date.
+def take_arrivals(stream: DataFrame, output: str, overrides: Overrides = None, needs: Sequence[str] = ()) -> Journal:
+    """Stage what has arrived and merge it into the journal. ``needs`` names roles beyond id and amount.
 
     Staged rows are labelled with the journal's next batch number. Until that batch is complete,
     every restart uses the same label, so rows staged before a stop are picked up with the rest.
@@ -61,10 +55,10 @@ def refresh(
     if (journal.roles.columns, journal.schema.simpleString()) != (roles.columns, stream.schema.simpleString()):
         raise SettingError(f"{output} was started with another schema or other roles; use a new output folder")
 
-    batch = journal.last_batch() + 1
+    batch = journal.last_batch + 1
     labelled = stream.withColumn(_ARRIVAL_BATCH, F.lit(batch))
     staged = drain(labelled, files.join(state, "staged"), files.join(state, "checkpoint"), [_ARRIVAL_BATCH])
     arrivals = staged.where(F.col(_ARRIVAL_BATCH) == batch).drop(_ARRIVAL_BATCH)
     if not arrivals.isEmpty():
         journal.append(arrivals)
-    journal.publish(update)
+    return journal

@@ -1,25 +1,24 @@
 """Deduplicate across arrivals without shuffling or rewriting what arrived before.
 
 No row is ever too late and a later copy can displace an earlier one, so no watermark could bound
-a state store. The best copy of every id is kept in Parquet instead, as numbered batches of two
-tables: the versions that a batch ``added``, and the earlier versions that they ``replaced``. A
-batch is as large as its arrivals, and tells downstream tables exactly what to add and take back.
+a state store. The best copy of every id is kept in two Parquet tables instead, partitioned by
+batch: the versions that a batch ``added``, and the earlier versions that those ``replaced``. A
+batch is as large as its arrivals, and tells the outputs exactly what to add and to take back.
 
 Ties between copies are broken on raw values, so the journal holds full card numbers, as the
 landing folder does. It needs the same protection.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnsieve.errors import NoDataError
-from txnsieve.operators.cleaning import copy_order, dedupe_transactions
+from txnsieve.functions.columns import type_of
+from txnsieve.operators.cleaning import dedupe_transactions
 from txnsieve.operators.joins import broadcast_if_small, join_on
-from txnsieve.operators.roles import Roles, normalize_columns
+from txnsieve.operators.roles import Roles, canonical_names, normalize_columns
 from txnsieve.sources import files
 from txnsieve.workspace import materialize, scratch_scope
 
@@ -27,27 +26,17 @@ from txnsieve.workspace import materialize, scratch_scope
 DELIVERIES = "_deliveries"
 
 _ID = "transaction_id"
-_VERSION = "_version"
-_SIDE = "journal_side"
+_VERSION = "_added_in"
 _BATCH = "journal_batch"
 
 
-@dataclass(frozen=True)
 class Journal:
-    """The kept raw rows of one source, under canonical names."""
+    """The kept raw rows of one source, under canonical names. ``last_batch`` is 0 before any arrive."""
 
-    spark: SparkSession
-    folder: str
-    schema: T.StructType
-    roles: Roles
-
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "Journal | None":
-        """The journal in a folder, if one was started there."""
-        source = files.read_document(spark, files.join(folder, "source.json"))
-        if source is None:
-            return None
-        return cls(spark, folder, T.StructType.fromJson(source["schema"]), Roles(source["columns"], source["methods"]))
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, roles: Roles):
+        self.spark, self.folder, self.schema, self.roles = spark, folder, schema, roles
+        receipts = files.list_entries(spark, files.join(folder, "receipts"))
+        self.last_batch = max((int(receipt.name) for receipt in receipts), default=0)
 
     @classmethod
     def start(cls, spark: SparkSession, folder: str, schema: T.StructType, roles: Roles) -> "Journal":
@@ -56,84 +45,93 @@ class Journal:
         files.write_document(spark, files.join(folder, "source.json"), source)
         return cls(spark, folder, schema, roles)
 
-    def last_batch(self) -> int:
-        """The number of the latest complete batch; 0 before the first."""
-        receipts = files.list_entries(self.spark, files.join(self.folder, "receipts"))
-        return max((int(receipt.name) for receipt in receipts), default=0)
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "Journal | None":
+        """The journal in a folder, if one was started there."""
+        source = files.read_document(spark, files.join(folder, "source.json"))
+        if source is None:
+            return None
+        return cls(spark, folder, T.StructType.fromJson(source["schema"]), Roles(source["columns"], source["methods"]))
 
     def append(self, raw: DataFrame) -> None:
         """Let new raw rows compete with the kept ones, and store the outcome as the next batch.
 
-        History is scanned for the arriving ids, but only its matching rows are shuffled. The batch
-        counts once its receipt is written, so after a stop it is simply written again.
+        The batch counts once its receipt is written, so after a stop it is simply written again.
         """
-        batch = self.last_batch() + 1
-        rows = normalize_columns(raw, self.roles)
+        batch, arrivals = self.last_batch + 1, normalize_columns(raw, self.roles)
+        rivals = arrivals.withColumn(DELIVERIES, F.lit(1).cast("bigint"))
         with scratch_scope(self.spark):
-            counts = materialize(rows.groupBy(_ID).agg(F.count("*").alias(DELIVERIES)), "arrivals")
-            counts = broadcast_if_small(counts)
-            rivals = join_on(dedupe_transactions(rows), counts, [_ID], "inner").withColumn(_VERSION, F.lit(batch))
-            if batch > 1:
-                history = join_on(self._read("added", since=0), counts.select(_ID), [_ID], "left_semi")
-                age = F.row_number().over(Window.partitionBy(_ID).orderBy(F.desc(_VERSION)))
-                rivals = rivals.unionByName(history.withColumn("_age", age).where(F.col("_age") == 1).drop("_age"))
-            pair = Window.partitionBy(_ID).orderBy(*copy_order(rows), _VERSION)
-            both = pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ranked = rivals.withColumns({"_wins": F.row_number().over(pair) == 1, "_total": F.sum(DELIVERIES).over(both)})
-            sides = F.array(F.when(F.col("_wins"), "added"), F.when(F.col(_VERSION) < batch, "replaced"))
-            is_added = F.col(_SIDE) == "added"
-            entries = ranked.withColumn(_SIDE, F.explode(F.array_compact(sides))).withColumns(
-                {
-                    DELIVERIES: F.when(is_added, F.col("_total")).otherwise(F.col(DELIVERIES)),
-                    _VERSION: F.when(is_added, batch).otherwise(F.col(_VERSION)),
-                }
-            )
-            writer = entries.drop("_wins", "_total").write.option("partitionOverwriteMode", "static")
-            writer.parquet(files.join(self.folder, "batches", f"{_BATCH}={batch}"), "overwrite", _SIDE)
+            holders = self._holders(arrivals) if self.last_batch else rivals.withColumn(_VERSION, F.lit(0)).limit(0)
+            self._write("replaced", batch, holders)
+            rivals = rivals.unionByName(self._read("replaced", F.col(_BATCH) == batch).drop(_VERSION))
+            deliveries = rivals.groupBy(_ID).agg(F.sum(DELIVERIES).alias(DELIVERIES))
+            repeated = materialize(deliveries.where(F.col(DELIVERIES) > 1), "repeated")
+            kept = join_on(dedupe_transactions(rivals.drop(DELIVERIES)), broadcast_if_small(repeated), [_ID], "left")
+            self._write("added", batch, kept.fillna({DELIVERIES: 1}).withColumn(_VERSION, F.lit(batch)))
         files.write_text(self.spark, files.join(self.folder, "receipts", str(batch)), "")
-
-    def _read(self, side: str, since: int) -> DataFrame:
-        last = self.last_batch()
-        if not last:
-            raise NoDataError(f"nothing has arrived in {self.folder} yet")
-        columns = normalize_columns(self.spark.createDataFrame([], self.schema), self.roles).schema
-        schema = T.StructType([*columns]).add(DELIVERIES, "long").add(_VERSION, "integer")
-        entries = self.spark.read.schema(schema.add(_BATCH, "integer").add(_SIDE, "string")).parquet(
-            files.literal(files.join(self.folder, "batches"))
-        )
-        return entries.where((F.col(_SIDE) == side) & F.col(_BATCH).between(since + 1, last)).drop(_BATCH, _SIDE)
+        self.last_batch = batch
 
     def added(self, since: int = 0) -> DataFrame:
         """The kept rows, with their ``DELIVERIES``, that entered after batch ``since``; by default all."""
-        rows = self._read("added", since)
-        if self.last_batch() > since + 1:
-            outdated = broadcast_if_small(self._read("replaced", since + 1).select(_ID, _VERSION))
+        rows = self._read("added", self._after(since))
+        if self.last_batch > since + 1:
+            outdated = broadcast_if_small(self._read("replaced", self._after(since + 1)).select(_ID, _VERSION))
             rows = join_on(rows, outdated, [_ID, _VERSION], "left_anti")
         return rows.drop(_VERSION)
 
     def replaced(self, since: int) -> DataFrame:
         """The rows that were kept as of batch ``since`` and have a newer version now."""
-        return self._read("replaced", since).where(F.col(_VERSION) <= since).drop(_VERSION)
-
-    def published_batch(self) -> int:
-        """The last batch that the outputs are known to have reflected."""
-        return self._progress().get("batch", 0)
+        return self._read("replaced", self._after(since)).where(F.col(_VERSION) <= since).drop(_VERSION)
 
-    def _progress(self) -> dict:
-        return files.read_document(self.spark, files.join(self.folder, "published.json")) or {}
+    def published_batch(self, output: str) -> int:
+        """The last batch that the named output is known to have reflected."""
+        return self._progress(output).get("batch", 0)
 
-    def publish(self, update: Callable[["Journal", int], None]) -> None:
-        """Call ``update(journal, since)`` if the outputs lag behind; ``since`` is the batch they reflect.
+    def publish(self, output: str, update: Callable[["Journal", int], None]) -> None:
+        """Call ``update(journal, since)`` if the named output lags behind; ``since`` is the batch it reflects.
 
-        An update that was stopped may have left them half-changed. ``since`` is then 0, as it is
-        the first time, and the update must rebuild them.
+        An update that was stopped may have left it half-changed. ``since`` is then 0, as it is the
+        first time, and the update must rebuild it. Several outputs can follow one journal.
         """
-        progress, last = self._progress(), self.last_batch()
+        progress, marker = self._progress(output), self._marker(output)
         since = 0 if progress.get("updating") else progress.get("batch", 0)
-        if since == last:
+        if since == self.last_batch:
             return
-        marker = files.join(self.folder, "published.json")
         files.write_document(self.spark, marker, {**progress, "updating": True})
         with scratch_scope(self.spark):
             update(self, since)
-        files.write_document(self.spark, marker, {"batch": last})
+        files.write_document(self.spark, marker, {"batch": self.last_batch})
+
+    def _holders(self, arrivals: DataFrame) -> DataFrame:
+        """The rows now kept for the arriving ids.
+
+        History is searched by its id column alone, within the arrivals' range of ids so that
+        Parquet statistics skip most of it. Whole rows are read only from batches with a match.
+        """
+        ids = materialize(arrivals.select(_ID).distinct(), "ids")
+        history = self._read("added", self._after(0))
+        if isinstance(type_of(ids, _ID), (T.IntegralType, T.StringType)):
+            history = history.where(F.col(_ID).isNull() | F.col(_ID).between(*ids.agg(F.min(_ID), F.max(_ID)).first()))
+        matches = join_on(history.select(_ID, _VERSION), broadcast_if_small(ids), [_ID], "left_semi")
+        latest = materialize(matches.groupBy(_ID).agg(F.max(_VERSION).alias(_VERSION)), "holders")
+        batches = latest.agg(F.collect_set(_VERSION)).first()[0]
+        candidates = self._read("added", F.col(_BATCH).isin(batches))
+        return join_on(candidates, broadcast_if_small(latest), [_ID, _VERSION], "left_semi")
+
+    def _marker(self, output: str) -> str:
+        return files.join(self.folder, "published", f"{output}.json")
+
+    def _progress(self, output: str) -> dict:
+        return files.read_document(self.spark, self._marker(output)) or {}
+
+    def _after(self, batch: int) -> Column:
+        return F.col(_BATCH).between(batch + 1, self.last_batch)
+
+    def _write(self, table: str, batch: int, rows: DataFrame) -> None:
+        rows.write.parquet(files.join(self.folder, table, f"{_BATCH}={batch}"), mode="overwrite")
+
+    def _read(self, table: str, batches: Column) -> DataFrame:
+        names = canonical_names(self.schema.names, self.roles)
+        schema = T.StructType([T.StructField(name, field.dataType) for name, field in zip(names, self.schema)])
+        reader = self.spark.read.schema(schema.add(DELIVERIES, "long").add(_VERSION, "integer").add(_BATCH, "integer"))
+        return reader.parquet(files.literal(files.join(self.folder, table))).where(batches).drop(_BATCH)

@@ -19,7 +19,7 @@ from txnsieve.operators.roles import Overrides
 from txnsieve.sources import files
 from txnsieve.sources.outputs import OutputFolder
 from txnsieve.sources.tables import read_table, write_table
-from txnsieve.streaming.arrivals import refresh
+from txnsieve.streaming.arrivals import take_arrivals
 from txnsieve.streaming.journal import Journal
 from txnsieve.workspace import materialize
 
@@ -41,13 +41,13 @@ def _money_sum(table: DataFrame) -> Column:
     return stable_sum(F.col("_money"))
 
 
-def _update_tallies(signed: DataFrame, keys: dict[str, Column], output: str, since: int) -> DataFrame:
+def _update_tallies(signed: DataFrame, keys: dict[str, Column], folder: str, since: int) -> DataFrame:
     """Fold signed rows into the stored tallies of ``_rows`` and ``_money``, and return those.
 
     Amounts of very different sizes are tallied apart, and a tally without rows is dropped. Taking
     back an absurdly large amount therefore leaves no rounding error in the ordinary ones.
     """
-    spark, folder = signed.sparkSession, files.join(OutputFolder(output).state, "tallies")
+    spark = signed.sparkSession
     keys = {**keys, "magnitude": F.floor(F.log10("amount") / 6)}
     entries = signed.select(*(key.alias(name) for name, key in keys.items()), "_rows", "_money")
     if since:
@@ -62,7 +62,8 @@ def follow_daily_volume(stream: DataFrame, output: str, overrides: Overrides = N
 
     def update(journal: Journal, since: int) -> None:
         signed = drop_incomplete(_signed_rows(journal, since))
-        tallies = _update_tallies(signed, {name: F.col(name) for name in DATE_COLUMNS}, output, since)
+        keys = {name: F.col(name) for name in DATE_COLUMNS}
+        tallies = _update_tallies(signed, keys, files.join(journal.folder, "daily_tallies"), since)
         days = tallies.groupBy(*DATE_COLUMNS).agg(F.sum("_rows").alias("txn_count"), _money_sum(tallies).alias("total"))
         exact = isinstance(type_of(days, "total"), T.DecimalType)
         total, count = F.col("total"), F.col("txn_count")
@@ -72,9 +73,9 @@ def follow_daily_volume(stream: DataFrame, output: str, overrides: Overrides = N
             F.round(total, 2).cast("double").alias("total_amount"),
             (ratio_to_cents(total, count) if exact else F.round(total / count, 2)).alias("avg_amount"),
         )
-        write_table(report.orderBy(*DATE_COLUMNS), OutputFolder(output).report)
+        write_table(report.orderBy(*DATE_COLUMNS), OutputFolder(output).daily_volume)
 
-    refresh(stream, output, update, overrides)
+    take_arrivals(stream, output, overrides).publish("daily_volume", update)
 
 
 def follow_fraud_merchants(
@@ -92,7 +93,7 @@ def follow_fraud_merchants(
             "merchant_category": F.col("product_code"),
             "suspicious_amount": F.when(is_suspicious() & is_complete(signed), F.col("amount")),
         }
-        tallies = _update_tallies(signed, keys, output, since)
+        tallies = _update_tallies(signed, keys, files.join(journal.folder, "merchant_tallies"), since)
         rows, amount = F.col("_rows"), F.col("suspicious_amount")
         means = tallies.groupBy("merchant_category").agg(
             (_money_sum(tallies).cast("double") / F.sum(rows)).alias("mean"), F.count(amount).alias(GROUP_ROWS)
@@ -104,6 +105,7 @@ def follow_fraud_merchants(
             F.round(_money_sum(tallies), 2).cast("double").alias("total_suspicious_amount"),
             F.round(deviations / F.sum(rows), 4).alias("avg_deviation"),
         )
-        write_table(rank_merchants(categories, limit), OutputFolder(output).report)
+        write_table(rank_merchants(categories, limit), OutputFolder(output).fraud_merchants)
 
-    refresh(stream, output, update, overrides, needs=("address_1", "address_2", "product_code"))
+    needs = ("address_1", "address_2", "product_code")
+    take_arrivals(stream, output, overrides, needs).publish("fraud_merchants", update)

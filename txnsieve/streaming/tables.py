@@ -15,7 +15,7 @@ from txnsieve.plans.merging import rebuild_clean_table
 from txnsieve.sources.catalog import DEFAULT_DATABASE, register_tables
 from txnsieve.sources.outputs import OutputFolder
 from txnsieve.sources.tables import PARTITION_COLUMNS, replace_rows, write_table
-from txnsieve.streaming.arrivals import refresh
+from txnsieve.streaming.arrivals import take_arrivals
 from txnsieve.streaming.journal import DELIVERIES, Journal
 from txnsieve.workspace import materialize
 
@@ -46,7 +46,7 @@ def ingest_arrivals(
     def update(journal: Journal, _: int) -> None:
         rebuild_clean_table(journal, source_name, source_format, OutputFolder(output), settings)
 
-    refresh(stream, output, update, overrides)
+    take_arrivals(stream, output, overrides).publish("clean", update)
     register_tables(stream.sparkSession, output, database)
 
 
@@ -66,7 +66,7 @@ def dedupe_arrivals(stream: DataFrame, output: str, overrides: Overrides = None)
         )
         _apply(journal, since, rows, folder, [FILED_UNDER], key=journal.roles.columns["transaction_id"])
 
-    refresh(stream, output, update, overrides)
+    take_arrivals(stream, output, overrides).publish("current", update)
 
 
 def score_arrivals(stream: DataFrame, model_folder: str, output: str, overrides: Overrides = None) -> None:
@@ -85,4 +85,4 @@ def score_arrivals(stream: DataFrame, model_folder: str, output: str, overrides:
         _apply(journal, since, scored, folder.scored, PARTITION_COLUMNS)
         _apply(journal, since, alerts, folder.alerts, PARTITION_COLUMNS)
 
-    refresh(stream, output, update, overrides)
+    take_arrivals(stream, output, overrides).publish("scored", update)

@@ -1,8 +1,8 @@
 """Clean every uploaded file as a table of its own, all in one job.
 
 Each file gets the rows that ``run_etl`` would give it. Since types and roles differ from file to
-file, they are data here: values travel as canonical text next to their column's type, and each
-feature chooses its formula row by row.
+file, they are data here: a value travels as a *cell* that holds it as whatever its column's type
+allows, and each feature chooses its formula row by row.
 """
 
 from dataclasses import dataclass
@@ -18,13 +18,11 @@ from txnsieve.operators.cleaning import clean_amount, drop_incomplete
 from txnsieve.operators.features import amount_bucket
 from txnsieve.operators.joins import GROUP_ROWS, GroupTable
 from txnsieve.operators.roles import FEATURE_ROLES, PLACEMENT_COLUMNS, ROLES
-from txnsieve.uploads import records as R
 from txnsieve.uploads.discovery import file_format
-from txnsieve.uploads.layouts import has_required_roles, profile_files, role_column, role_place
+from txnsieve.uploads.layouts import has_required_roles, has_roles, profile_files, role_column, role_place
+from txnsieve.uploads.records import explode_records, place_of, text_at, upload_blocks
 from txnsieve.workspace import materialize
 
-TEXT_ROLES = ("timestamp", "address_1", "address_2", "product_code")
-
 
 @dataclass(frozen=True)
 class CleanedUploads:
@@ -34,132 +32,149 @@ class CleanedUploads:
     layouts: DataFrame
 
 
-def _cell(name: str) -> Column:
-    """A record's typed cell in the column that plays the role, or bears the name, ``name``."""
-    return F.get("cells", role_place(name) - 1)
+def _type_at(place: Column) -> Column:
+    return F.get("types", place - 1)
+
+
+def _own_place(name: str) -> Column:
+    """Where a file has its own year, month, day or region. The first three must be whole numbers."""
+    place = F.get(F.array_except(F.array(place_of(name)), F.array(*map(role_place, ROLES))), 0)
+    return place if name == "region" else F.when(_type_at(place) == "bigint", place)
+
+
+def _passed_through() -> Column:
+    """The ``place`` and ``name`` of each column that plays no part; names that would clash gain a suffix."""
+    taken = F.array_compact(F.array(*map(role_place, (*ROLES, *PLACEMENT_COLUMNS))))
+
+    def entry(name: Column, index: Column) -> Column:
+        place = index + 1
+        repeated = F.exists(F.slice("columns", 1, index), lambda earlier: F.lower(earlier) == F.lower(name))
+        suffix = F.when(repeated, place.cast("string")).when(F.lower(name).isin(*PLACEMENT_COLUMNS), "source")
+        described = F.struct(place.alias("place"), F.concat_ws("_", name, suffix).alias("name"))
+        return F.when(~F.array_contains(taken, place), described)
+
+    return F.array_compact(F.transform("columns", entry))
+
+
+def _layouts(blocks: DataFrame) -> DataFrame:
+    return (
+        profile_files(blocks, ROLES)
+        .withColumn("types", F.col("profile.inferred_type"))
+        .withColumns({f"{name}_at": _own_place(name) for name in PLACEMENT_COLUMNS})
+        .withColumn("passed_through", _passed_through())
+        .drop("profile")
+    )
 
 
 def _typed_cell(kind: Column, index: Column) -> Column:
-    """A value in its column's type. The fields' order sorts cells by value, with nulls last."""
-    text = R.text_at(index + 1)
+    """A record's value in its column's type. The order of the fields sorts cells by value, nulls last."""
+    text = text_at(index + 1)
     whole = F.when(kind == "bigint", text.cast("bigint"))
     number = F.when(kind == "double", text.cast("double"))
     time = F.when(kind == "timestamp", text.cast("timestamp_ntz"))
-    canonical = F.coalesce(whole.cast("string"), number.cast("string"), time.cast("string"), text)
     return F.struct(
         text.isNull().alias("missing"),
         whole.alias("whole"),
         F.coalesce(whole.cast("double"), number).alias("number"),
-        canonical.alias("text"),
+        F.coalesce(whole.cast("string"), number.cast("string"), time.cast("string"), text).alias("text"),
     )
 
 
-def _passed_through() -> Column:
-    """Per file, the ``place`` and ``name`` of each column without a role; a repeated name gains its number."""
-    taken = F.array_compact(F.array(*map(role_place, (*ROLES, *PLACEMENT_COLUMNS))))
+def _cell(name: str) -> Column:
+    """A record's cell in the column that plays the part ``name``."""
+    return F.get("cells", role_place(name) - 1)
 
-    def entry(name: Column, index: Column) -> Column:
-        repeated = F.exists(F.slice("columns", 1, index), lambda earlier: F.lower(earlier) == F.lower(name))
-        unique = F.when(repeated, F.concat_ws("_", name, index + 1)).otherwise(name)
-        return F.when(~F.array_contains(taken, index + 1), F.struct((index + 1).alias("place"), unique.alias("name")))
 
-    return F.array_compact(F.transform("columns", entry))
+def _is_double(cell: Column) -> Column:
+    return cell.whole.isNull() & cell.number.isNotNull()
 
 
-def _row_columns() -> dict[str, Column]:
-    """Everything about a record that needs no other record."""
-    identifier, time, card = _cell("transaction_id"), _cell("timestamp"), _cell("card_number")
-    first, second = _cell("address_1"), _cell("address_2")
-    moment = parse_time(time.text)
-    by_offset, by_calendar = clock.offset_parts(time.number), clock.calendar_parts(moment)
-    timed = {name: F.coalesce(by_offset[name], by_calendar[name]) for name in by_offset}
+def _typed_records(blocks: DataFrame) -> DataFrame:
+    """One row per record with its ``cells``, its id and amount, and its ``moment`` if it has a real time."""
+    amount, time = _cell("amount"), _cell("timestamp")
+    parsed = {
+        "transaction_id": _cell("transaction_id").text,
+        "amount": F.coalesce(amount.number, parse_decimal(amount.text)),
+        "moment": F.when(time.number.isNull(), parse_time(time.text)),
+    }
+    return explode_records(blocks).withColumn("cells", F.transform("types", _typed_cell)).withColumns(parsed)
+
 
-    is_fraction = identifier.whole.isNull() & identifier.number.isNotNull()
-    number = F.when(is_fraction, payments.id_number(identifier.number, T.DoubleType())).otherwise(
-        F.coalesce(identifier.whole, payments.id_number(identifier.text, T.StringType()))
+def _best_copies(records: DataFrame) -> DataFrame:
+    """One record per file and id: the earliest, then the largest, then the first by its cells."""
+    time = _cell("timestamp")
+    order = [*map(F.asc_nulls_last, (time.whole, time.number, "moment")), F.desc_nulls_last("amount"), F.asc("cells")]
+    rank = F.row_number().over(Window.partitionBy("upload_id", "transaction_id").orderBy(*order))
+    return records.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
+def _time_and_place() -> dict[str, Column]:
+    """Hour, weekend flag and partition values: from the time, the file's own columns, or else the id."""
+    key = _cell("transaction_id")
+    number = F.when(_is_double(key), payments.id_number(key.number, T.DoubleType())).otherwise(
+        F.coalesce(key.whole, payments.id_number(key.text, T.StringType()))
     )
-    derived = {
-        "year": F.coalesce(F.year(moment), F.lit(payments.DEFAULT_YEAR)),
-        **payments.date_of_id(number),
-        "region": payments.region_of_id(number),
+    year = F.coalesce(F.year("moment"), F.lit(payments.DEFAULT_YEAR))
+    derived = {"year": year, **payments.date_of_id(number), "region": payments.region_of_id(number)}
+    own = {name: _cell(name).whole.try_cast("int") for name in derived} | {"region": _cell("region").text}
+    untimed = {name: F.when(has_roles([name]), own[name]).otherwise(derived[name]) for name in derived}
+    by_offset, by_calendar = clock.offset_parts(_cell("timestamp").number), clock.calendar_parts(F.col("moment"))
+    timed = {
+        name: F.when(has_roles(["timestamp"]), F.coalesce(part, by_calendar[name])).otherwise(untimed.get(name))
+        for name, part in by_offset.items()
     }
+    return {**untimed, **timed}
 
-    def placement(name: str) -> Column:
-        own = _cell(name).text if name == "region" else parse_decimal(_cell(name).text).try_cast("int")
-        value = F.when(role_place(name).isNotNull(), own).otherwise(derived[name])
-        return F.when(role_place("timestamp").isNotNull(), timed[name]).otherwise(value) if name in timed else value
 
-    return {
-        "transaction_id": identifier.text,
-        "amount": F.coalesce(_cell("amount").number, parse_decimal(_cell("amount").text)),
-        "timestamp": F.when(time.number.isNotNull(), time.text).otherwise(moment.cast("string")),
+def _row_features(kept: DataFrame) -> DataFrame:
+    time, card, first, second = map(_cell, ("timestamp", "card_number", "address_1", "address_2"))
+    mask = F.when(_is_double(card), payments.masked_card(card.number, T.DoubleType()))
+    values = {
+        "timestamp": F.when(time.number.isNotNull(), time.text).otherwise(F.col("moment").cast("string")),
         "address_1": first.text,
         "address_2": second.text,
         "product_code": _cell("product_code").text,
         "other_values": F.transform("passed_through", lambda entry: F.get("cells", entry.place - 1).text),
-        "card_masked": F.when(
-            card.whole.isNull() & card.number.isNotNull(), payments.masked_card(card.number, T.DoubleType())
-        ).otherwise(payments.masked_card(card.text, T.StringType())),
-        "geo_flag": F.coalesce(first.whole != second.whole, first.number != second.number, first.text != second.text).cast("int"),
-        "transaction_hour": timed["transaction_hour"],
-        "is_weekend": timed["is_weekend"],
-        **{name: placement(name) for name in PLACEMENT_COLUMNS},
-        "has_product": role_place("product_code").isNotNull(),
+        "card_masked": mask.otherwise(payments.masked_card(card.text, T.StringType())),
+        "geo_flag": F.coalesce(*(first[form] != second[form] for form in ("whole", "number", "text"))).cast("int"),
+        "has_product": has_roles(["product_code"]),
+        **_time_and_place(),
     }
-
-
-def _best_copies(records: DataFrame) -> DataFrame:
-    """One record per file and id: the earliest, then the largest, then the first by its cells."""
-    time, amount = _cell("timestamp"), _cell("amount")
-    order = [
-        *(F.asc_nulls_last(value) for value in (time.whole, time.number, parse_time(time.text))),
-        F.desc_nulls_last(F.coalesce(amount.number, parse_decimal(amount.text))),
-        F.asc("cells"),
-    ]
-    rank = F.row_number().over(Window.partitionBy("upload_id", _cell("transaction_id").text).orderBy(*order))
-    return records.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    return kept.withColumns(values).select("upload_id", "transaction_id", "amount", *values)
 
 
 def clean_each_upload(uploads: DataFrame) -> CleanedUploads:
     """Clean all CSV and JSON uploads; no file affects the rows of another.
 
     Features that a file's roles do not allow are null. Its other columns are kept in
-    ``other_values``, in the order of its layout's ``passed_through``. Card numbers are only masked.
+    ``other_values``, in the order of its layout's ``passed_through``. Cards appear only masked.
     """
-    blocks = materialize(R.upload_blocks(uploads), "blocks")
-    layouts = profile_files(blocks, ROLES)
-    role_places = F.array_compact(F.array(*map(role_place, ROLES)))
-    own_places = {f"{name}_at": F.get(F.array_except(F.array(R.place_of(name)), role_places), 0) for name in PLACEMENT_COLUMNS}
-    layouts = layouts.withColumns(own_places).withColumns(
-        {"types": F.col("profile.inferred_type"), "passed_through": _passed_through()}
-    )
-    layouts = materialize(layouts.drop("profile"), "layouts")
-
+    blocks = materialize(upload_blocks(uploads), "blocks")
+    layouts = materialize(_layouts(blocks), "layouts")
     usable = layouts.where(has_required_roles()).withColumnRenamed("record_count", GROUP_ROWS).drop("columns")
-    records = R.explode_records(GroupTable.measure(usable, ["upload_id"]).join_to(blocks, "inner"))
-    kept = _best_copies(records.withColumn("cells", F.transform("types", _typed_cell)))
-    rows = kept.select("upload_id", *(value.alias(name) for name, value in _row_columns().items()))
-    priced = amount_bucket(clean_amount(materialize(rows, "kept")))
+    records = _typed_records(GroupTable.measure(usable, ["upload_id"]).join_to(blocks, "inner"))
+    priced = amount_bucket(clean_amount(materialize(_row_features(_best_copies(records)), "kept")))
 
     clean = compare_with(drop_incomplete(priced), take_census(priced, within=["upload_id"]).baselines)
-    by_product = {name: F.when(F.col("has_product"), F.col(name)) for name in ("merchant_avg_amount", "amount_deviation")}
-    return CleanedUploads(clean.withColumns(by_product).drop("has_product"), layouts)
+    by_product = [name for name, needs in FEATURE_ROLES.items() if "product_code" in needs]
+    clean = clean.withColumns({name: F.when(F.col("has_product"), F.col(name)) for name in by_product})
+    return CleanedUploads(clean.drop("has_product"), layouts)
 
 
 def upload_manifests(uploads: DataFrame, layouts: DataFrame, clean: DataFrame) -> DataFrame:
-    """One manifest per upload. Its ``status`` says why an upload that has no clean rows has none."""
+    """One manifest per upload. Its ``status`` says why an upload without clean rows has none."""
 
-    def pairs(entries: list[Column]) -> Column:
-        return F.map_from_entries(F.array_compact(F.array(*entries)))
+    def by_role(values: list[Column]) -> Column:
+        everything = F.map_from_arrays(F.lit(list(ROLES)), F.array(*values))
+        return F.map_filter(everything, lambda _, value: value.isNotNull())
 
-    def filled(roles: tuple[str, ...]) -> Column:
-        return F.forall(F.array(*map(role_place, roles)), lambda place: place.isNotNull())
+    def with_type(entry: Column) -> Column:
+        return F.struct(entry["name"].alias("name"), _type_at(entry.place).alias("type"))
 
-    counts = clean.groupBy("upload_id").agg(F.count("*").alias("clean_rows"))
     described = (
         uploads.select("upload_id", F.col("file_name").alias("source_file"), file_format().alias("source_format"))
         .join(layouts, "upload_id", "left")
-        .join(counts, "upload_id", "left")
+        .join(clean.groupBy("upload_id").agg(F.count("*").alias("clean_rows")), "upload_id", "left")
     )
     status = (
         F.when(F.col("source_format").isNull(), "unsupported")
@@ -169,19 +184,16 @@ def upload_manifests(uploads: DataFrame, layouts: DataFrame, clean: DataFrame) -
         .when(F.col("clean_rows").isNull(), "no_valid_rows")
         .otherwise("cleaned")
     )
+    features = F.array(*(F.when(has_roles(needs), name) for name, needs in FEATURE_ROLES.items()))
     return described.select(
         "upload_id",
         "source_file",
         "source_format",
         status.alias("status"),
-        pairs([F.when(filled((role,)), F.struct(F.lit(role), role_column(role))) for role in ROLES]).alias("column_roles"),
-        pairs(
-            [F.when(filled((role,)), F.struct(F.lit(role), F.get("types", role_place(role) - 1))) for role in ROLES]
-        ).alias("role_types"),
-        F.transform(
-            "passed_through", lambda entry: F.struct(entry["name"].alias("name"), F.get("types", entry.place - 1).alias("type"))
-        ).alias("other_columns"),
-        F.array_compact(F.array(*(F.when(filled(needs), name) for name, needs in FEATURE_ROLES.items()))).alias("detected_features"),
+        by_role([role_column(role) for role in ROLES]).alias("column_roles"),
+        by_role([_type_at(role_place(role)) for role in ROLES]).alias("role_types"),
+        F.transform("passed_through", with_type).alias("other_columns"),
+        F.array_compact(features).alias("detected_features"),
         F.coalesce("record_count", F.lit(0)).cast("bigint").alias("raw_count"),
         F.coalesce("clean_rows", F.lit(0)).alias("record_count"),
     )

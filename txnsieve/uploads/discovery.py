@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnsieve.operators.joins import broadcast_if_small
-from txnsieve.sources.landing import FORMATS
+from txnsieve.sources.formats import FORMATS
 from txnsieve.workspace import materialize
 
 
@@ -31,7 +31,7 @@ def discover_uploads(uploads: DataFrame) -> DataFrame:
         .when(F.col("is_latest").isNull(), "replaced")
         .otherwise("ready")
     )
-    return described.join(latest.hint("shuffle_hash"), "upload_id", "left").select(
+    return described.join(latest, "upload_id", "left").select(
         "upload_id", "file_name", "file_format", status.alias("status"), F.col("body_bytes").cast("bigint")
     )
 

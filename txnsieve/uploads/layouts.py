@@ -1,6 +1,8 @@
 """Infer the column types and roles of every uploaded file, in one job rather than one per file."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,18 @@ from pyspark.sql import functions as F
 from txnsieve.functions.parsing import DECIMAL_NUMBER, LOCAL_TIME, WHOLE_NUMBER, matches, parse_decimal
 from txnsieve.operators.probes import few_values, mostly_positive
 from txnsieve.operators.roles import REQUIRED_ROLES, ROLE_KEYWORDS
-from txnsieve.uploads import records as R
+from txnsieve.uploads.records import (
+    csv_blocks,
+    dense_record,
+    explode_cells,
+    explode_records,
+    place_of,
+    scalar_at,
+    upload_blocks,
+)
+
+# One bit for each type that a value rules out. A column takes the first type that no value does.
+_TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
 
 
 def role_place(role: str) -> Column:
@@ -21,9 +34,14 @@ def role_column(role: str) -> Column:
     return F.get("columns", role_place(role) - 1)
 
 
+def has_roles(roles: Sequence[str]) -> Column:
+    """Whether a file has a column for each of these roles."""
+    return reduce(and_, (role_place(role).isNotNull() for role in roles))
+
+
 def has_required_roles() -> Column:
     """Whether a file has both an id and an amount column."""
-    return role_place("transaction_id").isNotNull() & role_place("amount").isNotNull()
+    return has_roles(REQUIRED_ROLES)
 
 
 def _places_where(array: str, test: Callable[[Column], Column]) -> Column:
@@ -44,7 +62,7 @@ def assign_roles(files: DataFrame, roles: Sequence[str], probe: bool = False) ->
         "transaction_id": lambda column: column.distinct_values == rows,
         "amount": lambda column: column.all_numbers & mostly_positive(column.positives, rows),
     }
-    files = files.withColumns({f"{role}_at": R.place_of(role) for role in roles})
+    files = files.withColumns({f"{role}_at": place_of(role) for role in roles})
     for role in roles:
         candidates = _places_where("columns", _suggests(role))
         if probe and role in fallbacks:
@@ -58,13 +76,9 @@ def assign_roles(files: DataFrame, roles: Sequence[str], probe: bool = False) ->
 
 def _cells_of_every_column(blocks: DataFrame) -> DataFrame:
     """All cells, plus a null one for each column of each file, so that empty columns and files appear."""
-    blank = R.dense_record(F.array_repeat(F.lit(None), F.greatest(F.size("columns"), F.lit(1))))
+    blank = dense_record(F.array_repeat(F.lit(None), F.greatest(F.size("columns"), F.lit(1))))
     blanks = F.array_repeat(blank, (F.col("first_record") == 1).cast("int"))
-    return R.explode_cells(R.explode_records(blocks.withColumn("records", F.concat("records", blanks))))
-
-
-# One bit for each type that a value rules out. A column takes the first type that no value does.
-_TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
+    return explode_cells(explode_records(blocks.withColumn("records", F.concat("records", blanks))))
 
 
 def _types_ruled_out(text: Column) -> Column:
@@ -85,7 +99,8 @@ def _first_type_left(ruled_out: Column) -> Column:
 def infer_upload_schemas(uploads: DataFrame) -> DataFrame:
     """The narrowest type that fits every value, for each column of each CSV upload."""
     return (
-        _cells_of_every_column(R.csv_blocks(uploads))
+        _cells_of_every_column(csv_blocks(uploads))
+        .dropna(subset="column_name")
         .groupBy("upload_id", "column_no", "column_name")
         .agg(
             _first_type_left(F.bit_or(_types_ruled_out(F.col("text")))).alias("inferred_type"),
@@ -133,7 +148,7 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
     """For each CSV and JSON upload: its size, its gaps, and whether it has an id and an amount column."""
     record_count = F.col("record_count").cast("bigint")
     filled = F.aggregate("profile.filled", F.lit(0).cast("bigint"), lambda total, count: total + count)
-    return profile_files(R.upload_blocks(uploads), REQUIRED_ROLES).select(
+    return profile_files(upload_blocks(uploads), REQUIRED_ROLES).select(
         "upload_id",
         record_count,
         F.size("columns").alias("column_count"),
@@ -146,14 +161,14 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
 
 def normalize_uploads(uploads: DataFrame) -> DataFrame:
     """The id, amount and time of every record, for the files whose column names reveal the first two."""
-    blocks = assign_roles(R.upload_blocks(uploads), [*REQUIRED_ROLES, "timestamp"])
+    blocks = assign_roles(upload_blocks(uploads), [*REQUIRED_ROLES, "timestamp"])
     usable = blocks.withColumn("records", F.when(has_required_roles(), F.col("records")))
-    return R.explode_records(usable).select(
+    return explode_records(usable).select(
         "upload_id",
         "record_no",
         role_column("transaction_id").alias("id_column"),
         role_column("amount").alias("amount_column"),
-        R.scalar_at(role_place("transaction_id")).alias("transaction_id"),
-        parse_decimal(R.scalar_at(role_place("amount"))).alias("amount"),
-        R.scalar_at(role_place("timestamp")).alias("time_text"),
+        scalar_at(role_place("transaction_id")).alias("transaction_id"),
+        parse_decimal(scalar_at(role_place("amount"))).alias("amount"),
+        scalar_at(role_place("timestamp")).alias("time_text"),
     )

@@ -14,21 +14,23 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from txnsieve.functions.parsing import matches, parse_decimal, parse_whole
-from txnsieve.sources.landing import BYTE_ORDER_MARK
+from txnsieve.sources.formats import BYTE_ORDER_MARK
 from txnsieve.uploads import json_bodies
 from txnsieve.uploads.discovery import file_format
 
 BLOCK_RECORDS = 1000
 RECORD_TYPE = "struct<places: array<int>, kinds: array<string>, texts: array<string>>"
-BLOCK_SCHEMA = f"upload_id bigint, columns array<string>, record_count int, first_record int, records array<{RECORD_TYPE}>"
+BLOCK_SCHEMA = f"""
+    upload_id bigint, columns array<string>, record_count int, first_record int, records array<{RECORD_TYPE}>
+"""
 
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _NEXT_FIELD = rf",({_QUOTED_FIELD}(?=,|\z)|[^,]*+)"
 
 
 def _bodies(uploads: DataFrame, wanted_format: str) -> DataFrame:
-    body = F.col("body")
-    unmarked = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(F.coalesce(body, F.lit("")))
+    body = F.coalesce("body", F.lit(""))
+    unmarked = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
     return uploads.where(file_format() == wanted_format).select("upload_id", unmarked.alias("body"))
 
 
