@@ -24,7 +24,7 @@ from txnsieve import session, workspace
 from txnsieve.errors import MissingRolesError, NoDataError, SchemaMismatchError, SettingError
 from txnsieve.operators.etl import run_etl
 from txnsieve.plans import end_to_end
-from txnsieve.plans.cleaning import clean_source, quarantine_source
+from txnsieve.plans.cleaning import clean_source, quarantine_source, unify_sources
 from txnsieve.plans.merging import merge_upload
 from txnsieve.plans.scoring import score_clean_table
 from txnsieve.queries.feeds import CARD_CLEANING_SQL, WIDE
@@ -97,6 +97,17 @@ def test_quarantine_keeps_raw_values_but_no_card_number(spark, table, folder):
     assert_rows(rejected, expected)
 
 
+def test_an_unusable_source_does_not_hold_up_the_others(spark, table, folder, caplog):
+    sources = {
+        "wallet": Source(table([(1, 5.0)], "id int, amount double"), "wallet"),
+        "notes": Source(table([(1, "x")], "id int, remark string"), "notes"),
+    }
+    assert_rows(unify_sources(spark, sources, folder.root).select("source_name", "transaction_id"), [("wallet", "1")])
+    assert "notes was left out" in caplog.text
+    with pytest.raises(SettingError):
+        unify_sources(spark, sources, folder.root, {"walet": {}})
+
+
 def test_scoring_publishes_table_review_list_summary_and_alert(spark, landing, folder):
     clean_source(spark, landing, folder.root)
     summary = score_clean_table(spark, folder.root, folder.root)
@@ -127,6 +138,15 @@ def test_scoring_tolerates_a_missing_manifest_but_not_a_missing_table(spark, car
     assert (summary.source_file, summary.total_scored, len(summary.features_used)) == ("unknown", 20, 5)
 
 
+def test_a_table_whose_replacement_was_stopped_is_not_scored(spark, cards, folder, monkeypatch):
+    clean_source(spark, cards(card_rows(20)), folder.root)
+    monkeypatch.setattr("txnsieve.plans.cleaning.write_manifest", stop)
+    with pytest.raises(Stop):
+        clean_source(spark, cards(card_rows(9)), folder.root)
+    with pytest.raises(NoDataError, match="not finished"):
+        score_clean_table(spark, folder.root, folder.root)
+
+
 def test_rescoring_can_keep_or_drop_other_partitions(spark, cards, folder):
     def score(rows, **options):
         clean_source(spark, cards(rows), folder.root)

@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import FORCED_SHUFFLES, assert_matches_sql, assert_rows, configured, plan_of, run_sql
+from tests.support import FORCED_SHUFFLES, assert_matches_sql, assert_rows, configured, data_files, plan_of, run_sql
 from txnsieve.operators.joins import GroupTable, broadcast_if_small, group_sizes
 from txnsieve.operators.quantiles import exact_quantiles
 from txnsieve.operators.ranking import with_rank
 from txnsieve.operators.velocity import card_velocity
 from txnsieve.queries import audit, cleaning, reports
 from txnsieve.queries.feeds import CLEAN_CARDS_SQL
+from txnsieve.sources.tables import write_table
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -45,6 +46,14 @@ def test_a_busy_group_of_identical_rows_is_spread_over_tasks(spark):
     assert max(task.rows for task in tasks) < 15_000
 
 
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 300_000, 1, 20).selectExpr("xxhash64(id)", "if(id % 100 = 0, 'quiet', 'busy') AS region")
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+        write_table(rows, str(tmp_path), ["region"])
+    assert len(data_files(tmp_path / "region=busy")) >= 8
+    assert len(data_files(tmp_path / "region=quiet")) == 1
+
+
 def test_broadcasting_depends_on_measured_bytes(spark):
     short, long = (spark.range(10).select("id", F.repeat(F.lit("x"), size).alias("text")) for size in (1, 10_000))
     with configured(spark, {"spark.txnsieve.broadcastBytes": 50_000}):

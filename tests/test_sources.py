@@ -107,7 +107,9 @@ def test_times_in_files_are_read_as_utc(land, name):
 
 def test_a_declared_schema_replaces_inference(land):
     schema = T.StructType.fromDDL("code string, id int, absent double")
-    assert_rows(land({"a.csv": "ID,code\n1,007\nx,8\n"}, schema=schema).rows, [("007", 1, None), ("8", None, None)])
+    contents = {"a.csv": "ID,code\n1,007\nx,8\n", "b.json": '[{"id": "2", "code": 9}]', "c.pq": {"id": [3]}}
+    expected = [("007", 1, None), ("8", None, None), ("9", 2, None), (None, 3, None)]
+    assert_rows(land(contents, schema=schema).rows, expected)
 
 
 @pytest.mark.parametrize("contents", [{}, {"notes.txt": "x", "csv": "id\n1"}, {"empty.csv": "", "junk.json": "junk"}])
@@ -133,6 +135,13 @@ def test_a_table_of_another_tool_is_readable_and_a_missing_one_fails(spark, tabl
     assert_rows(read_table(spark, str(tmp_path), ["region", "absent", "month"]), [("x", 2)])
 
 
+def test_a_folder_with_other_files_is_not_overwritten(table, tmp_path):
+    (tmp_path / "thesis.txt").write_text("the only copy")
+    with pytest.raises(SettingError):
+        write_table(table([], PLACED), str(tmp_path))
+    assert (tmp_path / "thesis.txt").exists()
+
+
 def test_replacing_ignores_the_sessions_overwrite_mode(spark, table, tmp_path):
     with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for month in (1, 2):

@@ -41,6 +41,11 @@ def _array_of(table: DataFrame, names: Sequence[str], element: FieldSql, element
     return F.expr(f"array({', '.join(element(fields[name]) for name in names)})").cast(f"array<{element_type}>")
 
 
+def _cells(table: DataFrame, values: Column) -> DataFrame:
+    """One row of ``slot, value`` per element. Narrowing to the array first lets Spark generate code for the rest."""
+    return table.select(values.alias("values")).select(F.posexplode_outer("values").alias("slot", "value"))
+
+
 def _labelled(table: DataFrame, names: Sequence[str], by_slot: DataFrame) -> DataFrame:
     """Replace ``slot`` by the probed column's name and its place in the table."""
     place = {name: number for number, name in enumerate(table.columns, start=1)}
@@ -55,14 +60,15 @@ def _labelled(table: DataFrame, names: Sequence[str], by_slot: DataFrame) -> Dat
 def _totals(table: DataFrame, names: Sequence[str], parts: DataFrame, alias: str) -> DataFrame:
     """Sum rows of ``slot, rows, hits`` per column. An empty table still gives each column its zeros."""
     zeros = table.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id) AS slot", "0L AS rows", "0L AS hits")
-    sums = zeros.union(parts).groupBy("slot").agg(F.sum("rows").alias("row_count"), F.sum("hits").alias(alias))
+    entries = zeros.union(parts) if names else zeros
+    sums = entries.groupBy("slot").agg(F.sum("rows").alias("row_count"), F.sum("hits").alias(alias))
     return _labelled(table, names, sums)
 
 
 def count_cells(table: DataFrame, names: Sequence[str], condition: FieldSql, alias: str) -> DataFrame:
     """Per column, the cells that meet a condition, as ``column_name, column_no, row_count, <alias>``."""
-    cells = table.select(F.posexplode(_array_of(table, names, condition, "boolean")).alias("slot", "hit"))
-    return _totals(table, names, cells.groupBy("slot").agg(F.count("*"), F.count_if("hit")), alias)
+    cells = _cells(table, _array_of(table, names, condition, "boolean"))
+    return _totals(table, names, cells.groupBy("slot").agg(F.count("*"), F.count_if("value")), alias)
 
 
 def _identity(field: T.StructField) -> str:
@@ -91,7 +97,7 @@ def approx_column_cardinality(table: DataFrame, names: Sequence[str] | None = No
 def column_cardinality(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Exact distinct values per column, null being one. Equal values merge before the shuffle."""
     values = _array_of(table, names, lambda field: f"string({_identity(field)})", "string")
-    copies = table.select(F.posexplode(values).alias("slot", "value")).groupBy("slot", "value").count()
+    copies = _cells(table, values).groupBy("slot", "value").count()
     return _totals(table, names, copies.select("slot", "count", F.lit(1)), "distinct_values")
 
 

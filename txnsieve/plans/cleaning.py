@@ -102,19 +102,29 @@ def quarantine_source(spark: SparkSession, source: Source | str, output: str, ov
 def unify_sources(
     spark: SparkSession,
     sources: Mapping[str, Source | str],
-    table_folder: str,
+    output: str,
     overrides: Mapping[str, Overrides] | None = None,
 ) -> DataFrame:
-    """Clean each named source on its own, store the columns they can share as one table, and return it."""
-    schema = T.StructType.fromDDL(UNIFIED_SCHEMA)
-    overrides = overrides or {}
+    """Clean each named source on its own, store the columns they can share as one table, and return it.
+
+    A source without an id or an amount is reported and left out, so that it does not hold up the rest.
+    """
+    schema, overrides = T.StructType.fromDDL(UNIFIED_SCHEMA), overrides or {}
     if unknown := sorted(set(overrides) - set(sources)):
         raise SettingError(f"overrides are given for unknown sources: {', '.join(unknown)}")
 
-    def cleaned(name: str) -> DataFrame:
-        raw = as_source(spark, sources[name]).rows
-        kept = dedupe_for(canonical_rows(raw, infer_roles(raw, overrides.get(name))), schema.names)
-        return conform(drop_incomplete(price_rows(kept)).withColumn("source_name", F.lit(name)), schema)
-
-    write_table(reduce(DataFrame.union, map(cleaned, sources)), table_folder, PARTITION_COLUMNS)
-    return read_table(spark, table_folder)
+    parts = []
+    for name, source in sources.items():
+        raw = as_source(spark, source).rows
+        roles = infer_roles(raw, overrides.get(name))
+        if roles.missing:
+            log.error("%s was left out: no column found for %s", name, ", ".join(roles.missing))
+            continue
+        clean = drop_incomplete(price_rows(dedupe_for(canonical_rows(raw, roles), schema.names)))
+        parts.append(conform(clean.withColumn("source_name", F.lit(name)), schema))
+    if not parts:
+        raise NoDataError("none of the sources has both an id and an amount")
+
+    folder = OutputFolder(output).unified
+    write_table(reduce(DataFrame.union, parts), folder, PARTITION_COLUMNS)
+    return read_table(spark, folder)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnsieve.errors import MissingRolesError
+from txnsieve.errors import MissingRolesError, NoDataError
 from txnsieve.functions.columns import has
 from txnsieve.model.forest import ForestSettings
 from txnsieve.model.scoring import SCORING_INPUTS, Scoring, run_scoring, scored_projection
@@ -26,6 +26,8 @@ def read_for_scoring(spark: SparkSession, cleaned: str) -> tuple[DataFrame, str]
     """
     folder = OutputFolder(cleaned)
     manifest = outputs.read_manifest(spark, folder)
+    if manifest is None and files.exists(spark, folder.manifest):
+        raise NoDataError(f"the cleaning run in {cleaned} has not finished")
     columns = [name for name in SCORING_INPUTS if manifest is None or name in manifest.columns]
     clean = read_table(spark, folder.clean, columns)
     if not has(clean, "transaction_id"):

@@ -10,13 +10,19 @@ from txnsieve.plans.cleaning import CleaningReport, clean_source
 from txnsieve.sources import files
 from txnsieve.sources.landing import Source
 from txnsieve.sources.outputs import OutputFolder
-from txnsieve.sources.tables import PARTITION_COLUMNS, read_schema, read_table, write_schema, write_table
+from txnsieve.sources.tables import (
+    PARTITION_COLUMNS,
+    check_replaceable,
+    read_schema,
+    read_table,
+    write_schema,
+    write_table,
+)
 from txnsieve.uploads.cleaning import clean_each_upload, upload_manifests
 from txnsieve.uploads.discovery import file_format, ready_uploads
 from txnsieve.uploads.records import records_under_schema
 from txnsieve.workspace import materialize, scratch_scope
 
-_MANIFESTS = "manifests"
 _SQL_TYPES = {"bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz", "string": "string"}
 
 
@@ -46,13 +52,14 @@ def clean_uploads_separately(uploads: DataFrame, output: str) -> None:
         cleaned = clean_each_upload(uploads)
         write_table(cleaned.rows, folder.clean, PARTITION_COLUMNS, sort_by=["upload_id"])
         manifests = upload_manifests(uploads, cleaned.layouts, read_table(spark, folder.clean))
-        manifests.write.json(files.join(output, _MANIFESTS), mode="overwrite")
-        write_schema(spark, files.join(output, _MANIFESTS), manifests.schema)
+        check_replaceable(spark, folder.manifests)
+        manifests.write.json(folder.manifests, mode="overwrite")
+        write_schema(spark, folder.manifests, manifests.schema)
 
 
 def read_upload_manifests(spark: SparkSession, output: str) -> DataFrame:
     """The manifests that :func:`clean_uploads_separately` stored."""
-    folder = files.join(output, _MANIFESTS)
+    folder = OutputFolder(output).manifests
     schema = read_schema(spark, folder)
     if schema is None:
         raise NoDataError(f"there are no upload manifests in {output}")

@@ -60,10 +60,7 @@ WITH {feeds.CLEAN_GATEWAY_SQL}
 SELECT transaction_id, amount, category AS product_code, card_masked, transaction_hour, is_weekend,
        {BUCKET_SQL} AS amount_bucket, count(*) OVER (PARTITION BY transaction_hour) AS txn_velocity,
        category_mean AS merchant_avg_amount, (billing_city <> shipping_city)::INT AS geo_flag, year, month, day,
-       {REGIONS_SQL}[(coalesce(
-           CASE WHEN regexp_full_match(payment_id, ' *[+-]?[0-9]+ *') THEN TRY_CAST(payment_id AS BIGINT) END,
-           ('0x' || left(md5(payment_id), 15))::BIGINT
-       ) % 3 + 3) % 3 + 1] AS region
+       {REGIONS_SQL}[({feeds.TEXT_ID_NUMBER_SQL} % 3 + 3) % 3 + 1] AS region
 FROM gateway
 """
 
@@ -150,7 +147,8 @@ SELECT CASE id_column WHEN 'branch' THEN branch WHEN 'slip' THEN slip ELSE seq::
        id_column, amount_column,
        CASE amount_column WHEN 'seq' THEN seq WHEN 'adj' THEN adj WHEN 'tip' THEN tip WHEN 'gross' THEN gross
                           WHEN 'year' THEN year END::DOUBLE AS amount,
-       year, ((seq % 12 + 12) % 12 + 1)::INT AS month, ((seq % 30 + 30) % 30 + 1)::INT AS day,
+       year, (({feeds.TEXT_ID_NUMBER_SQL} % 12 + 12) % 12 + 1)::INT AS month,
+       (({feeds.TEXT_ID_NUMBER_SQL} % 30 + 30) % 30 + 1)::INT AS day,
        nullif(ledger.region, '') AS region
 FROM {LEDGER} AS ledger, choice
 WHERE transaction_id IS NOT NULL AND isfinite(amount) AND amount > 0 AND ledger.region IS NOT NULL

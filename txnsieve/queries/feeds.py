@@ -78,6 +78,10 @@ def store_clean(spark: SparkSession, data_dir: str, name: str) -> OutputFolder:
 
 BUCKET_SQL = "CASE WHEN amount < 50 THEN 'low' WHEN amount < 500 THEN 'medium' ELSE 'high' END"
 REGIONS_SQL = "['ap-south-1', 'us-east-1', 'eu-west-1']"
+TEXT_ID_NUMBER_SQL = """coalesce(
+    CASE WHEN regexp_full_match(transaction_id, ' *[+-]?[0-9]+ *') THEN TRY_CAST(transaction_id AS BIGINT) END,
+    ('0x' || left(md5(transaction_id), 15))::BIGINT
+)"""
 DECIMAL_PATTERN_SQL = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 
 # The relations <name>_ranked, <name>_priced and <name>: the stages of cleaning a table in the card layout.

@@ -20,7 +20,7 @@ JSON_OPTIONS = {"timeZone": "UTC"}
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# Left to itself, inference would take texts such as ``2024`` or ``12:30`` for times too.
+# Left to itself, JSON inference would take texts such as ``2024`` or ``12:30`` for times too.
 _INFERRED_TIME = "yyyy-MM-dd['T'][ ]HH:mm[:ss[.SSSSSSSSS]][XXX]"
 
 
@@ -97,6 +97,12 @@ class Scan:
             return read_parquet(spark, self.paths)
         return (read_csv if self.format == "csv" else read_json)(spark, self.paths, schema, self.multiline)
 
+    def read_without_inference(self, spark: SparkSession, declared: T.StructType) -> DataFrame:
+        """Load the files in one pass: CSV as text under its own header, JSON by the declared names."""
+        if self.format == "csv":
+            return spark.read.options(**CSV_OPTIONS, multiLine=self.multiline).csv(_literal(self.paths))
+        return self.read(spark, T.StructType([T.StructField(name, T.StringType()) for name in declared.names]))
+
 
 def parquet_scans(spark: SparkSession, paths: Sequence[str]) -> list[Scan]:
     """One scan for all Parquet files, or for halves of them while they disagree about a column's type."""

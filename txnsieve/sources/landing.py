@@ -54,28 +54,37 @@ def _read_as(spark: SparkSession, scan: Scan, inferred: DataFrame, target: T.Str
     return conform(scan.read(spark, T.StructType(own)) if reread else inferred, target)
 
 
+def _read_inferred(spark: SparkSession, scans: Sequence[Scan]) -> dict[Scan, DataFrame]:
+    """The readable scans under their common schema, whose columns keep the order of the widest."""
+    inferred = {scan: table for scan in scans if (table := scan.read(spark)).columns}
+    target = common_schema(sorted((table.schema for table in inferred.values()), key=len, reverse=True))
+    return {scan: _read_as(spark, scan, table, target) for scan, table in inferred.items()}
+
+
 def read_source(
     spark: SparkSession, path: str, schema: T.StructType | None = None, format_column: str | None = None
 ) -> Source:
     """Read a data file, or all data files directly in a folder, into one table.
 
-    Formats go by extension, and files are united by column name. Columns keep the order of the
-    widest file, since role inference depends on it. Types are inferred unless ``schema`` declares
-    them. ``format_column`` names a column to add with each row's format.
+    Formats go by extension, and files are united by column name. Columns keep the files' order,
+    since role inference depends on it. Types are inferred, which takes a pass over text files,
+    unless ``schema`` declares them. ``format_column`` names a column to add with each row's format.
     """
     entries = list_data_files(spark, path)
-    inferred = {scan: table for scan in _scans(spark, entries) if (table := scan.read(spark)).columns}
-    if not inferred:
+    scans = _scans(spark, entries)
+    if schema is None:
+        tables = _read_inferred(spark, scans)
+    else:
+        tables = {scan: conform(scan.read_without_inference(spark, schema), schema) for scan in scans}
+    if not tables:
         raise NoDataError(f"the data files at {path} are empty or unreadable")
-    target = schema or common_schema(sorted((table.schema for table in inferred.values()), key=len, reverse=True))
-    tables = [
-        _read_as(spark, scan, table, target).withColumns({format_column: F.lit(scan.format)} if format_column else {})
-        for scan, table in inferred.items()
-    ]
+    if format_column:
+        tables = {scan: table.withColumn(format_column, F.lit(scan.format)) for scan, table in tables.items()}
     name = files.last_segment(path)
     if len(entries) == 1 and not format_of(name):
         name = entries[0].name
-    return Source(reduce(DataFrame.union, tables), name, ",".join(sorted({format_of(e.name) for e in entries})))
+    formats = sorted({format_of(entry.name) for entry in entries})
+    return Source(reduce(DataFrame.union, tables.values()), name, ",".join(formats))
 
 
 def as_source(spark: SparkSession, source: Source | str) -> Source:

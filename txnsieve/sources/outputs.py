@@ -10,7 +10,7 @@ from txnsieve.functions.numeric import ratio_to_cents
 from txnsieve.operators.dashboard import numbered, score_kpis
 from txnsieve.sources import files
 from txnsieve.sources.literals import small_table
-from txnsieve.sources.tables import read_schema, write_schema
+from txnsieve.sources.tables import check_replaceable, read_schema, write_schema
 
 UNKNOWN_SOURCE = "unknown"
 PREVIEW_ROWS = 100
@@ -30,14 +30,21 @@ class OutputFolder:
 
     root: str
 
+    # Cleaning
     clean = _place("clean")
     manifest = _place("manifest.json")
+    manifests = _place("manifests")
     quarantine = _place("quarantine")
+    changes = _place("changes")
+    unified = _place("unified")
+
+    # Scoring
     scored = _place("scored")
     top_anomalies = _place("top_anomalies")
     summary = _place("summary.json")
     alert = _place("alert.txt")
-    changes = _place("changes")
+
+    # Following arrivals
     current = _place("current")
     alerts = _place("alerts")
     daily_volume = _place("daily_volume")
@@ -120,6 +127,7 @@ def read_summary(spark: SparkSession, folder: OutputFolder) -> RunSummary:
 
 def export_top_anomalies(review_list: DataFrame, folder: OutputFolder) -> None:
     """Replace the review list by one ordered CSV file. The list is a top-k, so one task can write it."""
+    check_replaceable(review_list.sparkSession, folder.top_anomalies)
     review_list.coalesce(1).write.options(**_EXPORT_OPTIONS).csv(folder.top_anomalies, mode="overwrite")
     write_schema(review_list.sparkSession, folder.top_anomalies, review_list.schema)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnsieve.errors import NoDataError
+from txnsieve.errors import NoDataError, SettingError
 from txnsieve.functions.columns import present, quoted
 from txnsieve.operators.joins import broadcast_if_small, join_on
 from txnsieve.sources import files
@@ -33,6 +33,13 @@ def read_schema(spark: SparkSession, folder: str) -> T.StructType | None:
     return T.StructType.fromJson(document) if document else None
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to overwrite a folder that holds anything but a table's partitions and part files."""
+    names = (entry.name for entry in files.list_entries(spark, folder))
+    if stranger := next((name for name in names if not name.startswith("part-") and "=" not in name), None):
+        raise SettingError(f"{folder} holds {stranger}, which is not part of a table; choose another output folder")
+
+
 def write_table(
     rows: DataFrame,
     folder: str,
@@ -44,6 +51,7 @@ def write_table(
 
     The rebalance gathers small partitions into few files and splits large ones over many tasks.
     """
+    check_replaceable(rows.sparkSession, folder)
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
     if sort_by:
         balanced = balanced.sortWithinPartitions(*partition_by, *sort_by)

@@ -4,7 +4,9 @@ A result that several actions read is written once as Parquet. Unlike a cache it
 loss of any executor, and each later pass reads only the columns it needs.
 """
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -22,14 +24,16 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without one gets a temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise SettingError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="txnsieve-"))
+    own_folder = tempfile.mkdtemp(prefix="txnsieve-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(f"file:{own_folder}")
     return context.getCheckpointDir()
 
 
