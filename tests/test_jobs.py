@@ -106,6 +106,8 @@ def test_an_unusable_source_does_not_hold_up_the_others(spark, table, folder, ca
     assert "notes was left out" in caplog.text
     with pytest.raises(SettingError):
         unify_sources(spark, sources, folder.root, {"walet": {}})
+    with pytest.raises(NoDataError):
+        unify_sources(spark, {"notes": sources["notes"]}, folder.root)
 
 
 def test_scoring_publishes_table_review_list_summary_and_alert(spark, landing, folder):

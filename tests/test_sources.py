@@ -151,16 +151,23 @@ def test_replacing_ignores_the_sessions_overwrite_mode(spark, table, tmp_path):
 
 def test_replacing_rows_rewrites_only_their_partitions(spark, table, tmp_path):
     folder = str(tmp_path)
+
+    def replace(old, new):
+        replace_rows(folder, table(old, PLACED), table(new, PLACED), "id", PARTITION_COLUMNS)
+        return read_table(spark, folder)
+
     rows = [(1, 2024, 1, "x"), (None, 2024, 1, "x"), (3, 2024, 2, None), (4, 2024, 3, "x")]
     write_table(table(rows, PLACED), folder, PARTITION_COLUMNS)
     untouched = {path for path in data_files(folder) if "month=3" in path}
 
-    replace_rows(folder, table([(None,)], "id int"), table([(None, 2024, 2, None)], PLACED), PARTITION_COLUMNS)
-    assert_rows(read_table(spark, folder), [rows[0], (None, 2024, 2, None), *rows[2:]])
+    moved, never_stored = (None, 2024, 2, None), (9, 2024, 3, "x")
+    assert_rows(replace([rows[1], never_stored], [moved]), [rows[0], moved, *rows[2:]])
     assert untouched < data_files(folder)
+    assert_rows(replace([rows[0], rows[2]], []), [moved, rows[3]])
 
-    replace_rows(folder, table([(1,), (3,)], "id int"), table([], PLACED), PARTITION_COLUMNS)
-    assert_rows(read_table(spark, folder), [(None, 2024, 2, None), rows[3]])
+    empty_region = (5, 2024, 2, "")
+    assert_rows(replace([], [empty_region]), [moved, rows[3], (5, 2024, 2, None)])
+    assert_rows(replace([empty_region], []), [moved, rows[3]])
 
 
 def test_conforming_refuses_to_lose_anything(table):

@@ -38,7 +38,8 @@ CORRECTIONS = [
     (None, 0, 6, 20.0, "W", 1, 1, 2),
 ]
 STRAGGLERS = [(2, 0, DAY + 1, 900.0, "H", 1, 1, 2), (5, 0, DAY, 80.0, "W", 1, 1, 2), (1, 0, 1, 550.0, "H", 1, 1, 2)]
-DELIVERIES = [FIRST, CORRECTIONS, [], CORRECTIONS + FIRST, STRAGGLERS]
+NEWCOMERS = [(7, 0, DAY, 510.0, "H", 1, 1, 2)]
+DELIVERIES = [FIRST, CORRECTIONS, [], CORRECTIONS + FIRST, NEWCOMERS, STRAGGLERS]
 
 PAYMENT_COLUMNS = "payment_id string, created_time timestamp_ntz, total_price decimal(12,2)"
 

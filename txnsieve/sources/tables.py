@@ -70,26 +70,29 @@ def read_table(spark: SparkSession, folder: str, columns: Sequence[str] | None =
     return table.selectExpr(*map(quoted, columns))
 
 
-def replace_rows(folder: str, keys: DataFrame, new_rows: DataFrame, partition_by: Sequence[str]) -> None:
-    """Take the rows with these ``keys`` out of a table and put ``new_rows`` in. Both should be stored.
+def replace_rows(folder: str, old_rows: DataFrame, new_rows: DataFrame, key: str, partition_by: Sequence[str]) -> None:
+    """Take ``old_rows`` out of a table, where it has them, and put ``new_rows`` in. Both should be stored.
 
-    Only partitions that lose or gain a row are rewritten. Overwriting by partition cannot leave a
-    partition empty, so when one loses its last row the whole table is rewritten.
+    ``old_rows`` need only the key and the partition columns. No other partitions are read, and only
+    those that lose or gain a row are rewritten. Overwriting by partition cannot leave a partition
+    empty, so when one loses its last row the whole table is rewritten.
     """
-    stored = read_table(keys.sparkSession, folder)
-    partition = F.to_json(F.struct(*partition_by)).alias("partition")
+    stored = read_table(new_rows.sparkSession, folder)
+    # Null and empty text share one folder, so they must count as one partition.
+    partition = F.to_json(F.array(*(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in partition_by)))
 
-    def partitions_of(rows: DataFrame) -> set[str]:
-        return {row.partition for row in rows.select(*partition_by).distinct().select(partition).collect()}
+    def partitions_of(rows: DataFrame) -> list[str]:
+        return sorted({row[0] for row in rows.select(*partition_by).distinct().select(partition).collect()})
 
-    keys = broadcast_if_small(keys)
-    touched = partitions_of(join_on(stored, keys, keys.columns, "left_semi").unionByName(new_rows))
+    keys = broadcast_if_small(old_rows.select(quoted(key)))
+    leaving = join_on(stored.where(partition.isin(partitions_of(old_rows))), keys, [key], "left_semi")
+    touched = partitions_of(leaving.unionByName(new_rows))
     if not touched:
         return
-    is_touched = partition.isin(sorted(touched))
-    staying = join_on(stored.where(is_touched), keys, keys.columns, "left_anti")
+    staying = join_on(stored.where(partition.isin(touched)), keys, [key], "left_anti")
     rewritten = materialize(staying.unionByName(new_rows), "partitions")
     if partitions_of(rewritten) == touched:
         write_table(rewritten, folder, partition_by, keep_other_partitions=True)
     else:
-        write_table(materialize(stored.where(~is_touched), "partitions").unionByName(rewritten), folder, partition_by)
+        others = materialize(stored.where(~partition.isin(touched)), "partitions")
+        write_table(others.unionByName(rewritten), folder, partition_by)

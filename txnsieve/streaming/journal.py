@@ -1,17 +1,17 @@
 """Deduplicate across arrivals without shuffling or rewriting what arrived before.
 
 No row is ever too late and a later copy can displace an earlier one, so no watermark could bound
-a state store. The best copy of every id is kept in two Parquet tables instead, partitioned by
-batch: the versions that a batch ``added``, and the earlier versions that those ``replaced``. A
+a state store. The best copy of every id is kept in Parquet instead, in numbered batches of two
+parts: the versions that a batch ``added``, and the earlier versions that those ``replaced``. A
 batch is as large as its arrivals, and tells the outputs exactly what to add and to take back.
 
 Ties between copies are broken on raw values, so the journal holds full card numbers, as the
 landing folder does. It needs the same protection.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,6 @@ DELIVERIES = "_deliveries"
 
 _ID = "transaction_id"
 _VERSION = "_added_in"
-_BATCH = "journal_batch"
 
 
 class Journal:
@@ -63,7 +62,7 @@ class Journal:
         with scratch_scope(self.spark):
             holders = self._holders(arrivals) if self.last_batch else rivals.withColumn(_VERSION, F.lit(0)).limit(0)
             self._write("replaced", batch, holders)
-            rivals = rivals.unionByName(self._read("replaced", F.col(_BATCH) == batch).drop(_VERSION))
+            rivals = rivals.unionByName(self._read("replaced", [batch]).drop(_VERSION))
             deliveries = rivals.groupBy(_ID).agg(F.sum(DELIVERIES).alias(DELIVERIES))
             repeated = materialize(deliveries.where(F.col(DELIVERIES) > 1), "repeated")
             kept = join_on(dedupe_transactions(rivals.drop(DELIVERIES)), broadcast_if_small(repeated), [_ID], "left")
@@ -115,7 +114,7 @@ class Journal:
         matches = join_on(history.select(_ID, _VERSION), broadcast_if_small(ids), [_ID], "left_semi")
         latest = materialize(matches.groupBy(_ID).agg(F.max(_VERSION).alias(_VERSION)), "holders")
         batches = latest.agg(F.collect_set(_VERSION)).first()[0]
-        candidates = self._read("added", F.col(_BATCH).isin(batches))
+        candidates = self._read("added", batches)
         return join_on(candidates, broadcast_if_small(latest), [_ID, _VERSION], "left_semi")
 
     def _marker(self, output: str) -> str:
@@ -124,14 +123,17 @@ class Journal:
     def _progress(self, output: str) -> dict:
         return files.read_document(self.spark, self._marker(output)) or {}
 
-    def _after(self, batch: int) -> Column:
-        return F.col(_BATCH).between(batch + 1, self.last_batch)
+    def _after(self, batch: int) -> range:
+        return range(batch + 1, self.last_batch + 1)
+
+    def _batch_folder(self, table: str, batch: int) -> str:
+        return files.join(self.folder, table, str(batch))
 
     def _write(self, table: str, batch: int, rows: DataFrame) -> None:
-        rows.write.parquet(files.join(self.folder, table, f"{_BATCH}={batch}"), mode="overwrite")
+        rows.write.parquet(self._batch_folder(table, batch), mode="overwrite")
 
-    def _read(self, table: str, batches: Column) -> DataFrame:
+    def _read(self, table: str, batches: Sequence[int]) -> DataFrame:
         names = canonical_names(self.schema.names, self.roles)
         schema = T.StructType([T.StructField(name, field.dataType) for name, field in zip(names, self.schema)])
-        reader = self.spark.read.schema(schema.add(DELIVERIES, "long").add(_VERSION, "integer").add(_BATCH, "integer"))
-        return reader.parquet(files.literal(files.join(self.folder, table))).where(batches).drop(_BATCH)
+        reader = self.spark.read.schema(schema.add(DELIVERIES, "long").add(_VERSION, "integer"))
+        return reader.parquet(*(files.literal(self._batch_folder(table, batch)) for batch in batches))

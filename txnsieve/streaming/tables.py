@@ -1,7 +1,5 @@
 """Stored tables that follow a stream of raw files."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,16 +20,6 @@ from txnsieve.workspace import materialize
 FILED_UNDER = "filed_under"
 
 
-def _apply(
-    journal: Journal, since: int, rows: DataFrame, folder: str, partition_by: Sequence[str], key: str = "transaction_id"
-) -> None:
-    """Swap the stored rows of the ids that changed for ``rows``, or from batch 0 write the table afresh."""
-    if since:
-        replace_rows(folder, journal.replaced(since).select(F.col("transaction_id").alias(key)), rows, partition_by)
-    else:
-        write_table(rows, folder, partition_by)
-
-
 def ingest_arrivals(
     stream: DataFrame,
     output: str,
@@ -57,14 +45,19 @@ def dedupe_arrivals(stream: DataFrame, output: str, overrides: Overrides = None)
     """
     folder = OutputFolder(output).current
 
-    def update(journal: Journal, since: int) -> None:
-        kept = journal.added(since)
-        delivered = F.struct(*(column(name).alias(own) for name, own in zip(kept.columns, journal.schema.names)))
+    def filed(kept: DataFrame) -> DataFrame:
+        delivered = F.struct(*(column(name).alias(own) for name, own in zip(kept.columns, stream.columns)))
         day = F.concat_ws("-", "year", *(F.lpad(F.col(part).cast("string"), 2, "0") for part in ("month", "day")))
-        rows = place_rows(kept.withColumn("_delivered", delivered)).select(
-            "_delivered.*", F.col(DELIVERIES).alias("deliveries"), F.nullif(day, F.lit("")).alias(FILED_UNDER)
+        return place_rows(kept.withColumn("_delivered", delivered)).select(
+            "_delivered.*", F.col(DELIVERIES).alias("deliveries"), day.alias(FILED_UNDER)
         )
-        _apply(journal, since, rows, folder, [FILED_UNDER], key=journal.roles.columns["transaction_id"])
+
+    def update(journal: Journal, since: int) -> None:
+        rows, key = filed(journal.added(since)), journal.roles.columns["transaction_id"]
+        if since:
+            replace_rows(folder, filed(journal.replaced(since)), rows, key, [FILED_UNDER])
+        else:
+            write_table(rows, folder, [FILED_UNDER])
 
     take_arrivals(stream, output, overrides).publish("current", update)
 
@@ -82,7 +75,10 @@ def score_arrivals(stream: DataFrame, model_folder: str, output: str, overrides:
         alerts = scored.where(F.col("is_anomaly") == 1).select(
             *present(scored, FLAGGED_TABLE_COLUMNS), *PARTITION_COLUMNS
         )
-        _apply(journal, since, scored, folder.scored, PARTITION_COLUMNS)
-        _apply(journal, since, alerts, folder.alerts, PARTITION_COLUMNS)
+        for table, rows in {folder.scored: scored, folder.alerts: alerts}.items():
+            if since:
+                replace_rows(table, place_rows(journal.replaced(since)), rows, "transaction_id", PARTITION_COLUMNS)
+            else:
+                write_table(rows, table, PARTITION_COLUMNS)
 
     take_arrivals(stream, output, overrides).publish("scored", update)
