@@ -180,6 +180,7 @@ def test_a_stopped_run_has_no_summary_and_restarts_to_the_same_result(spark, lan
     run = end_to_end.process_upload(spark, landing, folder.root)
     assert (run.raw_count, run.manifest.record_count, run.summary.anomalies_detected) == (301, 300, 6)
     assert [spark.table(name).count() for name in run.tables] == [300, 300, 6]
+    assert json.loads(Path(folder.validation).read_text())["records"] == 301
 
 
 def test_finished_stages_are_skipped_until_the_files_change(spark, landing, folder, monkeypatch):
@@ -233,7 +234,7 @@ CHANGES = [
 
 
 @pytest.mark.parametrize(
-    "stage", [None, "txnsieve.streaming.journal.dedupe_transactions", "txnsieve.plans.cleaning.write_manifest"]
+    "stage", [None, "txnsieve.plans.journal.dedupe_transactions", "txnsieve.plans.cleaning.write_manifest"]
 )
 def test_merging_equals_cleaning_everything_together(spark, cards, folder, monkeypatch, stage):
     merge_upload(spark, cards(FIRST_UPLOAD), folder.root, CARD_OVERRIDES)
@@ -268,7 +269,7 @@ def test_jobs_leave_nothing_in_the_shared_folder(spark, landing, folder):
     assert set(shared.iterdir()) == before
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077", "k8s://https://cluster.example"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(SettingError):

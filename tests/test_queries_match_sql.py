@@ -17,6 +17,8 @@ EXACT = {
     audit.record_counts: audit.RECORD_COUNTS_SQL,
     audit.rejected_rows: audit.REJECTED_ROWS_SQL,
     audit.duplicate_conflicts: audit.DUPLICATE_CONFLICTS_SQL,
+    profiling.infer_roles: profiling.COLUMN_ROLES_SQL,
+    profiling.validate_dataset: profiling.READINESS_SQL,
     profiling.probe_unique_key: profiling.UNIQUE_COLUMNS_SQL,
     profiling.probe_positive_numeric: profiling.POSITIVE_COLUMNS_SQL,
     profiling.probe_low_cardinality: profiling.CATEGORY_COLUMNS_SQL,
@@ -32,6 +34,8 @@ EXACT = {
     scoring.register_tables: scoring.PARTITION_COUNTS_SQL,
     scoring.rescore_replaces_partitions: scoring.RESCORED_PARTITIONS_SQL,
     uploads.discover_uploads: uploads.UPLOAD_STATUS_SQL,
+    uploads.read_csv_uploads: uploads.CSV_FIELDS_SQL,
+    uploads.infer_upload_schemas: uploads.CSV_COLUMN_TYPES_SQL,
 }
 ROUNDED = {
     reports.daily_volume: reports.DAILY_VOLUME_SQL,

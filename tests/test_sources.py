@@ -15,7 +15,7 @@ from txnsieve.operators.etl import run_etl
 from txnsieve.sources import files, outputs
 from txnsieve.sources.catalog import register_tables
 from txnsieve.sources.formats import csv_scans
-from txnsieve.sources.landing import read_source
+from txnsieve.sources.landing import fingerprint, read_source
 from txnsieve.sources.outputs import OutputFolder
 from txnsieve.sources.schemas import conform_exactly
 from txnsieve.sources.tables import PARTITION_COLUMNS, read_table, replace_rows, write_table
@@ -105,6 +105,17 @@ def test_times_in_files_are_read_as_utc(land, name):
     assert dict(clean.dtypes)["address_2"] == "string"
 
 
+def test_a_partitioned_folder_with_an_extension_is_one_source(spark, table, tmp_path):
+    rows, path = table([(1, 2024, 1, "x")], PLACED), str(tmp_path / "export.parquet")
+    rows.write.parquet(path, partitionBy="region")
+    before = fingerprint(spark, path)
+    rows.write.parquet(path, "append", "region")
+    assert fingerprint(spark, path) != before
+    for source in (read_source(spark, path), read_source(spark, str(tmp_path))):
+        assert source.name == "export.parquet"
+        assert_rows(source.rows, rows.union(rows))
+
+
 def test_a_declared_schema_replaces_inference(land):
     schema = T.StructType.fromDDL("code string, id int, absent double")
     contents = {"a.csv": "ID,code\n1,007\nx,8\n", "b.json": '[{"id": "2", "code": 9}]', "c.pq": {"id": [3]}}

@@ -14,7 +14,9 @@ from txnsieve.operators import reports
 from txnsieve.operators.cleaning import dedupe_transactions
 from txnsieve.operators.etl import run_etl
 from txnsieve.operators.roles import infer_roles, normalize_columns
+from txnsieve.plans.merging import merge_upload
 from txnsieve.plans.scoring import score_with_saved_model, train_model
+from txnsieve.sources.landing import Source
 from txnsieve.sources.outputs import OutputFolder, read_manifest
 from txnsieve.sources.tables import read_table
 from txnsieve.streaming.arrivals import watch_folder
@@ -103,9 +105,9 @@ def test_reports_follow_arrivals(spark, deliver, folder, follow, report):
 @pytest.mark.parametrize(
     "stage",
     [
-        "txnsieve.streaming.journal.Journal.append",
-        "txnsieve.streaming.journal.dedupe_transactions",
-        "txnsieve.streaming.journal.Journal.publish",
+        "txnsieve.plans.journal.Journal.append",
+        "txnsieve.plans.journal.dedupe_transactions",
+        "txnsieve.plans.journal.Journal.publish",
         "txnsieve.streaming.reports.rank_merchants",
     ],
 )
@@ -164,6 +166,15 @@ def test_roles_are_checked_and_cannot_change(deliver, folder):
         dedupe_arrivals(stream, folder.root, {"transaction_id": "card1"})
 
 
+def test_a_stream_can_take_over_from_merged_uploads_but_not_the_reverse(spark, table, deliver, folder):
+    backfill = Source(table(FIRST, CARD_COLUMNS), "backfill")
+    merge_upload(spark, backfill, folder.root, CARD_OVERRIDES)
+    ingest_arrivals(deliver(CORRECTIONS)[0], folder.root, CARD_OVERRIDES, "taken_over")
+    assert_rows(read_table(spark, folder.clean), run_etl(table(FIRST + CORRECTIONS, CARD_COLUMNS), CARD_OVERRIDES).rows)
+    with pytest.raises(SettingError):
+        merge_upload(spark, backfill, folder.root)
+
+
 def test_jobs_can_share_one_output_folder(spark, deliver, folder):
     for rows in (FIRST, CORRECTIONS):
         stream, everything = deliver(rows)

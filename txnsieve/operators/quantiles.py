@@ -66,26 +66,21 @@ def exact_quantiles(
     position ``level * (n - 1)`` is exact.
     """
     first_pass = _split(table, [_Span(name, 0.0, 1.0) for name in columns], bins)
-    parts = {
-        _Span(span.column, min(found).low, max(found).high, sum(part.count for part in found)): found
-        for span, found in first_pass.items()
-        if found
-    }
-    wholes = list(parts)
+    histograms = {span.column: parts for span, parts in first_pass.items() if parts}
+    last_rank = {name: sum(part.count for part in parts) - 1 for name, parts in histograms.items()}
     searches = {
-        (whole.column, rank): _descend(parts[whole], rank)
-        for whole in wholes
+        (name, rank): _descend(histograms[name], rank)
+        for name in histograms
         for level in levels
-        for rank in (math.floor(level * (whole.count - 1)), math.ceil(level * (whole.count - 1)))
+        for rank in (math.floor(level * last_rank[name]), math.ceil(level * last_rank[name]))
     }
     while unsettled := {key: (span, rank) for key, (span, rank) in searches.items() if span.value_at(rank) is None}:
         parts = _split(table, sorted({span for span, _ in unsettled.values()}), bins)
         searches.update({key: _descend(parts[span], rank) for key, (span, rank) in unsettled.items()})
     values = {key: span.value_at(rank) for key, (span, rank) in searches.items()}
 
-    def interpolate(whole: _Span, level: Fraction) -> float:
-        position = level * (whole.count - 1)
-        below, above = values[whole.column, math.floor(position)], values[whole.column, math.ceil(position)]
+    def interpolate(name: str, position: Fraction) -> float:
+        below, above = values[name, math.floor(position)], values[name, math.ceil(position)]
         return below + float(position % 1) * (above - below)
 
-    return {whole.column: [interpolate(whole, level) for level in levels] for whole in wholes}
+    return {name: [interpolate(name, level * last_rank[name]) for level in levels] for name in histograms}

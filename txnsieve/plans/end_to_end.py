@@ -1,6 +1,6 @@
 """From a landing folder to published results, in one run that can be stopped and restarted."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +16,6 @@ from txnsieve.sources.catalog import DEFAULT_DATABASE, register_tables
 from txnsieve.sources.landing import fingerprint, read_source
 from txnsieve.sources.outputs import Manifest, OutputFolder, RunSummary, read_manifest, read_summary
 
-_PROGRESS_FILE = "progress.json"
-
 
 @dataclass(frozen=True)
 class RunResult:
@@ -43,26 +41,27 @@ def process_upload(
     Each stage replaces its output whole and then records what it was made from. A restart with the
     same files and settings skips the stages that finished, and any change redoes them.
     """
-    folder, progress_file = OutputFolder(output), files.join(output, _PROGRESS_FILE)
-    progress = files.read_document(spark, progress_file) or {}
+    folder = OutputFolder(output)
+    progress = files.read_document(spark, folder.progress) or {}
 
     inputs = [fingerprint(spark, landing), parse_overrides(overrides), repr(cleaning)]
     manifest = read_manifest(spark, folder)
     if progress.get("cleaned_from") != inputs or progress.get("manifest") != repr(manifest):
         source = read_source(spark, landing)
-        roles = validate_dataset(source.rows, overrides).require().roles
-        report = clean_source(spark, source, output, roles.columns, cleaning)
+        readiness = validate_dataset(source.rows, overrides).require()
+        files.write_document(spark, folder.validation, asdict(readiness))
+        report = clean_source(spark, source, output, readiness.roles.columns, cleaning)
         if not report.clean_count:
             raise NoDataError(f"{source.name} has no valid rows; the earlier results were left in place")
         manifest = read_manifest(spark, folder)
         progress = {"cleaned_from": inputs, "manifest": repr(manifest), "raw_count": report.raw_count}
-        files.write_document(spark, progress_file, progress)
+        files.write_document(spark, folder.progress, progress)
 
     summary = read_summary(spark, folder)
     if progress.get("scored_with") != [repr(forest), summary.completed_at]:
         files.withdraw_document(spark, folder.summary)
         register_tables(spark, output, database)
         summary = score_clean_table(spark, output, output, forest)
-        files.write_document(spark, progress_file, {**progress, "scored_with": [repr(forest), summary.completed_at]})
+        files.write_document(spark, folder.progress, {**progress, "scored_with": [repr(forest), summary.completed_at]})
 
     return RunResult(progress["raw_count"], manifest, summary, register_tables(spark, output, database))

@@ -9,12 +9,12 @@ from txnsieve.operators.etl import CleanSettings, finish_rows, price_rows
 from txnsieve.operators.reports import LABEL
 from txnsieve.operators.roles import Overrides, infer_roles, parse_overrides
 from txnsieve.plans.cleaning import publish_clean
+from txnsieve.plans.journal import DELIVERIES, Journal
 from txnsieve.sources import files
 from txnsieve.sources.landing import Source, as_source
 from txnsieve.sources.outputs import OutputFolder
 from txnsieve.sources.schemas import conform_exactly
 from txnsieve.sources.tables import read_table, write_table
-from txnsieve.streaming.journal import DELIVERIES, Journal
 
 # A kept row counts as updated when one of these changes.
 WATCHED_COLUMNS = ("timestamp", "amount", "product_code", LABEL.lower())
@@ -32,6 +32,22 @@ def rebuild_clean_table(
     publish_clean(finish_rows(kept, journal.roles, settings), source_name, source_format, folder)
 
 
+def _journal_for(source: Source, folder: OutputFolder, overrides: Overrides) -> Journal:
+    """Open the folder's journal, or start one, unless merging there could lose or misread rows."""
+    spark = source.rows.sparkSession
+    if files.exists(spark, folder.stream_checkpoint):
+        raise SettingError(f"{folder.root} follows a stream; land the upload in the folder that it watches")
+    journal = Journal.open(spark, folder.state)
+    if journal is None:
+        if files.exists(spark, folder.clean):
+            raise SettingError(f"the clean table in {folder.root} was not built by merging; merge into a new folder")
+        return Journal.start(spark, folder.state, source.rows.schema, infer_roles(source.rows, overrides))
+    fixed = {role: name.lower() for role, name in journal.roles.columns.items()}
+    if any(fixed.get(role) != name.lower() for role, name in parse_overrides(overrides).items()):
+        raise SettingError(f"the table in {folder.root} was started with other roles: {journal.roles.columns}")
+    return journal
+
+
 def merge_upload(
     spark: SparkSession,
     source: Source | str,
@@ -46,14 +62,7 @@ def merge_upload(
     or again after a stop, leaves the same table.
     """
     source, folder = as_source(spark, source), OutputFolder(output)
-    journal = Journal.open(spark, folder.state)
-    if journal is None:
-        if files.exists(spark, folder.clean):
-            raise SettingError(f"the clean table in {output} was not built by merging; merge into a new folder")
-        journal = Journal.start(spark, folder.state, source.rows.schema, infer_roles(source.rows, overrides))
-    fixed = {role: name.lower() for role, name in journal.roles.columns.items()}
-    if any(fixed.get(role) != name.lower() for role, name in parse_overrides(overrides).items()):
-        raise SettingError(f"the table in {output} was started with other roles: {journal.roles.columns}")
+    journal = _journal_for(source, folder, overrides)
     before = journal.published_batch("clean")
     journal.append(conform_exactly(source.rows, journal.schema))
 

@@ -34,11 +34,66 @@ def infer_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _describe(spark, data_dir, SOURCES, lambda raw: validation.role_table(spark, roles.infer_roles(raw)))
 
 
+# The relations counts and roles. In choices, each step adds one role's column to those chosen so far.
+ROLE_CHOICES_SQL = f"""
+RECURSIVE counts AS MATERIALIZED ({" UNION ALL ".join(COLUMN_COUNTS_SQL.format(table=name) for name in SOURCES)}),
+rules(step, role, pattern) AS (VALUES
+    (1, 'transaction_id', 'id|txn|trans'), (2, 'amount', 'amt|amount|price|total|value|sum'),
+    (3, 'timestamp', 'date|time|dt'), (4, 'card_number', 'card|pan|account'),
+    (5, 'address_1', 'addr1|address1|city|state'), (6, 'address_2', 'addr2|address2|zip|postal'),
+    (7, 'product_code', 'product|category|merchant|type')
+), candidates AS (
+    SELECT table_name, step, column_name, column_no,
+           CASE WHEN column_name IN (SELECT role FROM rules) THEN if(column_name = role, 'exact', NULL)
+                WHEN regexp_matches(column_name, pattern) THEN 'keyword'
+                WHEN role = 'transaction_id' AND distinct_values = row_count THEN 'probe'
+                WHEN role = 'amount' AND column_type IN ('INTEGER', 'BIGINT', 'FLOAT', 'DOUBLE')
+                     AND 10 * positive_rows > 9 * row_count THEN 'probe' END AS method,
+           role <> 'product_code' OR column_name = role OR distinct_values < least(100, row_count / 10) AS stands
+    FROM counts, rules
+), choices(table_name, step, chosen) AS (
+    SELECT DISTINCT table_name, 0, []::VARCHAR[] FROM counts
+    UNION ALL
+    SELECT so_far.table_name, so_far.step + 1, list_append(chosen, (
+        SELECT if(stands, column_name, NULL) FROM candidates AS c
+        WHERE (c.table_name, c.step) = (so_far.table_name, so_far.step + 1)
+              AND method IS NOT NULL AND NOT list_contains(chosen, column_name)
+        ORDER BY method, column_no LIMIT 1
+    ))
+    FROM choices AS so_far WHERE step < 7
+), roles AS (
+    SELECT choices.table_name, role, chosen[step] AS source_column, coalesce(method, 'none') AS method
+    FROM choices JOIN rules USING (step)
+    LEFT JOIN (SELECT table_name, step AS for_step, column_name, method FROM candidates) AS c
+           ON c.table_name = choices.table_name AND for_step = step AND column_name = chosen[step]
+)"""
+COLUMN_ROLES_SQL = f"WITH {ROLE_CHOICES_SQL} FROM roles"
+
+
 def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readiness report of each feed: size, gaps, roles and available features."""
     return _describe(spark, data_dir, SOURCES, lambda raw: validation.validate_dataset(raw).report(spark))
 
 
+READINESS_SQL = f"""
+WITH {ROLE_CHOICES_SQL}, needs(item, needed) AS (VALUES
+    ('card_masked', ['card_number']), ('geo_flag', ['address_1', 'address_2']),
+    ('transaction_hour', ['timestamp']), ('is_weekend', ['timestamp']), ('txn_velocity', ['timestamp']),
+    ('merchant_avg_amount', ['product_code']), ('amount_deviation', ['product_code'])
+), found AS (
+    SELECT table_name, list(if(method = 'none', '', role)) AS filled,
+           list_has_all(filled, ['transaction_id', 'amount']) AS passed
+    FROM roles GROUP BY table_name
+)
+SELECT table_name, unnest(['records', 'columns', 'nulls']) AS item, 'INFO' AS status,
+       unnest([max(row_count), count(*), sum(missing_cells)])::VARCHAR AS detail
+FROM counts GROUP BY table_name
+UNION ALL SELECT table_name, role, 'OK', source_column FROM roles WHERE method <> 'none'
+UNION ALL SELECT table_name, 'minimum', if(passed, 'OK', 'FAIL'), NULL FROM found
+UNION ALL SELECT table_name, item, if(list_has_all(filled, needed), 'OK', 'SKIP'), NULL FROM found, needs WHERE passed
+"""
+
+
 def probe_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the ledger and the card feed that could serve as an id."""
     return _describe(spark, data_dir, (LEDGER, CARDS), probes.probe_unique_key)

@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from txnsieve.plans.uploads import clean_uploads_separately, clean_uploads_together, read_upload_manifests
 from txnsieve.queries.cleaning import stored_columns
-from txnsieve.queries.feeds import UPLOADS, read_feed
+from txnsieve.queries.feeds import DECIMAL_PATTERN_SQL, UPLOADS, read_feed
 from txnsieve.sources.outputs import OutputFolder
 from txnsieve.sources.tables import read_table
 from txnsieve.uploads import discovery, layouts, records
@@ -41,6 +41,28 @@ def read_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.read_csv_uploads(read_feed(spark, data_dir, UPLOADS))
 
 
+# The relation csv_cells: every field of the CSV uploads, with the header as record 0.
+CSV_CELLS_SQL = rf"""
+csv_bodies AS (
+    SELECT upload_id,
+           list_filter(string_split_regex(regexp_replace(body, '^\x{{FEFF}}', ''), '\r?\n'), lambda l: l <> '') AS lines
+    FROM {UPLOADS} WHERE lower(file_name) LIKE '%.csv'
+), csv_lines AS (
+    SELECT upload_id, record_no, [
+        if(regexp_full_match(field, '"([^"]|"")*"'), replace(field[2:-2], '""', '"'), field)
+        FOR field IN regexp_extract_all(line || ',', '("([^"]|"")*"|[^,]*),', 1)
+    ] AS fields
+    FROM (SELECT upload_id, unnest(lines) AS line, unnest(range(len(lines)))::INT AS record_no FROM csv_bodies)
+), csv_cells AS (
+    SELECT upload_id, record_no, column_no, column_name, nullif(fields[column_no], '') AS field_value
+    FROM csv_lines JOIN (
+        SELECT upload_id, unnest(fields) AS column_name, generate_subscripts(fields, 1)::INT AS column_no
+        FROM csv_lines WHERE record_no = 0
+    ) USING (upload_id)
+)"""
+CSV_FIELDS_SQL = f"WITH {CSV_CELLS_SQL} FROM csv_cells WHERE record_no > 0"
+
+
 def read_json_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member of every record of the JSON uploads."""
     return records.read_json_uploads(read_feed(spark, data_dir, UPLOADS))
@@ -51,6 +73,21 @@ def infer_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.infer_upload_schemas(read_feed(spark, data_dir, UPLOADS))
 
 
+CSV_COLUMN_TYPES_SQL = rf"""
+WITH {CSV_CELLS_SQL}
+SELECT upload_id, column_no, column_name,
+       CASE count(v)
+            WHEN 0 THEN 'string'
+            WHEN count(TRY_CAST(v AS BIGINT)) FILTER (regexp_full_match(v, '[+-]?\d+')) THEN 'bigint'
+            WHEN count(v) FILTER (regexp_full_match(v, {DECIMAL_PATTERN_SQL})) THEN 'double'
+            WHEN count(TRY_CAST(v AS TIMESTAMP)) FILTER (
+                regexp_full_match(v, '\d{{4}}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')) THEN 'timestamp'
+            ELSE 'string' END AS inferred_type,
+       count(v) AS filled_values
+FROM (SELECT *, if(record_no > 0, field_value, NULL) AS v FROM csv_cells) GROUP BY upload_id, column_no, column_name
+"""
+
+
 def normalize_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all uploads under canonical id, amount and time columns."""
     return layouts.normalize_uploads(read_feed(spark, data_dir, UPLOADS))

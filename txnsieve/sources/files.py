@@ -13,6 +13,7 @@ class Entry:
 
     path: str
     name: str
+    is_folder: bool
     size: int
     modified: int
 
@@ -39,7 +40,7 @@ def _locate(spark: SparkSession, path: str):
 
 def _entry(status) -> Entry:
     path = status.getPath().toString()
-    return Entry(path, last_segment(path), status.getLen(), status.getModificationTime())
+    return Entry(path, last_segment(path), status.isDirectory(), status.getLen(), status.getModificationTime())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -59,6 +60,12 @@ def contains(spark: SparkSession, folder: str, path: str) -> bool:
     return join(qualified(spark, path), "").startswith(join(qualified(spark, folder), ""))
 
 
+def describe(spark: SparkSession, path: str) -> Entry:
+    """The entry of an existing file or folder itself."""
+    system, location = _locate(spark, path)
+    return _entry(system.getFileStatus(location))
+
+
 def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     """The visible entries directly in a folder, by name; a file lists as itself."""
     system, location = _locate(spark, path)

@@ -25,7 +25,12 @@ class Source:
 
 
 def list_data_files(spark: SparkSession, path: str) -> list[files.Entry]:
-    """The data files directly in a folder, or the one that ``path`` names."""
+    """The data files directly in a folder, or the one that ``path`` names.
+
+    A folder with a data file's extension, as Spark writes them, counts as one file.
+    """
+    if format_of(files.last_segment(path)) and files.exists(spark, path):
+        return [files.describe(spark, path)]
     found = [entry for entry in files.list_entries(spark, path) if format_of(entry.name)]
     if not found:
         raise NoDataError(f"there is no data file ({', '.join(FORMATS)}) at {path}")
@@ -34,7 +39,10 @@ def list_data_files(spark: SparkSession, path: str) -> list[files.Entry]:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest that changes when a data file is added, removed or replaced."""
-    listing = [(entry.path, entry.size, entry.modified) for entry in list_data_files(spark, path)]
+    listing = [
+        (entry.path, files.total_size(spark, entry.path) if entry.is_folder else entry.size, entry.modified)
+        for entry in list_data_files(spark, path)
+    ]
     return hashlib.sha256(repr(listing).encode()).hexdigest()
 
 
@@ -80,9 +88,7 @@ def read_source(
         raise NoDataError(f"the data files at {path} are empty or unreadable")
     if format_column:
         tables = {scan: table.withColumn(format_column, F.lit(scan.format)) for scan, table in tables.items()}
-    name = files.last_segment(path)
-    if len(entries) == 1 and not format_of(name):
-        name = entries[0].name
+    name = entries[0].name if len(entries) == 1 else files.last_segment(path)
     formats = sorted({format_of(entry.name) for entry in entries})
     return Source(reduce(DataFrame.union, tables.values()), name, ",".join(formats))
 

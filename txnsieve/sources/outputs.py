@@ -31,6 +31,7 @@ class OutputFolder:
     root: str
 
     # Cleaning
+    validation = _place("validation.json")
     clean = _place("clean")
     manifest = _place("manifest.json")
     manifests = _place("manifests")
@@ -43,6 +44,7 @@ class OutputFolder:
     top_anomalies = _place("top_anomalies")
     summary = _place("summary.json")
     alert = _place("alert.txt")
+    progress = _place("progress.json")
 
     # Following arrivals
     current = _place("current")
@@ -52,6 +54,7 @@ class OutputFolder:
     staging = _place("staging")
     dead_letters = _place("dead_letters")
     state = _place("state")
+    stream_checkpoint = _place("state/checkpoint")
 
 
 @dataclass(frozen=True)

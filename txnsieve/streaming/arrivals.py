@@ -12,10 +12,10 @@ from pyspark.sql import types as T
 
 from txnsieve.errors import SettingError
 from txnsieve.operators.roles import Overrides, infer_roles
+from txnsieve.plans.journal import Journal
 from txnsieve.sources import files
 from txnsieve.sources.formats import CSV_OPTIONS, FORMATS, JSON_OPTIONS
 from txnsieve.sources.outputs import OutputFolder
-from txnsieve.streaming.journal import Journal
 
 _ARRIVAL_BATCH = "arrival_batch"
 
@@ -49,15 +49,15 @@ def take_arrivals(stream: DataFrame, output: str, overrides: Overrides = None, n
     Staged rows are labelled with the journal's next batch number. Until that batch is complete,
     every restart uses the same label, so rows staged before a stop are picked up with the rest.
     """
-    spark, state = stream.sparkSession, OutputFolder(output).state
+    spark, folder = stream.sparkSession, OutputFolder(output)
     roles = infer_roles(stream, overrides).require(*needs)
-    journal = Journal.open(spark, state) or Journal.start(spark, state, stream.schema, roles)
+    journal = Journal.open(spark, folder.state) or Journal.start(spark, folder.state, stream.schema, roles)
     if (journal.roles.columns, journal.schema.simpleString()) != (roles.columns, stream.schema.simpleString()):
         raise SettingError(f"{output} was started with another schema or other roles; use a new output folder")
 
     batch = journal.last_batch + 1
     labelled = stream.withColumn(_ARRIVAL_BATCH, F.lit(batch))
-    staged = drain(labelled, files.join(state, "staged"), files.join(state, "checkpoint"), [_ARRIVAL_BATCH])
+    staged = drain(labelled, files.join(folder.state, "staged"), folder.stream_checkpoint, [_ARRIVAL_BATCH])
     arrivals = staged.where(F.col(_ARRIVAL_BATCH) == batch).drop(_ARRIVAL_BATCH)
     if not arrivals.isEmpty():
         journal.append(arrivals)

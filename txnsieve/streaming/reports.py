@@ -16,11 +16,11 @@ from txnsieve.operators.etl import price_rows
 from txnsieve.operators.joins import GROUP_ROWS, GroupTable
 from txnsieve.operators.reports import DATE_COLUMNS, RANKED_MERCHANTS, is_suspicious, rank_merchants
 from txnsieve.operators.roles import Overrides
+from txnsieve.plans.journal import Journal
 from txnsieve.sources import files
 from txnsieve.sources.outputs import OutputFolder
 from txnsieve.sources.tables import read_table, write_table
 from txnsieve.streaming.arrivals import take_arrivals
-from txnsieve.streaming.journal import Journal
 from txnsieve.workspace import materialize
 
 

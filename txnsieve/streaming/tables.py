@@ -9,12 +9,12 @@ from txnsieve.model.store import load_model
 from txnsieve.operators.dashboard import FLAGGED_TABLE_COLUMNS
 from txnsieve.operators.etl import CleanSettings, place_rows
 from txnsieve.operators.roles import Overrides
+from txnsieve.plans.journal import DELIVERIES, Journal
 from txnsieve.plans.merging import rebuild_clean_table
 from txnsieve.sources.catalog import DEFAULT_DATABASE, register_tables
 from txnsieve.sources.outputs import OutputFolder
 from txnsieve.sources.tables import PARTITION_COLUMNS, replace_rows, write_table
 from txnsieve.streaming.arrivals import take_arrivals
-from txnsieve.streaming.journal import DELIVERIES, Journal
 from txnsieve.workspace import materialize
 
 FILED_UNDER = "filed_under"

@@ -5,7 +5,6 @@ loss of any executor, and each later pass reads only the columns it needs.
 """
 
 import atexit
-import re
 import shutil
 import tempfile
 import uuid
@@ -24,12 +23,12 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. A local session without one gets a temporary folder."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise SettingError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     own_folder = tempfile.mkdtemp(prefix="txnsieve-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
