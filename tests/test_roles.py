@@ -144,4 +144,5 @@ def test_a_failed_validation_names_the_missing_roles(spark, table):
 def test_an_empty_table_is_profiled(table):
     empty = table([], "id int, isFraud int")
     assert_rows(profile_dataset(empty), [("id", 1, 0, 0, 2, 0), ("isFraud", 2, 0, 0, 2, 0)])
+    assert_rows(probes.approx_column_cardinality(empty), [("id", 1, 0, 0), ("isFraud", 2, 0, 0)])
     assert_rows(label_rate(empty), [(0, 0, 0, None)])

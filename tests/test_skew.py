@@ -1,6 +1,7 @@
 """The operators that replace a single-task step: salted joins, trailing counts, ranks and quantiles."""
 
 import random
+import re
 from datetime import datetime, timedelta
 from fractions import Fraction
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.support import FORCED_SHUFFLES, assert_matches_sql, assert_rows, configured, data_files, plan_of, run_sql
 from txnsieve.operators.joins import GroupTable, broadcast_if_small, group_sizes
+from txnsieve.operators.probes import approx_column_cardinality
 from txnsieve.operators.quantiles import exact_quantiles
-from txnsieve.operators.ranking import with_rank
+from txnsieve.operators.ranking import top_rows, with_rank
 from txnsieve.operators.velocity import card_velocity
 from txnsieve.queries import audit, cleaning, reports
 from txnsieve.queries.feeds import CLEAN_CARDS_SQL
@@ -91,6 +93,16 @@ def test_ranks_run_on_across_partitions(spark):
         assert with_rank(rows.limit(0), [F.asc("id")], "place").count() == 0
 
 
+def test_top_rows_and_sketches_merge_many_partitions_in_steps(spark):
+    rows = spark.range(0, 6000, 1, 600).selectExpr("id", "id % 599 AS score")
+    top = top_rows(rows, [F.desc("score"), F.asc("id")], 25)
+    assert [row.id for row in top.collect()] == sorted(range(6000), key=lambda number: (-(number % 599), number))[:25]
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(top))
+    estimates = {row.column_name: row for row in approx_column_cardinality(rows).collect()}
+    assert estimates["id"].row_count == 6000
+    assert [estimates[name].approx_distinct for name in rows.columns] == pytest.approx([6000, 599], rel=0.03)
+
+
 @pytest.mark.parametrize("bins", [8, 4096])
 def test_quantiles_are_exact(table, bins):
     draw = np.random.default_rng(5)

@@ -46,6 +46,14 @@ def is_orderable(dtype: T.DataType) -> bool:
     return not isinstance(dtype, (T.MapType, T.VariantType))
 
 
+def merge_group(partitions: int) -> Column:
+    """A key shared by this many input partitions.
+
+    Merging partial results per key first keeps one task from receiving those of every partition.
+    """
+    return F.floor(F.spark_partition_id() / partitions)
+
+
 def as_text(value: Column, dtype: T.DataType) -> Column:
     """Any value as text; nested values become JSON."""
     return F.to_json(value) if isinstance(dtype, NESTED) else value.cast("string")

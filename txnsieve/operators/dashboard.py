@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnsieve.functions.columns import present
-from txnsieve.operators.ranking import with_rank
+from txnsieve.operators.ranking import top_rows, with_rank
 
 # The size and the columns of the review list.
 TOP_ANOMALIES = 1000
@@ -48,7 +48,7 @@ def _mean_score(hundredths: Column, rows: Column) -> Column:
 def top_anomalies(scored: DataFrame, limit: int = TOP_ANOMALIES) -> DataFrame:
     """The flagged rows with the highest scores, in that order; ties go to the smaller id."""
     flagged = scored.where(_is_flagged()).select(*present(scored, REVIEW_COLUMNS))
-    return flagged.orderBy(*_most_suspicious_first()).limit(limit)
+    return top_rows(flagged, _most_suspicious_first(), limit)
 
 
 def numbered(review_list: DataFrame, limit: int = TOP_ANOMALIES) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnsieve.functions.columns import FLOATING, NESTED, quoted
+from txnsieve.functions.columns import FLOATING, NESTED, merge_group, quoted
 
 # An amount is positive in more than 90% of the rows.
 POSITIVE_PERCENT = 90
@@ -21,6 +21,7 @@ CATEGORY_PERCENT = 10
 # 2**14 registers give a standard error of 0.8%, so the shortlist's margin is 25 standard errors.
 _SKETCH_BITS = 14
 _SHORTLIST_SHARE = 0.8
+_PARTITIONS_PER_MERGE = 64
 
 FieldSql = Callable[[T.StructField], str]
 
@@ -87,11 +88,14 @@ def approx_column_cardinality(table: DataFrame, names: Sequence[str] | None = No
     """Estimated distinct values per column, null being one, from sketches of a fixed size."""
     names = table.columns if names is None else names
 
-    def estimate(field: T.StructField) -> str:
-        return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({_identity(field)}), {_SKETCH_BITS}))"
+    def sketch(field: T.StructField) -> str:
+        return f"hll_sketch_agg(xxhash64({_identity(field)}), {_SKETCH_BITS})"
 
-    totals = table.agg(F.count("*").alias("row_count"), _array_of(table, names, estimate, "bigint").alias("all"))
-    return _labelled(table, names, totals.select("row_count", F.posexplode("all").alias("slot", "approx_distinct")))
+    groups = table.withColumn("_group", merge_group(_PARTITIONS_PER_MERGE)).groupBy("_group")
+    partial = groups.agg(F.count("*").alias("rows"), _array_of(table, names, sketch, "binary").alias("sketches"))
+    sketches = partial.select("rows", F.posexplode("sketches").alias("slot", "sketch"))
+    estimates = sketches.groupBy("slot").agg(F.sum("rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")))
+    return _totals(table, names, estimates, "approx_distinct")
 
 
 def column_cardinality(table: DataFrame, names: Sequence[str]) -> DataFrame:

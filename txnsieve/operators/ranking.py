@@ -1,12 +1,22 @@
-"""Number the rows of a table of any size without sorting them in one task."""
+"""Rank the rows of a table of any size without sorting them in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnsieve.functions.columns import merge_group
 from txnsieve.workspace import materialize
 
+_PARTITIONS_PER_MERGE = 256
+
+
+def top_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
+    """The first ``limit`` rows in ``order``, chosen per partition, then per group of partitions, then overall."""
+    place = F.row_number().over(Window.partitionBy("_group").orderBy(*order))
+    placed = rows.withColumn("_group", merge_group(_PARTITIONS_PER_MERGE)).withColumn("_place", place)
+    return placed.where(F.col("_place") <= limit).drop("_group", "_place").orderBy(*order).limit(limit)
+
 
 def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Put each row's place in ``order``, from 1, in front of its columns. The order must have no ties.

@@ -88,17 +88,26 @@ def clean_source(
 
 def quarantine_source(spark: SparkSession, source: Source | str, output: str, overrides: Overrides = None) -> DataFrame:
     """Store the rows that cleaning drops, by reason and under the source's own names, and return them."""
-    raw = as_source(spark, source).rows
-    roles = infer_roles(raw, overrides).require()
     folder = OutputFolder(output)
     with scratch_scope(spark):
-        rows = normalize_columns(raw, roles)
+        raw = as_source(spark, source).rows
+        rows = normalize_columns(raw, infer_roles(raw, overrides).require())
         rejected = rejected_rows(rows)
         own_name = dict(zip(rows.columns, raw.columns))
         write_table(rejected.toDF(*(own_name.get(n, n) for n in rejected.columns)), folder.quarantine, ["reason"])
     return read_table(spark, folder.quarantine)
 
 
+def _shared_columns(name: str, raw: DataFrame, overrides: Overrides) -> DataFrame | None:
+    """A source's clean rows under the unified schema, or None if it cannot be cleaned."""
+    schema, roles = T.StructType.fromDDL(UNIFIED_SCHEMA), infer_roles(raw, overrides)
+    if roles.missing:
+        log.error("%s was left out: no column found for %s", name, ", ".join(roles.missing))
+        return None
+    clean = drop_incomplete(price_rows(dedupe_for(canonical_rows(raw, roles), schema.names)))
+    return conform(clean.withColumn("source_name", F.lit(name)), schema)
+
+
 def unify_sources(
     spark: SparkSession,
     sources: Mapping[str, Source | str],
@@ -109,22 +118,12 @@ def unify_sources(
 
     A source without an id or an amount is reported and left out, so that it does not hold up the rest.
     """
-    schema, overrides = T.StructType.fromDDL(UNIFIED_SCHEMA), overrides or {}
+    folder, overrides = OutputFolder(output).unified, overrides or {}
     if unknown := sorted(set(overrides) - set(sources)):
         raise SettingError(f"overrides are given for unknown sources: {', '.join(unknown)}")
-
-    parts = []
-    for name, source in sources.items():
-        raw = as_source(spark, source).rows
-        roles = infer_roles(raw, overrides.get(name))
-        if roles.missing:
-            log.error("%s was left out: no column found for %s", name, ", ".join(roles.missing))
-            continue
-        clean = drop_incomplete(price_rows(dedupe_for(canonical_rows(raw, roles), schema.names)))
-        parts.append(conform(clean.withColumn("source_name", F.lit(name)), schema))
-    if not parts:
+    parts = [_shared_columns(name, as_source(spark, sources[name]).rows, overrides.get(name)) for name in sources]
+    usable = [part for part in parts if part is not None]
+    if not usable:
         raise NoDataError("none of the sources has both an id and an amount")
-
-    folder = OutputFolder(output).unified
-    write_table(reduce(DataFrame.union, parts), folder, PARTITION_COLUMNS)
+    write_table(reduce(DataFrame.union, usable), folder, PARTITION_COLUMNS)
     return read_table(spark, folder)

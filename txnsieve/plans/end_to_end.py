@@ -27,6 +27,18 @@ class RunResult:
     tables: list[str]
 
 
+def _validate_and_clean(
+    spark: SparkSession, landing: str, folder: OutputFolder, overrides: Overrides, settings: CleanSettings
+) -> int:
+    """Store the findings of validation and the clean table, and return the number of raw rows."""
+    source = read_source(spark, landing)
+    readiness = validate_dataset(source.rows, overrides).require()
+    files.write_document(spark, folder.validation, asdict(readiness))
+    if not clean_source(spark, source, folder.root, readiness.roles.columns, settings).clean_count:
+        raise NoDataError(f"{source.name} has no valid rows; the earlier results were left in place")
+    return readiness.records
+
+
 def process_upload(
     spark: SparkSession,
     landing: str,
@@ -47,14 +59,9 @@ def process_upload(
     inputs = [fingerprint(spark, landing), parse_overrides(overrides), repr(cleaning)]
     manifest = read_manifest(spark, folder)
     if progress.get("cleaned_from") != inputs or progress.get("manifest") != repr(manifest):
-        source = read_source(spark, landing)
-        readiness = validate_dataset(source.rows, overrides).require()
-        files.write_document(spark, folder.validation, asdict(readiness))
-        report = clean_source(spark, source, output, readiness.roles.columns, cleaning)
-        if not report.clean_count:
-            raise NoDataError(f"{source.name} has no valid rows; the earlier results were left in place")
+        raw_count = _validate_and_clean(spark, landing, folder, overrides, cleaning)
         manifest = read_manifest(spark, folder)
-        progress = {"cleaned_from": inputs, "manifest": repr(manifest), "raw_count": report.raw_count}
+        progress = {"cleaned_from": inputs, "manifest": repr(manifest), "raw_count": raw_count}
         files.write_document(spark, folder.progress, progress)
 
     summary = read_summary(spark, folder)

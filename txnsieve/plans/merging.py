@@ -48,6 +48,15 @@ def _journal_for(source: Source, folder: OutputFolder, overrides: Overrides) ->
     return journal
 
 
+def _changes_since(journal: Journal, batch: int, settings: CleanSettings) -> DataFrame:
+    """How the clean rows differ from those as of ``batch``, going by the ids that arrived since."""
+    old, new = (
+        drop_incomplete(price_rows(parse_roles(kept), settings))
+        for kept in (journal.replaced(batch), journal.added(batch))
+    )
+    return changed_rows(old, new, [name for name in new.columns if name.lower() in WATCHED_COLUMNS])
+
+
 def merge_upload(
     spark: SparkSession,
     source: Source | str,
@@ -66,13 +75,8 @@ def merge_upload(
     before = journal.published_batch("clean")
     journal.append(conform_exactly(source.rows, journal.schema))
 
-    def clean(kept: DataFrame) -> DataFrame:
-        return drop_incomplete(price_rows(parse_roles(kept), settings))
-
     def update(journal: Journal, _: int) -> None:
-        old, new = clean(journal.replaced(before)), clean(journal.added(before))
-        watched = [name for name in new.columns if name.lower() in WATCHED_COLUMNS]
-        write_table(changed_rows(old, new, watched), folder.changes)
+        write_table(_changes_since(journal, before, settings), folder.changes)
         rebuild_clean_table(journal, source.name, source.format, folder, settings)
 
     journal.publish("clean", update)
