@@ -145,6 +145,11 @@ def test_scores_and_alerts_follow_arrivals(spark, table, deliver, folder, tmp_pa
         alerted.append({row.transaction_id for row in alerts.collect()})
     assert 1 in alerted[0] - alerted[1]
 
+    train_model(run_etl(table(ordinary, CARD_COLUMNS), CARD_OVERRIDES).rows, model_folder)
+    score_arrivals(stream, model_folder, folder.root)
+    rescored = score_with_saved_model(everything, load_model(spark, model_folder), CARD_OVERRIDES)
+    assert_rows(read_table(spark, folder.scored), scored_projection(rescored))
+
 
 def test_csv_files_are_watched_by_extension(spark, tmp_path, folder):
     landing = tmp_path / "in"

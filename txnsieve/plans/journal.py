@@ -86,20 +86,22 @@ class Journal:
         """The last batch that the named output is known to have reflected."""
         return self._progress(output).get("batch", 0)
 
-    def publish(self, output: str, update: Callable[["Journal", int], None]) -> None:
+    def publish(self, output: str, update: Callable[["Journal", int], None], made_with: object = None) -> None:
         """Call ``update(journal, since)`` if the named output lags behind; ``since`` is the batch it reflects.
 
-        An update that was stopped may have left it half-changed. ``since`` is then 0, as it is the
-        first time, and the update must rebuild it. Several outputs can follow one journal.
+        When ``since`` is 0 the update must build the output afresh. That is so the first time, after
+        an update that was stopped half-way, and when the settings or model in ``made_with`` change.
+        Several outputs can follow one journal.
         """
         progress, marker = self._progress(output), self._marker(output)
-        since = 0 if progress.get("updating") else progress.get("batch", 0)
+        is_sound = not progress.get("updating") and progress.get("made_with") == repr(made_with)
+        since = progress["batch"] if is_sound else 0
         if since == self.last_batch:
             return
         files.write_document(self.spark, marker, {**progress, "updating": True})
         with scratch_scope(self.spark):
             update(self, since)
-        files.write_document(self.spark, marker, {"batch": self.last_batch})
+        files.write_document(self.spark, marker, {"batch": self.last_batch, "made_with": repr(made_with)})
 
     def _holders(self, arrivals: DataFrame) -> DataFrame:
         """The rows now kept for the arriving ids.

@@ -79,5 +79,5 @@ def merge_upload(
         write_table(_changes_since(journal, before, settings), folder.changes)
         rebuild_clean_table(journal, source.name, source.format, folder, settings)
 
-    journal.publish("clean", update)
+    journal.publish("clean", update, settings)
     return read_table(spark, folder.changes)

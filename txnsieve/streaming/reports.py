@@ -108,4 +108,4 @@ def follow_fraud_merchants(
         write_table(rank_merchants(categories, limit), OutputFolder(output).fraud_merchants)
 
     needs = ("address_1", "address_2", "product_code")
-    take_arrivals(stream, output, overrides, needs).publish("fraud_merchants", update)
+    take_arrivals(stream, output, overrides, needs).publish("fraud_merchants", update, limit)

@@ -34,7 +34,7 @@ def ingest_arrivals(
     def update(journal: Journal, _: int) -> None:
         rebuild_clean_table(journal, source_name, source_format, OutputFolder(output), settings)
 
-    take_arrivals(stream, output, overrides).publish("clean", update)
+    take_arrivals(stream, output, overrides).publish("clean", update, settings)
     register_tables(stream.sparkSession, output, database)
 
 
@@ -65,13 +65,13 @@ def dedupe_arrivals(stream: DataFrame, output: str, overrides: Overrides = None)
 def score_arrivals(stream: DataFrame, model_folder: str, output: str, overrides: Overrides = None) -> None:
     """Score arrivals with a saved model, keeping a scored table and one alert per flagged id.
 
-    The model is fixed, so only the ids that arrived are scored again. An id whose new best copy is
-    invalid leaves both tables, and one that is no longer flagged loses its alert.
+    Only the ids that arrived are scored again, unless the model has been replaced. An id whose new
+    best copy is invalid leaves both tables, and one that is no longer flagged loses its alert.
     """
-    folder, model = OutputFolder(output), load_model(stream.sparkSession, model_folder)
+    folder, saved = OutputFolder(output), load_model(stream.sparkSession, model_folder)
 
     def update(journal: Journal, since: int) -> None:
-        scored = materialize(scored_projection(model.score_kept(journal.added(since))), "scores")
+        scored = materialize(scored_projection(saved.score_kept(journal.added(since))), "scores")
         alerts = scored.where(F.col("is_anomaly") == 1).select(
             *present(scored, FLAGGED_TABLE_COLUMNS), *PARTITION_COLUMNS
         )
@@ -81,4 +81,4 @@ def score_arrivals(stream: DataFrame, model_folder: str, output: str, overrides:
             else:
                 write_table(rows, table, PARTITION_COLUMNS)
 
-    take_arrivals(stream, output, overrides).publish("scored", update)
+    take_arrivals(stream, output, overrides).publish("scored", update, (saved.model.scaler, saved.model.scale))
