@@ -82,6 +82,22 @@ def test_files_are_united_by_name_without_losing_values(land):
     )
 
 
+def test_columns_without_values_do_not_decide_a_type(land):
+    contents = {
+        "full.csv": "id,time,amount\n1,3600,2.5\n",
+        "header_only.csv": "amount,time,id\n",
+        "gaps.json": '{"id": 2, "time": null, "amount": 1, "note": null}',
+    }
+    rows = land(contents).rows
+    assert dict(rows.dtypes) == {"id": "bigint", "time": "int", "amount": "double", "note": "string"}
+    assert run_etl(rows).count == 1
+
+
+def test_a_damaged_first_line_does_not_cost_the_other_json_lines(land):
+    rows = land({"a.json": '{"id": 1, "amou\n{"id": 2, "amount": 5}\njunk\n{"id": 3, "amount": 6}\n'}).rows
+    assert_rows(rows, [(None, None), (2, 5), (None, None), (3, 6)])
+
+
 def test_only_files_with_line_breaks_in_fields_are_read_unsplit(spark, land, tmp_path):
     plain = 'id,memo\n1,5" disk\n2,"a,""b"" \\"\n' + "".join(f"{n},x\n" for n in range(10, 500))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 500}):

@@ -146,7 +146,13 @@ def csv_scans(spark: SparkSession, paths: Sequence[str]) -> list[Scan]:
 
 
 def json_scans(spark: SparkSession, paths: Sequence[str]) -> list[Scan]:
-    """Tell documents from JSON Lines: a document opens an array, or an object that its first line leaves open."""
-    is_document = F.col("first_line").rlike(r"(?s)\A\s*(\[|\{(?!.*\}\s*\z))")
-    groups = _group_files(_lines(spark, paths), F.lit(True), is_document)
+    """Tell documents from JSON Lines.
+
+    A document opens an array, or opens an object that its first line leaves open. In the second case
+    no line may be a whole, unindented object, or the file is JSON Lines with a damaged first line.
+    """
+    line, first = F.col("line"), F.col("first_line")
+    is_record = line.startswith("{") & F.rtrim(line).endswith("}")
+    spans_lines = first.rlike(r"(?s)\A\s*\{(?!.*\}\s*\z)") & ~F.array_contains("traits", True)
+    groups = _group_files(_lines(spark, paths), is_record, first.rlike(r"\A\s*\[") | spans_lines)
     return [Scan("json" if document else "jsonl", group, document) for group, document in groups]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnsieve.errors import NoDataError
+from txnsieve.functions.columns import column
 from txnsieve.sources import files
 from txnsieve.sources.formats import FORMATS, Scan, csv_scans, format_of, json_scans, parquet_scans
 from txnsieve.sources.schemas import common_schema, conform
@@ -62,10 +63,20 @@ def _read_as(spark: SparkSession, scan: Scan, inferred: DataFrame, target: T.Str
     return conform(scan.read(spark, T.StructType(own)) if reread else inferred, target)
 
 
+def _evident_schema(table: DataFrame, typed_elsewhere: set[str]) -> T.StructType:
+    """The schema without the type of text columns that merely lack values here but have a type in other files."""
+    doubtful = [name for name, dtype in table.dtypes if dtype == "string" and name.lower() in typed_elsewhere]
+    counts = table.agg(*(F.count(column(name)) for name in doubtful)).first() if doubtful else ()
+    empty = {name for name, count in zip(doubtful, counts) if not count}
+    return T.StructType([T.StructField(f.name, T.NullType() if f.name in empty else f.dataType) for f in table.schema])
+
+
 def _read_inferred(spark: SparkSession, scans: Sequence[Scan]) -> dict[Scan, DataFrame]:
     """The readable scans under their common schema, whose columns keep the order of the widest."""
     inferred = {scan: table for scan in scans if (table := scan.read(spark)).columns}
-    target = common_schema(sorted((table.schema for table in inferred.values()), key=len, reverse=True))
+    typed = {name.lower() for table in inferred.values() for name, dtype in table.dtypes if dtype != "string"}
+    schemas = [_evident_schema(table, typed) for table in inferred.values()]
+    target = common_schema(sorted(schemas, key=len, reverse=True))
     return {scan: _read_as(spark, scan, table, target) for scan, table in inferred.items()}
 
 

@@ -17,8 +17,10 @@ def common_type(first: T.DataType, second: T.DataType) -> T.DataType:
     def both(kinds: type | tuple[type, ...]) -> bool:
         return isinstance(first, kinds) and isinstance(second, kinds)
 
-    if first == second:
+    if first == second or isinstance(second, T.NullType):
         return first
+    if isinstance(first, T.NullType):
+        return second
     if both(T.IntegralType):
         return T.LongType()
     if both((T.IntegralType, T.DecimalType)):
