@@ -48,6 +48,10 @@ AWKWARD_FILES = [
         ' [1, {"id": 1, "sum": 2, "id": 1E3}, [{"id": 9}], null, {}, {"sum": {"a": [1.0]}, "id": []}]',
     ),
     ("cut_array.json", '\n[{"id": 1, "amount": 2},\n{"id": 2, "amount": 3}\n'),
+    ("empty_array.json", " [ ] "),
+    ("trailing_comma.json", '[{"id": 1, "amount": 2},]'),
+    ("after_array.json", '[{"id": 1, "amount": 2}]\n{"id": 2, "amount": 3}'),
+    ("no_comma.json", '[{"id": 1, "amount": 2} {"id": 2, "amount": 3}]'),
     ("scalar.json", '"text"'),
     (
         "lines.json",

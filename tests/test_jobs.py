@@ -207,7 +207,8 @@ def test_the_wide_export_goes_from_upload_to_results(spark):
     sql = f"WITH {CARD_CLEANING_SQL.format(name='c', table=WIDE)} SELECT (SELECT count(*) FROM {WIDE}), count(*) FROM c"
     raw, clean = run_sql(sql, feeds).to_pylist()[0].values()
     flagged = math.ceil(0.02 * (clean - 1))
-    assert_rows(upload_to_results(spark, feeds).drop("features_used"), [(raw, clean, clean, flagged, flagged)])
+    features = "txn_velocity,amount_z_score,geo_jump_score,hour_risk_score,amount_bucket_enc,is_weekend"
+    assert_rows(upload_to_results(spark, feeds), [(raw, clean, clean, features, flagged, flagged)])
 
 
 FIRST_UPLOAD = [

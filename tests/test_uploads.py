@@ -1,5 +1,6 @@
 """The upload jobs against a plain file-by-file reading with the standard library."""
 
+import bisect
 import csv
 import json
 import re
@@ -9,6 +10,8 @@ from datetime import datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from tests.support import assert_matches_sql, assert_rows, run_sql
@@ -22,6 +25,7 @@ from txnsieve.sources.outputs import OutputFolder
 from txnsieve.streaming.arrivals import watch_folder
 from txnsieve.streaming.intake import take_in_uploads
 from txnsieve.uploads import records
+from txnsieve.uploads.json_bodies import cut_body, decode_block
 
 UPLOAD_COLUMNS = "upload_id bigint, file_name string, uploaded_at timestamp_ntz, body string"
 
@@ -146,6 +150,29 @@ def test_json_members(spark, feeds):
     assert_rows(queries.read_json_uploads(spark, feeds), expected)
 
 
+JSON_PIECES = ["[", "]", ",", "\n", " ", "\f", "1", '{"a": 1.50}', '{"b": "],", "a": null}', "{}", '{"c":', "}", "NaN"]
+
+
+@settings(max_examples=2000, deadline=None, database=None, derandomize=True)
+@given(pieces=st.lists(st.sampled_from(JSON_PIECES), max_size=7), separator=st.sampled_from(["", ",", "\n"]))
+def test_cutting_json_into_blocks_changes_no_record(pieces, separator):
+    for body in (separator.join(pieces), f"[{separator.join(pieces)}]"):
+        columns, expected = read_json_body(body)
+        names, count, blocks = cut_body(body, block_records=2)
+        found = [record for _, block in blocks for record in decode_block(block)]
+        assert ([name.decode() for name in names], count) == (columns, len(expected))
+        assert [[place - 1 for place in places] for places, _, _ in found] == [list(record) for record in expected]
+
+
+def test_the_deepest_record_that_is_cut_can_be_decoded():
+    def cut(depth):
+        return cut_body('{"a":' + "[" * depth + "]" * depth + "}", block_records=2)
+
+    deepest = bisect.bisect(range(1, 200_000), 0, key=lambda depth: 1 - cut(depth)[1])
+    ((_, block),) = cut(deepest)[2]
+    assert len(decode_block(block)) == 1
+
+
 def test_hostile_bodies_do_not_stop_the_job(table):
     # Made-up files: unbalanced quotes, half a surrogate pair and nesting deeper than any parser follows.
     bodies = {"a.csv": 'x,y\n"open,1\n"a"b,"\n', "b.json": '{"s": "\\ud800"}', "c.json": "[" * 200_000}

@@ -1,18 +1,24 @@
-"""Split JSON file bodies into blocks of records, inside tasks.
+"""Cut JSON file bodies into blocks, and decode the blocks, inside tasks.
 
 Spark's JSON functions need a schema, sort member names or respell numbers, and uploads must keep
 all three as written. The module is pickled by value, so executors do not need this package.
 """
 
 import json
+import re
 import sys
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ARRAY_START = re.compile(r"[ \t\r\n]*\[[ \t\r\n]*")
+_AFTER_ELEMENT = re.compile(r"[ \t\r\n]*(?:(?P<more>,)[ \t\r\n]*|\][ \t\r\n]*\Z)")
+_INVALID = (ValueError, RecursionError)
+# Valid JSON never holds this character, which is why RFC 7464 separates JSON texts with it.
+_SEPARATOR = "\x1e"
+
 
 class _Number(str):
     """A JSON number, as written."""
@@ -25,21 +31,69 @@ def _refuse(constant: str):
     raise ValueError(f"{constant} is not JSON")
 
 
-def _objects(body: str) -> list[dict]:
-    """The objects of one JSON document or, unless the body opens an array, of its valid lines."""
-    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+def _array_elements(body: str, start: int, decoder: json.JSONDecoder) -> Iterator[tuple[str, object]]:
+    """The text and value of each element, one at a time. Raises where the array turns out to be invalid."""
+    while True:
+        value, end = decoder.raw_decode(body, start)
+        yield body[start:end], value
+        following = _AFTER_ELEMENT.match(body, end)
+        if following is None:
+            raise ValueError("the array neither goes on nor ends")
+        if not following["more"]:
+            return
+        start = following.end()
+
 
-    def documents(text: str) -> list:
+def _documents(body: str, decoder: json.JSONDecoder) -> Iterator[tuple[str, object]]:
+    """The text and value of the body if it is one document, or else of each of its valid lines."""
+    try:
+        yield body, decoder.decode(body)
+    except _INVALID:
+        for line in body.split("\n"):
+            try:
+                yield line, decoder.decode(line)
+            except _INVALID:
+                continue
+
+
+def cut_body(body: str, block_records: int) -> tuple[list[bytes], int, list[tuple[int, str]]]:
+    """A file's member names, its number of records, and its blocks as ``(first_record, text)``.
+
+    A block's text holds the member names and then the records. Every file has at least one.
+    """
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse)
+    array = _ARRAY_START.match(body)
+    members, records = {}, []
+    try:
+        for text, value in _array_elements(body, array.end(), decoder) if array else _documents(body, decoder):
+            if isinstance(value, dict):
+                members.update(value)
+                records.append(text)
+    except _INVALID:
+        members, records = {}, []
+    names = json.dumps(list(members))
+    blocks = [
+        (start + 1, _SEPARATOR.join([names, *records[start : start + block_records]]))
+        for start in range(0, len(records) or 1, block_records)
+    ]
+    return [_text(name) for name in members], len(records), blocks
+
+
+def decode_block(block: str) -> list[tuple[list[int], list[str], list[bytes | None]]]:
+    """Each record of a block as the places, kinds and texts of its members; none if it is nested too deeply."""
+    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number)
+    names, *records = block.split(_SEPARATOR)
+    place = {name: number for number, name in enumerate(decoder.decode(names), 1)}
+
+    def members(text: str) -> tuple[list[int], list[str], list[bytes | None]]:
         try:
-            return [decoder.decode(text)]
-        except (ValueError, RecursionError):
-            return []
+            record = decoder.decode(text)
+        except RecursionError:
+            record = {}
+        values = record.values()
+        return [place[name] for name in record], [_KINDS[type(value)] for value in values], list(map(_text, values))
 
-    if body.lstrip(" \t\r\n").startswith("["):
-        values = [element for array in documents(body) for element in array]
-    else:
-        values = documents(body) or [value for line in body.split("\n") for value in documents(line)]
-    return [value for value in values if isinstance(value, dict)]
+    return list(map(members, records))
 
 
 def _json_text(value) -> str:
@@ -55,31 +109,6 @@ def _text(value) -> bytes | None:
     if value is None:
         return None
     try:
-        return (value if isinstance(value, str) else _json_text(value)).encode(errors="replace")
+        return (value if isinstance(value, str) else _json_text(value)).encode("utf-8", "replace")
     except RecursionError:
         return None
-
-
-def json_blocks(batches: Iterator[pa.RecordBatch], schema: pa.Schema, block_records: int) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``upload_id, body`` into batches of blocks; every file gives at least one."""
-    for batch in batches:
-        blocks, pending = [], 0
-        for upload_id, body in zip(batch["upload_id"].to_pylist(), batch["body"]):
-            objects = _objects(body.as_py() or "")
-            names = dict.fromkeys(name for record in objects for name in record)
-            place = {name: number for number, name in enumerate(names, 1)}
-            for start in range(0, len(objects) or 1, block_records):
-                records = [
-                    (
-                        [place[name] for name in record],
-                        [_KINDS[type(value)] for value in record.values()],
-                        [_text(value) for value in record.values()],
-                    )
-                    for record in objects[start : start + block_records]
-                ]
-                blocks.append((upload_id, [_text(name) for name in names], len(objects), start + 1, records))
-                pending += len(records)
-                if pending >= 10 * block_records:
-                    yield pa.RecordBatch.from_struct_array(pa.array(blocks, pa.struct(schema)))
-                    blocks, pending = [], 0
-        yield pa.RecordBatch.from_struct_array(pa.array(blocks, pa.struct(schema)))

@@ -6,23 +6,21 @@ so that no later step handles a large file in one task. A block carries its file
 its ``texts``; a JSON record also holds each member's place among the columns and its kind.
 """
 
-from functools import partial
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_type
 
 from txnsieve.functions.parsing import matches, parse_decimal, parse_whole
 from txnsieve.sources.formats import BYTE_ORDER_MARK
-from txnsieve.uploads import json_bodies
 from txnsieve.uploads.discovery import file_format
+from txnsieve.uploads.json_bodies import cut_body, decode_block
 
 BLOCK_RECORDS = 1000
 RECORD_TYPE = "struct<places: array<int>, kinds: array<string>, texts: array<string>>"
-BLOCK_SCHEMA = f"""
-    upload_id bigint, columns array<string>, record_count int, first_record int, records array<{RECORD_TYPE}>
-"""
 
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _NEXT_FIELD = rf",({_QUOTED_FIELD}(?=,|\z)|[^,]*+)"
@@ -50,8 +48,13 @@ def dense_record(texts: Column) -> Column:
     return F.struct(F.lit(None), F.lit(None), texts).cast(RECORD_TYPE)
 
 
+def _spread_and_parse(cut: DataFrame, records: Column) -> DataFrame:
+    """Spread blocks of unparsed ``content`` over the cluster, and only then turn that into ``records``."""
+    return cut.repartition("upload_id", "first_record").withColumn("records", records).drop("content")
+
+
 def csv_blocks(uploads: DataFrame) -> DataFrame:
-    """The blocks of the CSV uploads. Lines are cut apart first and parsed after they are spread."""
+    """The blocks of the CSV uploads."""
     lines = _bodies(uploads, "csv").select("upload_id", F.array_remove(F.split("body", r"\r?\n"), "").alias("lines"))
     record_count = F.greatest(F.size("lines") - 1, F.lit(0))
     starts = F.sequence(F.lit(1), F.greatest(record_count, F.lit(1)), F.lit(BLOCK_RECORDS))
@@ -61,23 +64,35 @@ def csv_blocks(uploads: DataFrame) -> DataFrame:
         record_count.alias("record_count"),
         F.transform(starts, lambda start: F.struct(start, F.slice("lines", start + 1, BLOCK_RECORDS))).alias("blocks"),
     )
-    described = ("upload_id", "columns", "record_count")
-    spread = cut.select(*described, F.inline_outer("blocks").alias("first_record", "lines")).repartition(
-        "upload_id", "first_record"
-    )
+    cut = cut.select("*", F.inline_outer("blocks").alias("first_record", "content")).drop("blocks")
 
     def record(line: Column) -> Column:
         fields = F.slice(_csv_fields(line), 1, F.size("columns"))
         return dense_record(F.transform(fields, lambda field: F.when(field != "", field)))
 
-    return spread.select(*described, "first_record", F.transform("lines", record).alias("records"))
+    return _spread_and_parse(cut, F.transform("content", record))
 
 
 def json_blocks(uploads: DataFrame) -> DataFrame:
     """The blocks of the JSON uploads, each read as one document or as JSON Lines."""
-    schema = T.StructType.fromDDL(BLOCK_SCHEMA)
-    split = partial(json_bodies.json_blocks, schema=to_arrow_schema(schema), block_records=BLOCK_RECORDS)
-    return _bodies(uploads, "json").mapInArrow(split, schema).repartition("upload_id", "first_record")
+    cut_schema = T.StructType.fromDDL(
+        "upload_id bigint, columns array<string>, record_count int, first_record int, content string"
+    )
+    records_type = T.DataType.fromDDL(f"array<{RECORD_TYPE}>")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for upload_id, body in zip(batch["upload_id"].to_pylist(), batch["body"]):
+                columns, record_count, blocks = cut_body(body.as_py(), BLOCK_RECORDS)
+                rows += [(upload_id, columns, record_count, *block) for block in blocks]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, to_arrow_type(cut_schema)))
+
+    @F.arrow_udf(records_type)
+    def decode(blocks: pa.Array) -> pa.Array:
+        return pa.array([decode_block(block.as_py()) for block in blocks], to_arrow_type(records_type))
+
+    return _spread_and_parse(_bodies(uploads, "json").mapInArrow(cut, cut_schema), decode("content"))
 
 
 def upload_blocks(uploads: DataFrame) -> DataFrame:
