@@ -4,9 +4,12 @@ import json
 
 import pytest
 
-from txnsieve.cli import CLEAN_REPORTS, SCORED_REPORTS, main
+from tests.support import assert_rows
+from txnsieve.cli import CLEAN_REPORTS, FOLLOWERS, SCORED_REPORTS, main
+from txnsieve.plans.uploads import read_upload_manifests
 
 HEADER = "ref,isFraud,time,gross,type,city,zip\n"
+SCHEMA = "ref int, isFraud int, time int, gross double, type string, city int, zip int"
 OVERRIDES = ("--overrides", '{"transaction_id": "ref", "amount": "gross"}')
 
 
@@ -53,11 +56,44 @@ def test_the_stages_one_by_one(run, landing, tmp_path):
 
 def test_merging_and_ingesting(run, landing, tmp_path):
     assert "inserted" in run("merge", landing, tmp_path / "merged", *OVERRIDES)
-    schema = "ref int, isFraud int, time int, gross double, type string, city int, zip int"
-    run("ingest", landing, tmp_path / "ingested", "--schema", schema, "--format", "csv", *OVERRIDES)
+    run("ingest", landing, tmp_path / "ingested", "--schema", SCHEMA, "--format", "csv", *OVERRIDES)
     assert run("report", tmp_path / "ingested", "peak_hours") == run("report", tmp_path / "merged", "peak_hours")
 
 
+def test_following_scores_and_reports(spark, run, landing, tmp_path):
+    cleaned, model, live = tmp_path / "cleaned", tmp_path / "model", tmp_path / "live"
+    run("clean", landing, cleaned, *OVERRIDES)
+    run("train", cleaned, model)
+    for name in (*FOLLOWERS, "scored"):
+        run("follow", landing, live, name, "--schema", SCHEMA, "--format", "csv", "--model", model, *OVERRIDES)
+    counts = {name: spark.read.parquet(str(live / name)).count() for name in (*FOLLOWERS, "scored", "alerts")}
+    assert counts == {"current": 101, "daily_volume": 6, "fraud_merchants": 3, "scored": 100, "alerts": 2}
+
+
+def test_diagnostics_and_filtered_reports(spark, run, landing, tmp_path):
+    cleaned = tmp_path / "cleaned"
+    run("clean", landing, cleaned, *OVERRIDES)
+    headings = {"flags_vs_labels": "roc_auc", "seed_stability": "votes", "feature_profile": "flagged_mean"}
+    for check, heading in headings.items():
+        assert heading in run("diagnose", cleaned, check, "--trees", 10)
+    run("report", cleaned, "daily_volume", "--days", 2, 3, "--regions", "us-east-1", "--save", tmp_path / "days")
+    assert_rows(spark.read.parquet(str(tmp_path / "days")).select("day", "txn_count"), [(2, 6), (3, 5)])
+
+
+def test_each_file_of_a_folder_is_cleaned_by_its_own_layout(spark, run, tmp_path):
+    landing, output = tmp_path / "in box", str(tmp_path / "out")
+    (landing / "old").mkdir(parents=True)
+    (landing / "old" / "é.csv").write_bytes(b"id,amount,note\n1,2.5,not UTF-8: \xff\n")
+    (landing / "orders.json").write_bytes(b'[{"order_id": "a\xff", "total": 3}]')
+    (landing / "notes.txt").write_text("not data")
+    run("clean-each", landing, output)
+    manifests = read_upload_manifests(spark, output).select("source_file", "status", "column_roles.amount")
+    expected = [("old/é.csv", "cleaned", "amount"), ("orders.json", "cleaned", "total")]
+    assert_rows(manifests, [*expected, ("notes.txt", "unsupported", None)])
+    run("clean-each", landing / "orders.json", output)
+    assert_rows(read_upload_manifests(spark, output).select("source_file", "status"), [("orders.json", "cleaned")])
+
+
 def test_failures_are_reported_without_a_traceback(spark, capsys, tmp_path):
     (tmp_path / "notes.csv").write_text("id,remark\n1,x\n")
     assert main(["validate", str(tmp_path)]) == 1

@@ -10,14 +10,17 @@ from dataclasses import asdict
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from txnsieve.errors import TxnSieveError
+from txnsieve.errors import SettingError, TxnSieveError
+from txnsieve.model import diagnostics
 from txnsieve.model.forest import ForestSettings
+from txnsieve.model.scoring import run_scoring
 from txnsieve.operators import dashboard, reports
 from txnsieve.operators.validation import validate_dataset
 from txnsieve.plans.cleaning import clean_source, quarantine_source
 from txnsieve.plans.end_to_end import process_upload
 from txnsieve.plans.merging import merge_upload
 from txnsieve.plans.scoring import apply_model, read_for_scoring, score_clean_table, train_model
+from txnsieve.plans.uploads import clean_uploads_separately, read_upload_manifests
 from txnsieve.session import build_session, size_shuffles
 from txnsieve.sources import files
 from txnsieve.sources.catalog import DEFAULT_DATABASE, register_tables
@@ -25,7 +28,10 @@ from txnsieve.sources.landing import read_source
 from txnsieve.sources.outputs import OutputFolder, read_results
 from txnsieve.sources.tables import read_table
 from txnsieve.streaming.arrivals import watch_folder
-from txnsieve.streaming.tables import ingest_arrivals
+from txnsieve.streaming.reports import follow_daily_volume, follow_fraud_merchants
+from txnsieve.streaming.tables import dedupe_arrivals, ingest_arrivals, score_arrivals
+from txnsieve.uploads.discovery import uploads_in_folder
+from txnsieve.workspace import scratch_scope
 
 CLEAN_REPORTS = {
     "daily_volume": reports.daily_volume,
@@ -45,6 +51,9 @@ SCORED_REPORTS = {
     "scatter_sample": dashboard.scatter_sample,
     "dashboard_slices": dashboard.dashboard_slices,
 }
+FOLLOWERS = {"current": dedupe_arrivals, "daily_volume": follow_daily_volume, "fraud_merchants": follow_fraud_merchants}
+LABEL_CHECKS = {"flags_vs_labels": diagnostics.flags_vs_labels, "contamination_sweep": diagnostics.contamination_sweep}
+FOREST_CHECKS = {"forest_convergence": diagnostics.forest_convergence, "seed_stability": diagnostics.seed_stability}
 
 ARGUMENTS = {
     "source": {"help": "a CSV, JSON or Parquet file, or a folder of them"},
@@ -52,6 +61,8 @@ ARGUMENTS = {
     "cleaned": {"help": "the output folder of a cleaning run"},
     "model": {"help": "the folder of a saved model"},
     "name": {"choices": [*CLEAN_REPORTS, *SCORED_REPORTS]},
+    "table": {"choices": [*FOLLOWERS, "scored"]},
+    "check": {"choices": [*LABEL_CHECKS, *FOREST_CHECKS, "feature_profile"]},
     "statement": {"help": "SQL over clean_transactions, scored and top_anomalies"},
     "--overrides": {"help": 'roles as JSON, for example {"amount": "gross"}'},
     "--database": {"default": DEFAULT_DATABASE, "help": "where the tables are registered"},
@@ -61,6 +72,11 @@ ARGUMENTS = {
     "--seed": {"type": int, "default": ForestSettings.seed},
     "--contamination": {"type": float, "default": ForestSettings.contamination, "help": "the share of rows to flag"},
     "--keep-other-partitions": {"action": "store_true", "help": "replace only the partitions that this run fills"},
+    "--model": {"help": "the folder of the saved model that scores arrivals"},
+    "--label": {"default": reports.LABEL, "help": "the column that is 1 for fraud and 0 for good rows"},
+    "--buckets": {"nargs": "+", "help": "keep only these amount buckets"},
+    "--regions": {"nargs": "+", "help": "read only these regions"},
+    "--days": {"nargs": 2, "type": int, "metavar": ("FIRST", "LAST"), "help": "keep only these days of the month"},
     "--save": {"help": "write the whole result as Parquet to this new folder instead of showing its start"},
 }
 FOREST_ARGUMENTS = ("--trees", "--seed", "--contamination")
@@ -94,6 +110,12 @@ def clean(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(clean_source(spark, args.source, args.output, args.overrides))
 
 
+def clean_each(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean every CSV and JSON file under a folder by its own column types and roles."""
+    clean_uploads_separately(uploads_in_folder(spark, args.source), args.output)
+    _deliver(read_upload_manifests(spark, args.output).groupBy("status").count())
+
+
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the rows that cleaning drops, with their reasons."""
     _deliver(quarantine_source(spark, args.source, args.output, args.overrides).groupBy("reason").count())
@@ -111,6 +133,17 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_arrivals(stream, args.output, args.overrides, args.database, source_name=name, source_format=args.format)
 
 
+def follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring another table or report up to date with the files that have landed since the last call."""
+    stream = watch_folder(spark, args.source, args.schema, args.format)
+    if args.table in FOLLOWERS:
+        FOLLOWERS[args.table](stream, args.output, args.overrides)
+    elif args.model:
+        score_arrivals(stream, args.model, args.output, args.overrides)
+    else:
+        raise SettingError("scoring arrivals needs --model")
+
+
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a clean table and publish the scores, review list, summary and alert."""
     _print(score_clean_table(spark, args.cleaned, args.output, _forest(args), args.keep_other_partitions))
@@ -126,6 +159,18 @@ def apply(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(apply_model(spark, args.source, args.model, args.output, args.overrides))
 
 
+def diagnose(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit forests to a clean table, and check how good and how stable their flags are."""
+    table, _ = read_for_scoring(spark, args.cleaned, args.label if args.check in LABEL_CHECKS else None)
+    if args.check in FOREST_CHECKS:
+        findings = FOREST_CHECKS[args.check](table, settings=_forest(args))
+    elif args.check in LABEL_CHECKS:
+        findings = LABEL_CHECKS[args.check](run_scoring(table, _forest(args)).rows, label=args.label)
+    else:
+        findings = diagnostics.anomaly_feature_profile(run_scoring(table, _forest(args)))
+    _deliver(findings, args.save)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate, clean, catalogue and score a source; safe to restart."""
     _print(process_upload(spark, args.source, args.output, args.overrides, args.database, forest=_forest(args)))
@@ -142,7 +187,8 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute a report or dashboard table from the stored tables."""
     folder = OutputFolder(args.output)
     table = read_table(spark, folder.clean if args.name in CLEAN_REPORTS else folder.scored)
-    _deliver({**CLEAN_REPORTS, **SCORED_REPORTS}[args.name](table), args.save)
+    chosen = dashboard.dashboard_filter(table, args.buckets, args.regions, args.days)
+    _deliver({**CLEAN_REPORTS, **SCORED_REPORTS}[args.name](chosen), args.save)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -156,14 +202,17 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], tuple[str, ..
     run: ("source", "output", "--overrides", "--database", *FOREST_ARGUMENTS),
     validate: ("source", "--overrides"),
     clean: ("source", "output", "--overrides"),
+    clean_each: ("source", "output"),
     quarantine: ("source", "output", "--overrides"),
     merge: ("source", "output", "--overrides"),
     ingest: ("source", "output", "--schema", "--format", "--overrides", "--database"),
+    follow: ("source", "output", "table", "--schema", "--format", "--overrides", "--model"),
     score: ("cleaned", "output", "--keep-other-partitions", *FOREST_ARGUMENTS),
     train: ("cleaned", "model", *FOREST_ARGUMENTS),
     apply: ("source", "model", "output", "--overrides"),
+    diagnose: ("cleaned", "check", "--label", "--save", *FOREST_ARGUMENTS),
     results: ("output",),
-    report: ("output", "name", "--save"),
+    report: ("output", "name", "--buckets", "--regions", "--days", "--save"),
     sql: ("output", "statement", "--database", "--save"),
 }
 
@@ -173,7 +222,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txnsieve", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, arguments in COMMANDS.items():
-        subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        title = command.__name__.replace("_", "-")
+        subparser = commands.add_parser(title, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for name in arguments:
             subparser.add_argument(name, **ARGUMENTS[name])
@@ -188,7 +238,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session()
     size_shuffles(spark, [path for name in ("source", "cleaned", "output") if (path := getattr(args, name, None))])
     try:
-        args.command(spark, args)
+        with scratch_scope(spark):
+            args.command(spark, args)
     except (TxnSieveError, AnalysisException) as error:
         print(f"error: {str(error).strip().splitlines()[0]}", file=sys.stderr)
         return 1

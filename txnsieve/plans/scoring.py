@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnsieve.errors import MissingRolesError, NoDataError
-from txnsieve.functions.columns import has
+from txnsieve.functions.columns import column, has, present
 from txnsieve.model.forest import ForestSettings
 from txnsieve.model.scoring import SCORING_INPUTS, Scoring, run_scoring, scored_projection
 from txnsieve.model.store import SavedModel, load_model, save_model
@@ -18,18 +18,20 @@ from txnsieve.sources.tables import PARTITION_COLUMNS, read_table, write_table
 from txnsieve.workspace import materialize, scratch_scope
 
 
-def read_for_scoring(spark: SparkSession, cleaned: str) -> tuple[DataFrame, str]:
+def read_for_scoring(spark: SparkSession, cleaned: str, label: str | None = None) -> tuple[DataFrame, str]:
     """The columns that scoring needs from a cleaning run's output, and the name of its source.
 
     With a manifest only columns that it names are read, so a source column that merely bears a
     feature's name is not mistaken for one. Without a manifest the table's own columns decide.
+    A ``label`` column is carried along for evaluation; it never becomes a feature.
     """
     folder = OutputFolder(cleaned)
     manifest = outputs.read_manifest(spark, folder)
     if manifest is None and files.exists(spark, folder.manifest):
         raise NoDataError(f"the cleaning run in {cleaned} has not finished")
     columns = [name for name in SCORING_INPUTS if manifest is None or name in manifest.columns]
-    clean = read_table(spark, folder.clean, columns)
+    table = read_table(spark, folder.clean)
+    clean = table.select(*present(table, columns), *([column(label)] if label else []))
     if not has(clean, "transaction_id"):
         raise MissingRolesError(["transaction_id"])
     return clean, manifest.source_file if manifest else outputs.UNKNOWN_SOURCE

@@ -1,9 +1,11 @@
 """Which uploads are the landing folder's current data files."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnsieve.functions.parsing import utc_wall_clock
 from txnsieve.operators.joins import broadcast_if_small
+from txnsieve.sources import files
 from txnsieve.sources.formats import FORMATS
 from txnsieve.workspace import materialize
 
@@ -15,6 +17,20 @@ def file_format() -> Column:
     return F.try_element_at(formats, extension)
 
 
+def uploads_in_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A file, or the non-empty files under a folder, as a table of uploads. Ids are hashes of the names."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.literal(folder))
+    below = F.substr("path", F.lit(len(files.join(files.qualified(spark, folder), "")) + 1))
+    name = F.when(below != "", below).otherwise(files.last_segment(folder))
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    return found.withColumn("file_name", name).select(
+        F.xxhash64("file_name").alias("upload_id"),
+        "file_name",
+        utc_wall_clock(F.col("modificationTime")).alias("uploaded_at"),
+        F.when(file_format().isin("csv", "json"), text).alias("body"),
+    )
+
+
 def discover_uploads(uploads: DataFrame) -> DataFrame:
     """Each upload with its format and status: nested, unsupported, replaced by a later one, or ready.
 
