@@ -6,6 +6,7 @@ import pytest
 
 from tests.awkward import write_awkward_feeds
 from tests.support import data_folder
+from txnsieve.model.scoring import SCORING_INPUTS
 from txnsieve.queries.feeds import score_cards
 from txnsieve.session import build_session
 from txnsieve.sources.literals import small_table
@@ -49,7 +50,7 @@ def feeds(request):
 @pytest.fixture(scope="session")
 def card_scoring(spark):
     """The small card feed, scored once for all tests, with its label."""
-    return score_cards(spark, data_folder("sf0.001"), "isfraud")
+    return score_cards(spark, data_folder("sf0.001"), *SCORING_INPUTS, "isfraud")
 
 
 @pytest.fixture(scope="session")

@@ -11,7 +11,7 @@ from tests.support import CARD_COLUMNS, CARD_OVERRIDES, assert_rows, card_rows,
 from txnsieve.errors import NoDataError, SettingError
 from txnsieve.model.features import feature_matrix, feature_names, standardize
 from txnsieve.model.forest import ForestSettings, tree_subsamples
-from txnsieve.model.scoring import TrainingSet, run_scoring
+from txnsieve.model.scoring import ScoreScale, TrainingSet, flag_anomalies, run_scoring
 from txnsieve.model.store import load_model
 from txnsieve.model.trees import PATH_UNIT, LeafBoxes, LeafFinder, grow_tree
 from txnsieve.operators.etl import run_etl
@@ -187,6 +187,12 @@ def test_settings_are_checked(bad):
         ForestSettings(**bad)
 
 
+def test_scores_beyond_the_training_scale_are_held_to_its_ends(table):
+    raw = table([(0.1,), (0.25,), (0.5,), (0.625,), (0.9,)], "raw_score double")
+    scored = flag_anomalies(raw, ScoreScale(lowest=0.25, cut=0.5, highest=0.75)).drop("raw_score")
+    assert scored.collect() == [(0.0, 0), (0.0, 0), (50.0, 0), (75.0, 1), (100.0, 1)]
+
+
 def test_a_saved_model_scores_as_it_did_in_training(spark, table, tmp_path):
     raw = table(card_rows(400), CARD_COLUMNS)
     clean = run_etl(raw, CARD_OVERRIDES).rows

@@ -53,7 +53,8 @@ def test_applying_a_model_needs_no_shuffle_and_one_trip_to_python(spark, card_sc
 
 
 def test_top_lists_and_draws_never_sort_the_table(spark, card_scoring):
-    assert "TakeOrderedAndProject" in plan_of(top_anomalies(card_scoring.rows))
+    review_list = plan_of(top_anomalies(card_scoring.rows))
+    assert "TakeOrderedAndProject" in review_list and re.search(r"WindowGroupLimit .*1000, Partial", review_list)
     draws = plan_of(tree_subsamples(spark.range(10**12).toDF("transaction_id"), 10**12))
     assert "TakeOrderedAndProject" in draws and "Filter (xxhash64" in draws and "rangepartitioning" not in draws
 

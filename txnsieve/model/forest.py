@@ -72,7 +72,10 @@ def may_be_drawn(row_count: int, settings: ForestSettings) -> Column:
 
 
 def _lowest_tickets(rows: DataFrame, wanted: int, seed: int) -> DataFrame:
-    """The ``wanted`` rows with the lowest tickets, with their ``place`` from 0."""
+    """The ``wanted`` rows with the lowest tickets, with their ``place`` from 0.
+
+    Spark warns about the window without a partition, but it holds no more than ``MAX_DRAWS`` rows.
+    """
     order = ["_ticket", "transaction_id"]
     winners = rows.withColumn("_ticket", _ticket(seed)).orderBy(*order).limit(wanted)
     return winners.withColumn("place", F.row_number().over(Window.orderBy(*order)) - 1).drop("_ticket")

@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnsieve.functions.columns import present
-from txnsieve.model.features import FEATURES, Statistics, feature_matrix, fit_scaler, measure_amounts, standardize
+from txnsieve.model.features import (
+    FEATURE_INPUTS,
+    FEATURES,
+    Statistics,
+    feature_matrix,
+    fit_scaler,
+    measure_amounts,
+    standardize,
+)
 from txnsieve.model.forest import Forest, ForestSettings, fit_isolation_forest, isolation_score, may_be_drawn
 from txnsieve.operators.quantiles import exact_quantiles
 from txnsieve.workspace import materialize
@@ -31,12 +39,10 @@ SCORED_COLUMNS = (
     "day",
     "region",
 )
-# The clean columns that scoring reads.
-SCORING_INPUTS = (
-    *(name for name in SCORED_COLUMNS if name not in ("anomaly_score", "is_anomaly")),
-    "is_weekend",
-    "merchant_avg_amount",
-)
+# The clean columns that fitting a model reads, those that a scored table repeats, and both together.
+MODEL_INPUTS = ("transaction_id", *sorted({name for inputs in FEATURE_INPUTS.values() for name in inputs}))
+CARRIED_COLUMNS = tuple(name for name in SCORED_COLUMNS if name not in ("anomaly_score", "is_anomaly"))
+SCORING_INPUTS = tuple(dict.fromkeys(CARRIED_COLUMNS + MODEL_INPUTS))
 
 _SKETCH_ACCURACY = 10_000
 
@@ -139,14 +145,18 @@ class Scoring:
     model: AnomalyModel
 
 
-def run_scoring(clean: DataFrame, settings: ForestSettings = ForestSettings()) -> Scoring:
+def run_scoring(
+    clean: DataFrame, settings: ForestSettings = ForestSettings(), keep: Sequence[str] | None = None
+) -> Scoring:
     """Fit a model to a clean table without labels, and score the same rows.
 
-    Every column is carried along and stored with the raw scores, so select the wanted ones first.
+    The raw scores are stored, since the cut takes further passes. ``keep`` names the clean columns to
+    store with them; by default all.
     """
     training = TrainingSet.prepare(clean)
     forest = training.grow(settings)
-    scored = materialize(isolation_score(training.rows, forest), "scores")
+    featured = training.rows if keep is None else training.rows.select(*keep, FEATURES)
+    scored = materialize(isolation_score(featured, forest), "scores")
     (scale,) = measure_scales(scored, ["raw_score"], settings)
     return Scoring(flag_anomalies(scored, scale), AnomalyModel(training.amounts, training.scaler, forest, scale))
 

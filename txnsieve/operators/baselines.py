@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnsieve.functions.columns import has, present
@@ -46,14 +46,19 @@ def take_census(priced: DataFrame, within: Sequence[str] = ()) -> Census:
         stable_mean(F.col("amount")).alias("merchant_avg_amount"),
     )
     groups = materialize(groups, "baselines")
-    totals = groups.groupBy("grouped_by").agg(F.sum(row_bytes(groups)), F.sum(GROUP_ROWS), F.sum("clean_rows"))
-    measured = dict.fromkeys(keys, (0, 0, 0)) | {row[0]: row[1:] for row in totals.collect()}
+
+    def total(value: Column, key: str = keys[0]) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("grouped_by") == key, value)), F.lit(0))
+
+    clean_count, total_rows, *sizes = groups.agg(
+        total(F.col("clean_rows")), total(F.col(GROUP_ROWS)), *(total(row_bytes(groups), key) for key in keys)
+    ).first()
     baselines = {}
-    for key, (size_bytes, total_rows, _) in measured.items():
+    for key, size_bytes in zip(keys, sizes):
         feature = BASELINE_FEATURES[key]
         table = groups.where(F.col("grouped_by") == key).select(*within, key, feature, GROUP_ROWS)
         baselines[feature] = GroupTable(table, (*within, key), size_bytes, total_rows)
-    return Census(baselines, clean_count=measured[keys[0]][2])
+    return Census(baselines, clean_count)
 
 
 def stored_baselines(clean: DataFrame) -> dict[str, DataFrame]:

@@ -13,8 +13,15 @@ from pyspark.sql import DataFrame
 from txnsieve.functions import payments
 from txnsieve.functions.columns import quoted
 from txnsieve.operators import features
-from txnsieve.operators.baselines import compare_with, take_census
-from txnsieve.operators.cleaning import clean_amount, dedupe_for, dedupe_transactions, drop_incomplete, parse_roles
+from txnsieve.operators.baselines import BASELINE_FEATURES, compare_with, take_census
+from txnsieve.operators.cleaning import (
+    ESSENTIAL_COLUMNS,
+    clean_amount,
+    dedupe_for,
+    dedupe_transactions,
+    drop_incomplete,
+    parse_roles,
+)
 from txnsieve.operators.roles import Overrides, Roles, infer_roles, normalize_columns
 from txnsieve.workspace import materialize
 
@@ -98,6 +105,8 @@ def clean_columns(
     if set(wanted).isdisjoint(WHOLE_TABLE_FEATURES):
         clean = drop_incomplete(price_rows(kept, settings))
     else:
-        priced = materialize(price_rows(kept, settings), "priced")
+        priced = price_rows(kept, settings)
+        needed = {*map(str.lower, wanted), *ESSENTIAL_COLUMNS, *BASELINE_FEATURES}
+        priced = materialize(priced.drop(*(name for name in priced.columns if name.lower() not in needed)), "priced")
         clean = compare_with(drop_incomplete(priced), take_census(priced).baselines)
     return clean.select(*map(quoted, wanted))

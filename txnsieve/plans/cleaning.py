@@ -72,7 +72,7 @@ def clean_source(
     earlier table in place.
     """
     folder = OutputFolder(output)
-    if isinstance(source, str) and files.contains(spark, folder.clean, source):
+    if not isinstance(source, Source) and files.contains(spark, folder.clean, source):
         raise SettingError(f"the source {source} lies in the table that this run would replace")
     source = as_source(spark, source)
     with scratch_scope(spark):

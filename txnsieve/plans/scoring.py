@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnsieve.errors import MissingRolesError, NoDataError
 from txnsieve.functions.columns import column, has, present
 from txnsieve.model.forest import ForestSettings
-from txnsieve.model.scoring import SCORING_INPUTS, Scoring, run_scoring, scored_projection
+from txnsieve.model.scoring import CARRIED_COLUMNS, SCORING_INPUTS, Scoring, run_scoring, scored_projection
 from txnsieve.model.store import SavedModel, load_model, save_model
 from txnsieve.operators.cleaning import dedupe_for
 from txnsieve.operators.dashboard import top_anomalies
@@ -62,13 +62,14 @@ def score_clean_table(
     """
     clean, source_file = read_for_scoring(spark, cleaned)
     with scratch_scope(spark):
-        return publish_scores(run_scoring(clean, settings), source_file, output, keep_other_partitions)
+        scoring = run_scoring(clean, settings, keep=present(clean, CARRIED_COLUMNS))
+        return publish_scores(scoring, source_file, output, keep_other_partitions)
 
 
 def train_model(clean: DataFrame, model_folder: str, settings: ForestSettings = ForestSettings()) -> None:
     """Fit a model to stored clean rows and save it."""
     with scratch_scope(clean.sparkSession):
-        save_model(run_scoring(clean, settings).model, clean, model_folder)
+        save_model(run_scoring(clean, settings, keep=()).model, clean, model_folder)
 
 
 def score_with_saved_model(

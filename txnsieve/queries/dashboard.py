@@ -15,12 +15,12 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomalies_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged transactions per product category."""
-    return dashboard.anomalies_by_product(score_cards(spark, data_dir).rows)
+    return dashboard.anomalies_by_product(score_cards(spark, data_dir, "product_code").rows)
 
 
 def anomalies_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged transactions per region."""
-    return dashboard.anomalies_by_region(score_cards(spark, data_dir).rows)
+    return dashboard.anomalies_by_region(score_cards(spark, data_dir, "region").rows)
 
 
 def score_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,22 +30,23 @@ def score_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_fraud_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flagged transaction, highest score first."""
-    return dashboard.top_fraud_transactions(score_cards(spark, data_dir).rows)
+    columns = ("transaction_id", "amount", "product_code", "transaction_hour")
+    return dashboard.top_fraud_transactions(score_cards(spark, data_dir, *columns).rows)
 
 
 def amount_vs_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's amount against its score and flag."""
-    return dashboard.amount_vs_score(score_cards(spark, data_dir).rows)
+    return dashboard.amount_vs_score(score_cards(spark, data_dir, "transaction_id", "amount").rows)
 
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter data thinned for plotting: every flagged transaction and 1% of the others."""
-    return dashboard.scatter_sample(score_cards(spark, data_dir).rows)
+    return dashboard.scatter_sample(score_cards(spark, data_dir, "transaction_id", "amount").rows)
 
 
 def dashboard_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecards for every combination of bucket, region and day."""
-    return dashboard.dashboard_slices(score_cards(spark, data_dir).rows)
+    return dashboard.dashboard_slices(score_cards(spark, data_dir, *dashboard.FILTER_COLUMNS).rows)
 
 
 def dashboard_filter(spark: SparkSession, data_dir: str) -> DataFrame:

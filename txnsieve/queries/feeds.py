@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsieve.model.forest import ForestSettings
-from txnsieve.model.scoring import SCORING_INPUTS, Scoring, run_scoring
+from txnsieve.model.scoring import MODEL_INPUTS, Scoring, run_scoring
 from txnsieve.operators.etl import clean_columns
 from txnsieve.operators.roles import infer_roles, normalize_columns
 from txnsieve.plans.cleaning import clean_source
@@ -64,9 +64,11 @@ def clean_cards(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return clean_columns(read_feed(spark, data_dir, CARDS), columns, OVERRIDES[CARDS])
 
 
-def score_cards(spark: SparkSession, data_dir: str, *also: str, settings: ForestSettings = ForestSettings()) -> Scoring:
-    """The card feed cleaned and scored without publishing anything, ``also`` carrying further columns."""
-    return run_scoring(clean_cards(spark, data_dir, *SCORING_INPUTS, *also), settings)
+def score_cards(
+    spark: SparkSession, data_dir: str, *columns: str, settings: ForestSettings = ForestSettings()
+) -> Scoring:
+    """The card feed's scores next to some of its clean columns, without publishing anything."""
+    return run_scoring(clean_cards(spark, data_dir, *dict.fromkeys(MODEL_INPUTS + columns)), settings, keep=columns)
 
 
 def store_clean(spark: SparkSession, data_dir: str, name: str) -> OutputFolder:

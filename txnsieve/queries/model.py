@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsieve.model import diagnostics, features, forest
-from txnsieve.model.scoring import SCORING_INPUTS, TrainingSet
+from txnsieve.model.scoring import MODEL_INPUTS, TrainingSet
 from txnsieve.operators.etl import clean_columns
 from txnsieve.operators.reports import LABEL
 from txnsieve.queries.cleaning import CLEAN_WALLET_TABLE_SQL
@@ -18,7 +18,7 @@ def _flattened(featured: DataFrame) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six model features of every clean card transaction."""
-    return _flattened(features.feature_matrix(clean_cards(spark, data_dir, *SCORING_INPUTS)))
+    return _flattened(features.feature_matrix(clean_cards(spark, data_dir, *MODEL_INPUTS)))
 
 
 FEATURE_MATRIX_SQL = f"""
@@ -48,7 +48,7 @@ FROM ({CLEAN_WALLET_TABLE_SQL})
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card features scaled to mean 0 and variance 1."""
-    return _flattened(TrainingSet.prepare(clean_cards(spark, data_dir, *SCORING_INPUTS)).rows)
+    return _flattened(TrainingSet.prepare(clean_cards(spark, data_dir, *MODEL_INPUTS)).rows)
 
 
 STANDARDIZED_FEATURES_SQL = f"""
@@ -71,31 +71,32 @@ def tree_subsamples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest fitted to the card feed, as a table of nodes."""
-    training = TrainingSet.prepare(clean_cards(spark, data_dir, *SCORING_INPUTS))
+    training = TrainingSet.prepare(clean_cards(spark, data_dir, *MODEL_INPUTS))
     return forest.fit_isolation_forest(training.rows, training.row_count)
 
 
 def isolation_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's mean path length and raw score, and the score and flag derived from them."""
-    scored = score_cards(spark, data_dir).rows
+    scored = score_cards(spark, data_dir, "transaction_id").rows
     return scored.select("transaction_id", "mean_path", "raw_score", "anomaly_score", "is_anomaly")
 
 
 def flag_anomalies_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags by a cut estimated in one pass."""
-    scoring = score_cards(spark, data_dir, settings=forest.ForestSettings(approximate_cut=True))
+    settings = forest.ForestSettings(approximate_cut=True)
+    scoring = score_cards(spark, data_dir, "transaction_id", "amount", settings=settings)
     cut = F.lit(scoring.model.scale.cut).alias("cut")
     return scoring.rows.select("transaction_id", "amount", "raw_score", cut, "is_anomaly")
 
 
 def forest_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much scores still move as trees are added fifty at a time."""
-    return diagnostics.forest_convergence(clean_cards(spark, data_dir, *SCORING_INPUTS))
+    return diagnostics.forest_convergence(clean_cards(spark, data_dir, *MODEL_INPUTS))
 
 
 def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of five differently seeded forests flag each transaction."""
-    return diagnostics.seed_stability(clean_cards(spark, data_dir, *SCORING_INPUTS))
+    return diagnostics.seed_stability(clean_cards(spark, data_dir, *MODEL_INPUTS))
 
 
 def flags_vs_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,4 +111,4 @@ def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What sets the flagged transactions apart, feature by feature."""
-    return diagnostics.anomaly_feature_profile(score_cards(spark, data_dir))
+    return diagnostics.anomaly_feature_profile(score_cards(spark, data_dir, *MODEL_INPUTS))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsieve.model.features import FEATURES, feature_matrix
-from txnsieve.model.scoring import SCORING_INPUTS
+from txnsieve.model.scoring import CARRIED_COLUMNS, SCORING_INPUTS
 from txnsieve.model.store import load_model
 from txnsieve.operators.dashboard import TOP_ANOMALIES
 from txnsieve.plans import scoring
@@ -27,7 +27,7 @@ def store_scores(spark: SparkSession, data_dir: str, name: str) -> OutputFolder:
 
 def publish_card_scores(spark: SparkSession, data_dir: str) -> OutputFolder:
     """Publish the card feed's scores into a new folder, for readers that do not need its clean table."""
-    folder, scores = OutputFolder(new_folder(spark, CARDS)), feeds.score_cards(spark, data_dir)
+    folder, scores = OutputFolder(new_folder(spark, CARDS)), feeds.score_cards(spark, data_dir, *CARRIED_COLUMNS)
     scoring.publish_scores(scores, files.last_segment(feeds.feed_path(data_dir, CARDS)), folder.root)
     return folder
 

@@ -121,7 +121,8 @@ def _group_files(lines: DataFrame, trait: Column, *keys: Column) -> list[tuple]:
     """``(paths, *key values)`` for each set of files that agree in ``keys``.
 
     The keys may use a file's ``first_line`` and the ``traits`` that its lines show. One task reads a
-    split, in order, so the first line it sees there is the split's first.
+    split, in order, so the first line it sees there is the split's first. Only paths are collected,
+    which planning a scan holds in memory anyway.
     """
     splits = lines.groupBy("file_path", "file_block_start").agg(
         F.first("line").alias("line"), F.collect_set(trait).alias("traits")
