@@ -10,10 +10,9 @@ WHOLE_NUMBER = r"[+-]?\d++"
 DECIMAL_NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 
 _DATE = r"\d{4}-\d\d-\d\d"
-_CLOCK = r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
-LOCAL_TIME = rf"{_DATE}(?:{_CLOCK})?"
-ZONED_TIME = rf"{_DATE}(?:{_CLOCK}{_ZONE}?)?"
+_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
+LOCAL_TIME = rf"{_DATE}(?:[ T]{_MINUTE}:[0-5]\d)?"
+ZONED_TIME = rf"{_DATE}(?:[ T]{_MINUTE}(?::[0-5]\d(?:\.\d++)?)?(?:Z|[+-]{_MINUTE})?)?"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -37,11 +36,11 @@ def parse_decimal(text: Column) -> Column:
 
 
 def parse_time(text: Column) -> Column:
-    """``YYYY-MM-DD``, optionally with ``HH:MM:SS`` and a zone, as a UTC wall-clock time."""
+    """``YYYY-MM-DD``, optionally with ``HH:MM[:SS[.fraction]]`` and a zone, as a UTC time cut to microseconds."""
     trimmed = F.trim(text)
-    local = F.substring(trimmed, 1, 19).try_cast("timestamp_ntz")
-    offset = F.substring(trimmed, 21, 2).cast("int") * 60 + F.substring(trimmed, 24, 2).cast("int")
-    sign = F.substring(trimmed, 20, 1)
+    local = F.regexp_extract(trimmed, r"\A.{10}(?:[ T][\d:.]{5,15})?", 0).try_cast("timestamp_ntz")
+    offset = F.substring(trimmed, -5, 2).try_cast("int") * 60 + F.substring(trimmed, -2, 2).try_cast("int")
+    sign = F.when(F.length(trimmed) > 16, F.substring(trimmed, -6, 1))
     minutes_to_utc = F.when(sign == "+", -offset).when(sign == "-", offset).otherwise(0)
     return F.when(matches(trimmed, ZONED_TIME), local + F.make_dt_interval(mins=minutes_to_utc))
 
@@ -59,7 +58,12 @@ def read_amount(value: Column, dtype: T.DataType) -> Column:
 
 def read_time(value: Column, dtype: T.DataType) -> Column:
     """A time column of any type as either seconds or a UTC wall-clock time."""
-    if isinstance(dtype, (T.NumericType, T.TimestampNTZType)):
+    return value if isinstance(dtype, T.NumericType) else utc_time(value, dtype)
+
+
+def utc_time(value: Column, dtype: T.DataType) -> Column:
+    """A timestamp, date or text as a UTC wall-clock time."""
+    if isinstance(dtype, T.TimestampNTZType):
         return value
     if isinstance(dtype, T.TimestampType):
         return utc_wall_clock(value)
