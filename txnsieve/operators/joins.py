@@ -42,10 +42,14 @@ def _fits_broadcast(table: DataFrame, size_bytes: int) -> bool:
     return size_bytes <= int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def is_small(table: DataFrame) -> bool:
+    """Measure a stored table, and tell whether it may be broadcast."""
+    return _fits_broadcast(table, table.agg(F.sum(row_bytes(table))).first()[0] or 0)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a stored table, and mark it for a broadcast join if it is small or a shuffle join if not."""
-    size_bytes = table.agg(F.sum(row_bytes(table))).first()[0] or 0
-    return F.broadcast(table) if _fits_broadcast(table, size_bytes) else table.hint("merge")
+    return F.broadcast(table) if is_small(table) else table.hint("merge")
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
