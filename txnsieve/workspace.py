@@ -18,6 +18,7 @@ from txnsieve.errors import SettingError
 from txnsieve.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -42,10 +43,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``frame`` once and return a scan of the stored result."""
+    """Compute ``frame`` once and return a scan of the stored result.
+
+    The shuffles behind a stored result are never read again, so Spark is told to release them at once.
+    """
     spark = frame.sparkSession
-    folder = new_folder(spark, purpose)
-    frame.write.parquet(folder)
+    folder, usual_cleanup = new_folder(spark, purpose), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        frame.write.parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual_cleanup)
     return spark.read.schema(frame.schema).parquet(files.literal(folder))
 
 
