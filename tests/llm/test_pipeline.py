@@ -19,13 +19,14 @@ def stage_results(spark, docs):
 
 
 def test_every_stage_takes_effect(spark, table, corpus_folder, corpus, byte_bpe):
-    letterless = table([(-1, None), (-2, "1 2 3")], "doc_id bigint, text string")
-    docs = read_table(spark, corpus_folder, "documents").unionByName(letterless, allowMissingColumns=True)
+    near_copy = (10**9, max(corpus.text, key=len) + " ending")
+    added = table([(-1, None), (-2, "1 2 3"), near_copy], "doc_id bigint, text string")
+    docs = read_table(spark, corpus_folder, "documents").unionByName(added, allowMissingColumns=True)
     results = stage_results(spark, docs)
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     identified, distinct, unlike, mixed, pieces = (rows.toArrow().to_pandas().sort_values("doc_id") for rows in results)
 
-    assert set(identified.doc_id) <= set(corpus.doc_id) and len(identified) > 0.99 * len(corpus)
+    assert set(identified.doc_id) <= {*corpus.doc_id, near_copy[0]} and len(identified) > 0.99 * len(corpus)
     assert list(distinct.doc_id) == sorted(identified.groupby("text").doc_id.max())
     roots = plain_near_roots(list(map(plain_fingerprint, distinct.text)))
     assert list(unlike.doc_id) == list(distinct.doc_id.iloc[sorted(set(roots))]) != list(distinct.doc_id)
