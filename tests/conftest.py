@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
     """A session in a time zone other than UTC, which no result may depend on."""
     settings = {
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, which are over before the optimizing compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

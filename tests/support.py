@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 # Rounded results may differ by one step where the exact value lies half-way.
@@ -54,6 +55,8 @@ def stop(*_args, **_kwargs):
 
 def data_folder(name: str) -> str:
     """One of the folders of test tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

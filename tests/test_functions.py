@@ -43,7 +43,12 @@ def test_times_typed_as_text(evaluate):
         "2024-01-01T00:10:00Z": datetime(2024, 1, 1, 0, 10),
         "2024-01-01T00:10:00+05:30": datetime(2023, 12, 31, 18, 40),
         "2023-12-31 23:50:00-00:30": datetime(2024, 1, 1, 0, 20),
+        "2024-03-01T10:00:00.250Z": datetime(2024, 3, 1, 10, 0, 0, 250_000),
+        "2024-03-01 10:00:00.9999999-01:00": datetime(2024, 3, 1, 11, 0, 0, 999_999),
+        "2024-03-01 10:05": datetime(2024, 3, 1, 10, 5),
+        "2024-03-01T10:05+02:00": datetime(2024, 3, 1, 8, 5),
     }
+    cases |= dict.fromkeys(["2024-03-01 10", "2024-03-01 10:05.5", "2024-03-01 10:05:00."])
     cases |= dict.fromkeys(["2023-02-29", "2024", "2024-01-01 24:00:00", "2024-01-01T00:00:00+ab:cd", "junk", None])
     assert evaluate(parsing.read_time, "string", cases) == list(cases.values())
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
-from tests.support import CARD_COLUMNS, CARD_OVERRIDES, assert_rows, card_rows, configured, data_files
+from tests.support import CARD_COLUMNS, CARD_OVERRIDES, assert_rows, card_rows, configured, data_files, stop
 from txnsieve.errors import NoDataError, SchemaMismatchError, SettingError
 from txnsieve.operators.etl import run_etl
 from txnsieve.sources import files, outputs
@@ -98,6 +98,30 @@ def test_a_damaged_first_line_does_not_cost_the_other_json_lines(land):
     assert_rows(rows, [(None, None), (2, 5), (None, None), (3, 6)])
 
 
+@pytest.mark.parametrize("indent", [None, 1, "lines"])
+def test_json_keeps_its_column_order_when_no_record_has_all_members(spark, land, indent):
+    records = [{"TransactionDT": 1, "TransactionAmt": 2, "card1": 3, "buyer": {"TransactionID": 0}, "a": '},{"z":'}]
+    records += [{"TransactionID": n, "TransactionDT": n % 6, "TransactionAmt": 2} for n in range(50)]
+    body = "\n".join(map(json.dumps, records)) if indent == "lines" else json.dumps(records, indent=indent)
+    small_pieces = {"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.execution.arrow.maxRecordsPerBatch": 1}
+    with configured(spark, small_pieces):
+        rows = land({"cards.json": body}).rows
+    assert rows.columns == ["TransactionID", *records[0]]
+    assert run_etl(rows).count == 50
+
+
+def test_thousands_of_files_with_many_headers(spark, land, tmp_path, monkeypatch):
+    contents = {f"{n}; isDirectory=.csv": f"id,extra{n % 12},amount\n{n},x,2\n" for n in range(2000)}
+    monkeypatch.setattr(files, "_entry", stop)
+    with configured(spark, {"spark.sql.files.openCostInBytes": 1}):
+        rows = land(contents).rows
+        assert len(rows.columns) == 14
+        assert_rows(rows.select("id", "amount"), [(n, 2) for n in range(2000)])
+    monkeypatch.undo()
+    first = files.list_entries(spark, str(tmp_path))[0]
+    assert first == files.describe(spark, first.path)
+
+
 def test_only_files_with_line_breaks_in_fields_are_read_unsplit(spark, land, tmp_path):
     plain = 'id,memo\n1,5" disk\n2,"a,""b"" \\"\n' + "".join(f"{n},x\n" for n in range(10, 500))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 500}):
@@ -191,10 +215,13 @@ def test_replacing_rows_rewrites_only_their_partitions(spark, table, tmp_path):
     assert_rows(replace([rows[1], never_stored], [moved]), [rows[0], moved, *rows[2:]])
     assert untouched < data_files(folder)
     assert_rows(replace([rows[0], rows[2]], []), [moved, rows[3]])
+    assert untouched < data_files(folder)
 
     empty_region = (5, 2024, 2, "")
     assert_rows(replace([], [empty_region]), [moved, rows[3], (5, 2024, 2, None)])
     assert_rows(replace([empty_region], []), [moved, rows[3]])
+    assert_rows(replace([moved], []), [rows[3]])
+    assert data_files(folder) == untouched
 
 
 def test_conforming_refuses_to_lose_anything(table):

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -14,12 +15,13 @@ from txnsieve.operators import reports
 from txnsieve.operators.cleaning import dedupe_transactions
 from txnsieve.operators.etl import run_etl
 from txnsieve.operators.roles import infer_roles, normalize_columns
+from txnsieve.plans.journal import Journal
 from txnsieve.plans.merging import merge_upload
 from txnsieve.plans.scoring import score_with_saved_model, train_model
 from txnsieve.sources.landing import Source
 from txnsieve.sources.outputs import OutputFolder, read_manifest
 from txnsieve.sources.tables import read_table
-from txnsieve.streaming.arrivals import watch_folder
+from txnsieve.streaming.arrivals import parquet_stream, watch_folder
 from txnsieve.streaming.reports import follow_daily_volume, follow_fraud_merchants
 from txnsieve.streaming.tables import FILED_UNDER, dedupe_arrivals, ingest_arrivals, score_arrivals
 
@@ -58,7 +60,7 @@ def deliver(spark, table, tmp_path):
     def land(rows, schema=CARD_COLUMNS):
         landing = str(tmp_path / "in")
         table(rows, schema).coalesce(1).write.parquet(landing, mode="append")
-        return watch_folder(spark, landing, schema), spark.read.parquet(landing)
+        return parquet_stream(spark, landing, schema), spark.read.parquet(landing)
 
     return land
 
@@ -188,3 +190,18 @@ def test_jobs_can_share_one_output_folder(spark, deliver, folder):
     clean = run_etl(everything, CARD_OVERRIDES).rows
     assert_rows(read_table(spark, folder.daily_volume), reports.daily_volume(clean))
     assert_rows(read_table(spark, folder.fraud_merchants), reports.fraud_merchants(clean))
+
+
+def test_a_refresh_reads_one_snapshot_and_the_recent_batches(spark, deliver, folder, monkeypatch):
+    monkeypatch.setattr("txnsieve.plans.journal.BATCHES_PER_SNAPSHOT", 2)
+    follow_daily_volume(deliver(FIRST)[0], folder.root)
+    for rows in (CORRECTIONS, NEWCOMERS, FIRST, STRAGGLERS, CORRECTIONS):
+        stream, everything = deliver(rows)
+        follow_fraud_merchants(stream, folder.root)
+    batches_read = {Path(path).parent for path in Journal.open(spark, folder.state).added().inputFiles()}
+    assert sorted(path.parts[-2:] for path in batches_read) == [("added", "7"), ("added", "8"), ("replaced", "8")]
+
+    follow_daily_volume(stream, folder.root)
+    clean = run_etl(everything, CARD_OVERRIDES).rows
+    assert_rows(read_table(spark, folder.fraud_merchants), reports.fraud_merchants(clean))
+    assert_rows(read_table(spark, folder.daily_volume), reports.daily_volume(clean))

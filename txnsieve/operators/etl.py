@@ -89,7 +89,11 @@ def run_etl(raw: DataFrame, overrides: Overrides = None, settings: CleanSettings
     Baselines and the row count come from a pass over a few columns, so the full-width rows are
     read and deduplicated once, by whatever action consumes the result.
     """
-    roles = infer_roles(raw, overrides)
+    return clean_with_roles(raw, infer_roles(raw, overrides), settings)
+
+
+def clean_with_roles(raw: DataFrame, roles: Roles, settings: CleanSettings = CleanSettings()) -> Cleaned:
+    """:func:`run_etl` with roles that are settled."""
     rows = canonical_rows(raw, roles)
     return finish_rows(dedupe_transactions(rows), roles, settings, narrow=dedupe_for(rows, WHOLE_TABLE_FEATURES))
 

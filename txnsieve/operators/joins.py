@@ -8,7 +8,7 @@ small, and otherwise by a shuffle in which busy groups are split over several ta
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +52,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table.hint("merge")
 
 
+def slice_rows(spark: SparkSession) -> int:
+    """The size of the slices into which a busy group is split."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null is a key like any other. Keys appear once, in ``left``'s places."""
     aliases = {key: f"_key_{number}" for number, key in enumerate(keys)}
@@ -100,13 +105,12 @@ class GroupTable:
 
     def _with_slices(self, frame: DataFrame) -> DataFrame:
         """Add the number of slices of each row's group. Only hashes of busy keys are broadcast."""
-        least = int(frame.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        slice_rows = max(least, self.total_rows // _MAX_BUSY_GROUPS + 1)
+        per_slice = max(slice_rows(frame.sparkSession), self.total_rows // _MAX_BUSY_GROUPS + 1)
         key_hash = F.xxhash64(*map(column, self.keys))
         busy = (
-            self.table.where(F.col(GROUP_ROWS) > slice_rows)
+            self.table.where(F.col(GROUP_ROWS) > per_slice)
             .groupBy(key_hash.alias("_key_hash"))
-            .agg(F.ceil(F.max(GROUP_ROWS) / slice_rows).cast("int").alias("_slices"))
+            .agg(F.ceil(F.max(GROUP_ROWS) / per_slice).cast("int").alias("_slices"))
         )
         joined = frame.join(F.broadcast(busy), key_hash == F.col("_key_hash"), "left")
         return joined.withColumn("_slices", F.coalesce("_slices", F.lit(1))).drop("_key_hash")

@@ -104,10 +104,10 @@ def _first_passing(verdicts: DataFrame, test: str) -> str | None:
     return verdicts.where(test).agg(F.min_by("column_name", "column_no")).first()[0]
 
 
-def _choose(table: DataFrame, role: str, free: Sequence[str]) -> tuple[str | None, str]:
+def _choose(table: DataFrame, role: str, free: Sequence[str], probe: bool) -> tuple[str | None, str]:
     """The free column for a role that no override or exact name settled, and the method used."""
     match = next((name for name in free if any(word in name.lower() for word in ROLE_KEYWORDS[role])), None)
-    if table.isStreaming:
+    if table.isStreaming or not probe:
         return match, "keyword"
     if match and role == "product_code":
         return _first_passing(probes.probe_low_cardinality(table, [match]), "accepted"), "keyword"
@@ -118,12 +118,12 @@ def _choose(table: DataFrame, role: str, free: Sequence[str]) -> tuple[str | Non
     return match, "keyword"
 
 
-def infer_roles(table: DataFrame, overrides: Overrides = None) -> Roles:
+def infer_roles(table: DataFrame, overrides: Overrides = None, probe: bool = True) -> Roles:
     """Assign roles by override, then exact name, then keyword, then by probing the data.
 
     The data is scanned only when names leave the id or amount open, or to confirm that the product
-    column has few values. A stream is judged by names alone, so that its roles do not depend on
-    which file arrives first.
+    column has few values. Without ``probe``, and in a stream, names alone decide, so that roles do
+    not depend on which file arrives first.
     """
     found = {role: (name, "override") for role, name in _overridden_columns(table.columns, overrides).items()}
 
@@ -136,7 +136,7 @@ def infer_roles(table: DataFrame, overrides: Overrides = None) -> Roles:
             found.setdefault(name.lower(), (name, "exact"))
     for role in ROLES:
         if role not in found:
-            found[role] = _choose(table, role, free())
+            found[role] = _choose(table, role, free(), probe)
     filled = [role for role in ROLES if found[role][0] is not None]
     return Roles({role: found[role][0] for role in filled}, {role: found[role][1] for role in filled})
 

@@ -13,8 +13,9 @@ from txnsieve.plans.cleaning import clean_source
 from txnsieve.plans.scoring import score_clean_table
 from txnsieve.sources import files
 from txnsieve.sources.catalog import DEFAULT_DATABASE, register_tables
-from txnsieve.sources.landing import fingerprint, read_source
+from txnsieve.sources.landing import as_source, fingerprint
 from txnsieve.sources.outputs import Manifest, OutputFolder, RunSummary, read_manifest, read_summary
+from txnsieve.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -31,11 +32,12 @@ def _validate_and_clean(
     spark: SparkSession, landing: str, folder: OutputFolder, overrides: Overrides, settings: CleanSettings
 ) -> int:
     """Store the findings of validation and the clean table, and return the number of raw rows."""
-    source = read_source(spark, landing)
-    readiness = validate_dataset(source.rows, overrides).require()
-    files.write_document(spark, folder.validation, asdict(readiness))
-    if not clean_source(spark, source, folder.root, readiness.roles.columns, settings).clean_count:
-        raise NoDataError(f"{source.name} has no valid rows; the earlier results were left in place")
+    with scratch_scope(spark):
+        source = as_source(spark, landing)
+        readiness = validate_dataset(source.rows, overrides).require()
+        files.write_document(spark, folder.validation, asdict(readiness))
+        if not clean_source(spark, source, folder.root, readiness.roles.columns, settings).clean_count:
+            raise NoDataError(f"{source.name} has no valid rows; the earlier results were left in place")
     return readiness.records
 
 

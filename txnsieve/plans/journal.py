@@ -1,15 +1,17 @@
-"""Deduplicate across arrivals without shuffling or rewriting what arrived before.
+"""Deduplicate across arrivals without shuffling what arrived before.
 
 No row is ever too late and a later copy can displace an earlier one, so no watermark could bound
 a state store. The best copy of every id is kept in Parquet instead, in numbered batches of two
 parts: the versions that a batch ``added``, and the earlier versions that those ``replaced``. A
 batch is as large as its arrivals, and tells the outputs exactly what to add and to take back.
 
-Ties between copies are broken on raw values, so the journal holds full card numbers, as the
-landing folder does. It needs the same protection.
+Every few batches the kept rows are folded into a snapshot, and the batches before it are never
+read again. Ties between copies are broken on raw values, so the journal holds full card numbers,
+as the landing folder does. It needs the same protection.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,27 +21,43 @@ from txnsieve.functions.columns import type_of
 from txnsieve.operators.cleaning import dedupe_transactions
 from txnsieve.operators.joins import broadcast_if_small, join_on
 from txnsieve.operators.roles import Roles, canonical_names, normalize_columns
+from txnsieve.session import size_shuffles
 from txnsieve.sources import files
+from txnsieve.sources.schemas import conform_exactly
 from txnsieve.workspace import materialize, scratch_scope
 
 # The number of raw rows that an id has had so far, exact repeats included.
 DELIVERIES = "_deliveries"
+BATCHES_PER_SNAPSHOT = 8
 
 _ID = "transaction_id"
 _VERSION = "_added_in"
 
 
+@dataclass(frozen=True)
+class _Receipt:
+    """The state after a batch. An output that reflects ``follows_from`` or later can be updated by changes."""
+
+    schema: dict
+    snapshot: int = 1
+    follows_from: int = 1
+    deliveries: int = 0
+    holds_only_files: bool = True
+    files: Mapping[str, str] = field(default_factory=dict)
+
+
 class Journal:
     """The kept raw rows of one source, under canonical names. ``last_batch`` is 0 before any arrive."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, roles: Roles):
-        self.spark, self.folder, self.schema, self.roles = spark, folder, schema, roles
-        receipts = files.list_entries(spark, files.join(folder, "receipts"))
-        self.last_batch = max((int(receipt.name) for receipt in receipts), default=0)
+        self.spark, self.folder, self.roles = spark, folder, roles
+        numbers = sorted((int(it.name) for it in files.list_entries(spark, files.join(folder, "receipts"))), reverse=True)
+        complete = ((batch, receipt) for batch in numbers if (receipt := self._receipt(batch)))
+        self.last_batch, self._state = next(complete, (0, _Receipt(schema.jsonValue())))
 
     @classmethod
     def start(cls, spark: SparkSession, folder: str, schema: T.StructType, roles: Roles) -> "Journal":
-        """Begin a journal. The source's schema and roles are fixed from here on."""
+        """Begin a journal. The source's columns and roles are fixed from here on."""
         source = {"schema": schema.jsonValue(), "columns": roles.require().columns, "methods": roles.methods}
         files.write_document(spark, files.join(folder, "source.json"), source)
         return cls(spark, folder, schema, roles)
@@ -52,35 +70,60 @@ class Journal:
             return None
         return cls(spark, folder, T.StructType.fromJson(source["schema"]), Roles(source["columns"], source["methods"]))
 
-    def append(self, raw: DataFrame) -> None:
-        """Let new raw rows compete with the kept ones, and store the outcome as the next batch.
+    @property
+    def schema(self) -> T.StructType:
+        """The source's columns, with the types that they are kept in."""
+        return T.StructType.fromJson(self._state.schema)
+
+    @property
+    def deliveries(self) -> int:
+        """How often rows were appended."""
+        return self._state.deliveries
+
+    @property
+    def holds_only_files(self) -> bool:
+        """Whether all rows came from the files in :meth:`files_taken`."""
+        return self._state.holds_only_files
+
+    def files_taken(self) -> dict[str, str]:
+        """The version, by name, of each file that was named when rows were appended."""
+        return {name: version for batch in self._after(0) for name, version in self._receipt(batch).files.items()}
+
+    def append(self, raw: DataFrame, from_files: Mapping[str, str] | None = None, afresh: bool = False) -> None:
+        """Let new raw rows compete with the kept ones, or ``afresh`` replace them, as the next batch.
 
         The batch counts once its receipt is written, so after a stop it is simply written again.
         """
-        batch, arrivals = self.last_batch + 1, normalize_columns(raw, self.roles)
+        batch, arrivals, state = self.last_batch + 1, normalize_columns(raw, self.roles), self._state
         rivals = arrivals.withColumn(DELIVERIES, F.lit(1).cast("bigint"))
+        size_shuffles(self.spark, [self.folder])
         with scratch_scope(self.spark):
-            holders = self._holders(arrivals) if self.last_batch else rivals.withColumn(_VERSION, F.lit(0)).limit(0)
-            self._write("replaced", batch, holders)
-            rivals = rivals.unionByName(self._read("replaced", [batch]).drop(_VERSION))
+            if afresh or not self.last_batch:
+                state = replace(state, snapshot=batch, follows_from=batch)
+            else:
+                self._write("replaced", batch, self._holders(arrivals))
+                rivals = rivals.unionByName(self._read("replaced", [batch]).drop(_VERSION))
             deliveries = rivals.groupBy(_ID).agg(F.sum(DELIVERIES).alias(DELIVERIES))
             repeated = materialize(deliveries.where(F.col(DELIVERIES) > 1), "repeated")
             kept = join_on(dedupe_transactions(rivals.drop(DELIVERIES)), broadcast_if_small(repeated), [_ID], "left")
             self._write("added", batch, kept.fillna({DELIVERIES: 1}).withColumn(_VERSION, F.lit(batch)))
-        files.write_text(self.spark, files.join(self.folder, "receipts", str(batch)), "")
-        self.last_batch = batch
+        only_files = state.holds_only_files and bool(from_files)
+        self._commit(replace(state, deliveries=state.deliveries + 1, holds_only_files=only_files, files=from_files or {}))
+
+    def fold(self, schema: T.StructType | None = None) -> None:
+        """Store the kept rows as a snapshot, optionally in the wider types of ``schema``. No value may change."""
+        batch, schema = self.last_batch + 1, schema or self.schema
+        self._write("added", batch, conform_exactly(self._kept(0), self._stored_schema(schema)))
+        folded = replace(self._state, snapshot=batch, follows_from=batch - 1, files=self.files_taken())
+        self._commit(replace(folded, schema=schema.jsonValue()))
 
     def added(self, since: int = 0) -> DataFrame:
         """The kept rows, with their ``DELIVERIES``, that entered after batch ``since``; by default all."""
-        rows = self._read("added", self._after(since))
-        if self.last_batch > since + 1:
-            outdated = broadcast_if_small(self._read("replaced", self._after(since + 1)).select(_ID, _VERSION))
-            rows = join_on(rows, outdated, [_ID, _VERSION], "left_anti")
-        return rows.drop(_VERSION)
+        return self._kept(since).drop(_VERSION)
 
     def replaced(self, since: int) -> DataFrame:
         """The rows that were kept as of batch ``since`` and have a newer version now."""
-        return self._read("replaced", self._after(since)).where(F.col(_VERSION) <= since).drop(_VERSION)
+        return self._read("replaced", self._after(since or 1)).where(F.col(_VERSION) <= since).drop(_VERSION)
 
     def published_batch(self, output: str) -> int:
         """The last batch that the named output is known to have reflected."""
@@ -90,18 +133,28 @@ class Journal:
         """Call ``update(journal, since)`` if the named output lags behind; ``since`` is the batch it reflects.
 
         When ``since`` is 0 the update must build the output afresh. That is so the first time, after
-        an update that was stopped half-way, and when the settings or model in ``made_with`` change.
-        Several outputs can follow one journal.
+        an update that was stopped half-way, when the settings or model in ``made_with`` change, and
+        when the changes it missed are folded away. Several outputs can follow one journal.
         """
-        progress, marker = self._progress(output), self._marker(output)
+        progress, marker, state = self._progress(output), self._marker(output), self._state
         is_sound = not progress.get("updating") and progress.get("made_with") == repr(made_with)
-        since = progress["batch"] if is_sound else 0
-        if since == self.last_batch:
+        since = progress["batch"] if is_sound and progress["batch"] >= state.follows_from else 0
+        if not self._after(since):
             return
         files.write_document(self.spark, marker, {**progress, "updating": True})
         with scratch_scope(self.spark):
             update(self, since)
         files.write_document(self.spark, marker, {"batch": self.last_batch, "made_with": repr(made_with)})
+        if self.last_batch - state.snapshot >= BATCHES_PER_SNAPSHOT:
+            self.fold()
+
+    def _kept(self, since: int) -> DataFrame:
+        batches = self._after(since)
+        rows = self._read("added", batches)
+        if len(batches) > 1:
+            outdated = broadcast_if_small(self._read("replaced", batches[1:]).select(_ID, _VERSION))
+            rows = join_on(rows, outdated, [_ID, _VERSION], "left_anti")
+        return rows
 
     def _holders(self, arrivals: DataFrame) -> DataFrame:
         """The rows now kept for the arriving ids.
@@ -115,10 +168,18 @@ class Journal:
             history = history.where(F.col(_ID).isNull() | F.col(_ID).between(*ids.agg(F.min(_ID), F.max(_ID)).first()))
         matches = join_on(history.select(_ID, _VERSION), broadcast_if_small(ids), [_ID], "left_semi")
         latest = materialize(matches.groupBy(_ID).agg(F.max(_VERSION).alias(_VERSION)), "holders")
-        batches = latest.agg(F.collect_set(_VERSION)).first()[0]
+        batches = latest.agg(F.collect_set(F.greatest(_VERSION, F.lit(self._state.snapshot)))).first()[0]
         candidates = self._read("added", batches)
         return join_on(candidates, broadcast_if_small(latest), [_ID, _VERSION], "left_semi")
 
+    def _receipt(self, batch: int) -> _Receipt | None:
+        document = files.read_document(self.spark, self._batch_folder("receipts", batch))
+        return _Receipt(**document) if document else None
+
+    def _commit(self, state: _Receipt) -> None:
+        files.write_document(self.spark, self._batch_folder("receipts", self.last_batch + 1), asdict(state))
+        self.last_batch, self._state = self.last_batch + 1, state
+
     def _marker(self, output: str) -> str:
         return files.join(self.folder, "published", f"{output}.json")
 
@@ -126,7 +187,8 @@ class Journal:
         return files.read_document(self.spark, self._marker(output)) or {}
 
     def _after(self, batch: int) -> range:
-        return range(batch + 1, self.last_batch + 1)
+        """The batches with the changes since ``batch``. Since 0, they start with the snapshot."""
+        return range(max(batch, self._state.snapshot) + bool(batch), self.last_batch + 1)
 
     def _batch_folder(self, table: str, batch: int) -> str:
         return files.join(self.folder, table, str(batch))
@@ -134,8 +196,11 @@ class Journal:
     def _write(self, table: str, batch: int, rows: DataFrame) -> None:
         rows.write.parquet(self._batch_folder(table, batch), mode="overwrite")
 
+    def _stored_schema(self, schema: T.StructType) -> T.StructType:
+        names = canonical_names(schema.names, self.roles)
+        stored = T.StructType([T.StructField(name, own.dataType) for name, own in zip(names, schema)])
+        return stored.add(DELIVERIES, "long").add(_VERSION, "integer")
+
     def _read(self, table: str, batches: Sequence[int]) -> DataFrame:
-        names = canonical_names(self.schema.names, self.roles)
-        schema = T.StructType([T.StructField(name, field.dataType) for name, field in zip(names, self.schema)])
-        reader = self.spark.read.schema(schema.add(DELIVERIES, "long").add(_VERSION, "integer"))
+        reader = self.spark.read.schema(self._stored_schema(self.schema))
         return reader.parquet(*(files.literal(self._batch_folder(table, batch)) for batch in batches))

@@ -1,6 +1,7 @@
 """Merge follow-up uploads, with new, late and corrected transactions, into a stored clean table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from txnsieve.errors import SettingError
 from txnsieve.operators.audit import changed_rows
@@ -13,8 +14,9 @@ from txnsieve.plans.journal import DELIVERIES, Journal
 from txnsieve.sources import files
 from txnsieve.sources.landing import Source, as_source
 from txnsieve.sources.outputs import OutputFolder
-from txnsieve.sources.schemas import conform_exactly
+from txnsieve.sources.schemas import conform_exactly, schema_to_hold
 from txnsieve.sources.tables import read_table, write_table
+from txnsieve.workspace import scratch_scope
 
 # A kept row counts as updated when one of these changes.
 WATCHED_COLUMNS = ("timestamp", "amount", "product_code", LABEL.lower())
@@ -35,9 +37,9 @@ def rebuild_clean_table(
 def _journal_for(source: Source, folder: OutputFolder, overrides: Overrides) -> Journal:
     """Open the folder's journal, or start one, unless merging there could lose or misread rows."""
     spark = source.rows.sparkSession
-    if files.exists(spark, folder.stream_checkpoint):
-        raise SettingError(f"{folder.root} follows a stream; land the upload in the folder that it watches")
     journal = Journal.open(spark, folder.state)
+    if files.exists(spark, folder.stream_checkpoint) or (journal and journal.files_taken()):
+        raise SettingError(f"{folder.root} follows a stream; land the upload in the folder that it watches")
     if journal is None:
         if files.exists(spark, folder.clean):
             raise SettingError(f"the clean table in {folder.root} was not built by merging; merge into a new folder")
@@ -66,14 +68,20 @@ def merge_upload(
 ) -> DataFrame:
     """Make the clean table that of all uploads merged so far, and return the ids that changed.
 
-    The first call starts the table and fixes its schema and roles. A copy that was dropped as
-    invalid still competes for its id, so the kept raw rows are stored too. Merging an upload twice,
-    or again after a stop, leaves the same table.
+    The first call starts the table and fixes its columns and roles; number types widen when a later
+    upload needs it. A copy that was dropped as invalid still competes for its id, so the kept raw rows
+    are stored too. Merging an upload twice, or again after a stop, leaves the same table.
     """
-    source, folder = as_source(spark, source), OutputFolder(output)
-    journal = _journal_for(source, folder, overrides)
-    before = journal.published_batch("clean")
-    journal.append(conform_exactly(source.rows, journal.schema))
+    folder = OutputFolder(output)
+    with scratch_scope(spark):
+        source = as_source(spark, source)
+        journal = _journal_for(source, folder, overrides)
+        before = journal.published_batch("clean")
+        schema = schema_to_hold(source.rows, journal.schema, lambda _, wider: isinstance(wider, T.NumericType))
+        rows = conform_exactly(source.rows, schema)
+        if schema != journal.schema:
+            journal.fold(schema)
+        journal.append(rows)
 
     def update(journal: Journal, _: int) -> None:
         write_table(_changes_since(journal, before, settings), folder.changes)

@@ -11,10 +11,11 @@ from txnsieve.operators.cleaning import dedupe_for
 from txnsieve.operators.dashboard import top_anomalies
 from txnsieve.operators.etl import CleanSettings, canonical_rows
 from txnsieve.operators.roles import Overrides, infer_roles
+from txnsieve.session import size_shuffles
 from txnsieve.sources import files, outputs
 from txnsieve.sources.landing import Source, as_source
 from txnsieve.sources.outputs import OutputFolder, RunSummary
-from txnsieve.sources.tables import PARTITION_COLUMNS, read_table, write_table
+from txnsieve.sources.tables import PARTITION_COLUMNS, fit_to_table, read_table, write_table
 from txnsieve.workspace import materialize, scratch_scope
 
 
@@ -30,6 +31,7 @@ def read_for_scoring(spark: SparkSession, cleaned: str, label: str | None = None
     if manifest is None and files.exists(spark, folder.manifest):
         raise NoDataError(f"the cleaning run in {cleaned} has not finished")
     columns = [name for name in SCORING_INPUTS if manifest is None or name in manifest.columns]
+    size_shuffles(spark, [folder.clean])
     table = read_table(spark, folder.clean)
     clean = table.select(*present(table, columns), *([column(label)] if label else []))
     if not has(clean, "transaction_id"):
@@ -40,8 +42,11 @@ def read_for_scoring(spark: SparkSession, cleaned: str, label: str | None = None
 def publish_scores(scoring: Scoring, source_file: str, output: str, keep_other_partitions: bool = False) -> RunSummary:
     """Write the scored table, the review list, the alert and, last, the summary of these rows."""
     scored, spark, folder = scoring.rows, scoring.rows.sparkSession, OutputFolder(output)
+    rows = scored_projection(scored)
+    if keep_other_partitions:
+        rows = fit_to_table(rows, folder.scored)
     files.withdraw_document(spark, folder.summary)
-    write_table(scored_projection(scored), folder.scored, PARTITION_COLUMNS, keep_other_partitions)
+    write_table(rows, folder.scored, PARTITION_COLUMNS, keep_other_partitions)
     outputs.export_top_anomalies(top_anomalies(scored), folder)
     summary = outputs.run_summary(scored, source_file, list(scoring.model.forest.features))
     outputs.write_summary(spark, folder, summary)
@@ -58,6 +63,7 @@ def score_clean_table(
     """Score the clean table that a cleaning run left in ``cleaned``, and publish to ``output``.
 
     With ``keep_other_partitions`` the scored table keeps the partitions this run has no rows for.
+    If their types cannot be reconciled with this run's, nothing is written.
     The review list and the summary always describe this run alone.
     """
     clean, source_file = read_for_scoring(spark, cleaned)
@@ -84,7 +90,8 @@ def apply_model(
     spark: SparkSession, source: Source | str, model_folder: str, output: str, overrides: Overrides = None
 ) -> RunSummary:
     """Score a raw source with a saved model instead of fitting one, and publish to ``output``."""
-    source, saved = as_source(spark, source), load_model(spark, model_folder)
+    saved = load_model(spark, model_folder)
     with scratch_scope(spark):
+        source = as_source(spark, source)
         scored = materialize(score_with_saved_model(source.rows, saved, overrides), "scores")
         return publish_scores(Scoring(scored, saved.model), source.name, output)

@@ -12,7 +12,7 @@ from txnsieve.workspace import new_folder
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of three feeds before, during and after cleaning."""
     return feeds.for_each_feed(
-        (CARDS, GATEWAY, WALLET), lambda name: audit.record_counts(canonical_feed(spark, data_dir, name))
+        spark, (CARDS, GATEWAY, WALLET), lambda name: audit.record_counts(canonical_feed(spark, data_dir, name))
     )
 
 

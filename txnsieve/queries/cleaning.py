@@ -79,10 +79,11 @@ WITH parsed AS (
     SELECT *, trim(created_at, ' ') AS typed,
            CASE WHEN regexp_full_match(trim(transaction_value, ' '), {feeds.DECIMAL_PATTERN_SQL})
                 THEN TRY_CAST(transaction_value AS DOUBLE) END AS amount,
-           CASE WHEN regexp_full_match(
-                    typed, '\d{{4}}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?')
-                THEN TRY_CAST(left(typed, 19) AS TIMESTAMP) - to_minutes(coalesce(
-                    TRY_CAST(typed[20:22] AS INT) * 60 + TRY_CAST(typed[20] || typed[24:25] AS INT), 0)) END AS moment
+           regexp_extract(typed, '[+-]\d\d:\d\d$') AS zone,
+           CASE WHEN regexp_full_match(typed, '\d{{4}}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?'
+                                              || '(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?')
+                THEN TRY_CAST(left(regexp_replace(typed, '(Z|[+-]\d\d:\d\d)$', ''), 26) AS TIMESTAMP) - to_minutes(
+                    coalesce(TRY_CAST(zone[1:3] AS INT) * 60 + TRY_CAST(zone[1] || zone[5:6] AS INT), 0)) END AS moment
     FROM {PARTNER}
 ), kept AS (
     FROM parsed QUALIFY row_number() OVER (

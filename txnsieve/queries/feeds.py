@@ -11,6 +11,7 @@ from txnsieve.model.scoring import MODEL_INPUTS, Scoring, run_scoring
 from txnsieve.operators.etl import clean_columns
 from txnsieve.operators.roles import infer_roles, normalize_columns
 from txnsieve.plans.cleaning import clean_source
+from txnsieve.session import side_by_side, size_shuffles
 from txnsieve.sources import files
 from txnsieve.sources.landing import Source
 from txnsieve.sources.outputs import OutputFolder
@@ -24,6 +25,7 @@ PARTNER = "partner_export"
 WALLET = "wallet_topups"
 LEDGER = "legacy_ledger"
 UPLOADS = "uploads"
+UPLOAD_CONTENTS = "upload_contents"
 
 OVERRIDES = {
     CARDS: {"product_code": "productcd"},
@@ -40,6 +42,7 @@ def feed_path(data_dir: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A feed's raw rows."""
+    size_shuffles(spark, [feed_path(data_dir, name)])
     return spark.read.parquet(feed_path(data_dir, name))
 
 
@@ -54,9 +57,10 @@ def canonical_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return normalize_columns(raw, infer_roles(raw, OVERRIDES.get(name)).require())
 
 
-def for_each_feed(names: Sequence[str], describe: Callable[[str], DataFrame]) -> DataFrame:
-    """The rows that ``describe`` gives for each feed, behind its ``table_name``."""
-    return reduce(DataFrame.union, (describe(name).select(F.lit(name).alias("table_name"), "*") for name in names))
+def for_each_feed(spark: SparkSession, names: Sequence[str], describe: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows that ``describe`` gives for each feed, behind its ``table_name``. The feeds run side by side."""
+    tables = side_by_side(spark, lambda name: describe(name).select(F.lit(name).alias("table_name"), "*"), names)
+    return reduce(DataFrame.union, tables)
 
 
 def clean_cards(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

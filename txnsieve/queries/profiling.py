@@ -13,7 +13,7 @@ SOURCES = (CARDS, WIDE, GATEWAY, PARTNER, WALLET, LEDGER)
 def _describe(
     spark: SparkSession, data_dir: str, names: Sequence[str], operator: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    return for_each_feed(names, lambda name: operator(read_feed(spark, data_dir, name)))
+    return for_each_feed(spark, names, lambda name: operator(read_feed(spark, data_dir, name)))
 
 
 # One row per column of a table: its place, its type and counts of its values.

@@ -1,7 +1,10 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping, Sequence
+import contextvars
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from txnsieve.sources import files
@@ -18,6 +21,9 @@ SESSION_DEFAULTS = {
 
 INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 STORED_BYTES_PER_PARTITION = 256 * 1024 * 1024
+CONCURRENT_JOBS = 8
+
+_OWN_PARTITIONS_SETTING = "spark.txnsieve.sizedPartitions"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,12 +35,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def size_shuffles(spark: SparkSession, inputs: Sequence[str]) -> None:
-    """Start shuffles with enough partitions for these inputs, unless the number was set already.
+    """Start shuffles with enough partitions for these inputs, unless the user has set the number.
 
     Adaptive execution merges partitions that turn out small but never splits those of a window,
     so Spark's default of 200 would not carry a large source through deduplication.
     """
     needed = sum(files.total_size(spark, path) for path in set(inputs)) // STORED_BYTES_PER_PARTITION
-    is_open = spark.conf.get(INITIAL_PARTITIONS_SETTING, None) is None
-    if is_open and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+    current = spark.conf.get(INITIAL_PARTITIONS_SETTING, None)
+    is_open = current in (None, spark.conf.get(_OWN_PARTITIONS_SETTING, None))
+    if is_open and needed > int(current or spark.conf.get("spark.sql.shuffle.partitions")):
         spark.conf.set(INITIAL_PARTITIONS_SETTING, needed)
+        spark.conf.set(_OWN_PARTITIONS_SETTING, needed)
+
+
+def side_by_side[Item, Result](spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Run independent jobs at the same time, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        runs = [pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job), it) for it in items]
+        return [run.result() for run in runs]

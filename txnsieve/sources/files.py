@@ -6,6 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# How Hadoop prints the status of a file or folder.
+_STATUS = re.compile(
+    r"\{path=(.*?); isDirectory=(true|false)(?:; length=(\d+); replication=\d+; blocksize=\d+)?; modification_time=(\d+)",
+    re.DOTALL,
+)
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -17,6 +23,11 @@ class Entry:
     size: int
     modified: int
 
+    @property
+    def version(self) -> str:
+        """A text that changes when the file is replaced."""
+        return f"{self.size}@{self.modified}"
+
 
 def join(folder: str, *names: str) -> str:
     """Extend a path or URI by further segments."""
@@ -39,8 +50,16 @@ def _locate(spark: SparkSession, path: str):
 
 
 def _entry(status) -> Entry:
-    path = status.getPath().toString()
-    return Entry(path, last_segment(path), status.isDirectory(), status.getLen(), status.getModificationTime())
+    path, is_folder = status.getPath().toString(), status.isDirectory()
+    return Entry(path, last_segment(path), is_folder, 0 if is_folder else status.getLen(), status.getModificationTime())
+
+
+def _entries(spark: SparkSession, statuses) -> list[Entry]:
+    """A whole listing in one call to the JVM, or entry by entry if its file system prints it in another way."""
+    printed = _STATUS.findall(spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(statuses))
+    if len(printed) != len(statuses):
+        return list(map(_entry, statuses))
+    return [Entry(path, last_segment(path), kind == "true", int(size or 0), int(at)) for path, kind, size, at in printed]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -71,7 +90,7 @@ def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    entries = (_entry(status) for status in system.listStatus(location))
+    entries = _entries(spark, system.listStatus(location))
     return sorted((entry for entry in entries if not entry.name.startswith(("_", "."))), key=lambda e: e.name)
 
 

@@ -1,7 +1,8 @@
 """Readers for the three input formats, and the sniffing that sorts text files into scans."""
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnsieve.sources import files
+from txnsieve.sources.member_order import merge_orders, neighbours_in_documents, neighbours_in_lines
 
 # The format that each file extension stands for.
 FORMATS = {"csv": "csv", "json": "json", "parquet": "parquet", "pq": "parquet"}
@@ -55,34 +57,28 @@ def read_json(
     """JSON documents, or without ``multiline`` JSON Lines. What cannot be parsed becomes a row of nulls.
 
     Spark's inference sorts columns by name, which would change their roles, so an inferred schema
-    is put back in the order of the record with the most members.
+    is put back in the order that the records have.
     """
     options = {**JSON_OPTIONS, "multiLine": multiline}
     if schema is None:
         inference = spark.read.options(**options, inferTimestamp=True, timestampFormat=_INFERRED_TIME)
         fields = inference.json(_literal(paths), mode="DROPMALFORMED").schema
-        place = {name: number for number, name in enumerate(_member_order(spark, paths, multiline))}
-        schema = T.StructType(sorted(fields, key=lambda field: place.get(field.name, len(place))))
+        if multiline:
+            neighbours = neighbours_in_documents(spark, _literal(paths), fields.names)
+        else:
+            neighbours = neighbours_in_lines(_lines(spark, paths))
+        schema = T.StructType([fields[name] for name in merge_orders(neighbours, fields.names)])
     return spark.read.options(**options).json(_literal(paths), schema)
 
 
-def _lines(spark: SparkSession, paths: Sequence[str], whole_files: bool = False) -> DataFrame:
+def _lines(spark: SparkSession, paths: Sequence[str], separator: str | None = None) -> DataFrame:
     """The non-blank lines of text files, with the file and the start of the split that they are in."""
-    text = spark.read.text(_literal(paths), wholetext=whole_files)
+    text = spark.read.text(_literal(paths), lineSep=separator)
     line = F.btrim("value", F.lit(BYTE_ORDER_MARK)).alias("line")
     lines = text.select(line, "_metadata.file_path", "_metadata.file_block_start")
     return lines.where(F.octet_length(F.trim("line")) > 0)
 
 
-def _member_order(spark: SparkSession, paths: Sequence[str], multiline: bool) -> list[str]:
-    record = F.col("line")
-    if multiline:
-        record = F.explode(F.coalesce(F.from_json(record, "array<string>"), F.array(record)))
-    records = _lines(spark, paths, whole_files=multiline).select(record.alias("record"))
-    orders = records.select(F.json_object_keys("record").alias("names")).distinct()
-    return orders.agg(F.max(F.struct(F.array_size("names"), "names")).names).first()[0] or []
-
-
 @dataclass(frozen=True)
 class Scan:
     """Files that one reader can load together. ``format`` is parquet, csv, json or jsonl."""
@@ -90,11 +86,12 @@ class Scan:
     format: str
     paths: tuple[str, ...]
     multiline: bool = False
+    parquet_rows: DataFrame | None = field(default=None, compare=False)
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         """Load the files. A schema applies to text formats only."""
         if self.format == "parquet":
-            return read_parquet(spark, self.paths)
+            return self.parquet_rows
         return (read_csv if self.format == "csv" else read_json)(spark, self.paths, schema, self.multiline)
 
     def read_without_inference(self, spark: SparkSession, declared: T.StructType) -> DataFrame:
@@ -106,23 +103,21 @@ class Scan:
 
 def parquet_scans(spark: SparkSession, paths: Sequence[str]) -> list[Scan]:
     """One scan for all Parquet files, or for halves of them while they disagree about a column's type."""
-    if len(paths) > 1:
-        try:
-            read_parquet(spark, paths)
-        except Py4JJavaError as error:
-            if "CANNOT_MERGE_SCHEMAS" not in str(error):
-                raise
-            middle = len(paths) // 2
-            return parquet_scans(spark, paths[:middle]) + parquet_scans(spark, paths[middle:])
-    return [Scan("parquet", tuple(paths))]
+    try:
+        return [Scan("parquet", tuple(paths), parquet_rows=read_parquet(spark, paths))]
+    except Py4JJavaError as error:
+        if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        middle = len(paths) // 2
+        return parquet_scans(spark, paths[:middle]) + parquet_scans(spark, paths[middle:])
 
 
 def _group_files(lines: DataFrame, trait: Column, *keys: Column) -> list[tuple]:
     """``(paths, *key values)`` for each set of files that agree in ``keys``.
 
     The keys may use a file's ``first_line`` and the ``traits`` that its lines show. One task reads a
-    split, in order, so the first line it sees there is the split's first. Only paths are collected,
-    which planning a scan holds in memory anyway.
+    split, in order, so the first line it sees there is the split's first. One short row per file is
+    collected, which is no more than planning a scan holds in memory anyway.
     """
     splits = lines.groupBy("file_path", "file_block_start").agg(
         F.first("line").alias("line"), F.collect_set(trait).alias("traits")
@@ -130,8 +125,10 @@ def _group_files(lines: DataFrame, trait: Column, *keys: Column) -> list[tuple]:
     described = splits.groupBy("file_path").agg(
         F.min_by("line", "file_block_start").alias("first_line"), F.flatten(F.collect_set("traits")).alias("traits")
     )
-    groups = described.groupBy(*keys).agg(F.sort_array(F.collect_list("file_path")))
-    return sorted((tuple(map(unquote, row[-1])), *row[:-1]) for row in groups.collect())
+    groups = defaultdict(list)
+    for path, *values in described.select("file_path", *keys).collect():
+        groups[tuple(values)].append(unquote(path))
+    return sorted((tuple(sorted(paths)), *values) for values, paths in groups.items())
 
 
 def csv_scans(spark: SparkSession, paths: Sequence[str]) -> list[Scan]:
@@ -151,9 +148,16 @@ def json_scans(spark: SparkSession, paths: Sequence[str]) -> list[Scan]:
 
     A document opens an array, or opens an object that its first line leaves open. In the second case
     no line may be a whole, unindented object, or the file is JSON Lines with a damaged first line.
+    An array is often one line as long as its file, so arrays are told by the text before the first brace.
     """
     line, first = F.col("line"), F.col("first_line")
     is_record = line.startswith("{") & F.rtrim(line).endswith("}")
     spans_lines = first.rlike(r"(?s)\A\s*\{(?!.*\}\s*\z)") & ~F.array_contains("traits", True)
-    groups = _group_files(_lines(spark, paths), is_record, first.rlike(r"\A\s*\[") | spans_lines)
-    return [Scan("json" if document else "jsonl", group, document) for group, document in groups]
+    openings = _lines(spark, paths, "}").where(F.col("file_block_start") == 0)
+    documents, lines = [], []
+    for group, is_array in _group_files(openings, F.lit(False), first.rlike(r"\A\s*\[")):
+        kinds = [(group, True)] if is_array else _group_files(_lines(spark, group), is_record, spans_lines)
+        for kind, is_document in kinds:
+            (documents if is_document else lines).extend(kind)
+    scans = [Scan("json", tuple(sorted(documents)), multiline=True), Scan("jsonl", tuple(sorted(lines)))]
+    return [scan for scan in scans if scan.paths]

@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,12 @@ from pyspark.sql import types as T
 
 from txnsieve.errors import NoDataError
 from txnsieve.functions.columns import column
+from txnsieve.session import side_by_side, size_shuffles
 from txnsieve.sources import files
 from txnsieve.sources.formats import FORMATS, Scan, csv_scans, format_of, json_scans, parquet_scans
+from txnsieve.sources.literals import small_table
 from txnsieve.sources.schemas import common_schema, conform
+from txnsieve.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -23,6 +26,11 @@ class Source:
     rows: DataFrame
     name: str
     format: str = "parquet"
+    parses_text: bool = False
+
+    def parsed_once(self) -> "Source":
+        """The same rows for a job with several passes. Text cannot be read by column, so it is stored as Parquet."""
+        return replace(self, rows=materialize(self.rows, "parsed"), parses_text=False) if self.parses_text else self
 
 
 def list_data_files(spark: SparkSession, path: str) -> list[files.Entry]:
@@ -73,9 +81,10 @@ def _evident_schema(table: DataFrame, typed_elsewhere: set[str]) -> T.StructType
 
 def _read_inferred(spark: SparkSession, scans: Sequence[Scan]) -> dict[Scan, DataFrame]:
     """The readable scans under their common schema, whose columns keep the order of the widest."""
-    inferred = {scan: table for scan in scans if (table := scan.read(spark)).columns}
+    tables = side_by_side(spark, lambda scan: scan.read(spark), scans)
+    inferred = {scan: table for scan, table in zip(scans, tables) if table.columns}
     typed = {name.lower() for table in inferred.values() for name, dtype in table.dtypes if dtype != "string"}
-    schemas = [_evident_schema(table, typed) for table in inferred.values()]
+    schemas = side_by_side(spark, lambda table: _evident_schema(table, typed), list(inferred.values()))
     target = common_schema(sorted(schemas, key=len, reverse=True))
     return {scan: _read_as(spark, scan, table, target) for scan, table in inferred.items()}
 
@@ -89,21 +98,36 @@ def read_source(
     since role inference depends on it. Types are inferred, which takes a pass over text files,
     unless ``schema`` declares them. ``format_column`` names a column to add with each row's format.
     """
-    entries = list_data_files(spark, path)
+    size_shuffles(spark, [path])
+    return read_files(spark, list_data_files(spark, path), path, schema, format_column)
+
+
+def read_files(
+    spark: SparkSession,
+    entries: Sequence[files.Entry],
+    path: str,
+    schema: T.StructType | None = None,
+    format_column: str | None = None,
+) -> Source:
+    """:func:`read_source` for some of the data files at ``path``."""
     scans = _scans(spark, entries)
     if schema is None:
         tables = _read_inferred(spark, scans)
     else:
-        tables = {scan: conform(scan.read_without_inference(spark, schema), schema) for scan in scans}
+        declared = side_by_side(spark, lambda scan: conform(scan.read_without_inference(spark, schema), schema), scans)
+        tables = dict(zip(scans, declared)) or {Scan("parquet", ()): small_table(spark, [], schema.toDDL())}
     if not tables:
         raise NoDataError(f"the data files at {path} are empty or unreadable")
     if format_column:
         tables = {scan: table.withColumn(format_column, F.lit(scan.format)) for scan, table in tables.items()}
     name = entries[0].name if len(entries) == 1 else files.last_segment(path)
     formats = sorted({format_of(entry.name) for entry in entries})
-    return Source(reduce(DataFrame.union, tables.values()), name, ",".join(formats))
+    return Source(reduce(DataFrame.union, tables.values()), name, ",".join(formats), formats != ["parquet"])
 
 
 def as_source(spark: SparkSession, source: Source | str) -> Source:
-    """Let a job take either rows that are already loaded or the path to load them from."""
-    return source if isinstance(source, Source) else read_source(spark, source)
+    """Let a job take either rows that are already loaded or the path to load them from.
+
+    Text files are parsed into the shared folder, so call this inside the job's ``scratch_scope``.
+    """
+    return (source if isinstance(source, Source) else read_source(spark, source)).parsed_once()

@@ -43,6 +43,8 @@ class OutputFolder:
     scored = _place("scored")
     top_anomalies = _place("top_anomalies")
     summary = _place("summary.json")
+    top_per_upload = _place("top_anomalies_per_upload")
+    summaries = _place("summaries")
     alert = _place("alert.txt")
     progress = _place("progress.json")
 
@@ -102,8 +104,16 @@ def run_summary(scored: DataFrame, source_file: str, features: list[str]) -> Run
     """Count a scored table's rows and flags, and stamp the result with the time in UTC."""
     rate = ratio_to_cents(F.col("anomalies") * 100, F.col("total_scored"))
     total, flagged, percent = score_kpis(scored).select("total_scored", "anomalies", rate).first()
-    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-    return RunSummary(total, flagged, percent or 0.0, source_file, features, now)
+    return RunSummary(total, flagged, percent or 0.0, source_file, features, _now())
+
+
+def empty_summary(features: list[str]) -> RunSummary:
+    """The summary of a run that found no clean row to score, and so no manifest."""
+    return RunSummary(features_used=features, completed_at=_now())
+
+
+def _now() -> str:
+    return datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
 
 
 def alert_text(summary: RunSummary, folder: OutputFolder) -> str:

@@ -1,6 +1,6 @@
 """Bring tables whose types were inferred separately under one schema."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,19 +71,43 @@ def conform(table: DataFrame, schema: T.StructType) -> DataFrame:
     return table.select(*(value(field).alias(field.name) for field in schema))
 
 
-def conform_exactly(table: DataFrame, schema: T.StructType) -> DataFrame:
-    """:func:`conform`, but raise rather than lose a column or alter a value."""
+def _misfits(table: DataFrame, schema: T.StructType) -> list[T.StructField]:
+    """The table's columns with a value that would change in the type that ``schema`` has for them."""
     targets = {field.name.lower(): field.dataType for field in schema}
-    if unknown := [name for name in table.columns if name.lower() not in targets]:
-        raise SchemaMismatchError(f"the stored table has no column {', '.join(unknown)}")
 
     def altered(field: T.StructField) -> Column:
         value, target = column(field.name), targets[field.name.lower()]
         returned = _convert(_convert(value, field.dataType, target), target, field.dataType)
         return F.bool_or(~as_text(returned, field.dataType).eqNullSafe(as_text(value, field.dataType)))
 
-    retyped = [field for field in table.schema if field.dataType != targets[field.name.lower()]]
+    retyped = [field for field in table.schema if field.dataType != targets.get(field.name.lower(), field.dataType)]
     verdicts = table.agg(*map(altered, retyped)).first() if retyped else ()
-    if misfits := [field.name for field, verdict in zip(retyped, verdicts) if verdict]:
-        raise SchemaMismatchError(f"values of {', '.join(misfits)} do not fit the stored table's types")
-    return conform(table, schema)
+    return [field for field, verdict in zip(retyped, verdicts) if verdict]
+
+
+def schema_to_hold(
+    table: DataFrame, stored: T.StructType, may_widen: Callable[[T.DataType, T.DataType], bool]
+) -> T.StructType:
+    """The stored schema, with wider types only where the table's values need them. Raises if that is not allowed."""
+    misfits = {field.name.lower(): field.dataType for field in _misfits(table, stored)}
+
+    def widened(field: T.StructField) -> T.StructField:
+        wider = common_type(field.dataType, misfits[field.name.lower()])
+        if wider == field.dataType or not may_widen(field.dataType, wider):
+            raise SchemaMismatchError(f"values of {field.name} do not fit the stored {field.dataType.simpleString()}")
+        return T.StructField(field.name, wider)
+
+    return T.StructType([widened(field) if field.name.lower() in misfits else field for field in stored])
+
+
+def unknown_columns(table: DataFrame, schema: T.StructType) -> list[T.StructField]:
+    """The table's columns that the schema lacks."""
+    known = {name.lower() for name in schema.names}
+    return [field for field in table.schema if field.name.lower() not in known]
+
+
+def conform_exactly(table: DataFrame, schema: T.StructType) -> DataFrame:
+    """:func:`conform`, but raise rather than lose a column or alter a value."""
+    if unknown := unknown_columns(table, schema):
+        raise SchemaMismatchError(f"the stored table has no column {', '.join(field.name for field in unknown)}")
+    return conform(table, schema_to_hold(table, schema, lambda *_: False))

@@ -5,6 +5,7 @@ so a region named ``007`` is not read as the number 7, and a table without rows
 """
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,16 @@ from txnsieve.errors import NoDataError, SettingError
 from txnsieve.functions.columns import present, quoted
 from txnsieve.operators.joins import broadcast_if_small, join_on
 from txnsieve.sources import files
+from txnsieve.sources.schemas import conform_exactly, schema_to_hold, unknown_columns
 from txnsieve.workspace import materialize
 
 PARTITION_COLUMNS = ("year", "month", "region")
 
 _SCHEMA_FILE = "_table.json"
+_PRUNING_BUCKETS = 65_536
+# The wider types as which Spark reads stored Parquet columns without changing a value.
+_READABLE_AS = dict.fromkeys(("byte", "short", "integer"), ("long", "double", "decimal"))
+_READABLE_AS |= {"long": ("decimal",), "float": ("double",), "decimal": ("decimal",)}
 
 
 def write_schema(spark: SparkSession, folder: str, schema: T.StructType) -> None:
@@ -40,6 +46,26 @@ def check_replaceable(spark: SparkSession, folder: str) -> None:
         raise SettingError(f"{folder} holds {stranger}, which is not part of a table; choose another output folder")
 
 
+def _readable_as(stored: T.DataType, wider: T.DataType) -> bool:
+    if isinstance(wider, T.DecimalType):
+        whole_digits = stored.precision - stored.scale if isinstance(stored, T.DecimalType) else 20
+        if wider.precision - wider.scale < whole_digits:
+            return False
+    return wider.typeName() in _READABLE_AS.get(stored.typeName(), ())
+
+
+def fit_to_table(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows under a schema that also reads the files in ``folder`` unchanged. Raises if there is none.
+
+    Columns that only one side has are null on the other.
+    """
+    spark = rows.sparkSession
+    if read_schema(spark, folder) is None and not files.list_entries(spark, folder):
+        return rows
+    schema = schema_to_hold(rows, read_table(spark, folder).schema, _readable_as)
+    return conform_exactly(rows, T.StructType([*schema, *unknown_columns(rows, schema)]).toNullable())
+
+
 def write_table(
     rows: DataFrame,
     folder: str,
@@ -52,6 +78,8 @@ def write_table(
     The rebalance gathers small partitions into few files and splits large ones over many tasks.
     """
     check_replaceable(rows.sparkSession, folder)
+    if keep_other_partitions:
+        rows = fit_to_table(rows, folder)
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
     if sort_by:
         balanced = balanced.sortWithinPartitions(*partition_by, *sort_by)
@@ -70,29 +98,44 @@ def read_table(spark: SparkSession, folder: str, columns: Sequence[str] | None =
     return table.selectExpr(*map(quoted, columns))
 
 
+def _empty_partitions(spark: SparkSession, folder: str, partition_by: Sequence[str], values: DataFrame) -> None:
+    """Overwrite the partitions with these values by no rows, which dynamic overwriting cannot do."""
+    view, reader = f"table_{uuid.uuid4().hex}", spark.read.schema(read_table(spark, folder).schema)
+    table = reader.option("partitionOverwriteMode", "static").parquet(files.literal(folder))
+    table.createTempView(view)
+    partition = ", ".join(f"{quoted(name)} = ?" for name in partition_by)
+    no_rows = f"SELECT {', '.join(['NULL'] * (len(table.columns) - len(partition_by)))} WHERE false"
+    try:
+        for row in values.toLocalIterator():
+            spark.sql(f"INSERT OVERWRITE {view} PARTITION ({partition}) {no_rows}", list(row))
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def replace_rows(folder: str, old_rows: DataFrame, new_rows: DataFrame, key: str, partition_by: Sequence[str]) -> None:
     """Take ``old_rows`` out of a table, where it has them, and put ``new_rows`` in. Both should be stored.
 
-    ``old_rows`` need only the key and the partition columns. No other partitions are read, and only
-    those that lose or gain a row are rewritten. Overwriting by partition cannot leave a partition
-    empty, so when one loses its last row the whole table is rewritten.
+    ``old_rows`` need only the key and the partition columns. Only partitions that lose or gain a row are
+    rewritten. The scan is pruned by a bounded set of hashes of partition values, however many there are.
     """
-    stored = read_table(new_rows.sparkSession, folder)
+    spark = new_rows.sparkSession
+    stored = read_table(spark, folder)
     # Null and empty text share one folder, so they must count as one partition.
-    partition = F.to_json(F.array(*(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in partition_by)))
+    values = {f"_value_{n}": F.nullif(F.col(name).cast("string"), F.lit("")) for n, name in enumerate(partition_by)}
+    bucket = F.pmod(F.hash(*values), F.lit(_PRUNING_BUCKETS))
+
+    def partitions_of(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(values).select(*values).distinct()
 
-    def partitions_of(rows: DataFrame) -> list[str]:
-        return sorted({row[0] for row in rows.select(*partition_by).distinct().select(partition).collect()})
+    def pruned_to(partitions: DataFrame) -> DataFrame:
+        return stored.withColumns(values).where(bucket.isin(partitions.agg(F.collect_set(bucket)).first()[0]))
 
     keys = broadcast_if_small(old_rows.select(quoted(key)))
-    leaving = join_on(stored.where(partition.isin(partitions_of(old_rows))), keys, [key], "left_semi")
-    touched = partitions_of(leaving.unionByName(new_rows))
-    if not touched:
+    leaving = join_on(pruned_to(partitions_of(old_rows)), keys, [key], "left_semi").drop(*values)
+    touched = materialize(partitions_of(leaving.unionByName(new_rows)), "touched")
+    if touched.isEmpty():
         return
-    staying = join_on(stored.where(partition.isin(touched)), keys, [key], "left_anti")
-    rewritten = materialize(staying.unionByName(new_rows), "partitions")
-    if partitions_of(rewritten) == touched:
-        write_table(rewritten, folder, partition_by, keep_other_partitions=True)
-    else:
-        others = materialize(stored.where(~partition.isin(touched)), "partitions")
-        write_table(others.unionByName(rewritten), folder, partition_by)
+    staying = join_on(pruned_to(touched), broadcast_if_small(touched), list(values), "left_semi").drop(*values)
+    rewritten = materialize(join_on(staying, keys, [key], "left_anti").unionByName(new_rows), "partitions")
+    write_table(rewritten, folder, partition_by, keep_other_partitions=True)
+    _empty_partitions(spark, folder, partition_by, join_on(touched, partitions_of(rewritten), list(values), "left_anti"))

@@ -1,10 +1,13 @@
-"""Take in the files that have landed since the last run, each exactly once.
+"""Take in what has arrived since the last run, exactly once.
 
-Every job here uses the available-now trigger: a call processes what has arrived and returns, so
-run it from an upload notification or a timer. Calling it again after any stop resumes the work.
+Arrivals come from any Structured Streaming source, or from a watched folder. A call processes what is
+there and returns, so run it from an upload notification or a timer. Calling it again after any stop
+resumes the work.
 """
 
+import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,23 +17,51 @@ from txnsieve.errors import SettingError
 from txnsieve.operators.roles import Overrides, infer_roles
 from txnsieve.plans.journal import Journal
 from txnsieve.sources import files
-from txnsieve.sources.formats import CSV_OPTIONS, FORMATS, JSON_OPTIONS
+from txnsieve.sources.formats import FORMATS, format_of
+from txnsieve.sources.landing import read_files
+from txnsieve.sources.literals import small_table
 from txnsieve.sources.outputs import OutputFolder
+from txnsieve.workspace import scratch_scope
 
 _ARRIVAL_BATCH = "arrival_batch"
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class WatchedFolder:
+    """A folder whose data files are read by column name, each in the format of its extension.
+
+    Spark's file streams take one format, match CSV columns by position and never reread a name. So
+    arrivals are found by comparing listings, and are loaded by the readers of the batch jobs.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: T.StructType
+    formats: frozenset[str]
+
+    def list_files(self) -> list[files.Entry]:
+        """The data files that are in the folder now."""
+        return [entry for entry in files.list_entries(self.spark, self.path) if format_of(entry.name) in self.formats]
+
+
+Arrivals = DataFrame | WatchedFolder
+
 
 def watch_folder(
-    spark: SparkSession, landing: str, schema: T.StructType | str, file_format: str = "parquet", **options: str
-) -> DataFrame:
-    """A stream of the files of one format that land in a folder, under a declared schema."""
-    if file_format not in FORMATS.values():
+    spark: SparkSession, landing: str, schema: T.StructType | str, file_format: str | None = None
+) -> WatchedFolder:
+    """Watch a folder under a declared schema, for data files of all formats or only of one."""
+    if file_format not in (None, *FORMATS.values()):
         raise SettingError(f"cannot watch for files of format {file_format}")
-    extensions = [extension for extension, meaning in FORMATS.items() if meaning == file_format]
-    any_case = ["".join(f"[{letter}{letter.upper()}]" for letter in extension) for extension in extensions]
-    defaults = {"csv": CSV_OPTIONS, "json": JSON_OPTIONS}.get(file_format, {})
-    reader = spark.readStream.format(file_format).schema(schema).option("pathGlobFilter", f"*.{{{','.join(any_case)}}}")
-    return reader.options(**{**defaults, **options}).load(landing)
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return WatchedFolder(spark, landing, declared, frozenset([file_format] if file_format else FORMATS.values()))
+
+
+def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType | str, **options: str) -> DataFrame:
+    """A stream of the Parquet files that another job appends to a folder."""
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def drain(stream: DataFrame, table_folder: str, checkpoint: str, partition_by: Sequence[str]) -> DataFrame:
@@ -43,22 +74,47 @@ def drain(stream: DataFrame, table_folder: str, checkpoint: str, partition_by: S
     return stream.sparkSession.read.schema(stream.schema).parquet(table_folder)
 
 
-def take_arrivals(stream: DataFrame, output: str, overrides: Overrides = None, needs: Sequence[str] = ()) -> Journal:
-    """Stage what has arrived and merge it into the journal. ``needs`` names roles beyond id and amount.
+def _take_stream(stream: DataFrame, journal: Journal, folder: OutputFolder) -> None:
+    """Stage the available rows and append them.
 
-    Staged rows are labelled with the journal's next batch number. Until that batch is complete,
-    every restart uses the same label, so rows staged before a stop are picked up with the rest.
+    Staged rows are labelled with the number of deliveries so far. Until theirs is complete, every
+    restart uses the same label, so rows staged before a stop are picked up with the rest.
     """
-    spark, folder = stream.sparkSession, OutputFolder(output)
-    roles = infer_roles(stream, overrides).require(*needs)
-    journal = Journal.open(spark, folder.state) or Journal.start(spark, folder.state, stream.schema, roles)
-    if (journal.roles.columns, journal.schema.simpleString()) != (roles.columns, stream.schema.simpleString()):
-        raise SettingError(f"{output} was started with another schema or other roles; use a new output folder")
-
-    batch = journal.last_batch + 1
-    labelled = stream.withColumn(_ARRIVAL_BATCH, F.lit(batch))
+    label = journal.deliveries + 1
+    labelled = stream.withColumn(_ARRIVAL_BATCH, F.lit(label))
     staged = drain(labelled, files.join(folder.state, "staged"), folder.stream_checkpoint, [_ARRIVAL_BATCH])
-    arrivals = staged.where(F.col(_ARRIVAL_BATCH) == batch).drop(_ARRIVAL_BATCH)
+    arrivals = staged.where(F.col(_ARRIVAL_BATCH) == label).drop(_ARRIVAL_BATCH)
     if not arrivals.isEmpty():
         journal.append(arrivals)
+
+
+def _take_files(watched: WatchedFolder, journal: Journal) -> None:
+    """Append the new files. If one replaces a file taken before, start over from the folder as it is now.
+
+    That needs all files taken before. Once some are archived, a replacement's rows join those it replaces.
+    """
+    listed, taken = watched.list_files(), journal.files_taken()
+    arrived = [entry for entry in listed if taken.get(entry.name) != entry.version]
+    replaced = [entry.name for entry in arrived if entry.name in taken]
+    afresh = bool(replaced) and journal.holds_only_files and set(taken) <= {entry.name for entry in listed}
+    if replaced and not afresh:
+        log.warning("%s: earlier rows stay beside the new ones, as not all arrivals are in the folder", replaced)
+    if entries := listed if afresh else arrived:
+        with scratch_scope(watched.spark):
+            rows = read_files(watched.spark, entries, watched.path, watched.schema).parsed_once().rows
+            journal.append(rows, {entry.name: entry.version for entry in entries}, afresh)
+
+
+def take_arrivals(arrivals: Arrivals, output: str, overrides: Overrides = None, needs: Sequence[str] = ()) -> Journal:
+    """Merge what has arrived into the journal. ``needs`` names roles beyond id and amount."""
+    is_folder, schema, folder = isinstance(arrivals, WatchedFolder), arrivals.schema, OutputFolder(output)
+    spark = arrivals.spark if is_folder else arrivals.sparkSession
+    roles = infer_roles(small_table(spark, [], schema.toDDL()), overrides, probe=False).require(*needs)
+    journal = Journal.open(spark, folder.state) or Journal.start(spark, folder.state, schema, roles)
+    if (journal.roles.columns, journal.schema.simpleString()) != (roles.columns, schema.simpleString()):
+        raise SettingError(f"{output} was started with another schema or other roles; use a new output folder")
+    if is_folder:
+        _take_files(arrivals, journal)
+    else:
+        _take_stream(arrivals, journal, folder)
     return journal

@@ -20,7 +20,7 @@ from txnsieve.plans.journal import Journal
 from txnsieve.sources import files
 from txnsieve.sources.outputs import OutputFolder
 from txnsieve.sources.tables import read_table, write_table
-from txnsieve.streaming.arrivals import take_arrivals
+from txnsieve.streaming.arrivals import Arrivals, take_arrivals
 from txnsieve.workspace import materialize
 
 
@@ -57,7 +57,7 @@ def _update_tallies(signed: DataFrame, keys: dict[str, Column], folder: str, sin
     return read_table(spark, folder)
 
 
-def follow_daily_volume(stream: DataFrame, output: str, overrides: Overrides = None) -> None:
+def follow_daily_volume(stream: Arrivals, output: str, overrides: Overrides = None) -> None:
     """Keep the daily volume report current; a corrected payment stops counting on its old day."""
 
     def update(journal: Journal, since: int) -> None:
@@ -79,7 +79,7 @@ def follow_daily_volume(stream: DataFrame, output: str, overrides: Overrides = N
 
 
 def follow_fraud_merchants(
-    stream: DataFrame, output: str, overrides: Overrides = None, limit: int = RANKED_MERCHANTS
+    stream: Arrivals, output: str, overrides: Overrides = None, limit: int = RANKED_MERCHANTS
 ) -> None:
     """Keep the ranking of suspicious merchant categories current.
 

@@ -12,33 +12,35 @@ from txnsieve.operators.roles import Overrides
 from txnsieve.plans.journal import DELIVERIES, Journal
 from txnsieve.plans.merging import rebuild_clean_table
 from txnsieve.sources.catalog import DEFAULT_DATABASE, register_tables
+from txnsieve.sources.formats import format_of
 from txnsieve.sources.outputs import OutputFolder
 from txnsieve.sources.tables import PARTITION_COLUMNS, replace_rows, write_table
-from txnsieve.streaming.arrivals import take_arrivals
+from txnsieve.streaming.arrivals import Arrivals, take_arrivals
 from txnsieve.workspace import materialize
 
 FILED_UNDER = "filed_under"
 
 
 def ingest_arrivals(
-    stream: DataFrame,
+    stream: Arrivals,
     output: str,
     overrides: Overrides = None,
     database: str = DEFAULT_DATABASE,
     settings: CleanSettings = CleanSettings(),
     source_name: str = "landing",
-    source_format: str = "parquet",
 ) -> None:
     """Keep the clean table, its manifest and its catalog entry equal to a batch run over all arrivals."""
 
     def update(journal: Journal, _: int) -> None:
-        rebuild_clean_table(journal, source_name, source_format, OutputFolder(output), settings)
+        formats = ",".join(sorted(set(map(format_of, journal.files_taken())))) or "stream"
+        rebuild_clean_table(journal, source_name, formats, OutputFolder(output), settings)
 
-    take_arrivals(stream, output, overrides).publish("clean", update, settings)
-    register_tables(stream.sparkSession, output, database)
+    journal = take_arrivals(stream, output, overrides)
+    journal.publish("clean", update, settings)
+    register_tables(journal.spark, output, database)
 
 
-def dedupe_arrivals(stream: DataFrame, output: str, overrides: Overrides = None) -> None:
+def dedupe_arrivals(stream: Arrivals, output: str, overrides: Overrides = None) -> None:
     """Keep a table with the best copy of each id, as delivered, and the number of its ``deliveries``.
 
     The table is partitioned by day, and a refresh rewrites only the days that its arrivals touch.
@@ -46,7 +48,7 @@ def dedupe_arrivals(stream: DataFrame, output: str, overrides: Overrides = None)
     folder = OutputFolder(output).current
 
     def filed(kept: DataFrame) -> DataFrame:
-        delivered = F.struct(*(column(name).alias(own) for name, own in zip(kept.columns, stream.columns)))
+        delivered = F.struct(*(column(name).alias(own) for name, own in zip(kept.columns, stream.schema.names)))
         day = F.concat_ws("-", "year", *(F.lpad(F.col(part).cast("string"), 2, "0") for part in ("month", "day")))
         return place_rows(kept.withColumn("_delivered", delivered)).select(
             "_delivered.*", F.col(DELIVERIES).alias("deliveries"), day.alias(FILED_UNDER)
@@ -62,13 +64,14 @@ def dedupe_arrivals(stream: DataFrame, output: str, overrides: Overrides = None)
     take_arrivals(stream, output, overrides).publish("current", update)
 
 
-def score_arrivals(stream: DataFrame, model_folder: str, output: str, overrides: Overrides = None) -> None:
+def score_arrivals(stream: Arrivals, model_folder: str, output: str, overrides: Overrides = None) -> None:
     """Score arrivals with a saved model, keeping a scored table and one alert per flagged id.
 
     Only the ids that arrived are scored again, unless the model has been replaced. An id whose new
     best copy is invalid leaves both tables, and one that is no longer flagged loses its alert.
     """
-    folder, saved = OutputFolder(output), load_model(stream.sparkSession, model_folder)
+    folder, journal = OutputFolder(output), take_arrivals(stream, output, overrides)
+    saved = load_model(journal.spark, model_folder)
 
     def update(journal: Journal, since: int) -> None:
         scored = materialize(scored_projection(saved.score_kept(journal.added(since))), "scores")
@@ -81,4 +84,4 @@ def score_arrivals(stream: DataFrame, model_folder: str, output: str, overrides:
             else:
                 write_table(rows, table, PARTITION_COLUMNS)
 
-    take_arrivals(stream, output, overrides).publish("scored", update, (saved.model.scaler, saved.model.scale))
+    journal.publish("scored", update, (saved.model.scaler, saved.model.scale))
