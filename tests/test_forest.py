@@ -159,7 +159,7 @@ def test_larger_and_jointly_drawn_forests_hold_the_same_trees(spark):
 
 def test_features_follow_the_columns(table):
     def names(schema):
-        return feature_names(table([], schema))
+        return feature_names(table([], schema).columns)
 
     assert names("amount double") == ["amount_z_fallback"]
     assert names("amount double, amount_bucket string") == ["amount_bucket_enc", "amount_z_fallback"]

@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -22,14 +23,16 @@ from tests.support import (
 )
 from txnsieve import session, workspace
 from txnsieve.errors import MissingRolesError, NoDataError, SchemaMismatchError, SettingError
+from txnsieve.model.scoring import run_scoring
 from txnsieve.operators.etl import run_etl
 from txnsieve.plans import end_to_end
 from txnsieve.plans.cleaning import clean_source, quarantine_source, unify_sources
 from txnsieve.plans.merging import merge_upload
 from txnsieve.plans.scoring import score_clean_table
-from txnsieve.queries.feeds import CARD_CLEANING_SQL, WIDE
-from txnsieve.queries.scoring import upload_to_results
-from txnsieve.sources.landing import Source
+from txnsieve.queries.feeds import CARD_CLEANING_SQL, CARDS, WIDE
+from txnsieve.queries.reports import card_velocity
+from txnsieve.queries.scoring import run_summary, upload_to_results
+from txnsieve.sources.landing import Source, read_source
 from txnsieve.sources.outputs import OutputFolder, read_manifest, read_summary
 from txnsieve.sources.tables import PARTITION_COLUMNS, read_table, write_table
 
@@ -284,5 +287,77 @@ def test_shuffles_grow_with_the_input(spark, landing, monkeypatch):
         session.size_shuffles(spark, [landing])
         assert spark.conf.get(setting) == "9"
         spark.conf.unset(setting)
-        session.size_shuffles(spark, [landing])
+        read_source(spark, landing)
         assert int(spark.conf.get(setting)) == Path(landing, "cards.csv").stat().st_size // 100
+
+
+@pytest.mark.parametrize("job", [clean_source, end_to_end.process_upload])
+def test_a_csv_source_is_scanned_three_times(spark, tmp_path, folder, job):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+        return statistics.getLong("bytesRead") if statistics else 0
+
+    # The padding shrinks to almost nothing in Parquet, so that only scans of the text count.
+    source = tmp_path / "padded.csv"
+    source.write_text("id,amount,time,type,pad\n" + "".join(f"{n},5,{n},a,{'x' * 4000}\n" for n in range(3000)))
+    before = bytes_read()
+    job(spark, str(source), folder.root)
+    assert round((bytes_read() - before) / source.stat().st_size) == 3
+
+
+def test_kept_partitions_stay_readable_when_the_next_upload_has_another_schema(spark, table, cards, folder):
+    def score(source):
+        clean_source(spark, source, folder.root)
+        score_clean_table(spark, folder.root, folder.root, keep_other_partitions=True)
+        return read_table(spark, folder.scored)
+
+    def narrow(kind, key, month):
+        return Source(table([(key, 5.0, month * MONTH)], f"id {kind}, amount double, time bigint"), "narrow")
+
+    score(narrow("int", -1, 1))
+    earlier = score(cards([(2**40, 0, 5, 9.0, "W", 1, 1, 2), *card_rows(40)])).toArrow()
+    assert earlier.num_rows == 42 and {"geo_flag", "product_code"} < set(earlier.column_names)
+    assert_rows(score(narrow("int", -2, 2)).where("transaction_id <> -2"), earlier)
+
+    stored, summary = data_files(folder.scored), read_summary(spark, folder)
+    with pytest.raises(SchemaMismatchError):
+        score(narrow("string", "abc", 3))
+    assert (data_files(folder.scored), read_summary(spark, folder)) == (stored, summary)
+
+
+def test_merging_widens_number_types_unless_a_stored_value_would_change(spark, table, folder):
+    def merge(rows, schema):
+        return merge_upload(spark, Source(table(rows, schema), "upload"), folder.root)
+
+    merge([(1, 10, 0), (2, 20, 2**53 + 1)], "id int, amount int, note bigint")
+    changes = merge([(1, 10.5), (2**40, 7.0)], "id bigint, amount double")
+    assert_rows(changes, [(1, "updated", 10.0, 10.5), (2**40, "inserted", None, 7.0)])
+    with pytest.raises(SchemaMismatchError):
+        merge([(3, 1, 0.5)], "id int, amount int, note double")
+    merge([(3, 1)], "id int, amount int")
+    expected = [(1, 10.5, None), (2, 20.0, 2**53 + 1), (3, 1.0, None), (2**40, 7.0, None)]
+    assert_rows(read_table(spark, folder.clean, ["transaction_id", "amount", "note"]), expected)
+
+
+def test_scores_do_not_depend_on_the_width_of_the_ids(table):
+    def scores(kind):
+        raw = table(card_rows(600), CARD_COLUMNS.replace("TransactionID bigint", f"TransactionID {kind}"))
+        return run_scoring(run_etl(raw).rows).rows.select("transaction_id", "raw_score")
+
+    assert_rows(scores("int"), scores("bigint"))
+
+
+def test_a_feed_without_clean_rows_has_a_summary_of_zeros(spark, cards, tmp_path):
+    cards([(1, 0, 1, 0.0, "W", 1, 1, 1)]).rows.write.parquet(str(tmp_path / f"{CARDS}.parquet"))
+    assert_rows(run_summary(spark, str(tmp_path)).drop("features_used"), [(0, 0, 0.0, "unknown")])
+
+
+def test_card_velocity_stores_no_card_number(spark, cards, tmp_path):
+    # A made-up card number.
+    card = 4000_0000_0000_0002
+    cards([(n, 0, n, 5.0, "W", card, 1, 1) for n in range(3)]).rows.write.parquet(str(tmp_path / f"{CARDS}.parquet"))
+    with workspace.scratch_scope(spark):
+        assert_rows(card_velocity(spark, str(tmp_path)).select("last_hour_count"), [(1,), (2,), (3,)])
+        shared = Path(workspace.new_folder(spark, "probe")).parent
+        stored = [repr(pq.read_table(path).to_pylist()) for path in shared.rglob("*.parquet")]
+    assert stored and not any(str(card) in rows for rows in stored)

@@ -69,6 +69,13 @@ def id_number(identifier: Column, dtype: T.DataType) -> Column:
     return F.coalesce(whole, F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint"))
 
 
+def id_hash(identifier: Column, salt: int | str) -> Column:
+    """A random number per id. A whole number gets the same one in every type that a reader may infer for it."""
+    is_whole = F.typeof(identifier).rlike(r"^(?:tiny|small|)int$|^decimal\(\d+,0\)$")
+    whole = F.when(is_whole, identifier.cast("string").try_cast("bigint"))
+    return F.when(whole.isNotNull(), F.xxhash64(F.lit(salt), whole)).otherwise(F.xxhash64(F.lit(salt), identifier))
+
+
 def date_of_id(number: Column) -> dict[str, Column]:
     """A month and day that spread rows without a time evenly over the partitions."""
     return {

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from txnsieve.functions.columns import column
 from txnsieve.functions.numeric import stable_mean
-from txnsieve.model.features import feature_columns, feature_matrix
+from txnsieve.model.features import FEATURES, feature_columns, feature_matrix
 from txnsieve.model.forest import ForestSettings, mean_paths
 from txnsieve.model.scoring import Scoring, TrainingSet, flag_level, measure_scales
 from txnsieve.operators.quantiles import exact_quantiles
 from txnsieve.operators.reports import LABEL
+from txnsieve.sources.literals import small_table
 from txnsieve.workspace import materialize
 
 SWEEP_PER_MILLE = (5, 10, 20, 50, 100)
@@ -96,27 +97,30 @@ def forest_convergence(
     max_steps: int = 10,
     tolerance: float = 0.002,
     settings: ForestSettings = ForestSettings(),
+    steps_per_pass: int = 2,
 ) -> DataFrame:
     """How far raw scores move each time ``step`` trees are added, up to the step where they settle.
 
-    Trees are cheap and passes over the table are not. So all candidate trees are grown first, and
-    a single pass measures every step.
+    A pass grows and scores the trees of a few steps, and stores each row's running total of mean paths
+    for the next. No tree is scored twice, and no pass follows the step that settles.
     """
     training = TrainingSet.prepare(clean)
-    forest = training.grow(replace(settings, n_trees=step * max_steps))
-    running = enumerate(accumulate(mean_paths(forest.split(step))), 1)
-    scores = training.rows.select(*(forest.raw_score(total / n).alias(f"score_{n}") for n, total in running))
-    changes = [stable_mean(F.abs(later - earlier)) for earlier, later in pairwise(map(F.col, scores.columns))]
-    records = [
-        {"round_no": F.lit(n), "trees": F.lit(n * step), "rows_scored": F.count("*"), "mean_change": change}
-        for n, change in enumerate([F.lit(None).cast("double"), *changes], 1)
-    ]
-    settled = F.coalesce(F.col("mean_change") < tolerance, F.lit(False))
-    earlier_steps = Window.orderBy("round_no").rowsBetween(Window.unboundedPreceding, -1)
-    steps = _as_rows(scores, records).withColumns(
-        {"converged": settled, "needless": F.count_if(settled).over(earlier_steps) > 0}
-    )
-    return steps.where(~F.col("needless")).drop("needless")
+    rows, steps = training.rows.select("transaction_id", FEATURES, F.lit(0.0).alias("total_0")), []
+    schema = "round_no int, trees int, rows_scored bigint, mean_change double, converged boolean"
+    for done in range(0, max_steps, steps_per_pass):
+        numbers = range(done, min(done + steps_per_pass, max_steps) + 1)
+        forest = replace(training, rows=rows).grow(replace(settings, n_trees=step * numbers[-1]), step * done)
+        totals = accumulate(mean_paths(forest.split(step)), initial=F.col(f"total_{done}"))
+        named = (total.alias(f"total_{number}") for number, total in zip(numbers, totals))
+        rows = materialize(rows.select("transaction_id", FEATURES, *named), "paths")
+        scores = (forest.raw_score(F.try_divide(f"total_{number}", F.lit(number))) for number in numbers)
+        changes = rows.agg(*(stable_mean(F.abs(later - earlier)) for earlier, later in pairwise(scores))).first()
+        for number, change in zip(numbers[1:], changes):
+            is_settled = change is not None and change < tolerance
+            steps.append((number, number * step, training.row_count, change, is_settled))
+            if is_settled:
+                return small_table(clean.sparkSession, steps, schema)
+    return small_table(clean.sparkSession, steps, schema)
 
 
 def seed_stability(clean: DataFrame, runs: int = 5, settings: ForestSettings = ForestSettings()) -> DataFrame:

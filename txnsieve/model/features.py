@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnsieve.errors import NoDataError
-from txnsieve.functions.columns import has, present
+from txnsieve.functions.columns import present
 from txnsieve.functions.numeric import EPSILON, finite_or_zero, stable_mean
 from txnsieve.functions.payments import BUCKETS
 
@@ -65,9 +65,9 @@ def _measure(table: DataFrame, values: Mapping[str, Column]) -> Statistics:
     return {name: moments(*measured) for name, measured in zip(values, found)}
 
 
-def feature_names(clean: DataFrame) -> list[str]:
-    """The features that a clean table's columns allow."""
-    names = [name for name, inputs in FEATURE_INPUTS.items() if has(clean, *inputs)]
+def feature_names(columns: Sequence[str]) -> list[str]:
+    """The features that a clean table with these columns allows."""
+    names = [name for name, inputs in FEATURE_INPUTS.items() if set(inputs) <= set(columns)]
     if not names:
         raise NoDataError("no model feature can be built: the table needs at least an amount column")
     regular = [name for name in names if name != FALLBACK_FEATURE]
@@ -100,22 +100,24 @@ def amount_bucket_enc(bucket: Column) -> Column:
     return F.greatest(F.array_position(F.lit(list(BUCKETS)), bucket) - 1, F.lit(0))
 
 
-def _feature(name: str, amounts: Statistics) -> Column:
-    if name == "amount_z_score":
-        return amount_z_score(amounts)
-    if name == FALLBACK_FEATURE:
-        return amount_z_fallback(amounts)
+def row_feature(name: str) -> Column:
+    """One of the features that need no statistics."""
     source = F.col(FEATURE_INPUTS[name][0])
     encode = {"hour_risk_score": hour_risk_score, "amount_bucket_enc": amount_bucket_enc}.get(name)
     return encode(source) if encode else source
 
 
+def _feature(name: str, amounts: Statistics) -> Column:
+    scale = {"amount_z_score": amount_z_score, FALLBACK_FEATURE: amount_z_fallback}.get(name)
+    return scale(amounts) if scale else row_feature(name)
+
+
 def feature_matrix(clean: DataFrame, amounts: Statistics | None = None, names: Sequence[str] = ()) -> DataFrame:
     """Add the struct ``features``. A value that cannot be computed is 0.
 
     ``amounts`` and ``names`` follow from the table itself unless those of a training table are given.
     """
-    names = names or feature_names(clean)
+    names = names or feature_names(clean.columns)
     amounts = measure_amounts(clean) if amounts is None else amounts
     values = [finite_or_zero(_feature(name, amounts)).alias(name) for name in names]
     return clean.withColumn(FEATURES, F.struct(*values))

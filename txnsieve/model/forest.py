@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from txnsieve.errors import NoDataError, SettingError
+from txnsieve.functions.payments import id_hash
 from txnsieve.model.features import FEATURES, feature_columns
 from txnsieve.model.trees import PATH_UNIT, LeafBoxes, LeafFinder, average_path, grow_tree
 
@@ -56,19 +57,24 @@ class ForestSettings:
             raise SettingError("the seed must not be negative")
 
 
-def _ticket(seed: int) -> Column:
+def ticket(seed: int) -> Column:
     """A random number per id that depends on neither row order nor partitioning."""
-    return F.xxhash64(F.lit(seed), "transaction_id")
+    return id_hash(F.col("transaction_id"), seed)
+
+
+def draws_with_margin(settings: ForestSettings) -> float:
+    """The rows that a forest draws, and a margin of twelve standard deviations more."""
+    draws = settings.n_trees * settings.max_samples
+    return draws + 12 * math.sqrt(draws) + 150
 
 
 def may_be_drawn(row_count: int, settings: ForestSettings) -> Column:
-    """A filter that passes the rows a forest draws, and a margin of twelve standard deviations more.
+    """A filter that passes about that many rows, those with the lowest tickets.
 
     Without it, a top-k of the tickets would send a full set of draws from every partition to one task.
     """
-    draws = settings.n_trees * settings.max_samples
-    share = (draws + 12 * math.sqrt(draws) + 150) / max(row_count, 1)
-    return _ticket(settings.seed) < int(share * 2**64) - 2**63 if share < 1 else F.lit(True)
+    share = draws_with_margin(settings) / max(row_count, 1)
+    return ticket(settings.seed) < int(share * 2**64) - 2**63 if share < 1 else F.lit(True)
 
 
 def _lowest_tickets(rows: DataFrame, wanted: int, seed: int) -> DataFrame:
@@ -77,7 +83,7 @@ def _lowest_tickets(rows: DataFrame, wanted: int, seed: int) -> DataFrame:
     Spark warns about the window without a partition, but it holds no more than ``MAX_DRAWS`` rows.
     """
     order = ["_ticket", "transaction_id"]
-    winners = rows.withColumn("_ticket", _ticket(seed)).orderBy(*order).limit(wanted)
+    winners = rows.withColumn("_ticket", ticket(seed)).orderBy(*order).limit(wanted)
     return winners.withColumn("place", F.row_number().over(Window.orderBy(*order)) - 1).drop("_ticket")
 
 
@@ -98,8 +104,10 @@ def tree_subsamples(rows: DataFrame, row_count: int, settings: ForestSettings =
     ).drop("place", "draw")
 
 
-def fit_isolation_forest(featured: DataFrame, row_count: int, settings: ForestSettings = ForestSettings()) -> DataFrame:
-    """Grow the trees on ``features`` and return the forest as a table with one row per node."""
+def fit_isolation_forest(
+    featured: DataFrame, row_count: int, settings: ForestSettings = ForestSettings(), first_tree: int = 0
+) -> DataFrame:
+    """Grow the trees from ``first_tree`` on, and return them as a table with one row per node."""
     features = feature_columns(featured)
     names, seed, schema = list(features), settings.seed, NODE_SCHEMA
 
@@ -109,8 +117,8 @@ def fit_isolation_forest(featured: DataFrame, row_count: int, settings: ForestSe
 
     rows = featured.select("transaction_id", *(value.alias(name) for name, value in features.items()))
     tasks = min(settings.n_trees, featured.sparkSession.sparkContext.defaultParallelism)
-    samples = tree_subsamples(rows, row_count, settings).select("tree_id", *names).repartition(tasks, "tree_id")
-    return samples.groupBy("tree_id").applyInArrow(grow, from_arrow_schema(schema))
+    samples = tree_subsamples(rows, row_count, settings).where(F.col("tree_id") >= first_tree).select("tree_id", *names)
+    return samples.repartition(tasks, "tree_id").groupBy("tree_id").applyInArrow(grow, from_arrow_schema(schema))
 
 
 @dataclass(frozen=True)

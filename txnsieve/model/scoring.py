@@ -111,9 +111,10 @@ class TrainingSet:
         """The number of rows."""
         return next(iter(self.scaler.values())).count
 
-    def grow(self, settings: ForestSettings) -> Forest:
-        """Fit a forest to the rows."""
-        return Forest.from_nodes(fit_isolation_forest(self.rows, self.row_count, settings), list(self.scaler))
+    def grow(self, settings: ForestSettings, first_tree: int = 0) -> Forest:
+        """Fit a forest to the rows, or only its trees from ``first_tree`` on."""
+        nodes = fit_isolation_forest(self.rows, self.row_count, settings, first_tree)
+        return Forest.from_nodes(nodes, list(self.scaler))
 
     def grow_several(self, variants: Sequence[ForestSettings]) -> list[Forest]:
         """The forests that :meth:`grow` would fit, their rows drawn in one pass."""

@@ -1,4 +1,4 @@
-"""The two array kernels that run inside tasks: grow one isolation tree, and find rows' leaves.
+"""The array kernels that run inside tasks: grow isolation trees, and find rows' leaves.
 
 Trees follow Liu, Ting and Zhou, "Isolation Forest" (ICDM 2008). The module is pickled by value,
 so executors need NumPy and PyArrow but not this package.
@@ -51,6 +51,52 @@ def grow_tree(sample: np.ndarray, names: Sequence[str], seed: int, tree_id: int)
     return nodes
 
 
+def _grow_together(samples: np.ndarray, random: np.random.Generator) -> list[tuple[np.ndarray, ...]]:
+    """Grow one tree per sample, all at once. Per level: its nodes' axes, thresholds, left children and leaf paths.
+
+    A leaf has an infinite threshold and is its own left child on the next level, so all paths are equally long.
+    """
+    trees, size, _ = samples.shape
+    depth_limit = (max(size, 2) - 1).bit_length()
+    further_splits = np.array([average_path(count) for count in range(size + 1)])
+    rows, node_of, depths, levels = np.concatenate(samples), np.repeat(np.arange(trees), size), np.zeros(trees), []
+    for level in range(depth_limit + 1):
+        counts = np.bincount(node_of)
+        nodes, starts = np.arange(len(counts)), np.cumsum(counts) - counts
+        low, high = np.minimum.reduceat(rows, starts), np.maximum.reduceat(rows, starts)
+        axes = np.where(low < high, random.random(low.shape), -1).argmax(axis=1)
+        low, high = low[nodes, axes], high[nodes, axes]
+        splits = (low < high) & (level < depth_limit)
+        thresholds = np.where(splits, np.minimum(random.uniform(low, high), np.nextafter(high, -np.inf)), np.inf)
+        lefts = nodes + np.cumsum(splits) - splits
+        levels.append((axes, thresholds, lefts, depths + further_splits[counts]))
+        node_of = lefts[node_of] + (rows[np.arange(len(rows)), axes[node_of]] > thresholds[node_of])
+        order = np.argsort(node_of, kind="stable")
+        rows, node_of, depths = rows[order], node_of[order], np.repeat(depths + splits, 1 + splits)
+    return levels
+
+
+def score_by_own_forest(pool: np.ndarray, rows: np.ndarray, n_trees: int, max_samples: int, seed: int) -> np.ndarray:
+    """The raw scores of ``rows`` under a forest grown on ``pool``, both standardized by the pool's moments.
+
+    This serves the many small forests of separate uploads, where growing node by node would dominate.
+    """
+    random, size = np.random.default_rng(seed), min(max_samples, len(pool))
+    extent = np.abs(pool).max(axis=0).clip(min=1)
+    mean, sd = (pool / extent).mean(axis=0), (pool / extent).std(axis=0)
+    pool, rows = ((values / extent - mean) / np.where(sd > 0, sd, np.inf) for values in (pool, rows))
+    draws = [random.choice(len(pool), size, False) if size < len(pool) else np.arange(size) for _ in range(n_trees)]
+    *levels, (*_, paths) = _grow_together(pool[np.array(draws)], random)
+    path_units, totals = np.rint(paths / PATH_UNIT).astype(np.int64), np.empty(len(rows), np.int64)
+    for start in range(0, len(rows), _CHUNK_ROWS):
+        chunk = rows[start : start + _CHUNK_ROWS]
+        reached = np.tile(np.arange(n_trees), (len(chunk), 1))
+        for axes, thresholds, lefts, _ in levels:
+            reached = lefts[reached] + (np.take_along_axis(chunk, axes[reached], axis=1) > thresholds[reached])
+        totals[start : start + _CHUNK_ROWS] = path_units[reached].sum(axis=1)
+    return np.exp2(-totals * PATH_UNIT / n_trees / (average_path(size) or 1.0))
+
+
 class LeafBoxes:
     """The leaves of some trees as boxes: a row is in a leaf if ``low < value <= high`` on every axis.
 

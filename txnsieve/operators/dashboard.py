@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnsieve.functions.columns import present
+from txnsieve.functions.payments import id_hash
 from txnsieve.operators.ranking import top_rows, with_rank
 
 # The size and the columns of the review list.
@@ -104,7 +105,7 @@ def amount_vs_score(scored: DataFrame) -> DataFrame:
 
 def scatter_sample(scored: DataFrame, one_in: int = 100) -> DataFrame:
     """All flagged points and a repeatable sample of the others, weighted by the rows they stand for."""
-    drawn = F.pmod(F.xxhash64(F.lit("scatter"), "transaction_id"), F.lit(one_in)) == 0
+    drawn = F.pmod(id_hash(F.col("transaction_id"), "scatter"), F.lit(one_in)) == 0
     points = amount_vs_score(scored).where(_is_flagged() | drawn)
     return points.withColumn("weight", F.when(_is_flagged(), 1).otherwise(one_in))
 

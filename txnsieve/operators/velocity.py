@@ -1,5 +1,7 @@
 """How active a card is around each of its transactions, exact even for a card with most of the rows."""
 
+import secrets
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,6 +9,7 @@ from pyspark.sql import types as T
 from txnsieve.functions.clock import HOUR_SECONDS
 from txnsieve.functions.columns import type_of
 from txnsieve.operators.joins import GROUP_ROWS, GroupTable, group_sizes
+from txnsieve.workspace import materialize
 
 
 def trailing_counts(seconds: DataFrame, span: int) -> DataFrame:
@@ -20,7 +23,7 @@ def trailing_counts(seconds: DataFrame, span: int) -> DataFrame:
     entries = seconds.withColumn("lent", F.explode(F.lit([False, True]))).withColumns(
         {"period": period + F.col("lent").cast("int"), "offset": F.pmod("second", F.lit(span))}
     )
-    so_far = Window.partitionBy("card_number", "period").orderBy("offset")
+    so_far = Window.partitionBy("card", "period").orderBy("offset")
     whole_period = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lent_rows = F.sum(F.when(F.col("lent"), F.col(GROUP_ROWS)).otherwise(0)).over(whole_period)
     net_change = F.sum(F.when(F.col("lent"), -F.col(GROUP_ROWS)).otherwise(F.col(GROUP_ROWS))).over(so_far)
@@ -31,16 +34,18 @@ def trailing_counts(seconds: DataFrame, span: int) -> DataFrame:
 def card_velocity(clean: DataFrame) -> DataFrame:
     """Per transaction, its card's rows in the same hour of the day and in the hour that it ends.
 
-    ``clean`` needs ``card_number`` and is read twice, so it should be stored. All null cards form
-    one group, and times count in whole seconds.
+    ``clean`` needs ``card_number``. Intermediate tables hold only a digest of it, under a key that is
+    never stored. All null cards form one group, and times count in whole seconds.
     """
     if isinstance(type_of(clean, "timestamp"), T.NumericType):
         second = F.floor("timestamp").cast("bigint")
     else:
         second = F.timestamp_diff("SECOND", F.lit("0001-01-01").cast("timestamp_ntz"), F.col("timestamp"))
-    rows = clean.select("transaction_id", "card_number", "transaction_hour", second.alias("second"))
+    card = F.unhex(F.sha2(F.concat(F.lit(secrets.token_hex(16)), F.col("card_number").cast("string")), 256))
+    rows = clean.select("transaction_id", card.alias("card"), "transaction_hour", second.alias("second"))
+    rows = materialize(rows, "cards")
 
-    hour_keys = ["card_number", "transaction_hour"]
+    hour_keys = ["card", "transaction_hour"]
     counted = trailing_counts(group_sizes(rows, [*hour_keys, "second"]), HOUR_SECONDS)
     seconds = GroupTable.store(counted.withColumnRenamed("trailing_rows", "last_hour_count"), [*hour_keys, "second"])
     per_hour = seconds.table.groupBy(*hour_keys).agg(F.sum(GROUP_ROWS).alias(GROUP_ROWS))

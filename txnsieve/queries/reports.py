@@ -7,7 +7,6 @@ from txnsieve.operators.etl import CleanSettings, clean_columns
 from txnsieve.operators.reports import DATE_COLUMNS, LABEL
 from txnsieve.queries import feeds
 from txnsieve.queries.feeds import CARDS, CLEAN_CARDS_SQL, FOLLOWUP, GATEWAY, OVERRIDES, clean_cards, read_feed
-from txnsieve.workspace import materialize
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +107,7 @@ def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ("transaction_id", "card_number", "timestamp", "transaction_hour")
     settings = CleanSettings(keep_card_number=True)
     clean = clean_columns(read_feed(spark, data_dir, CARDS), columns, OVERRIDES[CARDS], settings)
-    return velocity.card_velocity(materialize(clean, "cards"))
+    return velocity.card_velocity(clean)
 
 
 CARD_VELOCITY_SQL = f"""

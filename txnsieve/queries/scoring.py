@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnsieve.model.features import FEATURES, feature_matrix
+from txnsieve.model.features import FEATURES, feature_matrix, feature_names
 from txnsieve.model.scoring import CARRIED_COLUMNS, SCORING_INPUTS
 from txnsieve.model.store import load_model
 from txnsieve.operators.dashboard import TOP_ANOMALIES
 from txnsieve.plans import scoring
+from txnsieve.plans.cleaning import clean_source
 from txnsieve.plans.end_to_end import process_upload
 from txnsieve.queries import feeds
 from txnsieve.queries.feeds import CARDS, FOLLOWUP, OVERRIDES, WALLET, WIDE, store_clean
@@ -57,8 +58,15 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored summary of scoring the card feed."""
-    summary = outputs.read_summary(spark, store_scores(spark, data_dir, CARDS))
+    """The stored summary of scoring the card feed; one of zeros if the feed has no clean row."""
+    folder = OutputFolder(new_folder(spark, CARDS))
+    report = clean_source(spark, feeds.feed_source(spark, data_dir, CARDS), folder.root, OVERRIDES[CARDS])
+    if report.clean_count:
+        scoring.score_clean_table(spark, folder.root, folder.root)
+    else:
+        features = feature_names([*report.roles.columns, *report.roles.features])
+        outputs.write_summary(spark, folder, outputs.empty_summary(features))
+    summary = outputs.read_summary(spark, folder)
     row = (
         summary.total_scored,
         summary.anomalies_detected,
@@ -94,7 +102,7 @@ def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
             "anomaly_score",
         )
 
-    finished = page("finished", publish_card_scores(spark, data_dir).root)
+    finished = page("finished", store_scores(spark, data_dir, CARDS).root)
     return finished.union(page("missing", new_folder(spark, "unused")))
 
 
