@@ -7,7 +7,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.awkward_uploads import AWKWARD_FILES
+from tests.awkward_uploads import AWKWARD_CONTENTS, AWKWARD_FILES
 
 NAN, INF = float("nan"), float("inf")
 TEXTS = ["", " ", "é", "é", "😀", "～", 'say "hi", twice', "two\nlines", "back\\slash", "null", "007"]
@@ -40,6 +40,8 @@ ODD_VALUES = {
             "2024-01-01 24:00:00",
             "2024-01-01T00:10:00+05:30",
             "2023-12-31T23:50:00-00:30",
+            "2023-12-31T23:59:59.9999999",
+            "2024-01-01 00:10+05:30",
             "2024-01-01Z",
             "2024-1-1",
             "2024-01-01\n",
@@ -76,6 +78,10 @@ def write_awkward_feeds(source: str, target: str) -> None:
     uploads = pq.read_table(f"{source}/uploads.parquet")
     added = [
         {"upload_id": number, "file_name": name, "uploaded_at": datetime(2024, 1, 1 + number % 2), "body": body}
-        for number, (name, body) in enumerate(AWKWARD_FILES)
+        for number, (name, body) in enumerate([*AWKWARD_FILES, *dict.fromkeys(AWKWARD_CONTENTS).items()])
     ]
     pq.write_table(pa.Table.from_pylist(uploads.to_pylist() + added, uploads.schema), f"{target}/uploads.parquet")
+    contents = pq.read_table(f"{source}/upload_contents.parquet")
+    added = [{"upload_id": n, "content": it} for n, it in enumerate(AWKWARD_CONTENTS.values(), len(AWKWARD_FILES))]
+    contents = pa.Table.from_pylist(contents.to_pylist() + added, contents.schema)
+    pq.write_table(contents, f"{target}/upload_contents.parquet")

@@ -1,5 +1,11 @@
 """Deliberately broken and unusual files, all made up for the tests."""
 
+from datetime import date
+from decimal import Decimal
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 CARD_HEADER = "TransactionID,isFraud,TransactionDT,TransactionAmt,ProductCD,card1,addr1,addr2"
 MARK = "\N{BYTE ORDER MARK}"
 
@@ -63,4 +69,43 @@ AWKWARD_FILES = [
         '[{"transactionid": " +80 ", "TRANSACTIONDT": "5", "transactionamt": "1e1", "productcd": " x "}]',
     ),
     ("not_whole.json", '[{"transactionid": 81.0, "transactiondt": 5, "transactionamt": 1}]'),
+    (
+        "mixed_case.json",
+        '{"TransactionID": 90001, "transactiondt": 5, "transactionamt": 1}\n'
+        '{"TRANSACTIONAMT": 2, "transactionid": 90002, "transactiondt": 6}',
+    ),
 ]
+
+
+def parquet_bytes(columns: dict) -> bytes:
+    """The content of a Parquet file with these columns."""
+    sink = pa.BufferOutputStream()
+    pq.write_table(pa.table(columns), sink, row_group_size=700)
+    return sink.getvalue().to_pybytes()
+
+
+AWKWARD_CONTENTS = {
+    "all_types.PQ": parquet_bytes(
+        {
+            "unsigned": pa.array([2**64 - 1, None], pa.uint64()),
+            "single": pa.array([0.1, -0.0], pa.float32()),
+            "tiny": pa.array([Decimal("0E-9"), Decimal("-1E-9")], pa.decimal128(38, 9)),
+            "nanos": pa.array([-1, 1_710_037_800_000_001_999], pa.timestamp("ns", "Asia/Tokyo")),
+            "far": [date(1, 1, 1), date(9999, 12, 31)],
+            "coded": pa.array([" é", ""]).dictionary_encode(),
+            "flag": [True, None],
+            "raw": [b"\xff", b""],
+        }
+    ),
+    "floats.parquet": parquet_bytes(
+        {
+            "transactionid": [91001.0, 91001.0, 91002.0, 91002.0, 91003.5, 91004.0],
+            "TransactionDT": pa.array([Decimal("7.00")] * 6),
+            "transactionamt": [float("nan"), 5.0, float("inf"), 5.0, 5.0, 1e-300],
+        }
+    ),
+    "long.parquet": parquet_bytes({"ref": range(2500), "gross": [n % 97 + 1.5 for n in range(2500)]}),
+    "cut_off.pq": parquet_bytes({"id": [1], "amount": [2.0]})[:-9],
+    "text.parquet": b"id,amount\n1,2\n",
+    "null.pq": None,
+}

@@ -1,11 +1,11 @@
 """The upload jobs against a plain file-by-file reading with the standard library."""
 
-import bisect
 import csv
 import json
 import re
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,18 +14,22 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
 
+from tests.awkward_uploads import parquet_bytes
 from tests.support import assert_matches_sql, assert_rows, run_sql
 from txnsieve.errors import MissingRolesError, NoDataError
 from txnsieve.operators.etl import run_etl
 from txnsieve.operators.roles import ROLE_KEYWORDS
 from txnsieve.plans import uploads as jobs
+from txnsieve.plans.cleaning import clean_source
 from txnsieve.queries import uploads as queries
 from txnsieve.queries.feeds import CARD_CLEANING_SQL, UPLOADS, read_feed
 from txnsieve.sources.outputs import OutputFolder
-from txnsieve.streaming.arrivals import watch_folder
+from txnsieve.sources.tables import read_table
+from txnsieve.streaming.arrivals import parquet_stream
 from txnsieve.streaming.intake import take_in_uploads
 from txnsieve.uploads import records
-from txnsieve.uploads.json_bodies import cut_body, decode_block
+from txnsieve.uploads.discovery import uploads_in_folder
+from txnsieve.uploads.json_bodies import read_body
 
 UPLOAD_COLUMNS = "upload_id bigint, file_name string, uploaded_at timestamp_ntz, body string"
 
@@ -46,6 +50,9 @@ class File:
     def values(self, index):
         return [record.get(index) for record in self.records]
 
+    def named(self, record, name):
+        return next((value for index, value in record.items() if self.columns[index].lower() == name), None)
+
     def index_of(self, name):
         lowered = [column.lower() for column in self.columns]
         return lowered.index(name) if name in lowered else None
@@ -80,6 +87,16 @@ def read_files(folder, extensions=(".csv", ".json")):
             yield File(upload["upload_id"], name, *read((upload["body"] or "").removeprefix("\N{BYTE ORDER MARK}")))
 
 
+def read_parquet_files(folder):
+    names = {row["upload_id"]: row["file_name"] for row in pq.read_table(f"{folder}/uploads.parquet").to_pylist()}
+    for row in pq.read_table(f"{folder}/upload_contents.parquet").to_pylist():
+        if names.get(row["upload_id"], "").lower().endswith((".pq", ".parquet")):
+            try:
+                yield row["upload_id"], pq.read_table(pa.BufferReader(row["content"] or b""))
+            except (pa.ArrowInvalid, OSError):
+                continue
+
+
 def text(value):
     return str(value) if isinstance(value, str) else None
 
@@ -150,27 +167,53 @@ def test_json_members(spark, feeds):
     assert_rows(queries.read_json_uploads(spark, feeds), expected)
 
 
+def test_parquet_values(spark, feeds):
+    def described(cell):
+        value = cell.as_py()
+        if pa.types.is_integer(cell.type) or pa.types.is_decimal(cell.type):
+            kind = "bigint" if pa.types.is_integer(cell.type) else "decimal"
+            return (kind, None, None, None) if value is None else (kind, f"{Decimal(value):f}", float(value), None)
+        if pa.types.is_timestamp(cell.type):
+            micros = value and cell.value * 10**6 // {"ms": 10**3, "us": 10**6, "ns": 10**9}[cell.type.unit]
+            return "timestamp", None, None, pa.scalar(micros, pa.timestamp("us")).as_py()
+        if pa.types.is_date(cell.type):
+            return "timestamp", None, None, value and datetime(value.year, value.month, value.day)
+        if pa.types.is_floating(cell.type):
+            return "double", None, value, None
+        is_text = pa.types.is_string(cell.type) or pa.types.is_dictionary(cell.type)
+        return ("string", value, None, None) if is_text else ("other", None, None, None)
+
+    expected = [
+        (upload_id, record_no, column_no, name, *described(cell))
+        for upload_id, file in read_parquet_files(feeds)
+        for column_no, name in enumerate(file.column_names, 1)
+        for record_no, cell in enumerate(file[name], 1)
+    ]
+    assert_rows(queries.read_parquet_uploads(spark, feeds), expected)
+
+
 JSON_PIECES = ["[", "]", ",", "\n", " ", "\f", "1", '{"a": 1.50}', '{"b": "],", "a": null}', "{}", '{"c":', "}", "NaN"]
 
 
 @settings(max_examples=2000, deadline=None, database=None, derandomize=True)
 @given(pieces=st.lists(st.sampled_from(JSON_PIECES), max_size=7), separator=st.sampled_from(["", ",", "\n"]))
-def test_cutting_json_into_blocks_changes_no_record(pieces, separator):
+def test_json_bodies_give_the_records_of_a_plain_decoder(pieces, separator):
     for body in (separator.join(pieces), f"[{separator.join(pieces)}]"):
         columns, expected = read_json_body(body)
-        names, count, blocks = cut_body(body, block_records=2)
-        found = [record for _, block in blocks for record in decode_block(block)]
-        assert ([name.decode() for name in names], count) == (columns, len(expected))
+        names, _, found = read_body(body)
+        assert [name.decode() for name in names] == columns
         assert [[place - 1 for place in places] for places, _, _ in found] == [list(record) for record in expected]
 
 
-def test_the_deepest_record_that_is_cut_can_be_decoded():
-    def cut(depth):
-        return cut_body('{"a":' + "[" * depth + "]" * depth + "}", block_records=2)
-
-    deepest = bisect.bisect(range(1, 200_000), 0, key=lambda depth: 1 - cut(depth)[1])
-    ((_, block),) = cut(deepest)[2]
-    assert len(decode_block(block)) == 1
+@pytest.mark.parametrize("depth", [2, 2_000, 20_000, 100_000])
+def test_records_of_any_depth_are_read_whole_and_cost_no_other_record(depth):
+    nested = '[{"]":' * depth + '"}"' + "}]" * depth
+    lines = ['{"id": 1}', f'{{"id": 2, "a": {nested}, "b": {{}}}}', '{"id": 3}']
+    expected = [[b"1"], [b"2", nested.encode(), b"{}"], [b"3"]]
+    for body in ("\n".join(lines), f"[{','.join(lines)}]"):
+        found = read_body(body)[2]
+        assert [texts for *_, texts in found] == expected and found[1][1] == ["number", "array", "object"]
+    assert len(read_body("\n".join(lines).replace('"}"', "nope"))[2]) == 2
 
 
 def test_hostile_bodies_do_not_stop_the_job(table):
@@ -217,17 +260,31 @@ def test_validation(spark, feeds):
     assert_rows(queries.validate_uploads(spark, feeds), expected)
 
 
-def test_landing_folder_is_cleaned_as_one_table(spark, feeds, tmp_path):
+def write_current_records(feeds, target, with_parquet):
+    """Store the records of the ready uploads, in the card layout, as the table ``landed``."""
     ready = run_sql(f"FROM ({queries.UPLOAD_STATUS_SQL}) WHERE status = 'ready'", feeds)["upload_id"].to_pylist()
     readers = {"bigint": whole, "double": decimal, "string": text}
     layout = {field.name: readers[field.dataType.simpleString()] for field in T.StructType.fromDDL(queries.CARD_LAYOUT)}
     rows = [
-        {name: read(record.get(file.index_of(name))) for name, read in layout.items()}
+        {name: read(file.named(record, name)) for name, read in layout.items()}
         for file in read_files(feeds)
         if file.upload_id in ready
         for record in file.records
     ]
-    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "landed.parquet")
+
+    def typed(value, read):
+        if value is None or isinstance(value, str):
+            return read(value)
+        return float(value) if read is decimal else int(value) if value % 1 == 0 else None
+
+    for upload_id, file in read_parquet_files(feeds) if with_parquet else ():
+        lowered = file.rename_columns([name.lower() for name in file.column_names]).to_pylist()
+        rows += [{n: typed(it.get(n), read) for n, read in layout.items()} for it in lowered if upload_id in ready]
+    pq.write_table(pa.Table.from_pylist(rows), target / "landed.parquet")
+
+
+def test_landing_folder_is_cleaned_as_one_table(spark, feeds, tmp_path):
+    write_current_records(feeds, tmp_path, with_parquet=False)
     sql = f"""
         WITH {CARD_CLEANING_SQL.format(name="clean", table="landed")}
         SELECT transaction_id, isfraud::INT AS isfraud, amount, product_code, transaction_hour, txn_velocity FROM clean
@@ -272,6 +329,34 @@ def test_each_upload_is_cleaned_as_if_it_were_alone(spark, table, awkward_feeds,
             assert_rows(stored, alone.rows.toArrow().select(stored.columns))
 
 
+def test_files_cleaned_together_equal_the_same_files_cleaned_one_by_one(spark, tmp_path):
+    # The ids and card numbers are made up.
+    ids, cards = [20240101 * 10**12 + n for n in range(10)], [9876543210987654321 + n for n in range(10)]
+    times = ["2024-03-01T10:00:00.250Z", "2024-03-02T23:30+02:00"] * 5
+    contents = {
+        "long_ids.csv": "id,amount,card\n" + "".join(f"{n},5,{card}\n" for n, card in zip(ids, cards)),
+        "long_ids.json": json.dumps([{"id": n, "amount": 5, "card": card} for n, card in zip(ids, cards)]),
+        "times.csv": "id,amount,time\n" + "".join(f"{n},5,{time}\n" for n, time in enumerate(times)),
+        "typed.pq": {"id": list(map(Decimal, ids)), "amount": [Decimal("5.25")] * 10, "date": [date(2024, 3, 2)] * 10},
+        "texts.parquet": {"id": [f"00{n}" for n in range(10)], "amount": ["5"] * 10, "time": times},
+    }
+    landing, output = tmp_path / "in", str(tmp_path / "together")
+    landing.mkdir()
+    for name, content in contents.items():
+        (landing / name).write_bytes(content.encode() if isinstance(content, str) else parquet_bytes(content))
+    (landing / "cases.json").write_text('{"ID": 1, "amount": 5}\n{"Amount": 6, "id": 2}')
+    jobs.clean_uploads_separately(uploads_in_folder(spark, str(landing)), output)
+
+    names = jobs.read_upload_manifests(spark, output).select("upload_id", "source_file")
+    together = read_table(spark, OutputFolder(output).clean).join(names, "upload_id")
+    assert together.where("source_file = 'cases.json'").count() == 2
+    for name in contents:
+        assert clean_source(spark, str(landing / name), str(tmp_path / name)).clean_count == 10
+        alone = read_table(spark, OutputFolder(str(tmp_path / name)).clean)
+        as_text = [f"CAST({column} AS string)" for column in alone.columns]
+        assert_rows(together.where(together.source_file == name).selectExpr(as_text), alone.selectExpr(as_text))
+
+
 def test_every_upload_has_a_manifest_that_counts_its_rows(spark, feeds):
     manifests = queries.upload_manifests(spark, feeds)
     assert_rows(manifests.select("upload_id"), read_feed(spark, feeds, UPLOADS).select("upload_id"))
@@ -285,7 +370,7 @@ def test_intake_stages_each_record_once_across_restarts(spark, awkward_feeds, tm
     uploads, landing, output = read_feed(spark, awkward_feeds, UPLOADS), str(tmp_path / "in"), str(tmp_path / "out")
     for part in ("upload_id % 2 = 0", "upload_id % 2 = 1", "false"):
         uploads.where(part).write.parquet(landing, mode="append")
-        statuses = take_in_uploads(watch_folder(spark, landing, uploads.schema), output)
+        statuses = take_in_uploads(parquet_stream(spark, landing, uploads.schema), output)
 
     readable = {file.upload_id: file for file in read_files(awkward_feeds)}
     expected = []

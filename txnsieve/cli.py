@@ -20,7 +20,12 @@ from txnsieve.plans.cleaning import clean_source, quarantine_source
 from txnsieve.plans.end_to_end import process_upload
 from txnsieve.plans.merging import merge_upload
 from txnsieve.plans.scoring import apply_model, read_for_scoring, score_clean_table, train_model
-from txnsieve.plans.uploads import clean_uploads_separately, read_upload_manifests
+from txnsieve.plans.uploads import (
+    clean_uploads_separately,
+    read_upload_manifests,
+    read_upload_summaries,
+    score_uploads_separately,
+)
 from txnsieve.session import build_session, size_shuffles
 from txnsieve.sources import files
 from txnsieve.sources.catalog import DEFAULT_DATABASE, register_tables
@@ -28,6 +33,7 @@ from txnsieve.sources.landing import read_source
 from txnsieve.sources.outputs import OutputFolder, read_results
 from txnsieve.sources.tables import read_table
 from txnsieve.streaming.arrivals import watch_folder
+from txnsieve.streaming.landing import follow_landing_folder
 from txnsieve.streaming.reports import follow_daily_volume, follow_fraud_merchants
 from txnsieve.streaming.tables import dedupe_arrivals, ingest_arrivals, score_arrivals
 from txnsieve.uploads.discovery import uploads_in_folder
@@ -67,7 +73,7 @@ ARGUMENTS = {
     "--overrides": {"help": 'roles as JSON, for example {"amount": "gross"}'},
     "--database": {"default": DEFAULT_DATABASE, "help": "where the tables are registered"},
     "--schema": {"required": True, "help": "the files' columns, for example 'id bigint, amount double'"},
-    "--format": {"default": "parquet", "choices": ["parquet", "csv", "json"]},
+    "--format": {"choices": ["parquet", "csv", "json"], "help": "take only files of this format"},
     "--trees": {"type": int, "default": ForestSettings.n_trees},
     "--seed": {"type": int, "default": ForestSettings.seed},
     "--contamination": {"type": float, "default": ForestSettings.contamination, "help": "the share of rows to flag"},
@@ -111,11 +117,17 @@ def clean(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def clean_each(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Clean every CSV and JSON file under a folder by its own column types and roles."""
+    """Clean every CSV, JSON and Parquet file under a folder by its own column types and roles."""
     clean_uploads_separately(uploads_in_folder(spark, args.source), args.output)
     _deliver(read_upload_manifests(spark, args.output).groupBy("status").count())
 
 
+def score_each(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score every file that clean-each stored by a forest of its own."""
+    score_uploads_separately(spark, args.cleaned, args.output, _forest(args))
+    _deliver(read_upload_summaries(spark, args.output))
+
+
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the rows that cleaning drops, with their reasons."""
     _deliver(quarantine_source(spark, args.source, args.output, args.overrides).groupBy("reason").count())
@@ -129,8 +141,12 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the clean table up to date with the files that have landed since the last call."""
     stream = watch_folder(spark, args.source, args.schema, args.format)
-    name = files.last_segment(args.source)
-    ingest_arrivals(stream, args.output, args.overrides, args.database, source_name=name, source_format=args.format)
+    ingest_arrivals(stream, args.output, args.overrides, args.database, source_name=files.last_segment(args.source))
+
+
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """As ingest, for many small files that may be broken or be replaced under their names."""
+    follow_landing_folder(spark, args.source, args.schema, args.output, args.overrides, args.database)
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -203,9 +219,11 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], tuple[str, ..
     validate: ("source", "--overrides"),
     clean: ("source", "output", "--overrides"),
     clean_each: ("source", "output"),
+    score_each: ("cleaned", "output", *FOREST_ARGUMENTS),
     quarantine: ("source", "output", "--overrides"),
     merge: ("source", "output", "--overrides"),
     ingest: ("source", "output", "--schema", "--format", "--overrides", "--database"),
+    watch: ("source", "output", "--schema", "--overrides", "--database"),
     follow: ("source", "output", "table", "--schema", "--format", "--overrides", "--model"),
     score: ("cleaned", "output", "--keep-other-partitions", *FOREST_ARGUMENTS),
     train: ("cleaned", "model", *FOREST_ARGUMENTS),

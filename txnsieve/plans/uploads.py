@@ -1,12 +1,14 @@
-"""The cleaning jobs for a table of uploaded files."""
+"""The cleaning and scoring jobs for a table of uploaded files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnsieve.errors import NoDataError
+from txnsieve.model.forest import ForestSettings
 from txnsieve.operators.roles import PLACEMENT_COLUMNS, ROLES, Overrides
 from txnsieve.plans.cleaning import CleaningReport, clean_source
+from txnsieve.session import size_shuffles
 from txnsieve.sources import files
 from txnsieve.sources.landing import Source
 from txnsieve.sources.outputs import OutputFolder
@@ -21,22 +23,32 @@ from txnsieve.sources.tables import (
 from txnsieve.uploads.cleaning import clean_each_upload, upload_manifests
 from txnsieve.uploads.discovery import file_format, ready_uploads
 from txnsieve.uploads.records import records_under_schema
+from txnsieve.uploads.scoring import score_each_upload, top_anomalies_per_upload, upload_summaries
 from txnsieve.workspace import materialize, scratch_scope
 
-_SQL_TYPES = {"bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz", "string": "string"}
+# Decimals may have any number of digits, so they are given back as text.
+_SQL_TYPES = {
+    "bigint": "bigint",
+    "double": "double",
+    "decimal": "string",
+    "timestamp": "timestamp_ntz",
+    "string": "string",
+}
 
 
 def clean_uploads_together(
     uploads: DataFrame, schema: T.StructType, output: str, overrides: Overrides = None, name: str = "uploads"
 ) -> CleaningReport:
-    """Read the current CSV and JSON uploads under one schema, and clean them into one table."""
+    """Read the current uploads under one schema, and clean them into one table."""
     spark = uploads.sparkSession
     with scratch_scope(spark):
         ready = ready_uploads(uploads)
-        formats = set(ready.agg(F.collect_set(file_format())).first()[0]) - {"parquet"}
+        formats = set(ready.agg(F.collect_set(file_format())).first()[0])
+        if "content" not in uploads.columns:
+            formats.discard("parquet")
         if not formats:
-            raise NoDataError(f"{name} holds no current CSV or JSON file")
-        raw = materialize(records_under_schema(ready, schema), "records")
+            raise NoDataError(f"{name} holds no current data file")
+        raw = materialize(records_under_schema(ready, schema).select("record.*"), "records")
         return clean_source(spark, Source(raw, name, ",".join(sorted(formats))), output, overrides)
 
 
@@ -51,21 +63,50 @@ def clean_uploads_separately(uploads: DataFrame, output: str) -> None:
     with scratch_scope(spark):
         cleaned = clean_each_upload(uploads)
         write_table(cleaned.rows, folder.clean, PARTITION_COLUMNS, sort_by=["upload_id"])
-        manifests = upload_manifests(uploads, cleaned.layouts, read_table(spark, folder.clean))
-        check_replaceable(spark, folder.manifests)
-        manifests.write.json(folder.manifests, mode="overwrite")
-        write_schema(spark, folder.manifests, manifests.schema)
+        _write_documents(upload_manifests(uploads, cleaned.layouts, read_table(spark, folder.clean)), folder.manifests)
 
 
-def read_upload_manifests(spark: SparkSession, output: str) -> DataFrame:
-    """The manifests that :func:`clean_uploads_separately` stored."""
-    folder = OutputFolder(output).manifests
+def score_uploads_separately(
+    spark: SparkSession, cleaned: str, output: str, settings: ForestSettings = ForestSettings()
+) -> None:
+    """Score each upload that :func:`clean_uploads_separately` stored by a forest of its own.
+
+    The scored rows and the top anomalies are stored like the clean rows, sorted by ``upload_id``.
+    The summaries are written last, as one JSON dataset.
+    """
+    folder, manifests = OutputFolder(output), read_upload_manifests(spark, cleaned)
+    size_shuffles(spark, [OutputFolder(cleaned).clean])
+    with scratch_scope(spark):
+        scored = score_each_upload(read_table(spark, OutputFolder(cleaned).clean), manifests, settings)
+        write_table(scored, folder.scored, PARTITION_COLUMNS, sort_by=["upload_id"])
+    scored = read_table(spark, folder.scored)
+    write_table(top_anomalies_per_upload(scored), folder.top_per_upload, sort_by=["upload_id", "rank_no"])
+    _write_documents(upload_summaries(scored, manifests), folder.summaries)
+
+
+def _write_documents(rows: DataFrame, folder: str) -> None:
+    check_replaceable(rows.sparkSession, folder)
+    rows.write.json(folder, mode="overwrite")
+    write_schema(rows.sparkSession, folder, rows.schema)
+
+
+def _read_documents(spark: SparkSession, folder: str) -> DataFrame:
     schema = read_schema(spark, folder)
     if schema is None:
-        raise NoDataError(f"there are no upload manifests in {output}")
+        raise NoDataError(f"no finished run has left anything in {folder}")
     return spark.read.schema(schema).json(files.literal(folder))
 
 
+def read_upload_manifests(spark: SparkSession, output: str) -> DataFrame:
+    """The manifests that :func:`clean_uploads_separately` stored."""
+    return _read_documents(spark, OutputFolder(output).manifests)
+
+
+def read_upload_summaries(spark: SparkSession, output: str) -> DataFrame:
+    """The summaries that :func:`score_uploads_separately` stored."""
+    return _read_documents(spark, OutputFolder(output).summaries)
+
+
 def read_upload_table(spark: SparkSession, output: str, upload_id: int) -> DataFrame:
     """One upload's clean table, with the columns, types and features that its manifest lists."""
     is_wanted = F.col("upload_id") == upload_id
@@ -75,7 +116,7 @@ def read_upload_table(spark: SparkSession, output: str, upload_id: int) -> DataF
 
     types = {role: _SQL_TYPES[kind] for role, kind in manifest.role_types.items() if role != "card_number"}
     types["amount"] = "double"
-    if types.get("timestamp") == "string":
+    if manifest.role_types.get("timestamp") == "string":
         types["timestamp"] = "timestamp_ntz"
     roles = [F.col(role).cast(types[role]) for role in ROLES if role in types]
     others = [

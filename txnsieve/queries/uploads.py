@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnsieve.plans.uploads import clean_uploads_separately, clean_uploads_together, read_upload_manifests
+from txnsieve.plans.uploads import (
+    clean_uploads_separately,
+    clean_uploads_together,
+    read_upload_manifests,
+    score_uploads_separately,
+)
 from txnsieve.queries.cleaning import stored_columns
-from txnsieve.queries.feeds import DECIMAL_PATTERN_SQL, UPLOADS, read_feed
+from txnsieve.queries.feeds import DECIMAL_PATTERN_SQL, UPLOAD_CONTENTS, UPLOADS, read_feed
 from txnsieve.sources.outputs import OutputFolder
 from txnsieve.sources.tables import read_table
 from txnsieve.uploads import discovery, layouts, records
@@ -18,6 +23,11 @@ CARD_LAYOUT = """
 """
 
 
+def whole_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads, with the bytes of those that are Parquet files."""
+    return discovery.with_contents(read_feed(spark, data_dir, UPLOADS), read_feed(spark, data_dir, UPLOAD_CONTENTS))
+
+
 def discover_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's format, and whether it is a current data file."""
     return discovery.discover_uploads(read_feed(spark, data_dir, UPLOADS))
@@ -68,6 +78,11 @@ def read_json_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.read_json_uploads(read_feed(spark, data_dir, UPLOADS))
 
 
+def read_parquet_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of every Parquet upload, under that file's own schema."""
+    return records.read_parquet_uploads(whole_uploads(spark, data_dir))
+
+
 def infer_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of each CSV upload."""
     return layouts.infer_upload_schemas(read_feed(spark, data_dir, UPLOADS))
@@ -113,13 +128,24 @@ def etl_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_each_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean rows of every upload, each file cleaned under its own types and roles."""
     folder = OutputFolder(new_folder(spark, UPLOADS))
-    clean_uploads_separately(read_feed(spark, data_dir, UPLOADS), folder.root)
+    clean_uploads_separately(whole_uploads(spark, data_dir), folder.root)
     return read_table(spark, folder.clean).withColumn("other_values", F.to_json("other_values"))
 
 
 def upload_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored manifest of every upload: its outcome, roles, types, features and row counts."""
     output = new_folder(spark, UPLOADS)
-    clean_uploads_separately(read_feed(spark, data_dir, UPLOADS), output)
+    clean_uploads_separately(whole_uploads(spark, data_dir), output)
     nested = ("column_roles", "role_types", "other_columns", "detected_features")
     return read_upload_manifests(spark, output).withColumns({name: F.to_json(name) for name in nested})
+
+
+def score_each_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored scores of every upload, each file cleaned and then scored by a forest of its own."""
+    folder = OutputFolder(new_folder(spark, UPLOADS))
+    clean_uploads_separately(whole_uploads(spark, data_dir), folder.root)
+    score_uploads_separately(spark, folder.root, folder.root)
+    features = F.array_join("features_used", ",").alias("features_used")
+    return read_table(spark, folder.scored).select(
+        "upload_id", "transaction_id", "amount", "total_scored", features, "raw_score", "anomaly_score", "is_anomaly"
+    )

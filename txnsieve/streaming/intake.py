@@ -7,14 +7,14 @@ from txnsieve.sources import files
 from txnsieve.sources.outputs import OutputFolder
 from txnsieve.streaming.arrivals import drain
 from txnsieve.uploads.discovery import file_format
-from txnsieve.uploads.records import explode_records, upload_blocks
+from txnsieve.uploads.records import explode_records, text_blocks
 
 DEAD_LETTER_STATUSES = ("unsupported", "no_records")
 
 
 def _intake_rows(uploads: DataFrame) -> DataFrame:
     """One row per record with its column ``names`` and ``values``, and one per upload without records."""
-    records = explode_records(upload_blocks(uploads), keep_empty_files=True)
+    records = explode_records(text_blocks(uploads), keep_empty_files=True)
     member_names = F.transform("record.places", lambda place: F.get("columns", place - 1))
     staged = records.select(
         "upload_id",

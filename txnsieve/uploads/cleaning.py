@@ -67,16 +67,20 @@ def _layouts(blocks: DataFrame) -> DataFrame:
 
 
 def _typed_cell(kind: Column, index: Column) -> Column:
-    """A record's value in its column's type. The order of the fields sorts cells by value, nulls last."""
+    """A record's value in its column's type. The order of the fields sorts cells by value, nulls last.
+
+    A decimal keeps its digits as written, so long ids and card numbers never pass through a double.
+    """
     text = text_at(index + 1)
     whole = F.when(kind == "bigint", text.cast("bigint"))
-    number = F.when(kind == "double", text.cast("double"))
-    time = F.when(kind == "timestamp", text.cast("timestamp_ntz"))
+    number = F.when(kind.isin("double", "decimal"), text.cast("double"))
+    time = F.when(kind == "timestamp", text.try_cast("timestamp_ntz"))
+    respelled = (value.cast("string") for value in (whole, F.when(kind == "double", number), time))
     return F.struct(
         text.isNull().alias("missing"),
         whole.alias("whole"),
         F.coalesce(whole.cast("double"), number).alias("number"),
-        F.coalesce(whole.cast("string"), number.cast("string"), time.cast("string"), text).alias("text"),
+        F.coalesce(*respelled, text).alias("text"),
     )
 
 
@@ -85,8 +89,14 @@ def _cell(name: str) -> Column:
     return F.get("cells", role_place(name) - 1)
 
 
-def _is_double(cell: Column) -> Column:
-    return cell.whole.isNull() & cell.number.isNotNull()
+def _is_double(name: str) -> Column:
+    return _type_at(role_place(name)) == "double"
+
+
+def _digits(name: str) -> Column:
+    """The text of a cell, and of a whole decimal without the zeros after its point."""
+    text = _cell(name).text
+    return F.when(_type_at(role_place(name)) == "decimal", F.regexp_replace(text, r"\.0*$", "")).otherwise(text)
 
 
 def _typed_records(blocks: DataFrame) -> DataFrame:
@@ -111,8 +121,8 @@ def _best_copies(records: DataFrame) -> DataFrame:
 def _time_and_place() -> dict[str, Column]:
     """Hour, weekend flag and partition values: from the time, the file's own columns, or else the id."""
     key = _cell("transaction_id")
-    number = F.when(_is_double(key), payments.id_number(key.number, T.DoubleType())).otherwise(
-        F.coalesce(key.whole, payments.id_number(key.text, T.StringType()))
+    number = F.when(_is_double("transaction_id"), payments.id_number(key.number, T.DoubleType())).otherwise(
+        F.coalesce(key.whole, payments.id_number(_digits("transaction_id"), T.StringType()))
     )
     year = F.coalesce(F.year("moment"), F.lit(payments.DEFAULT_YEAR))
     derived = {"year": year, **payments.date_of_id(number), "region": payments.region_of_id(number)}
@@ -128,14 +138,14 @@ def _time_and_place() -> dict[str, Column]:
 
 def _row_features(kept: DataFrame) -> DataFrame:
     time, card, first, second = map(_cell, ("timestamp", "card_number", "address_1", "address_2"))
-    mask = F.when(_is_double(card), payments.masked_card(card.number, T.DoubleType()))
+    mask = F.when(_is_double("card_number"), payments.masked_card(card.number, T.DoubleType()))
     values = {
         "timestamp": F.when(time.number.isNotNull(), time.text).otherwise(F.col("moment").cast("string")),
         "address_1": first.text,
         "address_2": second.text,
         "product_code": _cell("product_code").text,
         "other_values": F.transform("passed_through", lambda entry: F.get("cells", entry.place - 1).text),
-        "card_masked": mask.otherwise(payments.masked_card(card.text, T.StringType())),
+        "card_masked": mask.otherwise(payments.masked_card(_digits("card_number"), T.StringType())),
         "geo_flag": F.coalesce(*(first[form] != second[form] for form in ("whole", "number", "text"))).cast("int"),
         "has_product": has_roles(["product_code"]),
         **_time_and_place(),
@@ -144,7 +154,7 @@ def _row_features(kept: DataFrame) -> DataFrame:
 
 
 def clean_each_upload(uploads: DataFrame) -> CleanedUploads:
-    """Clean all CSV and JSON uploads; no file affects the rows of another.
+    """Clean all CSV, JSON and Parquet uploads; no file affects the rows of another.
 
     Features that a file's roles do not allow are null. Its other columns are kept in
     ``other_values``, in the order of its layout's ``passed_through``. Cards appear only masked.
@@ -178,7 +188,7 @@ def upload_manifests(uploads: DataFrame, layouts: DataFrame, clean: DataFrame) -
     )
     status = (
         F.when(F.col("source_format").isNull(), "unsupported")
-        .when(F.col("source_format") == "parquet", "binary")
+        .when(F.col("record_count").isNull(), "no_content")
         .when(F.col("record_count") == 0, "no_records")
         .when(~has_required_roles(), "missing_roles")
         .when(F.col("clean_rows").isNull(), "no_valid_rows")

@@ -1,5 +1,7 @@
 """Which uploads are the landing folder's current data files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from txnsieve.functions.parsing import utc_wall_clock
 from txnsieve.operators.joins import broadcast_if_small
 from txnsieve.sources import files
 from txnsieve.sources.formats import FORMATS
+from txnsieve.sources.literals import small_table
 from txnsieve.workspace import materialize
 
 
@@ -17,42 +20,68 @@ def file_format() -> Column:
     return F.try_element_at(formats, extension)
 
 
+def with_contents(uploads: DataFrame, contents: DataFrame) -> DataFrame:
+    """Give the Parquet uploads their ``content``, by ``upload_id``. The bodies of the others are not shuffled."""
+    is_parquet = file_format().eqNullSafe("parquet")
+    binary = uploads.where(is_parquet).join(contents.select("upload_id", "content").hint("merge"), "upload_id", "left")
+    return uploads.where(~is_parquet).unionByName(binary, allowMissingColumns=True)
+
+
+def _body_and_content() -> list[Column]:
+    """A file's bytes as ``body`` if it is CSV or JSON, and as ``content`` if it is Parquet."""
+    return [
+        F.when(file_format().isin("csv", "json"), F.make_valid_utf8(F.col("content").cast("string"))).alias("body"),
+        F.when(file_format() == "parquet", F.col("content")).alias("content"),
+    ]
+
+
 def uploads_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A file, or the non-empty files under a folder, as a table of uploads. Ids are hashes of the names."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.literal(folder))
     below = F.substr("path", F.lit(len(files.join(files.qualified(spark, folder), "")) + 1))
     name = F.when(below != "", below).otherwise(files.last_segment(folder))
-    text = F.make_valid_utf8(F.col("content").cast("string"))
     return found.withColumn("file_name", name).select(
         F.xxhash64("file_name").alias("upload_id"),
         "file_name",
         utc_wall_clock(F.col("modificationTime")).alias("uploaded_at"),
-        F.when(file_format().isin("csv", "json"), text).alias("body"),
+        *_body_and_content(),
     )
 
 
-def discover_uploads(uploads: DataFrame) -> DataFrame:
-    """Each upload with its format and status: nested, unsupported, replaced by a later one, or ready.
+def files_as_uploads(spark: SparkSession, entries: Sequence[files.Entry]) -> DataFrame:
+    """The ``file_name``, ``body`` and ``content`` of listed files, empty ones included."""
+    found = small_table(spark, [(it.name, None) for it in entries if not it.size], "file_name string, content binary")
+    if paths := [files.literal(entry.path) for entry in entries if entry.size]:
+        filled = spark.read.format("binaryFile").load(paths)
+        found = found.union(filled.select(F.substring_index("path", "/", -1), "content"))
+    return found.select("file_name", *_body_and_content())
+
 
-    The latest upload of each name is joined back by its id, so a much-used name skews nothing.
-    """
+def _with_status(uploads: DataFrame) -> DataFrame:
+    """The latest upload of each name is joined back by its id, so a much-used name skews nothing."""
     newest = F.max_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("upload_id")
     latest = uploads.groupBy("file_name").agg(newest).select("upload_id", F.lit(True).alias("is_latest"))
-    described = uploads.select(
-        "upload_id", "file_name", file_format().alias("file_format"), F.octet_length("body").alias("body_bytes")
-    )
     status = (
         F.when(F.col("file_name").contains("/"), "nested")
-        .when(F.col("file_format").isNull(), "unsupported")
+        .when(file_format().isNull(), "unsupported")
         .when(F.col("is_latest").isNull(), "replaced")
         .otherwise("ready")
     )
-    return described.join(latest, "upload_id", "left").select(
-        "upload_id", "file_name", "file_format", status.alias("status"), F.col("body_bytes").cast("bigint")
-    )
+    return uploads.join(latest, "upload_id", "left").withColumn("status", status)
+
+
+def discover_uploads(uploads: DataFrame) -> DataFrame:
+    """Each upload with its format and status: nested, unsupported, replaced by a later one, or ready."""
+    described = _with_status(uploads.withColumn("body_bytes", F.octet_length("body").cast("bigint")))
+    return described.select("upload_id", "file_name", file_format().alias("file_format"), "status", "body_bytes")
+
+
+def ready_ids(uploads: DataFrame) -> DataFrame:
+    """The ids of the uploads whose status is ready, stored and marked for a join."""
+    ready = _with_status(uploads).where(F.col("status") == "ready").select("upload_id")
+    return broadcast_if_small(materialize(ready, "ready"))
 
 
 def ready_uploads(uploads: DataFrame) -> DataFrame:
     """The uploads whose status is ready, with all their columns."""
-    ready = materialize(discover_uploads(uploads).where(F.col("status") == "ready").select("upload_id"), "ready")
-    return uploads.join(broadcast_if_small(ready), "upload_id", "left_semi")
+    return uploads.join(ready_ids(uploads), "upload_id", "left_semi")

@@ -1,4 +1,4 @@
-"""Cut JSON file bodies into blocks, and decode the blocks, inside tasks.
+"""Decode JSON file bodies into records, once and to any depth, inside tasks.
 
 Spark's JSON functions need a schema, sort member names or respell numbers, and uploads must keep
 all three as written. The module is pickled by value, so executors do not need this package.
@@ -13,29 +13,80 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SPACE = re.compile(r"[ \t\r\n]*")
 _ARRAY_START = re.compile(r"[ \t\r\n]*\[[ \t\r\n]*")
 _AFTER_ELEMENT = re.compile(r"[ \t\r\n]*(?:(?P<more>,)[ \t\r\n]*|\][ \t\r\n]*\Z)")
-_INVALID = (ValueError, RecursionError)
-# Valid JSON never holds this character, which is why RFC 7464 separates JSON texts with it.
-_SEPARATOR = "\x1e"
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|(?P<opens>[\[{])|(?P<closes>[\]}])')
+
+# The names, kinds and texts of an object's members.
+Members = tuple[list[str], list[str], list[bytes | None]]
 
 
 class _Number(str):
     """A JSON number, as written."""
 
 
+class _Object(str):
+    """A JSON object, as written."""
+
+
+class _Array(str):
+    """A JSON array, as written."""
+
+
 _KINDS = {str: "string", _Number: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+_KINDS |= {_Object: "object", _Array: "array"}
 
 
 def _refuse(constant: str):
     raise ValueError(f"{constant} is not JSON")
 
 
-def _array_elements(body: str, start: int, decoder: json.JSONDecoder) -> Iterator[tuple[str, object]]:
-    """The text and value of each element, one at a time. Raises where the array turns out to be invalid."""
+def _decode_deep(body: str, start: int, decoder: json.JSONDecoder) -> tuple[object, int]:
+    """Decode a container that is too deep for recursion; its nested members stay as written.
+
+    Each container is checked when it closes, with every container inside it replaced by its position.
+    """
+
+    def written(first: str, after: str) -> str:
+        return (_Object if body[int(first)] == "{" else _Array)(body[int(first) : int(after)])
+
+    unclosed, position = [(start, [])], start
+    for token in _STRING_OR_BRACKET.finditer(body, start):
+        if token["opens"]:
+            unclosed[-1][1].append(body[position : token.start()])
+            position = token.start()
+            unclosed.append((position, []))
+        elif token["closes"]:
+            first, parts = unclosed.pop()
+            value, position = decoder.decode("".join(parts) + body[position : token.end()]), token.end()
+            unclosed[-1][1].append(f"[{first},{position}]")
+            if len(unclosed) == 1:
+                if isinstance(value, dict):
+                    value = {name: written(*it) if isinstance(it, list) else it for name, it in value.items()}
+                return value, position
+    raise ValueError("a container is never closed")
+
+
+def _value_at(body: str, start: int, decoder: json.JSONDecoder) -> tuple[Members | None, int]:
+    """The members of the value that starts here, if it is an object, and where it ends."""
+
+    def described(value: object, end: int) -> tuple[Members | None, int]:
+        if not isinstance(value, dict):
+            return None, end
+        return (list(value), [_KINDS[type(it)] for it in value.values()], list(map(_text, value.values()))), end
+
+    try:
+        return described(*decoder.raw_decode(body, start))
+    except RecursionError:
+        return described(*_decode_deep(body, start, decoder))
+
+
+def _array_elements(body: str, start: int, decoder: json.JSONDecoder) -> Iterator[Members | None]:
+    """Each element, one at a time. Raises where the array turns out to be invalid."""
     while True:
-        value, end = decoder.raw_decode(body, start)
-        yield body[start:end], value
+        members, end = _value_at(body, start, decoder)
+        yield members
         following = _AFTER_ELEMENT.match(body, end)
         if following is None:
             raise ValueError("the array neither goes on nor ends")
@@ -44,56 +95,46 @@ def _array_elements(body: str, start: int, decoder: json.JSONDecoder) -> Iterato
         start = following.end()
 
 
-def _documents(body: str, decoder: json.JSONDecoder) -> Iterator[tuple[str, object]]:
-    """The text and value of the body if it is one document, or else of each of its valid lines."""
+def _documents(body: str, decoder: json.JSONDecoder) -> Iterator[Members | None]:
+    """The body if it is one document, or else each of its valid lines."""
+
+    def whole(text: str) -> Members | None:
+        members, end = _value_at(text, _SPACE.match(text).end(), decoder)
+        if not _SPACE.fullmatch(text, end):
+            raise ValueError("the document is followed by more")
+        return members
+
     try:
-        yield body, decoder.decode(body)
-    except _INVALID:
-        for line in body.split("\n"):
+        yield whole(body)
+    except ValueError:
+        for line in () if body.lstrip().startswith("[") else body.split("\n"):
             try:
-                yield line, decoder.decode(line)
-            except _INVALID:
+                yield whole(line)
+            except ValueError:
                 continue
 
 
-def cut_body(body: str, block_records: int) -> tuple[list[bytes], int, list[tuple[int, str]]]:
-    """A file's member names, its number of records, and its blocks as ``(first_record, text)``.
+def read_body(body: str, fold_case: bool = False) -> tuple[list[bytes], None, list[tuple]]:
+    """A file's member names, no declared types, and each record as the places, kinds and texts of its members.
 
-    A block's text holds the member names and then the records. Every file has at least one.
+    With ``fold_case``, names that differ only in case are one column, under its first spelling.
     """
-    decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse)
+    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
     array = _ARRAY_START.match(body)
-    members, records = {}, []
+    columns, places_of, records = {}, {}, []
+
+    def place(name: str) -> int:
+        return columns.setdefault(name.lower() if fold_case else name, (len(columns) + 1, name))[0]
+
     try:
-        for text, value in _array_elements(body, array.end(), decoder) if array else _documents(body, decoder):
-            if isinstance(value, dict):
-                members.update(value)
-                records.append(text)
-    except _INVALID:
-        members, records = {}, []
-    names = json.dumps(list(members))
-    blocks = [
-        (start + 1, _SEPARATOR.join([names, *records[start : start + block_records]]))
-        for start in range(0, len(records) or 1, block_records)
-    ]
-    return [_text(name) for name in members], len(records), blocks
-
-
-def decode_block(block: str) -> list[tuple[list[int], list[str], list[bytes | None]]]:
-    """Each record of a block as the places, kinds and texts of its members; none if it is nested too deeply."""
-    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number)
-    names, *records = block.split(_SEPARATOR)
-    place = {name: number for number, name in enumerate(decoder.decode(names), 1)}
-
-    def members(text: str) -> tuple[list[int], list[str], list[bytes | None]]:
-        try:
-            record = decoder.decode(text)
-        except RecursionError:
-            record = {}
-        values = record.values()
-        return [place[name] for name in record], [_KINDS[type(value)] for value in values], list(map(_text, values))
-
-    return list(map(members, records))
+        values = _array_elements(body, array.end(), decoder) if array else _documents(body, decoder)
+        for names, kinds, texts in filter(None, values):
+            if (layout := tuple(names)) not in places_of:
+                places_of[layout] = list(map(place, names))
+            records.append((places_of[layout], kinds, texts))
+    except ValueError:
+        return [], None, []
+    return [_text(name) for _, name in columns.values()], None, records
 
 
 def _json_text(value) -> str:
@@ -108,7 +149,4 @@ def _text(value) -> bytes | None:
     """A string's content or any other value's JSON, in UTF-8. An unpaired surrogate becomes ``?``."""
     if value is None:
         return None
-    try:
-        return (value if isinstance(value, str) else _json_text(value)).encode("utf-8", "replace")
-    except RecursionError:
-        return None
+    return (value if isinstance(value, str) else _json_text(value)).encode("utf-8", "replace")

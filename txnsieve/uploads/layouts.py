@@ -17,11 +17,13 @@ from txnsieve.uploads.records import (
     explode_records,
     place_of,
     scalar_at,
-    upload_blocks,
+    text_blocks,
 )
 
 # One bit for each type that a value rules out. A column takes the first type that no value does.
 _TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
+# A double holds every whole number of fewer digits.
+_LONG_WHOLE_NUMBER = r"[+-]?\d{16,}+"
 
 
 def role_place(role: str) -> Column:
@@ -96,6 +98,13 @@ def _first_type_left(ruled_out: Column) -> Column:
     return F.coalesce(*left, F.lit("string"))
 
 
+def _cleaning_type(ruled_out: Column, has_long_numbers: Column) -> Column:
+    """A column's declared or inferred type, or ``decimal`` where neither bigint nor double would keep its digits."""
+    declared, inferred = F.col("declared_type"), _first_type_left(ruled_out)
+    needs_digits = (inferred == "double") & has_long_numbers & F.coalesce(declared == "bigint", F.lit(True))
+    return F.when(needs_digits, "decimal").when(declared == "other", "string").otherwise(F.coalesce(declared, inferred))
+
+
 def infer_upload_schemas(uploads: DataFrame) -> DataFrame:
     """The narrowest type that fits every value, for each column of each CSV upload."""
     return (
@@ -115,16 +124,17 @@ def profile_files(blocks: DataFrame, roles: Sequence[str]) -> DataFrame:
     Values reach the shuffle only where a role depends on how many distinct ones there are: in files
     whose names give no id, and in columns named like a product. Elsewhere that count is null.
     """
-    text = F.col("text")
+    text, declared = F.col("text"), F.col("declared_type")
     counted = role_place("transaction_id").isNull()
     if "product_code" in roles:
         counted |= _suggests("product_code")(F.col("column_name"))
     cells = _cells_of_every_column(assign_roles(blocks, ["transaction_id"])).withColumn("counted", counted)
-    column_keys = ("upload_id", "record_count", "column_no", "column_name", "counted")
+    column_keys = ("upload_id", "record_count", "column_no", "column_name", "declared_type", "counted")
     values = cells.groupBy(*column_keys, F.when(F.col("counted"), text).alias("value")).agg(
         F.count(text).alias("filled"),
         F.count(parse_decimal(text)).alias("numbers"),
-        F.count_if(parse_decimal(text) > 0).alias("positives"),
+        F.count_if((parse_decimal(text) > 0) | ((declared == "double") & (text == "inf"))).alias("positives"),
+        F.bool_or((F.length(text) > 15) & matches(text, _LONG_WHOLE_NUMBER)).alias("has_long_numbers"),
         F.bit_or(_types_ruled_out(text)).alias("ruled_out"),
     )
     has_gaps = F.sum("filled") < F.col("record_count")
@@ -132,9 +142,9 @@ def profile_files(blocks: DataFrame, roles: Sequence[str]) -> DataFrame:
         F.struct(
             "column_no",
             F.col("column_name").alias("name"),
-            _first_type_left(F.bit_or("ruled_out")).alias("inferred_type"),
+            _cleaning_type(F.bit_or("ruled_out"), F.bool_or("has_long_numbers")).alias("inferred_type"),
             F.sum("filled").alias("filled"),
-            (F.sum("numbers") == F.sum("filled")).alias("all_numbers"),
+            F.coalesce(declared.isin("bigint", "double"), F.sum("numbers") == F.sum("filled")).alias("all_numbers"),
             F.sum("positives").alias("positives"),
             F.when(F.col("counted"), F.count("value") + has_gaps.cast("int")).alias("distinct_values"),
         ).alias("column")
@@ -148,7 +158,7 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
     """For each CSV and JSON upload: its size, its gaps, and whether it has an id and an amount column."""
     record_count = F.col("record_count").cast("bigint")
     filled = F.aggregate("profile.filled", F.lit(0).cast("bigint"), lambda total, count: total + count)
-    return profile_files(upload_blocks(uploads), REQUIRED_ROLES).select(
+    return profile_files(text_blocks(uploads), REQUIRED_ROLES).select(
         "upload_id",
         record_count,
         F.size("columns").alias("column_count"),
@@ -161,7 +171,7 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
 
 def normalize_uploads(uploads: DataFrame) -> DataFrame:
     """The id, amount and time of every record, for the files whose column names reveal the first two."""
-    blocks = assign_roles(upload_blocks(uploads), [*REQUIRED_ROLES, "timestamp"])
+    blocks = assign_roles(text_blocks(uploads), [*REQUIRED_ROLES, "timestamp"])
     usable = blocks.withColumn("records", F.when(has_required_roles(), F.col("records")))
     return explode_records(usable).select(
         "upload_id",

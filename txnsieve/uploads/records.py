@@ -4,9 +4,11 @@ A file's body is cut into *blocks* of up to a thousand records, which are spread
 so that no later step handles a large file in one task. A block carries its file's ``columns`` and
 ``record_count``, so per-file decisions are made once per block and need no join. A record holds
 its ``texts``; a JSON record also holds each member's place among the columns and its kind.
+The blocks of a Parquet file also carry the ``declared`` type of each column.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,11 +19,17 @@ from pyspark.sql.pandas.types import to_arrow_type
 from txnsieve.functions.parsing import matches, parse_decimal, parse_whole
 from txnsieve.sources.formats import BYTE_ORDER_MARK
 from txnsieve.uploads.discovery import file_format
-from txnsieve.uploads.json_bodies import cut_body, decode_block
+from txnsieve.uploads.json_bodies import read_body
+from txnsieve.uploads.parquet_bodies import read_content
 
 BLOCK_RECORDS = 1000
 RECORD_TYPE = "struct<places: array<int>, kinds: array<string>, texts: array<string>>"
 
+_BLOCK_SCHEMA = f"""
+    upload_id bigint, columns array<string>, declared array<string>, record_count int, first_record int,
+    records array<{RECORD_TYPE}>
+"""
+_RECORDS_PER_BATCH = 20_000
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _NEXT_FIELD = rf",({_QUOTED_FIELD}(?=,|\z)|[^,]*+)"
 
@@ -48,9 +56,8 @@ def dense_record(texts: Column) -> Column:
     return F.struct(F.lit(None), F.lit(None), texts).cast(RECORD_TYPE)
 
 
-def _spread_and_parse(cut: DataFrame, records: Column) -> DataFrame:
-    """Spread blocks of unparsed ``content`` over the cluster, and only then turn that into ``records``."""
-    return cut.repartition("upload_id", "first_record").withColumn("records", records).drop("content")
+def _spread(blocks: DataFrame) -> DataFrame:
+    return blocks.repartition("upload_id", "first_record")
 
 
 def csv_blocks(uploads: DataFrame) -> DataFrame:
@@ -61,6 +68,7 @@ def csv_blocks(uploads: DataFrame) -> DataFrame:
     cut = lines.select(
         "upload_id",
         F.coalesce(_csv_fields(F.get("lines", 0)), F.array()).alias("columns"),
+        F.lit(None).cast("array<string>").alias("declared"),
         record_count.alias("record_count"),
         F.transform(starts, lambda start: F.struct(start, F.slice("lines", start + 1, BLOCK_RECORDS))).alias("blocks"),
     )
@@ -70,34 +78,51 @@ def csv_blocks(uploads: DataFrame) -> DataFrame:
         fields = F.slice(_csv_fields(line), 1, F.size("columns"))
         return dense_record(F.transform(fields, lambda field: F.when(field != "", field)))
 
-    return _spread_and_parse(cut, F.transform("content", record))
+    return _spread(cut).withColumn("records", F.transform("content", record)).drop("content")
 
 
-def json_blocks(uploads: DataFrame) -> DataFrame:
-    """The blocks of the JSON uploads, each read as one document or as JSON Lines."""
-    cut_schema = T.StructType.fromDDL(
-        "upload_id bigint, columns array<string>, record_count int, first_record int, content string"
-    )
-    records_type = T.DataType.fromDDL(f"array<{RECORD_TYPE}>")
+def _decoded_blocks(files: DataFrame, read: Callable[[str | bytes], tuple]) -> DataFrame:
+    """The blocks of ``(upload_id, whole file)`` rows, given what finds a file's columns, types and records."""
+    schema = T.StructType.fromDDL(_BLOCK_SCHEMA)
+    block_type = to_arrow_type(schema)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for upload_id, body in zip(batch["upload_id"].to_pylist(), batch["body"]):
-                columns, record_count, blocks = cut_body(body.as_py(), BLOCK_RECORDS)
-                rows += [(upload_id, columns, record_count, *block) for block in blocks]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, to_arrow_type(cut_schema)))
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks, held = [], 0
+        for upload_id, file in (row for batch in batches for row in zip(*batch.columns)):
+            columns, declared, records = read(file.as_py())
+            for start in range(0, len(records) or 1, BLOCK_RECORDS):
+                block = records[start : start + BLOCK_RECORDS]
+                blocks.append((upload_id.as_py(), columns, declared, len(records), start + 1, block))
+                if (held := held + len(block) + 1) > _RECORDS_PER_BATCH:
+                    yield pa.RecordBatch.from_struct_array(pa.array(blocks, block_type))
+                    blocks, held = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(blocks, block_type))
 
-    @F.arrow_udf(records_type)
-    def decode(blocks: pa.Array) -> pa.Array:
-        return pa.array([decode_block(block.as_py()) for block in blocks], to_arrow_type(records_type))
+    return _spread(files.mapInArrow(decode, schema))
 
-    return _spread_and_parse(_bodies(uploads, "json").mapInArrow(cut, cut_schema), decode("content"))
 
+def json_blocks(uploads: DataFrame, fold_case: bool = False) -> DataFrame:
+    """The blocks of the JSON uploads, each read as one document or as JSON Lines.
 
-def upload_blocks(uploads: DataFrame) -> DataFrame:
+    With ``fold_case``, members whose names differ only in case belong to one column.
+    """
+    return _decoded_blocks(_bodies(uploads, "json"), partial(read_body, fold_case=fold_case))
+
+
+def parquet_blocks(uploads: DataFrame) -> DataFrame:
+    """The blocks of the Parquet uploads, whose bytes are in ``content``."""
+    return _decoded_blocks(uploads.where(file_format() == "parquet").select("upload_id", "content"), read_content)
+
+
+def text_blocks(uploads: DataFrame, fold_case: bool = False) -> DataFrame:
     """The blocks of all CSV and JSON uploads."""
-    return csv_blocks(uploads).unionByName(json_blocks(uploads))
+    return csv_blocks(uploads).unionByName(json_blocks(uploads, fold_case))
+
+
+def upload_blocks(uploads: DataFrame) -> DataFrame:
+    """The blocks that cleaning reads: names ignore case, and Parquet counts if the uploads have a ``content``."""
+    blocks = text_blocks(uploads, fold_case=True)
+    return blocks.unionByName(parquet_blocks(uploads)) if "content" in uploads.columns else blocks
 
 
 def explode_records(blocks: DataFrame, keep_empty_files: bool = False) -> DataFrame:
@@ -109,7 +134,7 @@ def explode_records(blocks: DataFrame, keep_empty_files: bool = False) -> DataFr
 
 
 def explode_cells(records: DataFrame) -> DataFrame:
-    """One row per value that a record has: ``column_no``, ``column_name``, ``kind`` and ``text``."""
+    """One row per value that a record has: ``column_no``, ``column_name``, ``kind``, ``text`` and the like."""
     cells = records.select("*", F.posexplode("record.texts").alias("_slot", "text"))
     column_no = F.coalesce(F.get("record.places", "_slot"), F.col("_slot") + 1)
     return cells.withColumns(
@@ -117,8 +142,9 @@ def explode_cells(records: DataFrame) -> DataFrame:
             "column_no": column_no,
             "column_name": F.get("columns", column_no - 1),
             "kind": F.get("record.kinds", "_slot"),
+            "declared_type": F.get("declared", column_no - 1),
         }
-    ).drop("record", "columns", "_slot")
+    ).drop("record", "columns", "declared", "_slot")
 
 
 def _slot_of(place: Column) -> Column:
@@ -131,9 +157,9 @@ def text_at(place: Column) -> Column:
 
 
 def scalar_at(place: Column) -> Column:
-    """:func:`text_at`, but null for a JSON boolean, object or array."""
-    kind = F.coalesce(F.get("record.kinds", _slot_of(place)), F.lit("string"))
-    return F.when(kind.isin("string", "number"), text_at(place))
+    """:func:`text_at`, but null for a boolean or a nested value."""
+    kind = F.coalesce(F.get("record.kinds", _slot_of(place)), F.get("declared", place - 1), F.lit("string"))
+    return F.when(~kind.isin("boolean", "object", "array", "other"), text_at(place))
 
 
 def place_of(name: str) -> Column:
@@ -168,14 +194,36 @@ def read_json_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def records_under_schema(uploads: DataFrame, schema: T.StructType) -> DataFrame:
-    """The records of all uploads as one typed table, by column name. Absent or unreadable values are null."""
+def read_parquet_uploads(uploads: DataFrame) -> DataFrame:
+    """One row per Parquet record and top-level column, with the column's type and its text, number or time."""
+    declared, text = F.col("declared_type"), F.col("text")
+    return explode_cells(explode_records(parquet_blocks(uploads))).select(
+        "upload_id",
+        "record_no",
+        "column_no",
+        "column_name",
+        declared.alias("column_type"),
+        F.when(declared.isin("string", "bigint", "decimal"), text).alias("text_value"),
+        F.when(declared.isin("bigint", "double", "decimal"), text.cast("double")).alias("number_value"),
+        F.when(declared == "timestamp", text.try_cast("timestamp_ntz")).alias("time_value"),
+    )
 
-    def typed(field: T.StructField, place: str) -> Column:
-        text = scalar_at(F.col(place))
-        if isinstance(field.dataType, T.NumericType):
-            text = parse_whole(text) if isinstance(field.dataType, T.IntegralType) else parse_decimal(text)
+
+def records_under_schema(uploads: DataFrame, schema: T.StructType) -> DataFrame:
+    """Each ``record`` of the uploads, typed and matched by column name in any case, with its ``upload_id``.
+
+    Absent or unreadable values are null. A Parquet number keeps its value in any type that holds it.
+    """
+
+    def typed(field: T.StructField, place: Column) -> Column:
+        text, declared = scalar_at(place), F.get("declared", place - 1)
+        if isinstance(field.dataType, T.IntegralType):
+            exact = F.when(declared.isin("double", "decimal"), text.try_cast("decimal(38, 18)"))
+            text = F.coalesce(parse_whole(text), F.when(exact % 1 == 0, exact.try_cast("bigint")))
+        elif isinstance(field.dataType, T.NumericType):
+            text = F.when(parse_decimal(text).isNotNull() | (declared == "double"), F.trim(text))
         return text.try_cast(field.dataType).alias(field.name)
 
     places = {f"_place_{number}": place_of(field.name) for number, field in enumerate(schema)}
-    return explode_records(upload_blocks(uploads).withColumns(places)).select(*map(typed, schema, places))
+    records = explode_records(upload_blocks(uploads).withColumns(places))
+    return records.select("upload_id", F.struct(*map(typed, schema, map(F.col, places))).alias("record"))
