@@ -86,9 +86,9 @@ class WordScoring:
     """
 
     bits: int = 21
-    prior: float = 20.0
-    margin: float = 0.7
-    gap_cost: float = 0.1
+    prior: float = 4.0
+    margin: float = 1.5
+    gap_cost: float = 0.05
 
     def __post_init__(self):
         if not 1 <= self.bits <= MAX_HASH_BITS or min(self.prior, self.margin, self.gap_cost) <= 0:
@@ -117,8 +117,8 @@ class Lexicon:
         bounds = np.searchsorted(words.rows, np.arange(len(texts) + 1))
         segments = []
         for text in map(slice, bounds[:-1], bounds[1:]):
-            starts, ends = words.starts[text], words.ends[text]
-            segments.append([(starts[first], ends[last], score) for first, last, score in maximal_segments(scores[text])])
+            starts, ends, found = words.starts[text], words.ends[text], maximal_segments(scores[text])
+            segments.append([(starts[first], ends[last], score) for first, last, score in found])
         return [np.diff(bounds), pa.array(segments, _SEGMENTS)]
 
 
