@@ -77,6 +77,7 @@ def test_empty_tables_and_unlabelled_ones(odd_docs, no_docs):
     model = fit_language_model(no_docs)
     assert identify_languages(no_docs, model).count() == drop_unidentified(no_docs, model).count() == 0
     assert_rows(identify_languages(odd_docs, model).select("lang_pred", "score").distinct(), [("und", 0.0)])
+    assert drop_unidentified(odd_docs, model).count() == sum(has_letter(row[1]) for row in ODD_DOCUMENTS)
 
 
 def test_a_model_too_large_to_broadcast_is_refused(spark):

@@ -28,7 +28,8 @@ def test_the_query_reaches_its_recall_with_exact_distances(spark, table):
     exact = list(plain_neighbours(vectors, [n for n in vectors if n % 100 == 0]))
     found = queries.nearest_neighbours(spark, data_folder("sf0.1")).collect()
     assert len(found) == len(exact) and recall(table(found, FOUND), table(exact, FOUND)) >= 0.95
-    assert all(row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12) for row in found)
+    for row in found:
+        assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12)
 
 
 def test_factor_one_is_exact_with_ties_and_a_third_of_the_vectors_equal(table):

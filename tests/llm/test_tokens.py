@@ -61,7 +61,8 @@ def test_counts_of_odd_rows_do_not_depend_on_what_is_broadcast(spark, odd_docs,
 
 def test_other_tokenizers_count_as_their_libraries_do(table):
     rows = ODD_DOCUMENTS[3:9]
-    docs, words, pieces = table(rows, DOCUMENT_COLUMNS), *map(TokenizerFile.read, ("word_bpe_49k.json", "piece_bpe_32k.model"))
+    docs = table(rows, DOCUMENT_COLUMNS)
+    words, pieces = map(TokenizerFile.read, ("word_bpe_49k.json", "piece_bpe_32k.model"))
     assert_rows(count_tokens(docs.coalesce(1), words), plain_counts(words, rows))
     model = sentencepiece.SentencePieceProcessor(model_proto=pieces.content)
     expected = [(row[0], len(model.encode(row[1] or ""))) for row in rows]

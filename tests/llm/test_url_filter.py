@@ -48,7 +48,8 @@ def test_each_capture_meets_the_list_of_its_time(spark, table, settings):
     captures = table([(n, f"https://{host}{path}?q=/p", time) for n, host, path, time in pages], CAPTURES)
     with configured(spark, settings):
         judged = judge_captures(captures, table(entries, ENTRIES))
-        assert_rows(judged.select("page_id", "blocked", "pattern"), [(n, *plain_ruling(*p, entries)) for n, *p in pages])
+        expected = [(n, *plain_ruling(*page, entries)) for n, *page in pages]
+        assert_rows(judged.select("page_id", "blocked", "pattern"), expected)
     assert not any(word in plan_of(judged) for word in ("Python", "Cartesian", "NestedLoop"))
 
 

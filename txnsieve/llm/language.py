@@ -25,6 +25,7 @@ UNDETERMINED = "und"
 # Languages times buckets. At four bytes a cell, the broadcast never exceeds 128 MiB.
 MAX_MODEL_CELLS = 2**25
 
+_LETTER = r"\p{L}"
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -72,7 +73,7 @@ class LanguageModel:
         joint = np.array(evidence) + self.log_priors[:, None]
         best = pa.array(self.languages).take(joint.argmax(axis=0))
         posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
-        has_letter = pc.match_substring_regex(texts, r"\pL")
+        has_letter = pc.match_substring_regex(texts, _LETTER)
         return [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posterior, 0.0)]
 
 
@@ -146,7 +147,12 @@ def drop_unidentified(
     min_score: float = 0.5,
     languages: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, that score at least ``min_score`` for one of ``languages`` (by default any)."""
+    """The rows, unchanged, that score at least ``min_score`` for one of ``languages`` (by default any).
+
+    A model without languages cannot judge, so it then rejects only the texts without a letter.
+    """
+    if languages is None and not model.languages:
+        return docs.where(readable_text(text_column).rlike(_LETTER))
     corpus = Corpus.of(docs, id_column, text=readable_text(text_column))
     wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
     is_accepted = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)

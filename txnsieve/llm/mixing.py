@@ -133,7 +133,10 @@ def _tilted(cells: DataFrame, sources: DataFrame, mixture: Mixture) -> DataFrame
         sums = materialize(sums, "newton")
         if sums.where(F.abs(mass - target) > _TOLERANCE * target).isEmpty():
             return tilted
-        bracket = {"low": F.when(mass < target, tilt).otherwise(low), "high": F.when(mass > target, tilt).otherwise(high)}
+        bracket = {
+            "low": F.when(mass < target, tilt).otherwise(low),
+            "high": F.when(mass > target, tilt).otherwise(high),
+        }
         # Solving log(mass) = log(target) has the same root as the dual's gradient, and is nearly linear.
         step = tilt - F.try_divide(F.log(F.try_divide(mass, target)) * mass, "hessian")
         step = F.when((step > low) & (step < high), step).otherwise(F.signum(low) * F.sqrt(low * high))
@@ -177,8 +180,8 @@ def _with_copies(sizes: DataFrame, cells: DataFrame, seed: int) -> DataFrame:
     before = F.sum("count").over(Window.partitionBy(*_CELL).orderBy("slot")) - F.col("count")
     slots = join_on(sizes.groupBy(*slot).count().withColumn("before", before), cells.hint("merge"), _CELL, "inner")
     placed = sizes.withColumn("place", F.row_number().over(Window.partitionBy(*slot).orderBy(lot, *KEY)))
-    is_raised = F.col("before") + F.col("place") <= F.col("raised")
-    return join_on(placed, slots.hint("merge"), slot, "inner").withColumn("copies", F.floor("rate") + is_raised.cast("int"))
+    copies = F.floor("rate") + (F.col("before") + F.col("place") <= F.col("raised")).cast("int")
+    return join_on(placed, slots.hint("merge"), slot, "inner").withColumn("copies", copies)
 
 
 def _plan(corpus: Corpus, mixture: Mixture) -> DataFrame:
@@ -208,7 +211,11 @@ def _sized(docs: DataFrame, id_column: str, text_column: str, source_column: str
 
 
 def plan_mixture(
-    docs: DataFrame, mixture: Mixture, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source"
+    docs: DataFrame,
+    mixture: Mixture,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``rate`` and ``copies``.
 
@@ -221,7 +228,11 @@ def plan_mixture(
 
 
 def mix_sources(
-    docs: DataFrame, mixture: Mixture, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source"
+    docs: DataFrame,
+    mixture: Mixture,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
 ) -> DataFrame:
     """The mixed corpus: every row, unchanged, as many times as ``plan_mixture`` says."""
     corpus = _sized(docs, id_column, text_column, source_column)

@@ -67,8 +67,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
     # The next change is sought within the day and then among the days, so no window holds a whole history.
     next_change = F.lead(start).over(Window.partitionBy("pattern", "day").orderBy(start))
-    days = changes.groupBy("pattern", "day").agg(F.min(start).alias("valid_from"))
-    days = days.select("pattern", "day", F.lead(start).over(Window.partitionBy("pattern").orderBy("day")).alias("later"))
+    later = F.lead(start).over(Window.partitionBy("pattern").orderBy("day")).alias("later")
+    days = changes.groupBy("pattern", "day").agg(F.min(start).alias("valid_from")).select("pattern", "day", later)
     intervals = changes.join(days, ["pattern", "day"]).select(
         "pattern",
         F.element_at(F.lit(list(ACTIONS)), F.col("strength")).alias("action"),
@@ -124,7 +124,8 @@ def _rulings(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _keyed(captures: DataFrame, id_column: str, url_column: str, time_column: str) -> Corpus:
-    return Corpus.of(captures, id_column, url=column(url_column).cast("string"), fetched_at=_time(captures, time_column))
+    url = column(url_column).cast("string")
+    return Corpus.of(captures, id_column, url=url, fetched_at=_time(captures, time_column))
 
 
 def judge_captures(
