@@ -75,5 +75,12 @@ def test_edges_overlaps_and_frequent_triggers(spark, table, length, shard_size):
         assert_rows(found, plain_removal(rows, length))
 
 
+def test_repeats_that_lie_across_the_edges_of_segments(table):
+    passage, edge = prose(8, 40)[:100], 32_768
+    rows = [(0, passage), *((n, prose(10 + n, 7000)[: edge - n] + passage + "é" * (n % 2)) for n in (1, 50, 99, 100))]
+    rows += [(200, prose(9, 7000)[:edge] + passage), (201, "ab" * edge)]
+    assert_rows(remove_repeats(table(rows, "doc_id int, text string").coalesce(2)), plain_removal(rows, 100))
+
+
 def test_an_empty_table(no_docs):
     assert remove_repeats(no_docs).count() == 0

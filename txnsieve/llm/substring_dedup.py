@@ -5,6 +5,7 @@ suffix arrays of a dictionary and a parse. Equal strings also begin with the sam
 share its closing trigger. The order is therefore sharded by trigger, and a phrase whose trigger occurs
 once is never sorted. What is sorted is highly repetitive, where prefix-free parsing pays most.
 
+Long texts are cut into overlapping segments, so no row or task grows with a text's number of phrases.
 Hashes only route phrases; equality is decided on bytes. A trigger too frequent for one shard is
 spread over the cluster, string by string, by an aggregate that combines on the map side.
 """
@@ -26,27 +27,44 @@ from txnsieve.workspace import materialize
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _SPANS_SCHEMA = "spans array<struct<start: int, end: int>>"
 
-# A run stands for the strings that start at ``strings`` consecutive bytes of a document, from ``start``.
+# A segment holds the strings that start in this many bytes of a text, from its ``base``.
+_SEGMENT_BYTES = 32_768
+_SEGMENT = (*KEY, "base")
+
+# A run stands for the strings that start at ``strings`` consecutive bytes of a segment, from ``start``.
 _RUN = ("start", "strings")
 _RUN_SCHEMA = "start int, strings int"
 
 
-def _shared_phrases(texts: DataFrame, parser: Parser, shard_size: int) -> DataFrame:
-    """Per document, the ``phrases`` whose closing trigger occurs more than once in the corpus."""
+def _segments(texts: DataFrame, length: int) -> DataFrame:
+    """The texts in segments, such that every string of ``length`` bytes starts in exactly one."""
+
+    def cut(text: Column) -> Column:
+        def segment(base: Column) -> Column:
+            return F.struct(base.alias("base"), F.substring(text, base + 1, _SEGMENT_BYTES + length - 1).alias("text"))
+
+        last_start = F.greatest(F.length(text) - length, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last_start, F.lit(_SEGMENT_BYTES)), segment)
+
+    return texts.select(*KEY, F.inline(evaluated_once(F.col("text"), cut)))
+
+
+def _shared_phrases(segments: DataFrame, parser: Parser, shard_size: int) -> DataFrame:
+    """Per segment, the ``phrases`` whose closing trigger occurs more than once in the corpus."""
 
     def parse(batches: Batches) -> Iterator[list]:
         for batch in text_slices(batches):
             rows, starts, counts, triggers = parser.phrases(*flat_bytes(batch["text"]))
-            yield [*batch.select(KEY).take(rows).columns, starts.astype(np.int32), counts.astype(np.int32), triggers]
+            yield [*batch.select(_SEGMENT).take(rows).columns, *np.array([starts, counts], np.int32), triggers]
 
-    phrases = map_batches(texts, parse, f"{declared(texts, KEY)}, {_RUN_SCHEMA}, trigger bigint")
+    phrases = map_batches(segments, parse, f"{declared(segments, _SEGMENT)}, {_RUN_SCHEMA}, trigger bigint")
     repeated = group_sizes(phrases, ["trigger"]).where(F.col(GROUP_ROWS) > 1)
     repeated = GroupTable.store(repeated.withColumn("is_frequent", F.col(GROUP_ROWS) > shard_size), ["trigger"])
     phrase = F.struct(*_RUN, "trigger", "is_frequent")
-    return repeated.join_to(phrases, "inner").groupBy(*KEY).agg(F.collect_list(phrase).alias("phrases"))
+    return repeated.join_to(phrases, "inner").groupBy(*_SEGMENT).agg(F.collect_list(phrase).alias("phrases"))
 
 
-def _fragments(texts: DataFrame, shared: DataFrame, length: int, is_frequent: bool) -> DataFrame:
+def _fragments(segments: DataFrame, shared: DataFrame, length: int, is_frequent: bool) -> DataFrame:
     """One row per shared phrase of one kind, with the ``fragment`` of text that holds all its strings."""
 
     def cut(text: Column) -> Column:
@@ -55,8 +73,8 @@ def _fragments(texts: DataFrame, shared: DataFrame, length: int, is_frequent: bo
         )
 
     chosen = shared.withColumn("phrases", F.filter("phrases", lambda phrase: phrase.is_frequent == is_frequent))
-    joined = join_on(texts, chosen.where(F.size("phrases") > 0).hint("merge"), KEY, "inner")
-    return joined.select(*KEY, F.inline(evaluated_once(F.col("text"), cut))).drop("is_frequent", "strings")
+    joined = join_on(segments, chosen.where(F.size("phrases") > 0).hint("merge"), _SEGMENT, "inner")
+    return joined.select(*_SEGMENT, F.inline(evaluated_once(F.col("text"), cut))).drop("is_frequent", "strings")
 
 
 def _first_by_suffix_order(fragments: DataFrame, parser: Parser) -> DataFrame:
@@ -73,16 +91,16 @@ def _first_by_suffix_order(fragments: DataFrame, parser: Parser) -> DataFrame:
             is_first[np.minimum.reduceat(suffix_array, groups)] = 1
             starts, ends = np.flatnonzero(np.diff(is_first, prepend=np.int8(0))).reshape(-1, 2).T
             rows = np.searchsorted(offsets, starts, "right") - 1
-            in_text = batch["start"].to_numpy()[rows] + starts - offsets[rows]
-            yield [*batch.select(KEY).take(rows).columns, in_text.astype(np.int32), (ends - starts).astype(np.int32)]
+            in_segment = batch["start"].to_numpy()[rows] + starts - offsets[rows]
+            yield [*batch.select(_SEGMENT).take(rows).columns, *np.array([in_segment, ends - starts], np.int32)]
 
-    shards = fragments.repartition("trigger").sortWithinPartitions("trigger", *KEY, "start")
-    return map_batches(shards, find, f"{declared(fragments, KEY)}, {_RUN_SCHEMA}")
+    shards = fragments.repartition("trigger").sortWithinPartitions("trigger", *_SEGMENT, "start")
+    return map_batches(shards, find, f"{declared(fragments, _SEGMENT)}, {_RUN_SCHEMA}")
 
 
 def _first_by_aggregate(fragments: DataFrame, length: int) -> DataFrame:
     """The same for frequent triggers: equal fragments are combined, and then equal strings."""
-    earliest = F.min(F.struct(*KEY, "start")).alias("earliest")
+    earliest = F.min(F.struct(*_SEGMENT, "start")).alias("earliest")
     distinct = fragments.groupBy("fragment").agg(earliest)
     steps = F.explode(F.sequence(F.lit(0), F.length("fragment") - length)).alias("step")
     strings = distinct.select("fragment", "earliest.*", steps).withColumn("start", F.col("start") + F.col("step"))
@@ -90,33 +108,56 @@ def _first_by_aggregate(fragments: DataFrame, length: int) -> DataFrame:
     return firsts.select("earliest.*", F.lit(1).alias("strings"))
 
 
-def _removed_spans(shared: pa.StructArray, firsts: pa.StructArray, length: int) -> list[tuple[int, int]]:
-    """The maximal byte ranges of a document under strings that are in a shared run but in no first run."""
-    starts, counts = (np.concatenate([shared.field(name), firsts.field(name)]) for name in _RUN)
-    signs = np.repeat([1, -1], [len(shared), len(firsts)])
-    places, place_of = np.unique(np.concatenate([starts, starts + counts]), return_inverse=True)
-    repeats = np.flatnonzero(np.cumsum(np.bincount(place_of, np.concatenate([signs, -signs]))))
-    if not len(repeats):
-        return []
-    starts, ends = places[repeats], places[repeats + 1] + length - 1
-    is_apart = starts[1:] > ends[:-1]
-    return list(zip(starts[np.append(True, is_apart)].tolist(), ends[np.append(is_apart, True)].tolist()))
-
-
 def _find_spans(batches: Batches, length: int) -> Iterator[list]:
+    """Per segment, the maximal byte ranges under strings that are in a shared run but in no first run."""
+    stride = _SEGMENT_BYTES + 2 * length
     for batch in batches:
-        runs = zip(batch["phrases"], batch["firsts"])
-        spans = [_removed_spans(shared.values, firsts.values, length) for shared, firsts in runs]
-        yield [*batch.select(KEY).columns, pa.array(spans, _SPANS)]
+        edges, steps = [], []
+        for name, step in (("phrases", 1), ("firsts", -1)):
+            starts, counts = (field.to_numpy() for field in batch[name].flatten().flatten())
+            starts = batch[name].value_parent_indices().to_numpy() * stride + starts
+            edges += [starts, starts + counts]
+            steps += [np.full(len(starts), step), np.full(len(starts), -step)]
+        places, place_of = np.unique(np.concatenate(edges), return_inverse=True)
+        repeats = np.flatnonzero(np.cumsum(np.bincount(place_of, np.concatenate(steps))))
+        if len(repeats):
+            starts, ends = places[repeats], places[repeats + 1] + length - 1
+            is_apart = starts[1:] > ends[:-1]
+            spans = np.array([starts[np.append(True, is_apart)], ends[np.append(is_apart, True)]])
+            rows = spans[0] // stride
+            spans += batch["base"].to_numpy()[rows] - rows * stride
+            yield [*batch.select(KEY).take(rows).columns, *spans.astype(np.int32)]
+
+
+def _repeated_spans(segments: DataFrame, parser: Parser, shard_size: int) -> DataFrame:
+    """The ordered ``spans`` of each document that has any. Those of neighbouring segments may overlap."""
+    length = parser.length
+    shared = materialize(_shared_phrases(segments, parser, shard_size), "phrases")
+    firsts = materialize(_first_by_suffix_order(_fragments(segments, shared, length, False), parser), "firsts")
+    if not shared.where(F.array_contains("phrases.is_frequent", True)).isEmpty():
+        firsts = firsts.union(_first_by_aggregate(_fragments(segments, shared, length, True), length))
+    firsts = firsts.groupBy(*_SEGMENT).agg(F.collect_list(F.struct(*_RUN)).alias("firsts"))
+    shared = shared.withColumn("phrases", F.transform("phrases", lambda it: it.dropFields("trigger", "is_frequent")))
+    runs = join_on(shared, firsts.hint("merge"), _SEGMENT, "left").withColumn("firsts", F.coalesce("firsts", F.array()))
+    spans = map_batches(runs, partial(_find_spans, length=length), f"{declared(runs, KEY)}, start int, end int")
+    return spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def _cut_spans(batches: Batches) -> Iterator[list]:
     for batch in text_slices(batches):
-        kept = []
+        merged, kept = [], []
         for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
-            starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)]
-            kept.append(b"".join(text[start:end] for start, end in zip(starts, ends)))
-        yield [batch["doc_id"], np.diff(flat_bytes(batch["text"])[1]), batch["spans"], pa.array(kept, pa.binary())]
+            starts, ends = [], []
+            for span in spans or ():
+                if ends and span["start"] <= ends[-1]:
+                    ends.pop()
+                else:
+                    starts.append(span["start"])
+                ends.append(span["end"])
+            merged.append(list(zip(starts, ends)))
+            kept.append(b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)])))
+        n_bytes = np.diff(flat_bytes(batch["text"])[1])
+        yield [batch["doc_id"], n_bytes, pa.array(merged, _SPANS), pa.array(kept, pa.binary())]
 
 
 def remove_repeats(
@@ -134,20 +175,8 @@ def remove_repeats(
     repeated row is removed like any copy. Other columns are ignored, and an empty table gives no rows.
     ``shard_size``, the most phrases of one trigger in one task, never changes the result.
     """
-    parser = Parser(length)
     corpus = Corpus.of(docs, id_column, text=whole_text(text_column).cast("binary"))
-    texts = corpus.rows.select(*KEY, "text")
-    shared = materialize(_shared_phrases(texts, parser, shard_size), "phrases")
-
-    firsts = materialize(_first_by_suffix_order(_fragments(texts, shared, length, False), parser), "firsts")
-    if not shared.where(F.array_contains("phrases.is_frequent", True)).isEmpty():
-        firsts = firsts.union(_first_by_aggregate(_fragments(texts, shared, length, True), length))
-    firsts = firsts.groupBy(*KEY).agg(F.collect_list(F.struct(*_RUN)).alias("firsts"))
-    shared = shared.withColumn("phrases", F.transform("phrases", lambda it: it.dropFields("trigger", "is_frequent")))
-    runs = join_on(shared, firsts.hint("merge"), KEY, "left").withColumn("firsts", F.coalesce("firsts", F.array()))
-    spans = map_batches(runs, partial(_find_spans, length=length), f"{declared(runs, KEY)}, {_SPANS_SCHEMA}")
-
-    marked = corpus.joined(spans.where(F.size("spans") > 0))
-    marked = marked.select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
+    spans = _repeated_spans(_segments(corpus.rows, length), Parser(length), shard_size)
+    marked = corpus.joined(spans).select("doc_id", "text", "spans")
     schema = f"{declared(marked, ['doc_id'])}, n_bytes bigint, {_SPANS_SCHEMA}, kept binary"
     return map_batches(marked, _cut_spans, schema)
