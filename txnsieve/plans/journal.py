@@ -51,8 +51,8 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, roles: Roles):
         self.spark, self.folder, self.roles = spark, folder, roles
-        numbers = sorted((int(it.name) for it in files.list_entries(spark, files.join(folder, "receipts"))), reverse=True)
-        complete = ((batch, receipt) for batch in numbers if (receipt := self._receipt(batch)))
+        numbers = sorted(int(entry.name) for entry in files.list_entries(spark, files.join(folder, "receipts")))
+        complete = ((batch, receipt) for batch in reversed(numbers) if (receipt := self._receipt(batch)))
         self.last_batch, self._state = next(complete, (0, _Receipt(schema.jsonValue())))
 
     @classmethod
@@ -107,8 +107,8 @@ class Journal:
             repeated = materialize(deliveries.where(F.col(DELIVERIES) > 1), "repeated")
             kept = join_on(dedupe_transactions(rivals.drop(DELIVERIES)), broadcast_if_small(repeated), [_ID], "left")
             self._write("added", batch, kept.fillna({DELIVERIES: 1}).withColumn(_VERSION, F.lit(batch)))
-        only_files = state.holds_only_files and bool(from_files)
-        self._commit(replace(state, deliveries=state.deliveries + 1, holds_only_files=only_files, files=from_files or {}))
+        state = replace(state, files=from_files or {}, holds_only_files=state.holds_only_files and bool(from_files))
+        self._commit(replace(state, deliveries=state.deliveries + 1))
 
     def fold(self, schema: T.StructType | None = None) -> None:
         """Store the kept rows as a snapshot, optionally in the wider types of ``schema``. No value may change."""

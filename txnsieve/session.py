@@ -48,7 +48,7 @@ def size_shuffles(spark: SparkSession, inputs: Sequence[str]) -> None:
         spark.conf.set(_OWN_PARTITIONS_SETTING, needed)
 
 
-def side_by_side[Item, Result](spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+def side_by_side[In, Out](spark: SparkSession, job: Callable[[In], Out], items: Sequence[In]) -> list[Out]:
     """Run independent jobs at the same time, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         runs = [pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job), it) for it in items]

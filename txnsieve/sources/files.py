@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 # How Hadoop prints the status of a file or folder.
 _STATUS = re.compile(
-    r"\{path=(.*?); isDirectory=(true|false)(?:; length=(\d+); replication=\d+; blocksize=\d+)?; modification_time=(\d+)",
+    r"\{path=(.*?); isDirectory=(true|false)"
+    r"(?:; length=(\d+); replication=\d+; blocksize=\d+)?; modification_time=(\d+)",
     re.DOTALL,
 )
 
@@ -59,7 +60,10 @@ def _entries(spark: SparkSession, statuses) -> list[Entry]:
     printed = _STATUS.findall(spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(statuses))
     if len(printed) != len(statuses):
         return list(map(_entry, statuses))
-    return [Entry(path, last_segment(path), kind == "true", int(size or 0), int(at)) for path, kind, size, at in printed]
+    return [
+        Entry(path, last_segment(path), is_folder == "true", int(size or 0), int(modified))
+        for path, is_folder, size, modified in printed
+    ]
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -138,4 +138,5 @@ def replace_rows(folder: str, old_rows: DataFrame, new_rows: DataFrame, key: str
     staying = join_on(pruned_to(touched), broadcast_if_small(touched), list(values), "left_semi").drop(*values)
     rewritten = materialize(join_on(staying, keys, [key], "left_anti").unionByName(new_rows), "partitions")
     write_table(rewritten, folder, partition_by, keep_other_partitions=True)
-    _empty_partitions(spark, folder, partition_by, join_on(touched, partitions_of(rewritten), list(values), "left_anti"))
+    emptied = join_on(touched, partitions_of(rewritten), list(values), "left_anti")
+    _empty_partitions(spark, folder, partition_by, emptied)

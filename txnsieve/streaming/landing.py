@@ -50,7 +50,8 @@ def _refresh(
         size_shuffles(spark, [folder.state])
         with scratch_scope(spark):
             records = staged.where(F.col("part") == "records").join(ready_ids(uploads), "upload_id", "left_semi")
-            publish_clean(clean_with_roles(records.select("record.*"), roles, settings), name, ",".join(formats), folder)
+            cleaned = clean_with_roles(records.select("record.*"), roles, settings)
+            publish_clean(cleaned, name, ",".join(formats), folder)
         files.write_document(spark, folder.progress, progress)
     register_tables(spark, folder.root, database)
 

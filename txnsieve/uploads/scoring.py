@@ -100,8 +100,8 @@ def _with_flags(scored: DataFrame, settings: ForestSettings) -> DataFrame:
         F.max("highest").over(upload).alias("highest"),
     )
     lower = F.col("in_lower_bands") + F.sum(rows).over(Window.partitionBy(_UPLOAD, "band").orderBy(raw)) - rows
-    level = flag_level(settings.contamination)
-    is_above_cut = lower.cast("decimal(19)") * level.denominator > (F.col("total") - 1).cast("decimal(19)") * level.numerator
+    level, last = flag_level(settings.contamination), F.col("total") - 1
+    is_above_cut = lower.cast("decimal(19)") * level.denominator > last.cast("decimal(19)") * level.numerator
     share = F.try_divide(raw - F.col("lowest"), F.col("highest") - F.col("lowest"))
     verdicts = levels.join(bands, [_UPLOAD, "band"]).select(
         _UPLOAD,
