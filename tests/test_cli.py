@@ -57,7 +57,8 @@ def test_the_stages_one_by_one(run, landing, tmp_path):
 def test_merging_and_ingesting(run, landing, tmp_path):
     assert "inserted" in run("merge", landing, tmp_path / "merged", *OVERRIDES)
     run("ingest", landing, tmp_path / "ingested", "--schema", SCHEMA, "--format", "csv", *OVERRIDES)
-    assert run("report", tmp_path / "ingested", "peak_hours") == run("report", tmp_path / "merged", "peak_hours")
+    run("watch", landing, tmp_path / "watched", "--schema", SCHEMA, *OVERRIDES)
+    assert len({run("report", tmp_path / name, "peak_hours") for name in ("merged", "ingested", "watched")}) == 1
 
 
 def test_following_scores_and_reports(spark, run, landing, tmp_path):
@@ -90,6 +91,7 @@ def test_each_file_of_a_folder_is_cleaned_by_its_own_layout(spark, run, tmp_path
     manifests = read_upload_manifests(spark, output).select("source_file", "status", "column_roles.amount")
     expected = [("old/é.csv", "cleaned", "amount"), ("orders.json", "cleaned", "total")]
     assert_rows(manifests, [*expected, ("notes.txt", "unsupported", None)])
+    assert "amount_z_fallback" in run("score-each", output, output)
     run("clean-each", landing / "orders.json", output)
     assert_rows(read_upload_manifests(spark, output).select("source_file", "status"), [("orders.json", "cleaned")])
 

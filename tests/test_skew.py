@@ -103,6 +103,12 @@ def test_top_rows_and_sketches_merge_many_partitions_in_steps(spark):
     assert [estimates[name].approx_distinct for name in rows.columns] == pytest.approx([6000, 599], rel=0.03)
 
 
+def test_long_top_lists_are_cut_in_each_partition_too(spark):
+    top = top_rows(spark.range(0, 9000, 1, 3).selectExpr("id * 7 % 9000 AS score"), [F.desc("score")], 1200)
+    assert [row.score for row in top.collect()] == list(range(8999, 7799, -1))
+    assert re.search(r"Filter .*monotonically_increasing_id.*\n.*Sort", plan_of(top))
+
+
 @pytest.mark.parametrize("bins", [8, 4096])
 def test_quantiles_are_exact(table, bins):
     draw = np.random.default_rng(5)

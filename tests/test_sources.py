@@ -163,6 +163,13 @@ def test_a_declared_schema_replaces_inference(land):
     assert_rows(land(contents, schema=schema).rows, expected)
 
 
+@pytest.mark.parametrize("other_spelling", ["ID", "Id"])
+def test_json_members_match_declared_names_in_any_case(land, other_spelling):
+    records = [{"ID": 1, "Amount": 2.5}, {other_spelling: 2}]
+    contents = {"a.json": json.dumps(records, indent=1), "b.json": "\n".join(map(json.dumps, records))}
+    assert_rows(land(contents, schema=T.StructType.fromDDL("id int, amount double")).rows, [(1, 2.5), (2, None)] * 2)
+
+
 @pytest.mark.parametrize("contents", [{}, {"notes.txt": "x", "csv": "id\n1"}, {"empty.csv": "", "junk.json": "junk"}])
 def test_a_folder_without_data_fails(land, contents):
     with pytest.raises(NoDataError):

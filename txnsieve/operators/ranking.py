@@ -13,6 +13,9 @@ _PARTITIONS_PER_MERGE = 256
 
 def top_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
     """The first ``limit`` rows in ``order``, chosen per partition, then per group of partitions, then overall."""
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Spark no longer cuts each partition itself. The low bits of this id count a partition's rows.
+        rows = rows.sortWithinPartitions(*order).where(F.monotonically_increasing_id() % 2**33 < limit)
     place = F.row_number().over(Window.partitionBy("_group").orderBy(*order))
     placed = rows.withColumn("_group", merge_group(_PARTITIONS_PER_MERGE)).withColumn("_place", place)
     return placed.where(F.col("_place") <= limit).drop("_group", "_place").orderBy(*order).limit(limit)

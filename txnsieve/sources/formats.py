@@ -63,14 +63,34 @@ def read_json(
     if schema is None:
         inference = spark.read.options(**options, inferTimestamp=True, timestampFormat=_INFERRED_TIME)
         fields = inference.json(_literal(paths), mode="DROPMALFORMED").schema
-        if multiline:
-            neighbours = neighbours_in_documents(spark, _literal(paths), fields.names)
-        else:
-            neighbours = neighbours_in_lines(_lines(spark, paths))
-        schema = T.StructType([fields[name] for name in merge_orders(neighbours, fields.names)])
+        order = merge_orders(_members(spark, paths, multiline, set(fields.names)), fields.names)
+        schema = T.StructType([fields[name] for name in order])
     return spark.read.options(**options).json(_literal(paths), schema)
 
 
+def _members(spark: SparkSession, paths: Sequence[str], multiline: bool, known: set[str] | None = None) -> DataFrame:
+    if multiline:
+        return neighbours_in_documents(spark, _literal(paths), known)
+    return neighbours_in_lines(_lines(spark, paths))
+
+
+def _read_json_texts(spark: SparkSession, paths: Sequence[str], names: Sequence[str], multiline: bool) -> DataFrame:
+    """The members with these names in any case, as text. Spark's reader matches exact spellings only."""
+    members = _members(spark, paths, multiline).where(F.lower("name").isin([name.lower() for name in names]))
+    spellings = sorted(members.agg(F.collect_set("name")).first()[0]) or names
+    schema = T.StructType([T.StructField(spelling, T.StringType()) for spelling in spellings])
+    places = defaultdict(list)
+    for place, spelling in enumerate(spellings):
+        places[spelling.lower()].append(f"member_{place}")
+    if len(places) == len(spellings):
+        return read_json(spark, paths, schema, multiline)
+    # The reader refuses two spellings of one name. The function does not, but needs each document in one piece.
+    texts = spark.read.text(_literal(paths), wholetext=multiline)
+    records = F.from_json(F.btrim("value", F.lit(BYTE_ORDER_MARK)), T.ArrayType(schema))
+    rows = texts.select(F.inline(records).alias(*(f"member_{place}" for place in range(len(spellings)))))
+    return rows.select(*(F.coalesce(*members).alias(name) for name, members in places.items()))
+
+
 def _lines(spark: SparkSession, paths: Sequence[str], separator: str | None = None) -> DataFrame:
     """The non-blank lines of text files, with the file and the start of the split that they are in."""
     text = spark.read.text(_literal(paths), lineSep=separator)
@@ -96,9 +116,11 @@ class Scan:
 
     def read_without_inference(self, spark: SparkSession, declared: T.StructType) -> DataFrame:
         """Load the files in one pass: CSV as text under its own header, JSON by the declared names."""
+        if self.format == "parquet":
+            return self.parquet_rows
         if self.format == "csv":
             return spark.read.options(**CSV_OPTIONS, multiLine=self.multiline).csv(_literal(self.paths))
-        return self.read(spark, T.StructType([T.StructField(name, T.StringType()) for name in declared.names]))
+        return _read_json_texts(spark, self.paths, declared.names, self.multiline)
 
 
 def parquet_scans(spark: SparkSession, paths: Sequence[str]) -> list[Scan]:

@@ -35,7 +35,7 @@ def _layouts(chunks: Iterable[str]) -> Iterator[tuple[str, ...]]:
         text = text[position:] if position >= 0 else ""
 
 
-def _count_neighbours(batches: Iterator[pa.RecordBatch], known: frozenset[str]) -> Iterator[pa.RecordBatch]:
+def _count_neighbours(batches: Iterator[pa.RecordBatch], known: set[str] | None) -> Iterator[pa.RecordBatch]:
     def chunks() -> Iterator[tuple[int, str]]:
         for batch in batches:
             rows = zip(batch["split"].to_pylist(), batch["piece"].to_pylist())
@@ -45,17 +45,19 @@ def _count_neighbours(batches: Iterator[pa.RecordBatch], known: frozenset[str])
     counts = Counter()
     for _, split in groupby(chunks(), lambda chunk: chunk[0]):
         for names, run in groupby(_layouts(text for _, text in split)):
-            if known.issuperset(names):
+            if known is None or known.issuperset(names):
                 counts.update(dict.fromkeys(pairwise((None, *names)), sum(1 for _ in run)))
     schema = pa.struct({"before": pa.string(), "name": pa.string(), "records": pa.int64()})
     yield pa.RecordBatch.from_struct_array(pa.array([(*pair, count) for pair, count in counts.items()], schema))
 
 
-def neighbours_in_documents(spark: SparkSession, paths: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Each member with the one ``before`` it. Documents are read in pieces, so they may have any size."""
+def neighbours_in_documents(spark: SparkSession, paths: Sequence[str], known: set[str] | None) -> DataFrame:
+    """Each member with the one ``before`` it. Documents are read in pieces, so they may have any size.
+
+    A piece may begin inside a record. If the top-level names are ``known``, objects with others are skipped.
+    """
     split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split")
     pieces = spark.read.text(list(paths), lineSep="}").select(split, F.make_valid_utf8("value").alias("piece"))
-    known = frozenset(names)
     return pieces.mapInArrow(lambda it: _count_neighbours(it, known), "before string, name string, records bigint")
 
 

@@ -8,7 +8,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -42,21 +42,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(_scope_folder.get() or shared_folder(spark), f"{purpose}_{uuid.uuid4().hex}")
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``frame`` once and return a scan of the stored result.
-
-    The shuffles behind a stored result are never read again, so Spark is told to release them at once.
-    """
+def _store(frame: DataFrame, folder: str) -> DataFrame:
+    """The shuffles behind a stored result are never read again, so Spark is told to release them at once."""
     spark = frame.sparkSession
-    folder, usual_cleanup = new_folder(spark, purpose), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    usual_cleanup = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
     try:
         frame.write.parquet(folder)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual_cleanup)
+        if usual_cleanup != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual_cleanup)
     return spark.read.schema(frame.schema).parquet(files.literal(folder))
 
 
+def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``frame`` once and return a scan of the stored result."""
+    return _store(frame, new_folder(frame.sparkSession, purpose))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what ``step`` returns, and drop the intermediate tables that it made on the way."""
+    folder = new_folder(spark, purpose)
+    with scratch_scope(spark):
+        return _store(step(), folder)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Gather the tables materialized inside the block in a new folder, and drop it afterwards.
