@@ -4,10 +4,12 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 the last return the columns of ``documents``; after mixing, a row appears once per copy.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnsieve.llm import exact_dedup, language, mixing, queries, simhash
-from txnsieve.workspace import materialize
+from txnsieve.workspace import materialize_step
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,5 +50,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result as Parquet in the shared folder."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_step(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
