@@ -1,6 +1,7 @@
 """Run NumPy code on the Arrow batches of a task, in slices of bounded size."""
 
 import io
+import re
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -18,6 +19,8 @@ SLICE_BYTES = 2 * 1024 * 1024
 
 Batches = Iterator[pa.RecordBatch]
 
+# A space, and the first byte of a character that cannot be white space.
+_BEFORE_WORD = re.compile(rb" [A-Za-z\xc3-\xe0\xe4-\xf4]")
 _supplied_contexts = weakref.WeakSet()
 
 
@@ -72,6 +75,18 @@ def text_slices(batches: Batches) -> Batches:
             yield batch.slice(start, end - start)
 
 
+def overlong_parts(texts: pa.Array) -> list[pa.Array]:
+    """A slice that is one overlong text, cut before words into parts of about ``SLICE_BYTES``; else nothing.
+
+    Arrays with an entry per character are many times larger than their text, so they are made part by part.
+    """
+    data, cuts = flat_bytes(texts)[0], [0]
+    while len(texts) == 1 and (word := _BEFORE_WORD.search(data, cuts[-1] + SLICE_BYTES)):
+        cuts.append(word.start())
+    parts = cut_bytes(data, np.array([*cuts, len(data)]), pa.string())
+    return [parts.slice(place, 1) for place in range(len(parts))] if len(parts) > 1 else []
+
+
 def whole_groups(batches: Batches, keys: Sequence[str]) -> Batches:
     """Recut batches that are sorted by ``keys`` so that no group is split. Groups must be bounded."""
     unfinished = []

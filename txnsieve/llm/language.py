@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txnsieve.errors import SettingError
 from txnsieve.functions.columns import column
-from txnsieve.llm.batches import Batches, map_batches, map_texts, text_slices
+from txnsieve.llm.batches import Batches, map_batches, map_texts, overlong_parts, text_slices
 from txnsieve.llm.corpus import KEY, Corpus, readable_text
 from txnsieve.llm.letters import GAP, folded_letters
 
@@ -37,7 +37,9 @@ class NGrams:
     bits: int = 17
 
     def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A sparse matrix of counts, as row numbers, buckets and values."""
+        """A sparse matrix of counts, as row numbers, buckets and values. Values of one cell add up."""
+        if parts := overlong_parts(texts):
+            return tuple(map(np.concatenate, zip(*map(self.counts, parts))))
         letters, offsets = folded_letters(texts)
         cell_type = np.min_scalar_type(len(texts) << self.bits)
         row_cells = np.repeat(np.arange(len(texts), dtype=cell_type) << self.bits, np.diff(offsets))

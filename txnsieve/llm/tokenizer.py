@@ -13,7 +13,7 @@ import sentencepiece
 import tokenizers
 
 from txnsieve.errors import SettingError
-from txnsieve.llm.batches import cut_bytes, flat_bytes
+from txnsieve.llm.batches import cut_bytes, flat_bytes, overlong_parts
 from txnsieve.llm.letters import CharacterTable, code_points
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -82,7 +82,7 @@ class ByteLevelTokenizer(Tokenizer):
             and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or token.single_word for token in specials)
+            and not any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in specials)
         )
 
     def _class_of(self, character: str) -> int:
@@ -92,6 +92,9 @@ class ByteLevelTokenizer(Tokenizer):
         return _WHITE
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        if parts := overlong_parts(texts):
+            joined = pa.concat_arrays([self.pre_tokens(part)[0] for part in parts])
+            return joined, np.array([0, len(joined)])
         data, text_offsets = flat_bytes(texts)
         byte_of = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         bounds = itertools.pairwise(text_offsets.tolist())

@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 
 from txnsieve.errors import SettingError
 from txnsieve.functions.columns import column
-from txnsieve.llm.batches import Batches, map_batches, map_texts, offsets_of, ranges, starts_group, text_slices
+from txnsieve.llm.batches import (
+    Batches,
+    map_batches,
+    map_texts,
+    offsets_of,
+    overlong_parts,
+    ranges,
+    starts_group,
+    text_slices,
+)
 from txnsieve.llm.corpus import readable_text
 from txnsieve.llm.letters import GAP, folded_letters
 from txnsieve.workspace import materialize
@@ -46,6 +55,10 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, bits: int) -> "Words":
         """Take every run of letters as a word, ignoring case."""
+        if parts := overlong_parts(texts):
+            found = zip((cls.of(part, bits) for part in parts), offsets_of([len(part[0].as_py()) for part in parts]))
+            shifted = [(it.rows, it.starts + origin, it.ends + origin, it.buckets) for it, origin in found]
+            return cls(*map(np.concatenate, zip(*shifted)))
         letters, offsets = folded_letters(texts)
         is_letter = letters != GAP
         starts, ends = (np.flatnonzero(is_letter[1:] != is_letter[:-1]) + 1).reshape(-1, 2).T
