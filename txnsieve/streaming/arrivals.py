@@ -7,7 +7,7 @@ resumes the work.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +42,9 @@ class WatchedFolder:
     formats: frozenset[str]
 
     def list_files(self) -> list[files.Entry]:
-        """The data files that are in the folder now."""
-        return [entry for entry in files.list_entries(self.spark, self.path) if format_of(entry.name) in self.formats]
+        """The data files that are in the folder now. A folder with a data file's extension counts as one."""
+        listed = [it for it in files.list_entries(self.spark, self.path) if format_of(it.name) in self.formats]
+        return [replace(it, size=files.total_size(self.spark, it.path)) if it.is_folder else it for it in listed]
 
 
 Arrivals = DataFrame | WatchedFolder

@@ -98,7 +98,7 @@ def follow_landing_folder(
     def place(delivery: int) -> str:
         return files.join(folder.state, "records", f"delivery={delivery}")
 
-    if arrived := [entry for entry in watched.list_files() if taken.get(entry.name) != entry.version]:
+    if arrived := [it for it in watched.list_files() if not it.is_folder and taken.get(it.name) != it.version]:
         uploads = files_as_uploads(spark, arrived).withColumns(
             {"upload_id": F.xxhash64("file_name", F.lit(deliveries)), "uploaded_at": F.lit(deliveries)}
         )
