@@ -42,9 +42,9 @@ TEXTS = st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abaab", b"\0" *
 def test_phrases_hold_every_string_once_and_their_suffixes_come_out_sorted(texts, length):
     parser = Parser(length)
     phrases = list(zip(*parser.phrases(*laid_out(texts))))
-    held = [(text, start + step) for text, start, count, _ in phrases for step in range(count)]
+    held = [(text, start + step) for text, start, count, *_ in phrases for step in range(count)]
     assert held == [(n, start) for n, text in enumerate(texts) for start in range(len(text) - length + 1)]
-    if fragments := [texts[text][start : start + count + length - 1] for text, start, count, _ in phrases]:
+    if fragments := [texts[text][start : start + count + length - 1] for text, start, count, *_ in phrases]:
         suffixes = [fragment[step:] for fragment in fragments for step in range(len(fragment) - length + 1)]
         _, order = parser.suffix_order(*laid_out(fragments))
         assert [suffixes[n] for n in order] == sorted(suffixes)

@@ -81,7 +81,8 @@ class Parser:
     def phrases(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The phrases in which strings of ``length`` bytes start, for texts laid end to end.
 
-        Returns each one's text, its start there, the number of such strings, and a hash of its closing trigger.
+        Returns each one's text, its start there and the number of such strings, and then the place of
+        its closing trigger within it and a hash of that trigger.
         """
         closing = self.triggers(data)
         texts = np.searchsorted(offsets, closing, "right") - 1
@@ -91,7 +92,7 @@ class Parser:
         words, hashes = strings_at(data, "<u8"), np.zeros(len(closing), np.uint64)
         for step in [*range(0, self.width - 8, 8), self.width - 8]:
             hashes = (hashes ^ hashes >> 29 ^ words[closing + step]) * _WORD_MULTIPLIER
-        return texts, starts - offsets[texts], counts, hashes.view(np.int64)
+        return texts, starts - offsets[texts], counts, closing - starts, hashes.view(np.int64)
 
     def suffix_order(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The suffixes of at least ``length`` bytes of some fragments: their positions, and the order that sorts them.

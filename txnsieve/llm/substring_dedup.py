@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +33,9 @@ _SEGMENT_BYTES = 32_768
 _SEGMENT = (*KEY, "base")
 
 # A run stands for the strings that start at ``strings`` consecutive bytes of a segment, from ``start``.
+# A phrase has one run, and its closing trigger starts ``gap`` bytes into it.
 _RUN = ("start", "strings")
-_RUN_SCHEMA = "start int, strings int"
+_PHRASE = (*_RUN, "gap", "is_frequent")
 
 
 def _segments(texts: DataFrame, length: int) -> DataFrame:
@@ -50,31 +52,33 @@ def _segments(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _shared_phrases(segments: DataFrame, parser: Parser, shard_size: int) -> DataFrame:
-    """Per segment, the ``phrases`` whose closing trigger occurs more than once in the corpus."""
+    """The segments with phrases whose closing trigger occurs more than once, and those phrases as parallel arrays."""
 
     def parse(batches: Batches) -> Iterator[list]:
         for batch in text_slices(batches):
-            rows, starts, counts, triggers = parser.phrases(*flat_bytes(batch["text"]))
-            yield [*batch.select(_SEGMENT).take(rows).columns, *np.array([starts, counts], np.int32), triggers]
+            rows, *numbers, triggers = parser.phrases(*flat_bytes(batch["text"]))
+            yield [*batch.select(_SEGMENT).take(rows).columns, *np.array(numbers, np.int16), triggers]
 
-    phrases = map_batches(segments, parse, f"{declared(segments, _SEGMENT)}, {_RUN_SCHEMA}, trigger bigint")
+    schema = f"{declared(segments, _SEGMENT)}, start smallint, strings smallint, gap smallint, trigger bigint"
+    phrases = map_batches(segments, parse, schema)
     repeated = group_sizes(phrases, ["trigger"]).where(F.col(GROUP_ROWS) > 1)
     repeated = GroupTable.store(repeated.withColumn("is_frequent", F.col(GROUP_ROWS) > shard_size), ["trigger"])
-    phrase = F.struct(*_RUN, "trigger", "is_frequent")
-    return repeated.join_to(phrases, "inner").groupBy(*_SEGMENT).agg(F.collect_list(phrase).alias("phrases"))
+    shared = repeated.join_to(phrases, "inner").groupBy(*_SEGMENT).agg(F.collect_list(F.struct(*_PHRASE)).alias("all"))
+    shared = materialize(shared.select(*_SEGMENT, *(f"all.{name}" for name in _PHRASE)), "phrases")
+    return join_on(segments, shared.hint("merge"), _SEGMENT, "inner")
 
 
-def _fragments(segments: DataFrame, shared: DataFrame, length: int, is_frequent: bool) -> DataFrame:
+def _fragments(shared: DataFrame, length: int, is_frequent: bool) -> DataFrame:
     """One row per shared phrase of one kind, with the ``fragment`` of text that holds all its strings."""
 
     def cut(text: Column) -> Column:
-        return F.transform(
-            "phrases", lambda it: it.withField("fragment", F.substring(text, it.start + 1, it.strings + (length - 1)))
-        )
+        def fragment(phrase: Column) -> Column:
+            return phrase.withField("fragment", F.substring(text, phrase.start + 1, phrase.strings + (length - 1)))
 
-    chosen = shared.withColumn("phrases", F.filter("phrases", lambda phrase: phrase.is_frequent == is_frequent))
-    joined = join_on(segments, chosen.where(F.size("phrases") > 0).hint("merge"), _SEGMENT, "inner")
-    return joined.select(*_SEGMENT, F.inline(evaluated_once(F.col("text"), cut))).drop("is_frequent", "strings")
+        return F.transform(F.filter(F.arrays_zip(*_PHRASE), lambda phrase: phrase.is_frequent == is_frequent), fragment)
+
+    chosen = shared.where(F.array_contains("is_frequent", is_frequent))
+    return chosen.select(*_SEGMENT, F.inline(evaluated_once(F.col("text"), cut))).drop("is_frequent", "strings")
 
 
 def _first_by_suffix_order(fragments: DataFrame, parser: Parser) -> DataFrame:
@@ -82,11 +86,12 @@ def _first_by_suffix_order(fragments: DataFrame, parser: Parser) -> DataFrame:
 
     def find(batches: Batches) -> Iterator[list]:
         for batch in whole_groups(batches, ["trigger"]):
+            # Within a trigger, fragments lie in corpus order, so of equal ones the first is the earliest.
+            batch = batch.take(pc.index_in(batch["fragment"].unique(), batch["fragment"]))
             data, offsets = flat_bytes(batch["fragment"])
             positions, order = parser.suffix_order(data, offsets)
             suffix_array = positions[order]
             groups = np.flatnonzero(starts_group(strings_at(data, f"S{parser.length}")[suffix_array]))
-            # Within a trigger, fragments lie in corpus order, so the least position is the earliest.
             is_first = np.zeros(len(data), np.int8)
             is_first[np.minimum.reduceat(suffix_array, groups)] = 1
             starts, ends = np.flatnonzero(np.diff(is_first, prepend=np.int8(0))).reshape(-1, 2).T
@@ -94,8 +99,10 @@ def _first_by_suffix_order(fragments: DataFrame, parser: Parser) -> DataFrame:
             in_segment = batch["start"].to_numpy()[rows] + starts - offsets[rows]
             yield [*batch.select(_SEGMENT).take(rows).columns, *np.array([in_segment, ends - starts], np.int32)]
 
-    shards = fragments.repartition("trigger").sortWithinPartitions("trigger", *_SEGMENT, "start")
-    return map_batches(shards, find, f"{declared(fragments, _SEGMENT)}, {_RUN_SCHEMA}")
+    trigger = F.xxhash64(F.substring("fragment", F.col("gap") + 1, F.lit(parser.width)))
+    shards = fragments.repartition(trigger).withColumn("trigger", trigger)
+    shards = shards.sortWithinPartitions("trigger", *_SEGMENT, "start")
+    return map_batches(shards, find, f"{declared(fragments, _SEGMENT)}, start int, strings int")
 
 
 def _first_by_aggregate(fragments: DataFrame, length: int) -> DataFrame:
@@ -113,9 +120,9 @@ def _find_spans(batches: Batches, length: int) -> Iterator[list]:
     stride = _SEGMENT_BYTES + 2 * length
     for batch in batches:
         edges, steps = [], []
-        for name, step in (("phrases", 1), ("firsts", -1)):
-            starts, counts = (field.to_numpy() for field in batch[name].flatten().flatten())
-            starts = batch[name].value_parent_indices().to_numpy() * stride + starts
+        for prefix, step in (("", 1), ("first_", -1)):
+            starts, counts = (batch[prefix + name].flatten().to_numpy() for name in _RUN)
+            starts = batch[prefix + "start"].value_parent_indices().to_numpy() * stride + starts
             edges += [starts, starts + counts]
             steps += [np.full(len(starts), step), np.full(len(starts), -step)]
         places, place_of = np.unique(np.concatenate(edges), return_inverse=True)
@@ -132,13 +139,12 @@ def _find_spans(batches: Batches, length: int) -> Iterator[list]:
 def _repeated_spans(segments: DataFrame, parser: Parser, shard_size: int) -> DataFrame:
     """The ordered ``spans`` of each document that has any. Those of neighbouring segments may overlap."""
     length = parser.length
-    shared = materialize(_shared_phrases(segments, parser, shard_size), "phrases")
-    firsts = materialize(_first_by_suffix_order(_fragments(segments, shared, length, False), parser), "firsts")
-    if not shared.where(F.array_contains("phrases.is_frequent", True)).isEmpty():
-        firsts = firsts.union(_first_by_aggregate(_fragments(segments, shared, length, True), length))
-    firsts = firsts.groupBy(*_SEGMENT).agg(F.collect_list(F.struct(*_RUN)).alias("firsts"))
-    shared = shared.withColumn("phrases", F.transform("phrases", lambda it: it.dropFields("trigger", "is_frequent")))
-    runs = join_on(shared, firsts.hint("merge"), _SEGMENT, "left").withColumn("firsts", F.coalesce("firsts", F.array()))
+    shared = materialize(_shared_phrases(segments, parser, shard_size), "shared")
+    firsts = materialize(_first_by_suffix_order(_fragments(shared, length, is_frequent=False), parser), "firsts")
+    firsts = firsts.union(_first_by_aggregate(_fragments(shared, length, is_frequent=True), length))
+    firsts = firsts.groupBy(*_SEGMENT).agg(F.collect_list(F.struct(*_RUN)).alias("all"))
+    firsts = firsts.select(*_SEGMENT, *(F.col(f"all.{name}").alias(f"first_{name}") for name in _RUN))
+    runs = join_on(shared.select(*_SEGMENT, *_RUN), firsts.hint("merge"), _SEGMENT, "left")
     spans = map_batches(runs, partial(_find_spans, length=length), f"{declared(runs, KEY)}, start int, end int")
     return spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
