@@ -30,11 +30,12 @@ def content_chunks(text: Column, mean_bytes: int) -> Column:
         return F.pmod(F.xxhash64(sentence), F.lit(mean_bytes)) < F.octet_length(sentence)
 
     def gather(sentences: Column) -> Column:
+        # Spark's slice copies the whole array, which would take quadratic time on a long text.
+        def joined(start: Column, end: Column) -> Column:
+            return F.array_join(F.transform(F.sequence(start, end - 1), lambda n: sentences[n]), "")
+
         def between(cuts: Column) -> Column:
-            return F.transform(
-                F.sequence(F.lit(1), F.size(cuts) - 1),
-                lambda n: F.array_join(F.slice(sentences, cuts[n - 1] + 1, cuts[n] - cuts[n - 1]), ""),
-            )
+            return F.transform(F.sequence(F.lit(1), F.size(cuts) - 1), lambda n: joined(cuts[n - 1], cuts[n]))
 
         count = F.size(sentences)
         cuts = F.filter(F.sequence(F.lit(0), count), lambda n: n.isin(0, count) | closes_chunk(F.get(sentences, n - 1)))
