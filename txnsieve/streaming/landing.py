@@ -7,6 +7,8 @@ streams keeps only the best copy. A refresh cleans the records of the uploads th
 Staged records hold full card numbers, as the landing folder does, and need the same protection.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,23 +92,21 @@ def follow_landing_folder(
     is written, and after a stop it is simply staged again.
     """
     folder, watched = OutputFolder(output), watch_folder(spark, landing, schema)
-    receipts, taken, deliveries = files.join(folder.state, "deliveries"), {}, 0
-    while receipt := files.read_document(spark, files.join(receipts, str(deliveries))):
-        taken |= receipt
-        deliveries += 1
-
-    def place(delivery: int) -> str:
-        return files.join(folder.state, "records", f"delivery={delivery}")
+    receipts, records = (files.join(folder.state, name) for name in ("deliveries", "records"))
+    taken, deliveries = {}, []
+    while receipt := files.read_document(spark, files.join(receipts, str(len(deliveries)))):
+        taken |= receipt["files"]
+        deliveries.append(receipt["folder"])
 
     if arrived := [it for it in watched.list_files() if not it.is_folder and taken.get(it.name) != it.version]:
-        uploads = files_as_uploads(spark, arrived).withColumns(
-            {"upload_id": F.xxhash64("file_name", F.lit(deliveries)), "uploaded_at": F.lit(deliveries)}
-        )
-        writer = _staged_rows(uploads, watched.schema, folder).write.option("partitionOverwriteMode", "static")
-        writer.parquet(place(deliveries), mode="overwrite", partitionBy="part")
-        files.write_document(spark, files.join(receipts, str(deliveries)), {it.name: it.version for it in arrived})
-        deliveries += 1
+        receipt = {"folder": f"delivery={uuid.uuid4()}", "files": {entry.name: entry.version for entry in arrived}}
+        number = F.lit(len(deliveries))
+        identity = {"upload_id": F.xxhash64("file_name", number), "uploaded_at": number}
+        rows = _staged_rows(files_as_uploads(spark, arrived).withColumns(identity), watched.schema, folder)
+        rows.write.parquet(files.join(records, receipt["folder"]), partitionBy="part")
+        files.write_document(spark, files.join(receipts, str(len(deliveries))), receipt)
+        deliveries.append(receipt["folder"])
     if deliveries:
-        reader = spark.read.option("basePath", files.join(folder.state, "records"))
-        staged = reader.parquet(*(files.literal(place(delivery)) for delivery in range(deliveries)))
+        paths = [files.literal(files.join(records, delivery)) for delivery in deliveries]
+        staged = spark.read.option("basePath", records).parquet(*paths)
         _refresh(staged, folder, files.last_segment(landing), overrides, database, settings)
