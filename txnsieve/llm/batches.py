@@ -16,6 +16,8 @@ from txnsieve.sources import files
 from txnsieve.workspace import shared_folder
 
 SLICE_BYTES = 2 * 1024 * 1024
+BATCH_BYTES = 4 * SLICE_BYTES
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -42,12 +44,20 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that yields lists of columns in the order of ``schema``."""
-    ship_package(frame.sparkSession)
+    """``mapInArrow`` for a function that yields lists of columns in the order of ``schema``.
+
+    A batch is held several times over, on both sides and outside the heap. So unless the session
+    has a batch size of its own, it gets one of a few slices in place of Spark's 64 MiB.
+    """
+    spark = frame.sparkSession
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
     def run(batches: Batches) -> Batches:
         for columns in function(batches):
             yield pa.record_batch(list(columns), names=[str(place) for place in range(len(columns))])
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 

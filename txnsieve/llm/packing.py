@@ -7,12 +7,12 @@ sequence with the least room that holds it. Ids are computed once and shuffled o
 """
 
 import functools
-import struct
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +35,7 @@ from txnsieve.llm.tokenizer import TokenizerFile, load
 
 ID_TYPE = np.dtype("<u4")
 
-_MEMO_BYTES = 96 * 1024 * 1024
-_MEMO_ENTRY_BYTES = 140
+_MEMO_BYTES = 24 * 1024 * 1024
 _ROW_BYTES = 64
 
 
@@ -45,23 +44,24 @@ class Encoder:
 
     def __init__(self, file: TokenizerFile):
         self._tokenizer = load(file)
-        self._memo: dict[str, bytes] = {}
-        self._room = _MEMO_BYTES
+        self._pre_tokens = pa.array([], pa.string())
+        self._ids = pa.array([], pa.large_list(pa.from_numpy_dtype(ID_TYPE)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, end to end, and each text's offset among them."""
         pre_tokens, offsets = self._tokenizer.pre_tokens(texts)
-        coded = pre_tokens.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = list(map(self._memo.get, distinct))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._tokenizer.encode(distinct[new].tolist())):
-            packed[place] = struct.pack(f"<{len(ids)}I", *ids)
-            if self._room > 0:
-                self._memo[distinct[place]] = packed[place]
-                self._room -= _MEMO_ENTRY_BYTES + len(distinct[place]) + len(packed[place])
-        data, byte_offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
-        return data.view(ID_TYPE), byte_offsets[offsets] // ID_TYPE.itemsize
+        coded = pre_tokens.cast(pa.string()).dictionary_encode()
+        # Looking the memo up among the slice's pre-tokens builds a hash table of the smaller side only.
+        codes = pc.index_in(self._pre_tokens, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid())
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._ids) + np.arange(len(new))
+        known = pa.concat_arrays([self._ids, pa.array(self._tokenizer.encode(new.to_pylist()), self._ids.type)])
+        if known.nbytes + self._pre_tokens.nbytes + new.nbytes <= _MEMO_BYTES:
+            self._pre_tokens, self._ids = pa.concat_arrays([self._pre_tokens, new]), known
+        ids = known.take(places).take(coded.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets]
 
 
 _encoder_for = functools.lru_cache(maxsize=1)(Encoder)
