@@ -122,7 +122,8 @@ def _cut(batches: Batches, tokenizer: TokenizerFile, window: int, end_id: int) -
 
 def _place(batches: Batches, window: int, shards: int) -> Iterator[list]:
     current, sequences = None, None
-    for batch in batches:
+    # The task's one shard is read before any is returned: a worker socket that is full both ways can stall.
+    for batch in list(batches):
         places = np.empty((2, len(batch)), np.int64)
         for row, (shard, length) in enumerate(zip(batch["shard"].to_pylist(), batch["length"].to_pylist())):
             if shard != current:
@@ -160,7 +161,7 @@ def pack_documents(
     pieces = (
         map_batches(texts, lambda batches: _cut(batches, shared.value, window, end_id), schema)
         .withColumn("shard", F.pmod(F.xxhash64(F.col("doc_id").cast("string"), "start", "ids"), F.lit(shards)))
-        .repartition(shards, "shard")
+        .repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
     )
     place = functools.partial(_place, window=window, shards=shards)
