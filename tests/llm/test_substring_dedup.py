@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_DOCUMENTS, id_order, prose
-from tests.support import FORCED_SHUFFLES, assert_rows, configured
+from tests.support import FORCED_SHUFFLES, assert_rows, configured, plan_of
 from txnsieve.llm import queries
 from txnsieve.llm.batches import offsets_of
 from txnsieve.llm.prefix_free import Parser
@@ -84,3 +84,11 @@ def test_repeats_that_lie_across_the_edges_of_segments(table):
 
 def test_an_empty_table(no_docs):
     assert remove_repeats(no_docs).count() == 0
+
+
+def test_texts_are_cut_without_python_even_inside_a_character(table):
+    # The two letters share their first byte, so the repeat ends inside the second one.
+    docs = table([(1, "twelve bytesé."), (2, "ütwelve bytesè!")], "doc_id bigint, text string")
+    result = remove_repeats(docs, length=12)
+    assert "Arrow" not in plan_of(result)
+    assert {row.doc_id: row.kept for row in result.collect()} == {1: "twelve bytesé.".encode(), 2: b"\xc3\xbc\xa8!"}

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +24,6 @@ from txnsieve.llm.prefix_free import Parser, strings_at
 from txnsieve.operators.joins import GROUP_ROWS, GroupTable, group_sizes, join_on
 from txnsieve.workspace import materialize
 
-_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-_SPANS_SCHEMA = "spans array<struct<start: int, end: int>>"
-
 # A segment holds the strings that start in this many bytes of a text, from its ``base``.
 _SEGMENT_BYTES = 32_768
 _SEGMENT = (*KEY, "base")
@@ -149,21 +145,28 @@ def _repeated_spans(segments: DataFrame, parser: Parser, shard_size: int) -> Dat
     return spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
-def _cut_spans(batches: Batches) -> Iterator[list]:
-    for batch in text_slices(batches):
-        merged, kept = [], []
-        for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
-            starts, ends = [], []
-            for span in spans or ():
-                if ends and span["start"] <= ends[-1]:
-                    ends.pop()
-                else:
-                    starts.append(span["start"])
-                ends.append(span["end"])
-            merged.append(list(zip(starts, ends)))
-            kept.append(b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)])))
-        n_bytes = np.diff(flat_bytes(batch["text"])[1])
-        yield [batch["doc_id"], n_bytes, pa.array(merged, _SPANS), pa.array(kept, pa.binary())]
+def _merged(spans: Column) -> Column:
+    """Ordered spans, none inside another, with those that touch or overlap joined. Null gives no spans."""
+
+    def is_break(place: Column) -> Column:
+        return F.coalesce(F.get(spans, place).start > F.get(spans, place - 1).end, F.lit(True))
+
+    opening = F.filter(spans, lambda _, place: is_break(place))
+    closing = F.filter(spans, lambda _, place: is_break(place + 1))
+    merged = F.zip_with(opening, closing, lambda first, last: first.withField("end", last.end))
+    return F.coalesce(merged, F.array())
+
+
+def _outside(text: Column, spans: Column) -> Column:
+    """The bytes of a text that lie in none of the ordered, disjoint spans."""
+
+    # Pieces are joined as strings, which keeps their bytes. Folding them with concat would take quadratic time.
+    def cut(text: Column) -> Column:
+        starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.length(text))
+        pieces = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start).cast("string"))
+        return F.array_join(pieces, "").cast("binary")
+
+    return F.when(F.size(spans) == 0, text).otherwise(evaluated_once(text, cut))
 
 
 def remove_repeats(
@@ -183,6 +186,6 @@ def remove_repeats(
     """
     corpus = Corpus.of(docs, id_column, text=whole_text(text_column).cast("binary"))
     spans = _repeated_spans(_segments(corpus.rows, length), Parser(length), shard_size)
-    marked = corpus.joined(spans).select("doc_id", "text", "spans")
-    schema = f"{declared(marked, ['doc_id'])}, n_bytes bigint, {_SPANS_SCHEMA}, kept binary"
-    return map_batches(marked, _cut_spans, schema)
+    marked = corpus.joined(spans).select("doc_id", "text", _merged(F.col("spans")).alias("spans"))
+    n_bytes, kept = F.length("text").cast("bigint"), _outside(F.col("text"), F.col("spans"))
+    return marked.select("doc_id", n_bytes.alias("n_bytes"), "spans", kept.alias("kept"))
