@@ -12,8 +12,9 @@ import sentencepiece
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.llm.corpora import DOCUMENT_COLUMNS, ODD_DOCUMENTS, library_ids
+from tests.llm.corpora import DOCUMENT_COLUMNS, ODD_DOCUMENTS, library_ids, prose
 from tests.support import FORCED_SHUFFLES, assert_rows, configured
 from txnsieve.errors import SettingError
 from txnsieve.llm import queries
@@ -135,3 +136,11 @@ def test_invalid_bytes_are_read_as_replacement_characters(table, byte_bpe):
 def test_an_empty_table(no_docs, byte_bpe):
     assert count_tokens(no_docs, byte_bpe).count() == 0
     assert assemble_sequences(pack_documents(no_docs, byte_bpe)).count() == 0
+
+
+def test_many_identical_rows_are_spread_over_the_shards(table, byte_bpe):
+    rows = [(None, prose(0, 20))] * 2000 + [(n, prose(n, 20)) for n in range(1, 200)]
+    docs = table(rows, "doc_id bigint, text string")
+    pieces = pack_documents(docs, byte_bpe, shard_bytes=sum(len(text) for _, text in rows) // 5)
+    loads = [load for _, load in pieces.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == len(rows) and max(loads) < len(rows) / 4

@@ -36,6 +36,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return GroupTable.store(join_on(table, group_sizes(rows, keys), keys, "inner"), keys).join_to(rows, how)
 
 
+def with_twins(rows: DataFrame, above: int = 1) -> DataFrame:
+    """Add ``twin``, which tells apart the rows of a ``doc_id`` with more than ``above`` rows, and is 0 elsewhere.
+
+    Only those rows are numbered and stored, so that each keeps its number when a lost task runs again.
+    """
+    shared = materialize(group_sizes(rows, ["doc_id"]).where(F.col(GROUP_ROWS) > above), "shared_ids")
+    alone = F.lit(0).cast("bigint")
+    if shared.isEmpty():
+        return rows.withColumn("twin", alone)
+    groups = GroupTable.measure(shared, ["doc_id"])
+    twins = groups.join_to(rows, "left_semi").withColumn("twin", F.monotonically_increasing_id())
+    return groups.join_to(rows, "left_anti").withColumn("twin", alone).unionByName(materialize(twins, "twins"))
+
+
 @dataclass(frozen=True)
 class Corpus:
     """Rows under a unique ``KEY``, with the caller's columns carried along under names that cannot clash."""
@@ -45,21 +59,10 @@ class Corpus:
 
     @classmethod
     def of(cls, docs: DataFrame, id_column: str, **fields: Column) -> "Corpus":
-        """Key the rows of ``docs`` and add ``fields``. Null is an id like any other.
-
-        Rows that share an id stay separate documents. Only they are numbered and stored, so that
-        each keeps its number when a lost task runs again.
-        """
+        """Key the rows of ``docs`` and add ``fields``. Null is an id too, and rows that share an id stay apart."""
         named = ["doc_id", *fields, *cls._carried(docs.columns)]
         rows = docs.select(column(id_column), *fields.values(), "*").toDF(*named)
-        shared = materialize(group_sizes(rows, ["doc_id"]).where(F.col(GROUP_ROWS) > 1), "shared_ids")
-        alone = F.lit(0).cast("bigint")
-        if shared.isEmpty():
-            return cls(rows.withColumn("twin", alone), tuple(docs.columns))
-        groups = GroupTable.measure(shared, ["doc_id"])
-        twins = groups.join_to(rows, "left_semi").withColumn("twin", F.monotonically_increasing_id())
-        singles = groups.join_to(rows, "left_anti").withColumn("twin", alone)
-        return cls(singles.unionByName(materialize(twins, "twins")), tuple(docs.columns))
+        return cls(with_twins(rows), tuple(docs.columns))
 
     @staticmethod
     def _carried(names: Sequence[str]) -> list[str]:

@@ -30,13 +30,15 @@ from txnsieve.llm.batches import (
     text_slices,
     whole_groups,
 )
-from txnsieve.llm.corpus import readable_text
+from txnsieve.llm.corpus import readable_text, with_twins
 from txnsieve.llm.tokenizer import TokenizerFile, load
 
 ID_TYPE = np.dtype("<u4")
 
 _MEMO_BYTES = 24 * 1024 * 1024
 _ROW_BYTES = 64
+# Identical rows hash to one shard. An id with more rows than this has them numbered, which spreads them.
+_COPIES_PER_SHARD = 256
 
 
 class Encoder:
@@ -117,7 +119,7 @@ def _cut(batches: Batches, tokenizer: TokenizerFile, window: int, end_id: int) -
         rows, starts = np.repeat(np.arange(len(batch)), piece_counts), ranges(0, piece_counts) * window
         lengths = np.minimum(totals[rows] - starts, window)
         pieces = cut_bytes(ids, offsets_of(lengths) * ID_TYPE.itemsize)
-        yield [batch["doc_id"].take(rows), starts, lengths, totals[rows], pieces]
+        yield [batch["doc_id"].take(rows), starts, lengths, totals[rows], pieces, batch["twin"].take(rows)]
 
 
 def _place(batches: Batches, window: int, shards: int) -> Iterator[list]:
@@ -150,7 +152,7 @@ def pack_documents(
 
     Every row is packed, also one with a null or repeated id. Pieces of equal length are placed in
     the order of their ids and starts, so reruns agree. Other columns are ignored, and an empty table
-    gives no rows. A shard holds the pieces of about ``shard_bytes`` of text.
+    gives no rows. A shard holds the pieces of about ``shard_bytes`` of text, however often a row repeats.
     """
     if window < 1 or shard_bytes < 1:
         raise SettingError("window and shard_bytes must be positive")
@@ -158,9 +160,11 @@ def pack_documents(
     shards = (texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0) // shard_bytes + 1
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     schema = f"{declared(texts, ['doc_id'])}, start bigint, length bigint, doc_tokens bigint, ids binary"
+    texts = with_twins(texts, above=_COPIES_PER_SHARD)
     pieces = (
-        map_batches(texts, lambda batches: _cut(batches, shared.value, window, end_id), schema)
-        .withColumn("shard", F.pmod(F.xxhash64(F.col("doc_id").cast("string"), "start", "ids"), F.lit(shards)))
+        map_batches(texts, lambda batches: _cut(batches, shared.value, window, end_id), f"{schema}, twin bigint")
+        .withColumn("shard", F.pmod(F.xxhash64(F.col("doc_id").cast("string"), "twin", "start", "ids"), F.lit(shards)))
+        .drop("twin")
         .repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
     )
