@@ -22,7 +22,16 @@ from txnsieve.operators.cleaning import (
     drop_incomplete,
     parse_roles,
 )
-from txnsieve.operators.roles import Overrides, Roles, infer_roles, normalize_columns
+from txnsieve.operators.roles import (
+    FEATURE_ROLES,
+    PLACEMENT_COLUMNS,
+    ROLES,
+    Overrides,
+    Roles,
+    infer_roles,
+    normalize_columns,
+)
+from txnsieve.operators.wide_rows import transform_wide
 from txnsieve.workspace import materialize
 
 WHOLE_TABLE_FEATURES = ("txn_velocity", "merchant_avg_amount", "amount_deviation")
@@ -78,9 +87,13 @@ def finish_rows(
     kept: DataFrame, roles: Roles, settings: CleanSettings = CleanSettings(), narrow: DataFrame | None = None
 ) -> Cleaned:
     """Clean rows from deduplicated rows. ``narrow`` is a cheaper view of them to measure baselines on."""
-    priced = price_rows(kept, settings)
-    census = take_census(priced if narrow is None else price_rows(narrow, settings))
-    return Cleaned(compare_with(drop_incomplete(priced), census.baselines), census.clean_count, roles)
+    census = take_census(price_rows(kept if narrow is None else narrow, settings))
+
+    def finish(rows: DataFrame) -> DataFrame:
+        return compare_with(drop_incomplete(price_rows(rows, settings)), census.baselines)
+
+    clean = transform_wide(kept, [*ROLES, *PLACEMENT_COLUMNS, *FEATURE_ROLES], finish)
+    return Cleaned(clean, census.clean_count, roles)
 
 
 def run_etl(raw: DataFrame, overrides: Overrides = None, settings: CleanSettings = CleanSettings()) -> Cleaned:
