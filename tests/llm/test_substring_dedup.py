@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_DOCUMENTS, id_order, prose
 from tests.support import FORCED_SHUFFLES, assert_rows, configured, plan_of
-from txnsieve.llm import queries
+from txnsieve import workspace
+from txnsieve.llm import queries, substring_dedup
 from txnsieve.llm.batches import offsets_of
 from txnsieve.llm.prefix_free import Parser
 from txnsieve.llm.substring_dedup import remove_repeats
@@ -82,6 +83,22 @@ def test_repeats_that_lie_across_the_edges_of_segments(table):
     assert_rows(remove_repeats(table(rows, "doc_id int, text string").coalesce(2)), plain_removal(rows, 100))
 
 
+def test_phrases_are_not_shuffled_again_when_no_table_fits_a_broadcast(spark, table, monkeypatch):
+    plans, store = [], workspace._store
+    monkeypatch.setattr(workspace, "_store", lambda frame, folder: plans.append(plan_of(frame)) or store(frame, folder))
+    rows = [(n, prose(n, 40) + prose(100 + n % 3, 60)) for n in range(9)]
+    with configured(spark, FORCED_SHUFFLES):
+        assert_rows(remove_repeats(table(rows, "doc_id int, text string").coalesce(2)), plain_removal(rows, 100))
+    assert len(re.findall(r"hashpartitioning\((?:coalesce\()?trigger#", "\n".join(plans))) == 1
+
+
+def test_rare_triggers_in_the_slot_of_a_frequent_one_lose_no_repeat(table, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_TRIGGER_SLOTS", 16)
+    rows = [(f"id {n:02}", prose(n, 40) + prose(100 + n // 2, 60) + prose(200, 40)) for n in range(12)]
+    found = remove_repeats(table(rows, "doc_id string, text string").coalesce(2), shard_size=4)
+    assert_rows(found, plain_removal(rows, 100))
+
+
 def test_an_empty_table(no_docs):
     assert remove_repeats(no_docs).count() == 0
 

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from txnsieve.llm.batches import Batches, declared, flat_bytes, map_batches, starts_group, text_slices, whole_groups
 from txnsieve.llm.corpus import KEY, Corpus, evaluated_once, whole_text
 from txnsieve.llm.prefix_free import Parser, strings_at
-from txnsieve.operators.joins import GROUP_ROWS, GroupTable, group_sizes, join_on
-from txnsieve.workspace import materialize
+from txnsieve.operators.joins import GROUP_ROWS, join_on
+from txnsieve.workspace import materialize, materialize_step
 
 # A segment holds the strings that start in this many bytes of a text, from its ``base``.
 _SEGMENT_BYTES = 32_768
@@ -33,6 +34,10 @@ _SEGMENT = (*KEY, "base")
 _RUN = ("start", "strings")
 _PHRASE = (*_RUN, "gap", "is_frequent")
 
+# Tasks know a frequent trigger by its hash modulo this number, which bounds their list for any corpus.
+# A rarer trigger in the same slot is treated as frequent too, and that never changes the result.
+_TRIGGER_SLOTS = 2**22
+
 
 def _segments(texts: DataFrame, length: int) -> DataFrame:
     """The texts in segments, such that every string of ``length`` bytes starts in exactly one."""
@@ -47,21 +52,51 @@ def _segments(texts: DataFrame, length: int) -> DataFrame:
     return texts.select(*KEY, F.inline(evaluated_once(F.col("text"), cut)))
 
 
+def _tally_triggers(segments: DataFrame, parser: Parser, shard_size: int) -> DataFrame:
+    """Per segment, the starts of its ``lone`` phrases, whose closing trigger occurs nowhere else.
+
+    A phrase's place travels with the count of its trigger, so counts need not be joined back to all phrases.
+    The slot of each frequent trigger is listed in ``frequent``, in an arbitrary row.
+    """
+
+    def parse(batches: Batches) -> Iterator[list]:
+        for batch in text_slices(batches):
+            rows, starts, _, _, triggers = parser.phrases(*flat_bytes(batch["text"]))
+            places = batch["base"].to_numpy()[rows] + starts
+            yield [*batch.select(KEY).take(rows).columns, places.astype(np.int32), triggers]
+
+    phrases = map_batches(segments, parse, f"{declared(segments, KEY)}, place int, trigger bigint")
+    location = (F.max(name).alias(name) for name in (*KEY, "place"))
+    triggers = phrases.groupBy("trigger").agg(F.count("*").alias(GROUP_ROWS), *location)
+    is_lone, is_frequent = F.col(GROUP_ROWS) == 1, F.col(GROUP_ROWS) > shard_size
+    start = F.col("place") % _SEGMENT_BYTES
+    listed = triggers.where(is_lone | is_frequent).withColumn("base", F.col("place") - start)
+    return listed.groupBy(*_SEGMENT).agg(
+        F.collect_list(F.when(is_lone, start.cast("smallint"))).alias("lone"),
+        F.collect_list(F.when(is_frequent, F.pmod("trigger", F.lit(_TRIGGER_SLOTS)).cast("int"))).alias("frequent"),
+    )
+
+
 def _shared_phrases(segments: DataFrame, parser: Parser, shard_size: int) -> DataFrame:
     """The segments with phrases whose closing trigger occurs more than once, and those phrases as parallel arrays."""
+    tally = materialize(_tally_triggers(segments, parser, shard_size), "tally")
+    frequent_slots = tally.select(F.explode("frequent")).distinct().toArrow()[0].to_numpy()
 
     def parse(batches: Batches) -> Iterator[list]:
         for batch in text_slices(batches):
-            rows, *numbers, triggers = parser.phrases(*flat_bytes(batch["text"]))
-            yield [*batch.select(_SEGMENT).take(rows).columns, *np.array(numbers, np.int16), triggers]
+            rows, starts, *others = parser.phrases(*flat_bytes(batch["text"]))
+            lone = batch["lone"].value_parent_indices().to_numpy() * _SEGMENT_BYTES + batch["lone"].flatten().to_numpy()
+            is_shared = np.isin(rows * _SEGMENT_BYTES + starts, lone, assume_unique=True, invert=True)
+            rows, *numbers, triggers = (values[is_shared] for values in (rows, starts, *others))
+            fields = [*np.array(numbers, np.int16), np.isin(triggers % _TRIGGER_SLOTS, frequent_slots, kind="table")]
+            firsts = np.flatnonzero(starts_group(rows))
+            bounds = np.append(firsts, len(rows)).astype(np.int32)
+            owners = batch.select([*_SEGMENT, "text"]).take(rows[firsts])
+            yield [*owners.columns, *(pa.ListArray.from_arrays(bounds, values) for values in fields)]
 
-    schema = f"{declared(segments, _SEGMENT)}, start smallint, strings smallint, gap smallint, trigger bigint"
-    phrases = map_batches(segments, parse, schema)
-    repeated = group_sizes(phrases, ["trigger"]).where(F.col(GROUP_ROWS) > 1)
-    repeated = GroupTable.store(repeated.withColumn("is_frequent", F.col(GROUP_ROWS) > shard_size), ["trigger"])
-    shared = repeated.join_to(phrases, "inner").groupBy(*_SEGMENT).agg(F.collect_list(F.struct(*_PHRASE)).alias("all"))
-    shared = materialize(shared.select(*_SEGMENT, *(f"all.{name}" for name in _PHRASE)), "phrases")
-    return join_on(segments, shared.hint("merge"), _SEGMENT, "inner")
+    arrays = "start array<smallint>, strings array<smallint>, gap array<smallint>, is_frequent array<boolean>"
+    tallied = join_on(segments, tally.drop("frequent").hint("merge"), _SEGMENT, "left")
+    return map_batches(tallied, parse, f"{declared(segments, [*_SEGMENT, 'text'])}, {arrays}")
 
 
 def _fragments(shared: DataFrame, length: int, is_frequent: bool) -> DataFrame:
@@ -135,7 +170,7 @@ def _find_spans(batches: Batches, length: int) -> Iterator[list]:
 def _repeated_spans(segments: DataFrame, parser: Parser, shard_size: int) -> DataFrame:
     """The ordered ``spans`` of each document that has any. Those of neighbouring segments may overlap."""
     length = parser.length
-    shared = materialize(_shared_phrases(segments, parser, shard_size), "shared")
+    shared = materialize_step(segments.sparkSession, partial(_shared_phrases, segments, parser, shard_size), "shared")
     firsts = materialize(_first_by_suffix_order(_fragments(shared, length, is_frequent=False), parser), "firsts")
     firsts = firsts.union(_first_by_aggregate(_fragments(shared, length, is_frequent=True), length))
     firsts = firsts.groupBy(*_SEGMENT).agg(F.collect_list(F.struct(*_RUN)).alias("all"))
