@@ -1,16 +1,19 @@
 """Each upload's own scoring run, against an independent forest and the rules for scores and flags."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from tests.plain_forest import plain_scores
-from tests.support import FORCED_SHUFFLES, assert_rows, configured
+from tests.support import FORCED_SHUFFLES, assert_rows, configured, plan_of
 from txnsieve.model.forest import ForestSettings
+from txnsieve.model.trees import score_by_own_forest
 from txnsieve.plans import uploads as jobs
 from txnsieve.queries.uploads import whole_uploads
 from txnsieve.sources.outputs import OutputFolder
 from txnsieve.sources.tables import read_table
-from txnsieve.uploads.scoring import score_each_upload
+from txnsieve.uploads.scoring import _with_raw_scores, score_each_upload
 
 KEY = ["upload_id", "transaction_id"]
 
@@ -74,3 +77,40 @@ def test_slicing_and_other_uploads_change_no_score(spark, folder, scored):
     with configured(spark, {**FORCED_SHUFFLES, "spark.txnsieve.sliceRows": 300}):
         sliced = score_each_upload(clean.where(largest).repartition(5), manifests, few_draws)
         assert_rows(sliced, whole)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_uploads_share_batches_and_the_edges_of_batches_change_no_score(spark, table, batch_rows):
+    random, rows, expected = np.random.default_rng(1), [], []
+    for upload_id, size in enumerate([1, 6, 7, 30, 2, 3, 14, 5]):
+        matrix = random.integers(0, 4, (size, 2 + upload_id % 3)).astype(float)
+        rows += [(upload_id, f"{n:02}", size, features) for n, features in enumerate(matrix.tolist())]
+        scores = score_by_own_forest(matrix, matrix, n_trees=5, max_samples=8, seed=42)
+        expected += [(upload_id, f"{n:02}", size, score) for n, score in enumerate(scores.tolist())]
+    columns = "upload_id bigint, transaction_id string, total_scored bigint, features array<double>"
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = _with_raw_scores(table(rows[::-1], columns), ForestSettings(n_trees=5, max_samples=8, seed=42))
+        assert "FlatMapGroups" not in plan_of(found)
+        assert_rows(found, expected)
+
+
+def test_equal_rows_go_through_the_trees_as_one():
+    rows = np.tile(np.eye(6)[:2], (128, 1))
+    score_by_own_forest(rows, rows, n_trees=1, max_samples=256, seed=42)
+    tracemalloc.start()
+    score_by_own_forest(rows, rows, n_trees=100, max_samples=256, seed=42)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * rows.nbytes
+
+
+@pytest.mark.parametrize(
+    ("max_samples", "expected"),
+    [
+        (256, [0.397168776259, 0.397168776259, 0.459581888852, 0.476306436460, 0.657049896725]),
+        (4, [0.413358409045, 0.413358409045, 0.453910393188, 0.467709292780, 0.553520906289]),
+    ],
+)
+def test_a_seed_fixes_the_scores(max_samples, expected):
+    rows = np.array([[1.0, 0], [1, 0], [2, 5], [3, 5], [40, -1]])
+    assert score_by_own_forest(rows, rows, 100, max_samples, seed=42) == pytest.approx(expected, abs=1e-11)

@@ -51,29 +51,58 @@ def grow_tree(sample: np.ndarray, names: Sequence[str], seed: int, tree_id: int)
     return nodes
 
 
-def _grow_together(samples: np.ndarray, random: np.random.Generator) -> list[tuple[np.ndarray, ...]]:
-    """Grow one tree per sample, all at once. Per level: its nodes' axes, thresholds, left children and leaf paths.
-
+def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and each row's place among them. ``np.unique`` takes several times as long over few rows."""
+    order = np.lexsort(rows.T)
+    ordered, is_new, places = rows[order], np.ones(len(rows), bool), np.empty(len(rows), np.int64)
+    is_new[1:] = (ordered[1:] != ordered[:-1]).any(axis=1)
+    places[order] = is_new.cumsum() - 1
+    return ordered[is_new], places
+
+
+def _choose_splits(
+    columns: np.ndarray, node_of: np.ndarray, axis_lots: np.ndarray, shares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the varying axis with the highest lot, and a threshold at the node's share of that axis's range."""
+    cells = (node_of * len(columns) + np.arange(len(columns))[:, None]).ravel()
+    low, high = np.full(axis_lots.size, np.inf), np.full(axis_lots.size, -np.inf)
+    np.minimum.at(low, cells, columns.ravel())
+    np.maximum.at(high, cells, columns.ravel())
+    axes = (axis_lots - (low == high).reshape(axis_lots.shape)).argmax(axis=1)
+    chosen = np.arange(0, len(low), len(columns)) + axes
+    low, high = low[chosen], high[chosen]
+    return axes, np.minimum(low + (high - low) * shares, np.nextafter(high, -np.inf))
+
+
+def _grow_together(
+    points: np.ndarray, samples: np.ndarray, random: np.random.Generator
+) -> tuple[list[tuple[np.ndarray, ...]], np.ndarray]:
+    """Grow one tree per sample, all at once. Returns each level's axes, thresholds and left children, and leaf paths.
+
+    A sample lists places among the distinct ``points``. Its copies of a point move as one, until they reach a leaf.
     A leaf has an infinite threshold and is its own left child on the next level, so all paths are equally long.
     """
-    trees, size, _ = samples.shape
-    depth_limit = (max(size, 2) - 1).bit_length()
-    further_splits = np.array([average_path(count) for count in range(size + 1)])
-    rows, node_of, depths, levels = np.concatenate(samples), np.repeat(np.arange(trees), size), np.zeros(trees), []
-    for level in range(depth_limit + 1):
-        counts = np.bincount(node_of)
-        nodes, starts = np.arange(len(counts)), np.cumsum(counts) - counts
-        low, high = np.minimum.reduceat(rows, starts), np.maximum.reduceat(rows, starts)
-        axes = np.where(low < high, random.random(low.shape), -1).argmax(axis=1)
-        low, high = low[nodes, axes], high[nodes, axes]
-        splits = (low < high) & (level < depth_limit)
-        thresholds = np.where(splits, np.minimum(random.uniform(low, high), np.nextafter(high, -np.inf)), np.inf)
-        lefts = nodes + np.cumsum(splits) - splits
-        levels.append((axes, thresholds, lefts, depths + further_splits[counts]))
-        node_of = lefts[node_of] + (rows[np.arange(len(rows)), axes[node_of]] > thresholds[node_of])
-        order = np.argsort(node_of, kind="stable")
-        rows, node_of, depths = rows[order], node_of[order], np.repeat(depths + splits, 1 + splits)
-    return levels
+    trees, size = samples.shape
+    members, copies = np.unique(samples + np.arange(trees)[:, None] * len(points), return_counts=True)
+    node_of, members = np.divmod(members, len(points))
+    columns, counts, depths, levels = np.ascontiguousarray(points.T), np.full(trees, size), np.zeros(trees), []
+    for _ in range((max(size, 2) - 1).bit_length()):
+        nodes = len(counts)
+        splits = np.bincount(node_of, minlength=nodes) > 1
+        parents, moving = splits.nonzero()[0], splits[node_of].nonzero()[0]
+        if not len(parents):
+            break
+        node_of, members, copies = node_of[moving], members[moving], copies[moving]
+        earlier_splits, axes, thresholds = splits.cumsum() - splits, np.zeros(nodes, np.int64), np.full(nodes, np.inf)
+        lots = random.random((nodes, len(columns))).take(parents, axis=0), random.random(nodes)[parents]
+        axes[parents], thresholds[parents] = _choose_splits(columns.take(members, 1), earlier_splits[node_of], *lots)
+        lefts = np.arange(nodes) + earlier_splits
+        levels.append((axes, thresholds, lefts))
+        node_of = lefts[node_of] + (points.take(members * len(columns) + axes[node_of]) > thresholds[node_of])
+        parent_of = np.arange(nodes).repeat(1 + splits)
+        depths = (depths + splits)[parent_of]
+        counts = (counts * ~splits)[parent_of] + np.bincount(node_of, copies, len(parent_of)).astype(np.int64)
+    return levels, depths + np.array([average_path(count) for count in range(counts.max() + 1)])[counts]
 
 
 def score_by_own_forest(pool: np.ndarray, rows: np.ndarray, n_trees: int, max_samples: int, seed: int) -> np.ndarray:
@@ -85,16 +114,21 @@ def score_by_own_forest(pool: np.ndarray, rows: np.ndarray, n_trees: int, max_sa
     extent = np.abs(pool).max(axis=0).clip(min=1)
     mean, sd = (pool / extent).mean(axis=0), (pool / extent).std(axis=0)
     pool, rows = ((values / extent - mean) / np.where(sd > 0, sd, np.inf) for values in (pool, rows))
-    draws = [random.choice(len(pool), size, False) if size < len(pool) else np.arange(size) for _ in range(n_trees)]
-    *levels, (*_, paths) = _grow_together(pool[np.array(draws)], random)
+    (points, point_of), (rows, row_of) = _distinct_rows(pool), _distinct_rows(rows)
+    if size < len(pool):
+        samples = point_of[[random.choice(len(pool), size, False) for _ in range(n_trees)]]
+    else:
+        samples = np.broadcast_to(point_of, (n_trees, size))
+    levels, paths = _grow_together(points, samples, random)
     path_units, totals = np.rint(paths / PATH_UNIT).astype(np.int64), np.empty(len(rows), np.int64)
     for start in range(0, len(rows), _CHUNK_ROWS):
         chunk = rows[start : start + _CHUNK_ROWS]
+        row_starts = np.arange(0, chunk.size, chunk.shape[1])[:, None]
         reached = np.tile(np.arange(n_trees), (len(chunk), 1))
-        for axes, thresholds, lefts, _ in levels:
-            reached = lefts[reached] + (np.take_along_axis(chunk, axes[reached], axis=1) > thresholds[reached])
+        for axes, thresholds, lefts in levels:
+            reached = lefts[reached] + (chunk.take(row_starts + axes[reached]) > thresholds[reached])
         totals[start : start + _CHUNK_ROWS] = path_units[reached].sum(axis=1)
-    return np.exp2(-totals * PATH_UNIT / n_trees / (average_path(size) or 1.0))
+    return np.exp2(-totals[row_of] * PATH_UNIT / n_trees / (average_path(size) or 1.0))
 
 
 class LeafBoxes:

@@ -66,12 +66,11 @@ def _layouts(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _typed_cell(kind: Column, index: Column) -> Column:
+def _typed_cell(kind: Column, text: Column) -> Column:
     """A record's value in its column's type. The order of the fields sorts cells by value, nulls last.
 
     A decimal keeps its digits as written, so long ids and card numbers never pass through a double.
     """
-    text = text_at(index + 1)
     whole = F.when(kind == "bigint", text.cast("bigint"))
     number = F.when(kind.isin("double", "decimal"), text.cast("double"))
     time = F.when(kind == "timestamp", text.try_cast("timestamp_ntz"))
@@ -107,7 +106,8 @@ def _typed_records(blocks: DataFrame) -> DataFrame:
         "amount": F.coalesce(amount.number, parse_decimal(amount.text)),
         "moment": F.when(time.number.isNull(), parse_time(time.text)),
     }
-    return explode_records(blocks).withColumn("cells", F.transform("types", _typed_cell)).withColumns(parsed)
+    texts = F.transform("types", lambda _, index: text_at(index + 1))
+    return explode_records(blocks).withColumn("cells", F.zip_with("types", texts, _typed_cell)).withColumns(parsed)
 
 
 def _best_copies(records: DataFrame) -> DataFrame:

@@ -93,6 +93,12 @@ def _types_ruled_out(text: Column) -> Column:
     )
 
 
+def _number(text: Column, ruled_out: Column) -> Column:
+    """``parse_decimal`` for a text whose types are known. Only one with spaces around it is matched again."""
+    is_number = ruled_out.bitwiseAND(_TYPE_BITS["double"]) == 0
+    return F.when(is_number, text.try_cast("double")).when(F.trim(text) != text, parse_decimal(text))
+
+
 def _first_type_left(ruled_out: Column) -> Column:
     left = (F.when(ruled_out.bitwiseAND(bit) == 0, name) for name, bit in _TYPE_BITS.items())
     return F.coalesce(*left, F.lit("string"))
@@ -127,15 +133,18 @@ def profile_files(blocks: DataFrame, roles: Sequence[str]) -> DataFrame:
     text, declared = F.col("text"), F.col("declared_type")
     counted = role_place("transaction_id").isNull()
     if "product_code" in roles:
-        counted |= _suggests("product_code")(F.col("column_name"))
-    cells = _cells_of_every_column(assign_roles(blocks, ["transaction_id"])).withColumn("counted", counted)
+        blocks = blocks.withColumn("suggests_product", F.transform("columns", _suggests("product_code")))
+        counted |= F.get("suggests_product", F.col("column_no") - 1)
+    cells = _cells_of_every_column(assign_roles(blocks, ["transaction_id"]))
+    cells = cells.withColumns({"counted": counted, "ruled_out": _types_ruled_out(text)})
+    cells = cells.withColumn("number", _number(text, F.col("ruled_out")))
     column_keys = ("upload_id", "record_count", "column_no", "column_name", "declared_type", "counted")
     values = cells.groupBy(*column_keys, F.when(F.col("counted"), text).alias("value")).agg(
         F.count(text).alias("filled"),
-        F.count(parse_decimal(text)).alias("numbers"),
-        F.count_if((parse_decimal(text) > 0) | ((declared == "double") & (text == "inf"))).alias("positives"),
+        F.count("number").alias("numbers"),
+        F.count_if((F.col("number") > 0) | ((declared == "double") & (text == "inf"))).alias("positives"),
         F.bool_or((F.length(text) > 15) & matches(text, _LONG_WHOLE_NUMBER)).alias("has_long_numbers"),
-        F.bit_or(_types_ruled_out(text)).alias("ruled_out"),
+        F.bit_or("ruled_out").alias("ruled_out"),
     )
     has_gaps = F.sum("filled") < F.col("record_count")
     columns = values.groupBy(*column_keys).agg(

@@ -2,11 +2,16 @@
 
 An upload's rows are scored in slices of bounded size. Each slice also receives the upload's draws, a
 hash-chosen sample of bounded size, and grows the same forest from them. Most uploads are a single
-slice, and one with a third of all rows is spread over as many tasks as it needs.
+slice, and one with a third of all rows is spread over as many tasks as it needs. Slices reach Python
+many to a batch, since handing over a small one by itself costs more than growing its forest.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,9 +55,12 @@ def _with_features(clean: DataFrame, manifests: DataFrame) -> DataFrame:
         FALLBACK_FEATURE: (F.col("amount") - F.col("amount_mean")) / (F.col("amount_sd") + EPSILON),
     }
     values = {name: scaled[name] if name in scaled else row_feature(name) for name in FEATURE_INPUTS}
-    used = (F.when(F.array_contains("features_used", name), finite_or_zero(value)) for name, value in values.items())
+    used = (
+        F.when(F.array_contains("features_used", name), F.array(finite_or_zero(value))).otherwise(F.array())
+        for name, value in values.items()
+    )
     rows = GroupTable.store(uploads, [_UPLOAD]).join_to(clean, "inner")
-    features = F.array_compact(F.array(*used)).alias(FEATURES)
+    features = F.concat(*used).alias(FEATURES)
     return rows.select(_UPLOAD, *CARRIED_COLUMNS, "total_scored", "features_used", features)
 
 
@@ -68,15 +76,38 @@ def _with_raw_scores(featured: DataFrame, settings: ForestSettings) -> DataFrame
     kept = featured.drop(FEATURES)
     names, features = kept.columns, FEATURES
     forest = {"n_trees": settings.n_trees, "max_samples": settings.max_samples, "seed": settings.seed}
-
-    def score(part: pa.Table) -> pa.Table:
-        part = part.sort_by("transaction_id")
-        matrix = part[features].combine_chunks().flatten().to_numpy().reshape(len(part), -1)
-        drawn, scored = (np.asarray(part[name]) for name in ("is_drawn", "is_scored"))
-        scores = score_by_own_forest(matrix[drawn], matrix[scored], **forest)
-        return part.select(names).filter(scored).append_column("raw_score", [scores])
-
-    return dealt.groupBy(_UPLOAD, "slice").applyInArrow(score, kept.schema.toNullable().add("raw_score", "double"))
+    keys = [_UPLOAD, "slice"]
+
+    def slice_starts(batch: pa.RecordBatch) -> np.ndarray:
+        changes = [np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys]
+        return np.flatnonzero(np.append(True, np.logical_or(*changes)))
+
+    def score_slices(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        (batch,) = pa.Table.from_batches(parts).combine_chunks().to_batches()
+        values, offsets = batch[features].values.to_numpy(), batch[features].offsets.to_numpy()
+        drawn, scored = (np.asarray(batch[name]) for name in ("is_drawn", "is_scored"))
+        scores = []
+        for start, end in pairwise([*slice_starts(batch), len(batch)]):
+            matrix = values[offsets[start] : offsets[end]].reshape(end - start, -1)
+            scores.append(score_by_own_forest(matrix[drawn[start:end]], matrix[scored[start:end]], **forest))
+        columns = batch.select(names).filter(scored).columns
+        return pa.record_batch([*columns, np.concatenate(scores)], names=[*names, "raw_score"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in filter(len, batches):
+            last_start = slice_starts(batch)[-1]
+            if last_start:
+                held.append(batch.slice(0, last_start))
+            if held and any(held[-1][key][-1] != batch[key][-1] for key in keys):
+                yield score_slices(held)
+                held = []
+            held.append(batch.slice(last_start))
+        if held:
+            yield score_slices(held)
+
+    ordered = dealt.repartition(*keys).sortWithinPartitions(*keys, F.asc_nulls_last("transaction_id"))
+    return ordered.mapInArrow(score, kept.schema.toNullable().add("raw_score", "double"))
 
 
 def _with_flags(scored: DataFrame, settings: ForestSettings) -> DataFrame:
